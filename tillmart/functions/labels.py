@@ -53,3 +53,9 @@ STANDARD_LABELS: dict[str, Rule] = {
     "order_status": lambda order_status: title_case(order_status),
     "payment_method": lambda payment_method: respell(title_case(payment_method), PAYMENT_SPELLINGS),
 }
+
+# The same rules, but with the capital after the hyphen that the dashboard's spelling lacks.
+OFFICIAL_REGIONS = {"North Rhine-westphalia": "North Rhine-Westphalia"}
+OFFICIAL_LABELS = STANDARD_LABELS | {
+    "region": lambda region: respell(STANDARD_LABELS["region"](region), OFFICIAL_REGIONS),
+}

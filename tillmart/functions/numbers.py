@@ -1,5 +1,7 @@
 """Exact ratios of counts and amounts, rounded with halves away from zero."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,10 +22,15 @@ def clip(value: Column, low: float, high: float) -> Column:
 
 
 def cents(amount: Column) -> Column:
-    """A line's amount as a whole number, which divides much faster than a decimal."""
+    """A line's amount as a whole number, which adds and divides much faster than a decimal."""
     return (amount * 100).cast("bigint")
 
 
+def from_cents(total: Column) -> Column:
+    """A sum of cents as an exact amount. Such a sum holds amounts up to 9 * 10^16."""
+    return (total.cast("decimal(20,0)") * Decimal("0.01")).cast("decimal(22,2)")
+
+
 def quotient(dividend: Column, divisor: Column | int) -> Column:
     """Whole-number division toward zero, exact for integers and decimals."""
     return F.call_function("div", dividend, F.lit(divisor))

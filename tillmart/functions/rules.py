@@ -7,16 +7,18 @@ columns through the shuffle that drops copies, where Spark cannot prune them by
 
 import inspect
 from collections.abc import Callable, Iterable, Mapping
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 Rule = Callable[..., Column]
 
 
-def unique(names: Iterable[str]) -> list[str]:
-    """The names without repeats, in order of first appearance."""
-    return list(dict.fromkeys(names))
+def unique(items: Iterable) -> list:
+    """The items without repeats, in order of first appearance."""
+    return list(dict.fromkeys(items))
 
 
 def inputs_of(*rules: Rule) -> list[str]:
@@ -26,7 +28,7 @@ def inputs_of(*rules: Rule) -> list[str]:
 
 def evaluate(rule: Rule) -> Column:
     """The rule applied to the columns it names."""
-    return rule(*map(F.col, inputs_of(rule)))
+    return rule(*derive(inputs_of(rule), {}))
 
 
 def sources_of(names: Iterable[str], rules: Mapping[str, Rule]) -> list[str]:
@@ -36,4 +38,11 @@ def sources_of(names: Iterable[str], rules: Mapping[str, Rule]) -> list[str]:
 
 def derive(names: Iterable[str], rules: Mapping[str, Rule]) -> list[Column]:
     """One column per name: computed by its rule, or passed through if it has none."""
-    return [evaluate(rules[name]).alias(name) if name in rules else F.col(name) for name in names]
+    context = SparkContext.getOrCreate()
+    return [_named_column(context, name, rules.get(name)) for name in names]
+
+
+@lru_cache(maxsize=1024)
+def _named_column(context: SparkContext, name: str, rule: Rule | None) -> Column:
+    """Building a column takes many calls into the JVM, so each is built once per context. Columns are immutable."""
+    return evaluate(rule).alias(name) if rule else F.col(name)

@@ -3,7 +3,7 @@
 Each step works on whichever of its columns are present, so a job cleans only what it reads.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from tillmart.functions.features import LINE_FEATURES
 from tillmart.functions.labels import PLACEHOLDERS, STANDARD_LABELS
 from tillmart.functions.numbers import flag, known
-from tillmart.functions.rules import derive, evaluate, sources_of
-from tillmart.operators.dedupe import distinct_rows, row_hash
+from tillmart.functions.rules import Rule, derive, sources_of
+from tillmart.operators.dedupe import distinct_rows
 from tillmart.operators.quantiles import medians
-from tillmart.operators.ranking import BLOCK_ROWS, with_running_sums
+from tillmart.operators.ranking import BLOCK_ROWS, number_distinct_rows
 from tillmart.schema import CLEAN_COLUMNS, LINE_COLUMNS, LINE_TYPES
 
 MEDIAN_FILLED = ("customer_age", "delivery_days", "customer_rating", "inventory_level")
@@ -35,11 +35,21 @@ def median_sources(columns: Sequence[str]) -> list[str]:
     return [name for name in raw_sources(columns) if name in MEDIAN_FILLED]
 
 
-def median_fills(lines: DataFrame) -> DataFrame:
-    """One row with the struct ``fills``: the medians of distinct lines, truncated for whole-number columns."""
+def median_fills(lines: DataFrame, fill_from: Mapping[str, str] | None = None) -> DataFrame:
+    """One row with the struct ``fills``: the medians of distinct lines, truncated for whole-number columns.
+
+    Each column takes its own median, unless ``fill_from`` names another column for it.
+    """
     names = median_sources(lines.columns)
-    fills = (F.col(name).cast(LINE_TYPES[name]).alias(name) for name in names)
-    return medians(lines, names).select(F.struct(*fills).alias("fills"))
+    fills = (f"CAST({(fill_from or {}).get(name, name)} AS {LINE_TYPES[name]}) AS {name}" for name in names)
+    return medians(lines, names).selectExpr(f"struct({', '.join(fills)}) AS fills")
+
+
+def history_fills(
+    raw: DataFrame, columns: Sequence[str] = MEDIAN_FILLED, fill_from: Mapping[str, str] | None = None
+) -> DataFrame:
+    """The :func:`median_fills` behind some clean columns, from a narrow pass of its own over the raw lines."""
+    return median_fills(distinct_rows(raw, median_sources(columns)), fill_from)
 
 
 def fill_gaps(lines: DataFrame, fills: Column | None = None) -> DataFrame:
@@ -57,39 +67,37 @@ def fill_gaps(lines: DataFrame, fills: Column | None = None) -> DataFrame:
     )
 
 
-def standardize(lines: DataFrame) -> DataFrame:
+def standardize(lines: DataFrame, labels: Mapping[str, Rule] = STANDARD_LABELS) -> DataFrame:
     """Bring the label columns to one spelling."""
-    return lines.withColumns({name: evaluate(rule) for name, rule in STANDARD_LABELS.items() if name in lines.columns})
+    return lines.select(derive(lines.columns, labels))
 
 
-def number_purchases(lines: DataFrame, raw: DataFrame | None = None, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Number each customer's lines (not orders) in time order and flag the first.
+def number_purchases(raw: DataFrame, columns: Sequence[str], block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """``columns`` of the distinct raw lines, with each customer's lines (not orders) numbered in time order.
 
-    Lines without a customer are numbered together. Versions of one transaction are ordered by their
-    content, so that every run gives them the same numbers. ``raw`` is the table that ``lines`` came from.
+    The first is flagged. Lines without a customer are numbered together.
     """
-    numbered = with_running_sums(
-        lines,
-        ["customer_id"],
-        [*map(F.col, PURCHASE_ORDER), row_hash(lines.columns)],
-        {"customer_order_sequence": F.lit(1)},
-        sample_from=raw,
-        block_rows=block_rows,
-    )
-    number = F.col("customer_order_sequence")
-    return numbered.withColumns({"customer_order_sequence": number.cast("int"), "is_first_purchase": flag(number == 1)})
+    sequence, is_first = SEQUENCE_FEATURES
+    numbered = number_distinct_rows(raw, columns, ["customer_id"], PURCHASE_ORDER, sequence, block_rows)
+    return numbered.withColumns({sequence: F.col(sequence).cast("int"), is_first: flag(F.col(sequence) == 1)})
 
 
-def polish(lines: DataFrame, columns: Sequence[str], fills: Column | None = None) -> DataFrame:
+def polish(
+    lines: DataFrame, columns: Sequence[str], fills: Column | None = None, labels: Mapping[str, Rule] = STANDARD_LABELS
+) -> DataFrame:
     """Clean ``columns`` of raw lines whose copies are already gone or do not matter."""
-    return standardize(fill_gaps(lines, fills)).select(derive(columns, LINE_FEATURES))
-
-
-def clean_lines(raw: DataFrame, columns: Sequence[str] = CLEAN_COLUMNS, fills: Column | None = None) -> DataFrame:
-    """``columns`` of the clean table, one row per distinct raw row."""
-    lines = distinct_rows(raw, raw_sources(columns))
+    return standardize(fill_gaps(lines, fills), labels).select(derive(columns, LINE_FEATURES))
+
+
+def clean_lines(
+    raw: DataFrame,
+    columns: Sequence[str] = CLEAN_COLUMNS,
+    fills: Column | None = None,
+    labels: Mapping[str, Rule] = STANDARD_LABELS,
+) -> DataFrame:
+    """``columns`` of the clean table, one row per distinct raw row. The lines are shuffled once."""
+    if not set(columns).intersection(SEQUENCE_FEATURES):
+        return polish(distinct_rows(raw, raw_sources(columns)), columns, fills, labels)
     if fills is None and median_sources(columns):
-        fills = median_fills(lines).scalar()
-    if set(columns).intersection(SEQUENCE_FEATURES):
-        lines = number_purchases(lines, raw)
-    return polish(lines, columns, fills)
+        fills = history_fills(raw, columns).scalar()
+    return polish(number_purchases(raw, raw_sources(columns)), columns, fills, labels)

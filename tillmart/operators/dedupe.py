@@ -10,28 +10,45 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# This byte occurs in no UTF-8 text, so texts joined by it can be told apart.
+SEPARATOR = "string(x'FF')"
 
-def row_hash(columns: Sequence[str], seed: int = 0) -> Column:
-    """A 64-bit hash of the columns. Spark's hashes skip nulls, so each value is followed by its null flag."""
-    values = ", ".join(f"`{name}`, `{name}` IS NULL" for name in columns)
-    return F.expr(f"xxhash64({seed}, {values})")
+FINGERPRINT = ("_fingerprint_1", "_fingerprint_2")
 
 
-def fingerprint(columns: Sequence[str]) -> list[Column]:
+def row_hash(rows: DataFrame, columns: Sequence[str] | None = None, seed: int = 0) -> Column:
+    """A 64-bit hash of up to 63 columns, by default all. Spark's hashes skip nulls, so a mask marks those.
+
+    The texts are joined and hashed as one. Hashing each by itself makes the generated code so large that
+    the JVM needs many seconds to optimise it, and runs it at a fraction of its speed until then.
+    """
+    types = {name: data_type for name, data_type in rows.dtypes if columns is None or name in columns}
+    texts = [f"`{name}`" for name, data_type in types.items() if data_type == "string"]
+    others = [f"`{name}`" for name, data_type in types.items() if data_type != "string"]
+    joined = f"concat_ws({', '.join([SEPARATOR, *texts])})"
+    return F.expr(f"xxhash64({', '.join([str(seed), null_mask(list(types)), joined, *others])})")
+
+
+def null_mask(columns: Sequence[str]) -> str:
+    """SQL for a number whose bits, from the lowest, tell which of the columns are null."""
+    return " | ".join(f"if(`{name}` IS NULL, {1 << bit}L, 0L)" for bit, name in enumerate(columns))
+
+
+def fingerprint(rows: DataFrame, columns: Sequence[str]) -> list[Column]:
     """Two differently seeded hashes. Among 10^12 different rows, the odds that any two agree are 10^-15."""
-    return [row_hash(columns, seed).alias(f"_fingerprint_{seed}") for seed in (1, 2)] if columns else []
+    return [row_hash(rows, columns, seed).alias(name) for seed, name in enumerate(FINGERPRINT)] if columns else []
 
 
 def distinct_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``columns`` of every distinct row. Rows that differ only in other columns all stay."""
     others = [name for name in rows.columns if name not in columns]
-    return rows.select(*columns, *fingerprint(others)).dropDuplicates().selectExpr(*columns)
+    return rows.select(*columns, *fingerprint(rows, others)).dropDuplicates().selectExpr(*columns)
 
 
 def count_copies(rows: DataFrame, **keys: Column) -> DataFrame:
     """Per value of ``keys``: ``row_count`` with copies and ``line_count`` without."""
     named = [column.alias(name) for name, column in keys.items()]
-    copies = rows.groupBy(*named, *fingerprint(rows.columns)).count()
+    copies = rows.groupBy(*named, *fingerprint(rows, rows.columns)).count()
     return copies.groupBy(*keys).agg(
         F.coalesce(F.sum("count"), F.lit(0)).alias("row_count"), F.count("*").alias("line_count")
     )

@@ -4,7 +4,7 @@ A *total* is an exact sum or distinct count over lines. A *measure* is what a re
 totals. Each is defined once here, so marts, filtered views, bulk answers and streams cannot disagree.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillmart.functions.features import given_away
 from tillmart.functions.numbers import flag, mean, per, percent
 from tillmart.functions.rules import Rule, derive, sources_of, unique
-from tillmart.operators.frames import fan_out, union_all
+from tillmart.operators.frames import union_all
 from tillmart.operators.sales import Sales
 
 # Totals that add up a term of every line. Any other column of the sales can be summed under its own name.
@@ -80,9 +80,6 @@ MEASURES |= {
     "return_count": lambda line_count: line_count,
 }
 
-# Names each way of grouping and lists the keys it keeps.
-Levels = Mapping[object, Sequence[str]]
-
 
 def totals_behind(measure_names: Sequence[str]) -> list[str]:
     """The totals that the measures are computed from."""
@@ -130,57 +127,48 @@ def stack_ids(rows: DataFrame, keys: Sequence[str | Column], counted: Sequence[s
     return rows.select(*keys, ids).where("id IS NOT NULL")
 
 
-def count_terms(counted: Sequence[str], weight: Column | int = 1) -> list[Column]:
-    """What a row of stacked ids adds to each of the distinct counts."""
-    return [F.when(F.col("kind") == kind, weight).alias(name) for kind, name in enumerate(counted)]
-
+def count_terms(counted: Sequence[str], weight: str | int = 1) -> list[Column]:
+    """What a row of stacked ids adds to each of the distinct counts; ``weight`` may name a column."""
+    return [F.expr(f"if(kind = {kind}, {weight}, NULL) AS {name}") for kind, name in enumerate(counted)]
 
-def totals(sales: Sales, keys: Sequence[str], names: Sequence[str], levels: Levels | None = None) -> DataFrame:
-    """The totals ``names`` per group of ``keys``.
 
-    With ``levels``, the groups of each level are returned, marked in the column ``level`` and with the keys
-    that the level leaves out set to null.
+def totals(sales: Sales, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """The totals ``names`` per group of ``keys``; without keys, always one row.
 
     Sums and distinct counts take separate paths. Only the sums need copies dropped, and only the ids are
     shuffled for the counts. Both paths spread a hot group over all tasks and pre-aggregate it there.
     """
     summed, counted = split_totals(names)
-    groups = ["level", *keys] if levels else list(keys)
-    if sales.needs_medians(*keys):
-        amounts = ids = sales.lines(*keys, *columns_behind(names))
-    else:
-        amounts = sales.lines(*keys, *columns_behind(summed))
-        ids = sales.occurrences(*keys, *columns_behind(counted)) if counted else None
-
+    amounts, ids = sales.lines_and_occurrences(keys, columns_behind(summed), columns_behind(counted))
     parts = []
     if summed:
-        finest = add_up(amounts.select(*keys, *line_terms(*summed)), keys, summed)
-        parts.append(at_levels(finest, keys, levels) if levels else finest)
+        parts.append(amounts.select(*keys, *line_terms(*summed)))
     if counted:
-        members = stack_ids(at_levels(ids, keys, levels) if levels else ids, groups, counted).distinct()
-        parts.append(add_up(members.select(*groups, *count_terms(counted)), groups, counted))
-    return parts[0] if len(parts) == 1 and not levels else add_up(union_all(parts), groups, names)
+        parts.append(stack_ids(ids, keys, counted).distinct().select(*keys, *count_terms(counted)))
+    return add_up(union_all(parts), keys, names)
 
 
-def at_levels(rows: DataFrame, keys: Sequence[str], levels: Levels) -> DataFrame:
-    """Every row once per ``level``, with the keys that the level leaves out set to null."""
-    types = dict(rows.dtypes)
-    variants = {
-        level: {key: F.col(key) if key in kept else F.lit(None).cast(types[key]) for key in keys}
-        for level, kept in levels.items()
-    }
-    return rows.select(fan_out("level", variants), *(name for name in types if name not in keys))
+def overall_counts_behind(measure_names: Sequence[str]) -> list[str]:
+    """The distinct counts that the measures need for all groups together, which the groups cannot supply."""
+    return split_totals(overall_totals_behind(measure_names))[1]
 
 
-def summarize(sales: Sales, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
-    """The measures ``names`` per group of ``keys``; without keys, always one row."""
-    figures = totals(sales, keys, totals_behind(names))
+def show_measures(
+    figures: DataFrame, overall_counts: DataFrame | None, keys: Sequence[str], names: Sequence[str]
+) -> DataFrame:
+    """The measures ``names`` from the totals of each group, and from one row of overall counts if they need any."""
     for name in overall_totals_behind(names):
         if name in DISTINCT_IDS:
-            id_column = DISTINCT_IDS[name]
-            overall = sales.occurrences(id_column).agg(F.count_distinct(id_column)).scalar()
+            overall = overall_counts.select(name).scalar()
         else:
             # Shares are the slices of a chart, so this window spans a handful of aggregated rows.
             overall = F.sum(name).over(Window.partitionBy())
         figures = figures.withColumn(OVERALL + name, overall)
     return figures.select(*keys, *measures(*names))
+
+
+def summarize(sales: Sales, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """The measures ``names`` per group of ``keys``; without keys, always one row."""
+    counted = overall_counts_behind(names)
+    overall_counts = totals(sales, [], counted) if counted else None
+    return show_measures(totals(sales, keys, totals_behind(names)), overall_counts, keys, names)

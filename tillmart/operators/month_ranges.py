@@ -9,14 +9,14 @@ The resulting index grows with the number of months and labels, not with lines,
 """
 
 from collections.abc import Sequence
-from itertools import combinations
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.functions.rules import unique
 from tillmart.operators.frames import join_with_nulls, union_all
-from tillmart.operators.measures import add_up, columns_behind, count_terms, split_totals, stack_ids, totals
+from tillmart.operators.measures import add_up, columns_behind, count_terms, line_terms, split_totals, stack_ids
 from tillmart.operators.sales import Sales
 
 # The filters besides the months, and the columns they apply to.
@@ -39,57 +39,56 @@ def range_index(sales: Sales, names: Sequence[str], facets: Sequence[str] = (),
     of them, which is marked by ``any_<facet>``. Sums stand in the rows whose ``previous_month`` is null.
     """
     summed, counted = split_totals(names)
-    cell = unique([*(FACETS[facet] for facet in facets), *by, "month"])
-    scope = [*(f"any_{facet}" for facet in facets), *facets, *by]
+    cell = [*(FACETS[facet] for facet in facets), "month"]
+    keys = unique([*by, *cell])
+    amounts, ids = sales.lines_and_occurrences(keys, columns_behind(summed), columns_behind(counted))
 
     parts = []
     if summed:
-        scoped = F.inline(_scopes_of(F.struct(*cell), facets, by))
-        no_month = F.lit(None).cast("bigint").alias("previous_month")
-        parts.append(totals(sales, cell, summed).select(scoped, no_month, *summed))
+        cells = add_up(amounts.select(*keys, *line_terms(*summed)), keys, summed).withColumn("cell", F.struct(*cell))
+        scoped = f"inline({_scopes_of_cell(facets)})"
+        parts.append(cells.selectExpr(*by, scoped, "bigint(NULL) AS previous_month", *summed))
     if counted:
-        ids = stack_ids(sales.occurrences(*cell, *columns_behind(counted)), [F.struct(*cell).alias("cell")], counted)
-        visits = _visits(ids, facets, by, scope)
-        parts.append(visits.select(*scope, "month", "previous_month", *count_terms(counted, F.col("count"))))
-    return add_up(union_all(parts), [*scope, "month", "previous_month"], names)
-
-
-def _scopes_of(cell: Column, facets: Sequence[str], by: Sequence[str]) -> Column:
-    """An array with the cell's month in each scope that the cell belongs to."""
-    left_open = (chosen for size in range(len(facets) + 1) for chosen in combinations(facets, size))
-    no_value = F.lit(None).cast("string")
-    return F.array(
-        *(
-            F.struct(
-                *(F.lit(facet in chosen).alias(f"any_{facet}") for facet in facets),
-                *((no_value if facet in chosen else cell[FACETS[facet]]).alias(facet) for facet in facets),
-                *(cell[name].alias(name) for name in (*by, "month")),
-            )
-            for chosen in left_open
-        )
+        visits = _visits(stack_ids(ids, [*by, F.struct(*cell).alias("cell")], counted), facets, by)
+        parts.append(visits.select(*by, "visit.*", "previous_month", *count_terms(counted, weight="count")))
+    return add_up(union_all(parts), [*_scope_columns(facets), *by, "month", "previous_month"], names)
+
+
+def _scope_columns(facets: Sequence[str]) -> list[str]:
+    return [name for facet in facets for name in (f"any_{facet}", facet)]
+
+
+def _scopes_of_cell(facets: Sequence[str]) -> str:
+    """SQL for an array with the month of the struct ``cell`` in each scope that the cell belongs to."""
+    own_or_any = (
+        (f"false AS any_{facet}, cell.{FACETS[facet]} AS {facet}", f"true AS any_{facet}, string(NULL) AS {facet}")
+        for facet in facets
     )
+    scopes = (f"struct({', '.join([*choice, 'cell.month'])})" for choice in product(*own_or_any))
+    return f"array({', '.join(scopes)})"
 
 
-def _visits(ids: DataFrame, facets: Sequence[str], by: Sequence[str], scope: Sequence[str]) -> DataFrame:
-    """For ``count`` ids of one ``kind``: a ``month`` they occur in within a scope, and the month before.
+def _visits(ids: DataFrame, facets: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """For ``count`` ids of one ``kind``: a ``visit``, which is a scope and month they occur in, and the month before.
 
-    Each id is shuffled once, as the set of cells it occurs in. That set is bounded by months times labels
+    Each id is shuffled as the set of cells it occurs in. That set is bounded by the choices of the filter bar
     however many lines the id has, and most ids share theirs with many others and are expanded together.
     """
     footprints = (
-        ids.groupBy("kind", "id").agg(F.sort_array(F.collect_set("cell")).alias("cells")).groupBy("kind", "cells").count()
+        ids.groupBy(*by, "kind", "id")
+        .agg(F.expr("sort_array(collect_set(cell)) AS cells"))
+        .groupBy(*by, "kind", "cells")
+        .count()
     )
     # Sorted by scope and then month, each visit directly follows the previous one of its scope.
-    ordered = F.sort_array(F.flatten(F.transform("cells", lambda cell: _scopes_of(cell, facets, by))))
-    shifted = F.array_prepend("visit", F.lit(None)).alias("before")
-    same_scope = F.lit(True)
-    for name in scope:
-        same_scope &= F.col(f"visit.{name}").eqNullSafe(F.col(f"before.{name}"))
+    ordered = f"sort_array(flatten(transform(cells, cell -> {_scopes_of_cell(facets)})))"
+    same_scope = " AND ".join(f"visit.{name} <=> before.{name}" for name in _scope_columns(facets)) or "true"
     return (
-        footprints.select("kind", "count", ordered.alias("visit"))
-        .select("kind", "count", F.inline(F.arrays_zip("visit", shifted)))
+        footprints.selectExpr(*by, "kind", "count", f"{ordered} AS visit")
+        .selectExpr("*", "array_prepend(visit, NULL) AS before")
+        .selectExpr(*by, "kind", "count", "inline(arrays_zip(visit, before))")
         .where("visit IS NOT NULL AND visit IS DISTINCT FROM before")
-        .select("kind", "count", "visit.*", F.when(same_scope, F.col("before.month")).alias("previous_month"))
+        .selectExpr("*", f"if({same_scope}, before.month, NULL) AS previous_month")
     )
 
 

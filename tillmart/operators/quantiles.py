@@ -4,65 +4,63 @@ Spark's ``median`` gathers all distinct values of a column in one task. Here the
 counts are added up in buckets about 0.2% wide, and only the buckets that hold a wanted rank are sorted.
 """
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmart.functions.numbers import quotient
-
 # Buckets per factor of e. The whole range of doubles spans fewer than a million of them.
 BUCKET_RESOLUTION = 512
 
-# Gives a position in the sorted values, from 1, for the number of values.
-Rank = Callable[[Column], Column]
-
 
 def known_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``column_name`` and ``value`` for every value of the numeric columns that is not null or NaN."""
-    numbers = rows.select(*(F.col(name).cast("double") for name in columns))
+    numbers = rows.selectExpr(*(f"double({name}) AS {name}" for name in columns))
     return numbers.unpivot([], list(columns), "column_name", "value").where("value IS NOT NULL AND NOT isnan(value)")
 
 
-def order_statistics(rows: DataFrame, columns: Sequence[str], ranks: Mapping[str, Rank]) -> DataFrame:
-    """One row per ``column_name`` that has values, with the value at each of the named ``ranks``."""
-    value, count, below = F.col("value"), F.col("count"), F.col("below")
+def order_statistics(rows: DataFrame, columns: Sequence[str], ranks: Mapping[str, str]) -> DataFrame:
+    """One row per ``column_name`` that has values, with the value at each of the named ``ranks``.
+
+    A rank is a position in the sorted values, from 1, given as SQL over their number ``total``.
+    """
     # Declared non-null so that the join infers no filter, and both of its sides share one histogram.
-    bucket = F.zeroifnull(F.floor(F.signum(value) * F.log1p(F.abs(value)) * BUCKET_RESOLUTION))
-    histogram = known_values(rows, columns).groupBy("column_name", "value").count().withColumn("bucket", bucket)
-    holds = {name: (rank(F.col("total")) - below).between(1, count) for name, rank in ranks.items()}
+    bucket = f"zeroifnull(floor(signum(value) * log1p(abs(value)) * {BUCKET_RESOLUTION})) AS bucket"
+    histogram = known_values(rows, columns).groupBy("column_name", "value").count().selectExpr("*", bucket)
+    holds = {name: f"(below < {rank} AND {rank} <= below + count)" for name, rank in ranks.items()}
 
-    column = Window.partitionBy("column_name")
+    # The buckets are few, and so are the values in the wanted ones: each set is finished in a single task.
     wanted_buckets = (
         histogram.groupBy("column_name", "bucket")
-        .agg(F.sum(count).alias("count"))
-        .withColumns({"below": F.sum(count).over(column.orderBy("bucket")) - count, "total": F.sum(count).over(column)})
-        .where(F.array_contains(F.array(*holds.values()), True))
+        .agg(F.expr("sum(count) AS count"))
+        .coalesce(1)
+        .selectExpr(
+            "*",
+            "sum(count) OVER (PARTITION BY column_name ORDER BY bucket) - count AS below",
+            "sum(count) OVER (PARTITION BY column_name) AS total",
+        )
+        .where(" OR ".join(holds.values()))
         .drop("count")
     )
+    below_in_bucket = "sum(count) OVER (PARTITION BY column_name, bucket ORDER BY value) - count"
     # The broadcast holds at most one row per column and rank.
-    candidates = histogram.join(F.broadcast(wanted_buckets), ["column_name", "bucket"])
-    in_bucket = Window.partitionBy("column_name", "bucket").orderBy("value")
     return (
-        candidates.withColumn("below", below + F.sum(count).over(in_bucket) - count)
+        histogram.join(F.broadcast(wanted_buckets), ["column_name", "bucket"])
+        .repartition(1)
+        .withColumn("below", F.expr(f"below + {below_in_bucket}"))
         .groupBy("column_name")
-        .agg(*(F.max(F.when(held, value)).alias(name) for name, held in holds.items()))
+        .agg(*(F.expr(f"max(value) FILTER (WHERE {held}) AS {name}") for name, held in holds.items()))
     )
 
 
 def percentiles(rows: DataFrame, columns: Sequence[str], points: Iterable[int]) -> DataFrame:
     """Per ``column_name``, ``p25`` and so on: the smallest value with that percentage at or below it."""
-
-    def rank_at(point: int) -> Rank:
-        return lambda total: quotient(total * point + 99, 100)
-
-    return order_statistics(rows, columns, {f"p{point}": rank_at(point) for point in points})
+    return order_statistics(rows, columns, {f"p{point}": f"(total * {point} + 99) div 100" for point in points})
 
 
 def medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row with each column's median as a double: the mean of the middle two, null without values."""
-    middle = order_statistics(
-        rows, columns, {"low": lambda total: quotient(total + 1, 2), "high": lambda total: quotient(total + 2, 2)}
+    middle = order_statistics(rows, columns, {"low": "(total + 1) div 2", "high": "(total + 2) div 2"})
+    return middle.selectExpr(
+        *(f"max((low + high) / 2) FILTER (WHERE column_name = '{name}') AS {name}" for name in columns)
     )
-    median = (F.col("low") + F.col("high")) / 2
-    return middle.agg(*(F.max(F.when(F.col("column_name") == name, median)).alias(name) for name in columns))

@@ -1,82 +1,154 @@
 """Row numbers and running sums over groups of any size.
 
 A window sorts each group in one task, which fails for the shared counter account or for a ranking of all
-products. So the sort order is cut into blocks at sampled keys, the window runs per group and block, and each
+products. So large groups are cut into blocks at sampled keys, the window runs per group and block, and each
 block then adds what the group's earlier blocks hold. The sample only balances the work: the result is the
 same whichever keys it picks.
 """
 
-import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillmart.operators.dedupe import FINGERPRINT, fingerprint
 from tillmart.operators.frames import join_with_nulls
 from tillmart.sources.workspace import materialize
 
-BLOCK_ROWS = 250_000
+BLOCK_ROWS = 500_000
 MAX_BLOCKS = 2**16
 
+# A block spans this many sampled keys, which evens out the blocks' sizes.
+SAMPLES_PER_BLOCK = 8
+
 
 def with_running_sums(
     rows: DataFrame,
     groups: Sequence[str],
     order: Sequence[Column],
     terms: Mapping[str, Column],
-    *,
-    sample_from: DataFrame | None = None,
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Add, for each of ``terms``, its sum over the group's rows up to this one. A term of 1 numbers the rows.
 
-    ``order`` sorts ascending with nulls first; negate a number to sort it descending. ``sample_from`` is a
-    cheaper table with at least as many rows and the same keys, such as the input that ``rows`` came from.
+    ``order`` must leave no ties. It sorts ascending with nulls first; negate a number to sort it descending.
+    ``rows`` are read several times and should be stored.
+    """
+
+    def sum_within(table: DataFrame, *keys: str) -> DataFrame:
+        so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return table.withColumns({name: F.sum(F.zeroifnull(term)).over(so_far) for name, term in terms.items()})
+
+    cuts = _Cuts.of_large_groups(rows, groups, order, block_rows)
+    if cuts is None:
+        return sum_within(rows, *groups)
+    blocked = cuts.with_block(rows, tie_break=F.lit(0).cast("bigint"))
+    return cuts.carry_over(sum_within(blocked, *groups, "_block"), blocked.where("_is_cut"), terms)
+
+
+def number_distinct_rows(
+    rows: DataFrame,
+    columns: Sequence[str],
+    groups: Sequence[str],
+    order: Sequence[str],
+    name: str,
+    block_rows: int = BLOCK_ROWS,
+) -> DataFrame:
+    """``columns`` of every distinct row, and as ``name`` its number within its group, from 1.
+
+    Rows that tie in ``order`` are sorted by their content. That gives them the same numbers on every run, and
+    it puts copies next to each other, so the one shuffle that numbers the rows also drops their copies.
+    """
+    keys = [*groups, *order]
+    others = [column for column in columns if column not in keys]
+    packed = rows.select(*keys, *fingerprint(rows, rows.columns), F.struct(*others).alias("_others"))
+
+    def number_within(table: DataFrame, *partition: str) -> DataFrame:
+        window = Window.partitionBy(*partition).orderBy(*order, *FINGERPRINT, "_others")
+        is_first_copy = F.row_number().over(window) == F.rank().over(window)
+        return table.withColumns({name: F.dense_rank().over(window), "_is_first": is_first_copy}).where("_is_first")
+
+    cuts = _Cuts.of_large_groups(rows, groups, [*map(F.col, order)], block_rows)
+    if cuts is None:
+        numbered = number_within(packed, *groups)
+    else:
+        # No cut can pass between copies, so a large group of them is collapsed inside the tasks first.
+        blocked = cuts.with_block(packed.distinct() if cuts.meet_ties else packed, F.col(FINGERPRINT[0]))
+        counted = blocked.where("_is_cut").select(*groups, "_block", *FINGERPRINT).distinct()
+        numbered = cuts.carry_over(number_within(blocked, *groups, "_block"), counted, {name: F.lit(1)})
+    return numbered.selectExpr(*(column if column in keys else f"_others.{column}" for column in columns), name)
+
+
+@dataclass(frozen=True)
+class _Cuts:
+    """Where the large groups are cut: ``table`` has one row with a sorted array of ``count`` places.
+
+    It is stored, so that every reader and every retried task sees the same cuts. ``meet_ties`` tells that
+    some fall among many rows that are equal in the whole order.
     """
-    population = rows if sample_from is None else sample_from
-    row_count = population.count()
-    if row_count <= block_rows:
-        return _sum_within(rows, groups, order, terms)
-
-    key = F.struct(*(part.alias(f"part_{n}") for n, part in enumerate([*map(F.col, groups), *order])))
-    blocked = _with_block(rows, key, population, row_count, block_rows)
-
-    earlier_blocks = Window.partitionBy(*groups).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        blocked.groupBy(*groups, "_block")
-        .agg(*(F.sum(term).alias(name) for name, term in terms.items()))
-        .select(
-            *groups,
-            "_block",
-            F.count("*").over(earlier_blocks).alias("_earlier_blocks"),
-            F.struct(*(F.sum(name).over(earlier_blocks).alias(name) for name in terms)).alias("_carried"),
+
+    groups: Sequence[str]
+    order: Sequence[Column]
+    table: DataFrame
+    count: int
+    meet_ties: bool
+
+    @classmethod
+    def of_large_groups(
+        cls, rows: DataFrame, groups: Sequence[str], order: Sequence[Column], block_rows: int
+    ) -> "_Cuts | None":
+        """Cuts from a sample of the key columns; ``None`` if no group is much larger than a block."""
+        row_count = rows.count()
+        if row_count <= block_rows:
+            return None
+        sample_size = SAMPLES_PER_BLOCK * min(row_count // block_rows + 1, MAX_BLOCKS // 2)
+        # Ties are broken by a hash, so arbitrary numbers cut them as evenly as sampled hashes would.
+        place = _place(groups, order, F.xxhash64(F.monotonically_increasing_id())).alias("place")
+        sample = rows.sample(min(1.0, sample_size / row_count), seed=0).select(place)
+
+        in_group = Window.partitionBy("place.group").orderBy("place.order")
+        table = materialize(
+            sample.limit(SAMPLES_PER_BLOCK * MAX_BLOCKS)
+            .withColumns({"number": F.row_number().over(in_group), "rank": F.rank().over(in_group)})
+            .where(F.col("number") % SAMPLES_PER_BLOCK == 0)
+            .selectExpr("sort_array(collect_list(place)) AS places", "any(rank < number) AS meet_ties"),
+            "cuts",
         )
-        .where("_earlier_blocks > 0")
-    )
-    # A cut splits at most one group, so the broadcast holds at most MAX_BLOCKS rows.
-    keys = [*groups, "_block"]
-    summed = join_with_nulls(_sum_within(blocked, keys, order, terms), F.broadcast(carried), keys, "left")
-    return summed.withColumns({name: F.col(name) + F.zeroifnull(f"_carried.{name}") for name in terms}).drop(
-        "_block", "_earlier_blocks", "_carried"
-    )
-
-
-def _sum_within(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], terms: Mapping[str, Column]) -> DataFrame:
-    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return rows.withColumns({name: F.sum(F.zeroifnull(term)).over(so_far) for name, term in terms.items()})
-
-
-def _with_block(rows: DataFrame, key: Column, population: DataFrame, row_count: int, block_rows: int) -> DataFrame:
-    """Add ``_block``: how many cuts lie at or before the row's key, found by binary search."""
-    most_cuts = min(MAX_BLOCKS, 4 * math.ceil(row_count / block_rows))
-    sample = population.select(key.alias("key")).sample(min(1.0, most_cuts / 2 / row_count), seed=0)
-    # Stored, so that every reader and every retried task sees the same cuts.
-    cuts = materialize(sample.distinct().limit(most_cuts).agg(F.sort_array(F.collect_list("key")).alias("cuts")), "cuts")
-
-    # One projection per step keeps the search in generated code; a lambda over the steps would be interpreted.
-    searching = rows.withColumns({"_key": key, "_block": F.lit(0)})
-    for power in reversed(range(most_cuts.bit_length())):
-        further = F.col("_block") + 2**power
-        is_passed = F.try_element_at(cuts.scalar(), further) <= F.col("_key")
-        searching = searching.withColumn("_block", F.when(is_passed, further).otherwise(F.col("_block")))
-    return searching.drop("_key")
+        count, meet_ties = table.select(F.array_size("places"), "meet_ties").first()
+        return cls(groups, order, table.select("places"), count, meet_ties) if count else None
+
+    def with_block(self, rows: DataFrame, tie_break: Column) -> DataFrame:
+        """Add ``_block``, the number of cuts at or before the row, and ``_is_cut`` for the rows of cut groups."""
+        places = self.table.scalar()
+        block, place = F.col("_block"), F.col("_place")
+        rows = rows.withColumns({"_place": _place(self.groups, self.order, tie_break), "_block": F.lit(0)})
+        # A binary search. One projection per step keeps it in generated code; a lambda would be interpreted.
+        for power in reversed(range(self.count.bit_length())):
+            further = block + 2**power
+            rows = rows.withColumn("_block", F.when(F.get(places, further - 1) <= place, further).otherwise(block))
+        before, after = (F.get(places, block + side)["group"] == place["group"] for side in (-1, 0))
+        return rows.withColumn("_is_cut", before | after).drop("_place")
+
+    def carry_over(self, rows: DataFrame, counted: DataFrame, terms: Mapping[str, Column]) -> DataFrame:
+        """Raise the columns ``terms`` of ``rows`` by their sums over the ``counted`` rows of earlier blocks."""
+        keys = [*self.groups, "_block"]
+        earlier = Window.partitionBy(*self.groups).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+        carried = (
+            counted.groupBy(keys)
+            .agg(*(F.sum(term).alias(name) for name, term in terms.items()))
+            .select(*keys, F.struct(*(F.sum(name).over(earlier).alias(name) for name in terms)).alias("_carried"))
+        )
+        # The broadcast holds at most two rows per cut, and there are at most MAX_BLOCKS cuts.
+        return (
+            join_with_nulls(rows, F.broadcast(carried), keys, "left")
+            .withColumns({name: F.col(name) + F.zeroifnull(f"_carried.{name}") for name in terms})
+            .drop("_block", "_is_cut", "_carried")
+        )
+
+
+def _place(groups: Sequence[str], order: Sequence[Column], tie_break: Column) -> Column:
+    """A struct that sorts like the rows."""
+    in_order = F.struct(*(part.alias(f"part_{number}") for number, part in enumerate(order)))
+    group = F.struct(*groups) if groups else F.lit(True)
+    return F.struct(group.alias("group"), in_order.alias("order"), tie_break.alias("tie_break"))

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from tillmart.functions import months
 from tillmart.functions.labels import mart_payment_label
 from tillmart.functions.rules import Rule, derive, evaluate, inputs_of, sources_of, unique
-from tillmart.operators.cleaning import clean_lines, median_fills, median_sources, polish, raw_sources
-from tillmart.operators.dedupe import distinct_rows
+from tillmart.operators.cleaning import clean_lines, history_fills, median_sources, polish, raw_sources
 from tillmart.sources.workspace import materialize
 
 # What reports see on top of, or in place of, the clean table's columns.
@@ -56,11 +55,18 @@ class Sales:
 
     def occurrences(self, *columns: str) -> DataFrame:
         """The columns of every line, at least once. Saves a shuffle where copies do not matter."""
-        return self._clean(columns, drop_copies=self.needs_medians(*columns)).select(derive(unique(columns), self.rules))
-
-    def needs_medians(self, *columns: str) -> bool:
-        """Whether reading these columns involves computing medians, and so dropping copies."""
-        return not self.is_clean and bool(median_sources(self._sources(columns)))
+        rows = self._clean(columns, drop_copies=self._needs_medians(columns))
+        return rows.select(derive(unique(columns), self.rules))
+
+    def lines_and_occurrences(
+        self, keys: Sequence[str], amounts: Sequence[str], ids: Sequence[str]
+    ) -> tuple[DataFrame, DataFrame]:
+        """The ``keys`` with the ``amounts`` of every line exactly once, and with its ``ids`` at least once."""
+        if self._needs_medians(keys):
+            # Both need the copies dropped, so they share one shuffle.
+            lines = self.lines(*keys, *amounts, *ids)
+            return lines, lines
+        return self.lines(*keys, *amounts), self.occurrences(*keys, *ids)
 
     def snapshot(self, *columns: str) -> "Sales":
         """A view of these columns that is cheap to read many times: raw lines are cleaned once and stored."""
@@ -71,6 +77,9 @@ class Sales:
     def _sources(self, columns: Sequence[str]) -> list[str]:
         return unique([*sources_of(columns, self.rules), *inputs_of(*self.conditions)])
 
+    def _needs_medians(self, columns: Sequence[str]) -> bool:
+        return not self.is_clean and bool(median_sources(self._sources(columns)))
+
     def _clean(self, columns: Sequence[str], *, drop_copies: bool) -> DataFrame:
         sources = self._sources(columns)
         if self.is_clean:
@@ -78,9 +87,8 @@ class Sales:
         elif not drop_copies:
             rows = polish(self.table.selectExpr(*raw_sources(sources)), sources)
         elif self.conditions and median_sources(sources):
-            # The filter reaches the scan, so the medians need a pass of their own; keep that one narrow.
-            fills = median_fills(distinct_rows(self.table, median_sources(sources)))
-            rows = clean_lines(self.table, sources, fills.scalar())
+            # The filter reaches the scan, so the medians need a pass of their own.
+            rows = clean_lines(self.table, sources, history_fills(self.table, sources).scalar())
         else:
             rows = clean_lines(self.table, sources)
         for condition in self.conditions:

@@ -1,7 +1,7 @@
 """A dashboard user's choice of months, category and channel."""
 
 import re
-from dataclasses import astuple, dataclass, replace
+from dataclasses import asdict, dataclass, replace
 
 from tillmart.functions.months import MONTH_PATTERN
 from tillmart.functions.rules import Rule
@@ -32,23 +32,18 @@ class Selection:
 
     @property
     def is_everything(self) -> bool:
-        return not any(astuple(self))
-
-    def without(self, *filters: str) -> "Selection":
-        return replace(self, **dict.fromkeys(filters))
-
-    def conditions(self) -> list[Rule]:
-        """The filters as conditions on stored columns of the clean table, so that they reach the scan."""
-        conditions = []
-        if self.start:
-            conditions.append(from_month(self.start))
-        if self.end:
-            conditions.append(until_month(self.end))
-        if self.category:
-            conditions.append(lambda product_category: product_category == self.category)
-        if self.channel:
-            conditions.append(lambda sales_channel: sales_channel == self.channel)
-        return conditions
+        return not self.conditions()
+
+    def conditions(self) -> dict[str, Rule]:
+        """The filters that are set, as conditions on stored columns of the clean table, so that they reach the scan."""
+        makers = {"start": from_month, "end": until_month, "category": in_category, "channel": in_channel}
+        return {name: makers[name](value) for name, value in asdict(self).items() if value}
+
+    def within(self, earliest: int | None, latest: int | None) -> "Selection":
+        """The same choice without its months, if they are exactly the month numbers that the data spans."""
+        if self.start and self.end and (_month_number(self.start), _month_number(self.end)) == (earliest, latest):
+            return replace(self, start=None, end=None)
+        return self
 
     def preceding(self, earliest: int | None, latest: int | None) -> "Selection | None":
         """The same choice for the equally many months directly before, given the month numbers of the data.
@@ -79,6 +74,14 @@ def until_month(text: str) -> Rule:
     return lambda order_year, order_month: (order_year <= year) & ((order_year < year) | (order_month <= month))
 
 
+def in_category(category: str) -> Rule:
+    return lambda product_category: product_category == category
+
+
+def in_channel(channel: str) -> Rule:
+    return lambda sales_channel: sales_channel == channel
+
+
 def _month_number(text: str) -> int:
     year, month = map(int, text.split("-"))
     return year * 12 + month - 1

@@ -91,7 +91,7 @@ def kpis_with_previous(sales: Sales, selection: Selection) -> DataFrame:
         return F.zeroifnull(F.max(F.when(F.col("is_previous") == is_previous, F.col(name)))).alias(name)
 
     # Both periods come from one pass over the lines.
-    both = sales.where(*replace(selection, start=before.start).conditions())
+    both = sales.where(*replace(selection, start=before.start).conditions().values())
     periods = summarize(both.with_columns(is_previous=until_month(before.end)), ["is_previous"], kpis.measures)
     previous = F.struct(*(figure(name, True) for name in COMPARED), F.lit([before.start, before.end]).alias("range"))
     return periods.agg(*(figure(name, False) for name in kpis.measures), previous.alias("previous"))

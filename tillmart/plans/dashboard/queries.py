@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillmart.operators.frames import union_all
 from tillmart.operators.selection import Selection
 from tillmart.plans.cleaning.queries import clean_table_rebuild
 from tillmart.plans.dashboard import cube, filters
-from tillmart.plans.dashboard.export import export_dashboard, exported_figures
+from tillmart.plans.dashboard.export import build_documents, export_dashboard, exported_figures
 from tillmart.plans.inputs import read_sales
 from tillmart.plans.warehouse import Warehouse
 from tillmart.sources.json_exports import read_documents
@@ -26,13 +27,11 @@ def filtered_dashboard(
     end: str | None = "2025-12",
     category: str | None = "Kitchenware",
     channel: str | None = "Web Shop",
-    output_dir: str | None = None,
 ) -> DataFrame:
     """Every figure that the dashboard shows under one choice of filters."""
     selection = Selection(start, end, category, channel)
-    folder = Warehouse.at(spark, output_dir).filtered_exports_path
-    export_dashboard(read_sales(spark, data_dir), folder, selection)
-    return exported_figures(read_documents(spark, folder))
+    documents = build_documents(read_sales(spark, data_dir), selection=selection)
+    return exported_figures(union_all(documents.values()))
 
 
 def kpis_with_previous(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.operators.selection import EVERYTHING, Selection
-from tillmart.plans.dashboard.export import document, stored_document
+from tillmart.plans.dashboard.export import build_documents, stored_document
 from tillmart.plans.dashboard.filters import kpis_with_previous
 from tillmart.plans.marts.catalog import MARTS
 from tillmart.plans.warehouse import Warehouse
@@ -18,7 +18,7 @@ def answer(warehouse: Warehouse, dataset: str, selection: Selection = EVERYTHING
     if selection.is_everything:
         return stored_document(warehouse.spark, warehouse.exports_path, dataset)
     if dataset != "kpis":
-        return document(warehouse.sales(), dataset, selection)
+        return build_documents(warehouse.sales(), [dataset], selection)[dataset].select("file_text")
     # The dashboard compares with the last month unless the record has the field "previous".
     record = F.struct(*MARTS["kpis"].measures)
     with_previous = record.withField("previous", F.col("previous"))

@@ -13,20 +13,16 @@ from pyspark.sql import functions as F
 from tillmart.operators.cleaning import clean_lines
 from tillmart.plans.dashboard.export import export_dashboard, stored_document
 from tillmart.plans.marts.catalog import MARTS
-from tillmart.plans.profiling import profile
+from tillmart.plans.profiling.profile import Census, numeric_summary
 from tillmart.plans.warehouse import Warehouse
 from tillmart.session import run_together
 from tillmart.sources.clean_table import write_clean_table
 from tillmart.sources.csv_exports import ACCEPTED, REJECTED, accepted_records, check_lines, rejected_lines
 from tillmart.sources.workspace import materialize
 
-# What each load reports about its accepted records, as JSON in the warehouse's profile folder.
-LOAD_REPORTS = {
-    "shape": profile.shape,
-    "missing_values": profile.missing_values,
-    "label_frequencies": partial(profile.label_frequencies, columns=("customer_gender", "payment_method")),
-    "age_distribution": partial(profile.numeric_summary, columns=("customer_age",)),
-}
+# The columns whose spellings and distributions each load reports.
+PROFILED_LABELS = ("customer_gender", "payment_method")
+PROFILED_NUMBERS = ("customer_age",)
 
 
 @dataclass(frozen=True)
@@ -35,6 +31,22 @@ class LoadCounts:
     rejected_lines: int
 
 
+def write_profile(raw: DataFrame, folder: str) -> None:
+    """Replace the four JSON reports on raw lines in ``folder``."""
+    census = Census.of(raw, PROFILED_LABELS).stored()
+    reports = {
+        "shape": census.shape,
+        "missing_values": census.missing_values,
+        "label_frequencies": census.label_frequencies,
+        "age_distribution": partial(numeric_summary, raw, PROFILED_NUMBERS),
+    }
+
+    def write(name: str) -> None:
+        reports[name]().write.json(f"{folder}/{name}", mode="overwrite", ignoreNullFields=False)
+
+    run_together(raw.sparkSession, (partial(write, name) for name in reports))
+
+
 def load_clean_table(csv_lines: DataFrame, warehouse: Warehouse) -> LoadCounts:
     """Replace the warehouse's clean table, quarantine and profile from the lines of CSV exports."""
     # The text is parsed once. Only rejects keep it, and everything else reads typed columns.
@@ -45,16 +57,13 @@ def load_clean_table(csv_lines: DataFrame, warehouse: Warehouse) -> LoadCounts:
     def count_lines() -> LoadCounts:
         return LoadCounts(*checked.agg(*(F.count_if(F.col("status") == s) for s in (ACCEPTED, REJECTED))).first())
 
-    def write_report(name: str) -> None:
-        LOAD_REPORTS[name](raw).write.json(f"{warehouse.profile_path}/{name}", "overwrite", ignoreNullFields=False)
-
     counts, *_ = run_together(
         warehouse.spark,
         [
             count_lines,
             lambda: write_clean_table(clean_lines(raw), warehouse.clean_path),
             lambda: rejected_lines(checked).write.parquet(warehouse.quarantine_path, mode="overwrite"),
-            *(partial(write_report, name) for name in LOAD_REPORTS),
+            lambda: write_profile(raw, warehouse.profile_path),
         ],
     )
     return counts

@@ -1,13 +1,14 @@
 """What each mart groups by, shows and is sorted by."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.functions.rules import Rule, inputs_of, unique
-from tillmart.operators.measures import columns_behind, summarize, totals_behind
+from tillmart.operators.groupings import Grouping, totals_of_each
+from tillmart.operators.measures import columns_behind, overall_counts_behind, show_measures, summarize, totals_behind
 from tillmart.operators.sales import Sales
 from tillmart.operators.selection import EVERYTHING, Selection
 
@@ -31,29 +32,44 @@ class Mart:
     def columns_read(self) -> list[str]:
         return unique([*self.keys, *columns_behind(totals_behind(self.measures)), *inputs_of(*self.conditions)])
 
-    def sort_key(self) -> list[Column]:
-        """Expressions that put the records in order when sorted ascending."""
-        return [F.expr(term) for term in unique([*self.order, *self.keys])]
+    @property
+    def sort_terms(self) -> list[str]:
+        """SQL expressions that put the records in order when sorted ascending."""
+        return unique([*self.order, *self.keys])
+
+    def in_order(self, records: DataFrame) -> DataFrame:
+        return records.orderBy(*map(F.expr, self.sort_terms))
+
+    def conditions_under(self, filters: Mapping[str, Rule]) -> tuple[Rule, ...]:
+        """What a line must meet to count in this mart, given the conditions of a selection."""
+        return (*(rule for name, rule in filters.items() if name not in self.ignores), *self.conditions)
+
+    def leading(self, records: DataFrame) -> DataFrame:
+        """The records that the mart shows: all, or its ``top`` ones."""
+        return self.in_order(records).limit(self.top) if self.top else records
 
     def rows(self, sales: Sales, selection: Selection = EVERYTHING) -> DataFrame:
         """The mart's records for the selected lines, in no particular order."""
-        chosen = sales.where(*selection.without(*self.ignores).conditions(), *self.conditions)
-        records = summarize(chosen, self.keys, self.measures)
-        return records.orderBy(self.sort_key()).limit(self.top) if self.top else records
+        chosen = sales.where(*self.conditions_under(selection.conditions()))
+        return self.leading(summarize(chosen, self.keys, self.measures))
 
     def table(self, sales: Sales, selection: Selection = EVERYTHING) -> DataFrame:
         """The mart's records for the selected lines, in order."""
         records = self.rows(sales, selection)
-        return records.orderBy(self.sort_key()) if self.keys and not self.top else records
+        return self.in_order(records) if self.keys and not self.top else records
 
     def record(self, key_field: Callable[[str], str] = str) -> Column:
         """One of the mart's rows as a struct, with the keys renamed by ``key_field``."""
-        return F.struct(*(F.col(key).alias(key_field(key)) for key in self.keys), *self.measures)
+        return F.expr(self._record_sql(key_field))
 
     def record_list(self, key_field: Callable[[str], str] = str) -> Column:
         """An aggregate that gathers the mart's rows into one ordered array."""
-        sortable = F.struct(F.struct(*self.sort_key()).alias("place"), self.record(key_field).alias("record"))
-        return F.sort_array(F.collect_list(sortable))["record"]
+        sortable = f"struct(struct({', '.join(self.sort_terms)}), {self._record_sql(key_field)} AS record)"
+        return F.expr(f"sort_array(collect_list({sortable})).record")
+
+    def _record_sql(self, key_field: Callable[[str], str]) -> str:
+        fields = [*(f"{key} AS {key_field(key)}" for key in self.keys), *self.measures]
+        return f"struct({', '.join(fields)})"
 
 
 # Column names and their order are those that the dashboard reads.
@@ -80,7 +96,15 @@ MARTS = {
     ),
     "monthly": Mart(
         keys=("order_year", "order_month", "year_month"),
-        measures=("revenue", "profit", "orders_count", "customers_count", "units_sold", "avg_rating", "profit_margin_pct"),
+        measures=(
+            "revenue",
+            "profit",
+            "orders_count",
+            "customers_count",
+            "units_sold",
+            "avg_rating",
+            "profit_margin_pct",
+        ),
     ),
     "categories": Mart(
         keys=("product_category",),
@@ -100,7 +124,14 @@ MARTS = {
     ),
     "channels": Mart(
         keys=("sales_channel",),
-        measures=("revenue", "profit", "orders_count", "avg_delivery_days", "profit_margin_pct", "pct_of_total_revenue"),
+        measures=(
+            "revenue",
+            "profit",
+            "orders_count",
+            "avg_delivery_days",
+            "profit_margin_pct",
+            "pct_of_total_revenue",
+        ),
         order=("-revenue",),
         ignores=("channel",),
     ),
@@ -143,10 +174,26 @@ def columns_read_by(*names: str) -> list[str]:
     return unique(column for name in names for column in MARTS[name].columns_read)
 
 
-def fulfillment(sales: Sales, selection: Selection = EVERYTHING, key_field: Callable[[str], str] = str) -> DataFrame:
-    """One row with the three fulfilment marts as ordered lists."""
-    lists = (
-        MARTS[name].rows(sales, selection).agg(MARTS[name].record_list(key_field)).scalar().alias(name)
-        for name in FULFILLMENT_LISTS
-    )
-    return sales.table.sparkSession.range(1, numPartitions=1).select(*lists)
+def build_marts(sales: Sales, names: Iterable[str] = MARTS, selection: Selection = EVERYTHING) -> dict[str, DataFrame]:
+    """The rows of several marts, computed together now. The tables that are returned are cheap to read."""
+    filters = selection.conditions()
+    own = {name: Grouping(MARTS[name].keys, MARTS[name].conditions_under(filters)) for name in names}
+    whole = {name: Grouping((), grouping.conditions) for name, grouping in own.items()}
+
+    wanted = {grouping: totals_behind(MARTS[name].measures) for name, grouping in own.items()}
+    for name, grouping in whole.items():
+        if counted := overall_counts_behind(MARTS[name].measures):
+            wanted[grouping] = unique([*wanted.get(grouping, ()), *counted])
+    figures = totals_of_each(sales, wanted)
+
+    def rows(name: str) -> DataFrame:
+        mart = MARTS[name]
+        return mart.leading(show_measures(figures[own[name]], figures.get(whole[name]), mart.keys, mart.measures))
+
+    return {name: rows(name) for name in own}
+
+
+def fulfillment(marts: Mapping[str, DataFrame], key_field: Callable[[str], str] = str) -> DataFrame:
+    """One row with the rows of the three fulfilment marts as ordered lists."""
+    first, *others = (marts[name].agg(MARTS[name].record_list(key_field).alias(name)) for name in FULFILLMENT_LISTS)
+    return first.withColumns({other.columns[0]: other.scalar() for other in others})

@@ -1,22 +1,27 @@
 """Marts reshaped for single charts, and the check that the marts agree with each other."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmart.functions.features import AGE_GROUPS, UNKNOWN_CLASS
 from tillmart.functions.labels import look_up
 from tillmart.functions.months import month_text
-from tillmart.operators.frames import union_all
-from tillmart.operators.measures import summarize, totals
+from tillmart.operators.frames import listing, union_all
+from tillmart.operators.measures import add_up, summarize, totals
 from tillmart.operators.sales import Sales
 from tillmart.operators.trends import HEADLINE_TOTALS, TREND_COLUMNS, trends
-from tillmart.plans.marts.catalog import MARTS, columns_read_by
-from tillmart.session import run_together
-from tillmart.sources.workspace import materialize
+from tillmart.plans.marts.catalog import MARTS, build_marts
 
 GENDER_COLUMNS = {"Female": "female", "Male": "male", "Non-binary": "non_binary", "Unspecified": "unspecified"}
 OTHER_GENDERS = "other_labels"
 
+# The figures that are reconciled: the headline record's name for each, and the names it has in the marts.
+RECONCILED = {
+    "total_revenue": ("revenue",),
+    "total_orders": ("orders_count",),
+    "total_customers": ("customers_count", "customer_count"),
+}
+
 
 def month_over_month(sales: Sales) -> DataFrame:
     """Each month's headline figures against those of the nearest earlier month with lines."""
@@ -82,36 +87,25 @@ def reconciliation(sales: Sales) -> DataFrame:
     several of a mart's groups.
     """
     complete = [name for name, mart in MARTS.items() if "revenue" in mart.measures and not mart.top]
-    sales = sales.snapshot(*columns_read_by("kpis", *complete))
-
-    def summed(name: str) -> DataFrame:
-        rows = MARTS[name].rows(sales)
-
-        def total(spellings: set[str], data_type: str):
-            for column in spellings.intersection(rows.columns):
-                return F.zeroifnull(F.sum(F.col(column).cast(data_type)))
-            return F.lit(None).cast(data_type)
-
-        sums = rows.agg(
-            F.lit(name).alias("mart"),
-            F.count("*").alias("record_count"),
-            total({"revenue", "total_revenue"}, "decimal(28,2)").alias("revenue"),
-            total({"orders_count", "total_orders"}, "bigint").alias("orders"),
-            total({"customers_count", "customer_count", "total_customers"}, "bigint").alias("customers"),
-        )
-        return materialize(sums, name)
-
-    jobs = (lambda name=name: summed(name) for name in ("kpis", *complete))
-    headline, *marts = run_together(sales.table.sparkSession, jobs)
-    return (
-        union_all(marts)
-        .withColumn("headline", headline.select(F.struct("revenue", "orders", "customers")).scalar())
-        .selectExpr(
-            "mart",
-            "record_count",
-            "double(revenue) AS revenue_sum",
-            "double(revenue - headline.revenue) AS revenue_gap",
-            "orders - headline.orders AS orders_excess",
-            "customers - headline.customers AS customers_excess",
-        )
+    marts = build_marts(sales, ["kpis", *complete])
+    headline_names = {name: figure for figure, names in RECONCILED.items() for name in names}
+
+    def records(mart: str) -> DataFrame:
+        shown = (name for name in MARTS[mart].measures if name in headline_names)
+        exact = (f"CAST({name} AS decimal(28,2)) AS {headline_names[name]}" for name in shown)
+        return marts[mart].selectExpr(f"'{mart}' AS mart", "1 AS record_count", *exact)
+
+    def excess(figure: str) -> Column:
+        showing = [mart for mart in complete if set(RECONCILED[figure]).intersection(MARTS[mart].measures)]
+        return F.when(F.col("mart").isin(showing), F.expr(f"{figure} - CAST(headline.{figure} AS decimal(28,2))"))
+
+    even_without_records = listing(sales.table.sparkSession, "mart", complete)
+    summed = add_up(union_all([*map(records, complete), even_without_records]), ["mart"], ["record_count", *RECONCILED])
+    return summed.withColumn("headline", marts["kpis"].select(F.struct(*RECONCILED)).scalar()).select(
+        "mart",
+        "record_count",
+        F.col("total_revenue").cast("double").alias("revenue_sum"),
+        excess("total_revenue").cast("double").alias("revenue_gap"),
+        excess("total_orders").cast("bigint").alias("orders_excess"),
+        excess("total_customers").cast("bigint").alias("customers_excess"),
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillmart.plans.inputs import read_sales
 from tillmart.plans.marts import charts
-from tillmart.plans.marts.catalog import FULFILLMENT_LISTS, MARTS, columns_read_by, fulfillment
+from tillmart.plans.marts.catalog import FULFILLMENT_LISTS, MARTS, build_marts, fulfillment
 
 
 def mart_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +74,7 @@ def mart_shipping_methods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fulfillment_document(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returns, delivery tiers and shipping methods nested in the one record that the dashboard loads."""
-    return fulfillment(read_sales(spark, data_dir).snapshot(*columns_read_by(*FULFILLMENT_LISTS)))
+    return fulfillment(build_marts(read_sales(spark, data_dir), FULFILLMENT_LISTS))
 
 
 def month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,72 +1,93 @@
 """Exact descriptions of a table of raw lines."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillmart.functions.labels import PLACEHOLDERS, STANDARD_LABELS
+from tillmart.functions.labels import PLACEHOLDERS
 from tillmart.operators.cleaning import MEDIAN_FILLED
-from tillmart.operators.dedupe import count_copies, row_hash
+from tillmart.operators.dedupe import count_copies, null_mask, row_hash
 from tillmart.operators.frames import listing
+from tillmart.operators.measures import add_up
 from tillmart.operators.quantiles import known_values, percentiles
 from tillmart.operators.ranking import with_running_sums
+from tillmart.schema import LINE_COLUMNS, LINE_TYPES
 from tillmart.sources.workspace import materialize
 
+COUNTS = ["row_count", "line_count"]
 
-def shape(raw: DataFrame) -> DataFrame:
-    """One row with the numbers of rows, columns, distinct rows and surplus copies."""
-    return count_copies(raw).selectExpr(
-        "row_count",
-        f"{len(raw.columns)} AS column_count",
-        "line_count AS distinct_rows",
-        "row_count - line_count AS duplicate_count",
-    )
 
+@dataclass(frozen=True)
+class Census:
+    """How many raw rows, with and without copies, have each pattern of nulls and combination of ``labels``.
 
-def first_rows(raw: DataFrame, count: int = 10) -> DataFrame:
-    """The rows with the smallest transaction ids, numbered. Each task passes on only its own first few."""
-    order = ["transaction_id", row_hash(raw.columns)]
-    return raw.orderBy(order).limit(count).select(F.row_number().over(Window.orderBy(order)).alias("row_no"), "*")
+    It takes one scan and one narrow shuffle, and all three profiles below follow from it.
+    """
 
+    counts: DataFrame
+    labels: Sequence[str]
+
+    @classmethod
+    def of(cls, raw: DataFrame, labels: Sequence[str] = ()) -> "Census":
+        is_known = {f"knows_{name}": F.expr(f"{name} IS NOT NULL AND NOT isnan({name})") for name in MEDIAN_FILLED}
+        spellings = {name: F.col(name) for name in labels}
+        return cls(count_copies(raw, nulls=F.expr(null_mask(LINE_COLUMNS)), **is_known, **spellings), labels)
+
+    def stored(self) -> "Census":
+        """The same census, computed now, for reading more than one profile from it."""
+        return replace(self, counts=materialize(self.counts, "census"))
+
+    def shape(self) -> DataFrame:
+        """One row with the numbers of rows, columns, distinct rows and surplus copies."""
+        return add_up(self.counts, [], COUNTS).selectExpr(
+            "row_count",
+            f"{len(LINE_COLUMNS)} AS column_count",
+            "line_count AS distinct_rows",
+            "row_count - line_count AS duplicate_count",
+        )
 
-def missing_values(raw: DataFrame) -> DataFrame:
-    """Per column: its type, its nulls, and their percentage among distinct rows before and after filling.
+    def missing_values(self) -> DataFrame:
+        """Per column: its type, its nulls, and their percentage among distinct rows before and after filling.
+
+        A fill leaves no nulls unless there is no median to fill with, so the filled table need not be built.
+        """
+
+        def describe(bit: int, name: str) -> str:
+            is_filled = f"any(knows_{name})" if name in MEDIAN_FILLED else name in PLACEHOLDERS
+            return f"""struct(
+                '{name}' AS column_name, {bit + 1} AS column_no, '{LINE_TYPES[name]}' AS data_type,
+                coalesce(sum(row_count * bit_get(nulls, {bit})), 0) AS raw_nulls,
+                coalesce(100 * sum(line_count * bit_get(nulls, {bit})) / sum(line_count), 0) AS null_pct,
+                {is_filled} AS is_filled)"""
+
+        columns = ", ".join(describe(bit, name) for bit, name in enumerate(LINE_COLUMNS))
+        return (
+            self.counts.selectExpr(f"inline(array({columns}))")
+            .withColumn("filled_null_pct", F.expr("if(is_filled, 0, null_pct)"))
+            .drop("is_filled")
+        )
 
-    Only a bit mask of each row's nulls is shuffled. A fill leaves no nulls unless there is no median to fill
-    with, so the filled table need not be built.
-    """
-    mask = " | ".join(f"if(`{name}` IS NULL, {1 << bit}L, 0L)" for bit, name in enumerate(raw.columns))
-    is_known = {name: F.expr(f"{name} IS NOT NULL AND NOT isnan({name})") for name in MEDIAN_FILLED}
-    patterns = count_copies(raw, mask=F.expr(mask), **is_known)
-
-    def describe(bit: int, name: str, data_type: str) -> str:
-        is_filled = f"any({name})" if name in MEDIAN_FILLED else name in PLACEHOLDERS
-        return f"""struct(
-            '{name}' AS column_name, {bit + 1} AS column_no, '{data_type}' AS data_type,
-            coalesce(sum(row_count * bit_get(mask, {bit})), 0) AS raw_nulls,
-            coalesce(100 * sum(line_count * bit_get(mask, {bit})) / sum(line_count), 0) AS null_pct,
-            {is_filled} AS is_filled)"""
-
-    columns = ", ".join(describe(bit, *column) for bit, column in enumerate(raw.dtypes))
-    return (
-        patterns.selectExpr(f"inline(array({columns}))")
-        .withColumn("filled_null_pct", F.expr("if(is_filled, 0, null_pct)"))
-        .drop("is_filled")
-    )
+    def label_frequencies(self) -> DataFrame:
+        """How often each raw spelling of the labels occurs, with and without copies, ranked within its column."""
+        spellings = self.counts.unpivot(COUNTS, list(self.labels), "column_name", "raw_label")
+        counts = materialize(add_up(spellings, ["column_name", "raw_label"], COUNTS), "labels")
+        order = [-F.col("row_count"), F.col("raw_label")]
+        ranked = with_running_sums(counts, ["column_name"], order, {"frequency_rank": F.lit(1)})
+        return ranked.withColumn("frequency_rank", F.col("frequency_rank").cast("int"))
 
 
-def label_frequencies(raw: DataFrame, columns: Sequence[str] = tuple(STANDARD_LABELS)) -> DataFrame:
-    """How often each raw spelling of the columns occurs, with and without copies, ranked within its column."""
-    combinations = count_copies(raw, **{name: F.col(name) for name in columns})
-    counts = (
-        combinations.unpivot(["row_count", "line_count"], list(columns), "column_name", "raw_label")
-        .groupBy("column_name", "raw_label")
-        .agg(F.sum("row_count").alias("row_count"), F.sum("line_count").alias("line_count"))
-    )
-    order = [-F.col("row_count"), F.col("raw_label")]
-    ranked = with_running_sums(materialize(counts, "labels"), ["column_name"], order, {"frequency_rank": F.lit(1)})
-    return ranked.withColumn("frequency_rank", F.col("frequency_rank").cast("int"))
+def first_rows(raw: DataFrame, count: int = 10) -> DataFrame:
+    """The rows with the smallest transaction ids, numbered.
+
+    The last of these ids is found from that column alone. As a filter it then spares reading the other
+    columns of nearly all row groups.
+    """
+    (last_id,) = raw.orderBy("transaction_id").limit(count).agg(F.max("transaction_id")).first()
+    order = ["transaction_id", row_hash(raw)]
+    first = raw.where(F.col("transaction_id") <= F.lit(last_id)).orderBy(order).limit(count)
+    return first.select(F.row_number().over(Window.orderBy(order)).alias("row_no"), "*")
 
 
 def numeric_summary(raw: DataFrame, columns: Sequence[str] = MEDIAN_FILLED) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillmart.functions.labels import STANDARD_LABELS
 from tillmart.plans.profiling import audits, profile, sketches
 from tillmart.sources.tables import read_lines
 
 
 def profile_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """How large the raw table is, and how much of it is exact copies."""
-    return profile.shape(read_lines(spark, data_dir))
+    return profile.Census.of(read_lines(spark, data_dir)).shape()
 
 
 def profile_first_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,12 +19,12 @@ def profile_first_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which columns have gaps, and which gaps are left after filling."""
-    return profile.missing_values(read_lines(spark, data_dir))
+    return profile.Census.of(read_lines(spark, data_dir)).missing_values()
 
 
 def profile_label_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spellings that occur in the label columns, to see which need a rule."""
-    return profile.label_frequencies(read_lines(spark, data_dir))
+    return profile.Census.of(read_lines(spark, data_dir), list(STANDARD_LABELS)).label_frequencies()
 
 
 def profile_numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:

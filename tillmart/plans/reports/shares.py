@@ -5,12 +5,18 @@ from pyspark.sql import functions as F
 
 from tillmart.functions.labels import mart_payment_label, respell
 from tillmart.functions.numbers import percent
+from tillmart.operators.groupings import totals_by_level
 from tillmart.operators.measures import measures, totals
 from tillmart.operators.ranking import BLOCK_ROWS, with_running_sums
 from tillmart.operators.sales import Sales
 from tillmart.sources.workspace import materialize
 
-DIMENSIONS = {"category": "product_category", "age_group": "age_group", "channel": "sales_channel", "segment": "customer_segment"}
+DIMENSIONS = {
+    "category": "product_category",
+    "age_group": "age_group",
+    "channel": "sales_channel",
+    "segment": "customer_segment",
+}
 
 # Labels that are reported together.
 REASON_GROUPS = {"Damaged": "Quality Fault", "Defective": "Quality Fault"}
@@ -26,10 +32,13 @@ def _share_of_total_level(name: str) -> Column:
 def country_rollup(sales: Sales) -> DataFrame:
     """Regions, countries and the grand total, each with distinct counts of its own."""
     names = ("revenue", "profit", "orders_count", "customers_count")
-    keys = ["country", "region"]
-    levels = {"region": keys, "country": ["country"], "total": []}
-    return totals(sales, keys, names, levels).select(
-        F.col("level").alias("rollup_level"), *keys, *measures(*names), _share_of_total_level("revenue").alias("share_pct")
+    levels = {"region": ["country", "region"], "country": ["country"], "total": []}
+    return totals_by_level(sales, levels, names).select(
+        F.col("level").alias("rollup_level"),
+        F.col("key_1").alias("country"),
+        F.col("key_2").alias("region"),
+        *measures(*names),
+        _share_of_total_level("revenue").alias("share_pct"),
     )
 
 
@@ -38,10 +47,10 @@ def dimension_shares(sales: Sales) -> DataFrame:
     shares = {"revenue": "revenue_pct", "orders_count": "orders_pct", "customers_count": "customers_pct"}
     levels = {dimension: [column] for dimension, column in DIMENSIONS.items()} | {"total": []}
     return (
-        totals(sales, list(DIMENSIONS.values()), list(shares), levels)
+        totals_by_level(sales, levels, list(shares))
         .select(
             F.col("level").alias("dimension"),
-            F.coalesce(*DIMENSIONS.values()).alias("group_label"),
+            F.col("key_1").alias("group_label"),
             *measures(*shares),
             *(_share_of_total_level(name).alias(share) for name, share in shares.items()),
             *measures("aov"),
@@ -55,7 +64,7 @@ def product_concentration(sales: Sales, block_rows: int = BLOCK_ROWS) -> DataFra
     products = materialize(totals(sales, ["product_id"], ["revenue"]), "products")
     revenue = F.col("revenue")
     terms = {"revenue_rank": F.lit(1), "revenue_so_far": revenue}
-    ranked = with_running_sums(products, [], [-revenue, F.col("product_id")], terms, block_rows=block_rows)
+    ranked = with_running_sums(products, [], [-revenue, F.col("product_id")], terms, block_rows)
 
     def share(name: str) -> Column:
         return F.zeroifnull(F.try_divide(F.col(name).cast("double") * 100, "overall"))

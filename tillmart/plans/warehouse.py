@@ -37,10 +37,6 @@ class Warehouse:
     def exports_path(self) -> str:
         return f"{self.root}/exports"
 
-    @property
-    def filtered_exports_path(self) -> str:
-        return f"{self.root}/filtered_exports"
-
     @property
     def cube_path(self) -> str:
         return f"{self.root}/filter_cube"

@@ -10,8 +10,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillmart.functions.features import LINE_FEATURES
 from tillmart.functions.rules import derive
 from tillmart.functions.targets import TARGETS
-from tillmart.operators.cleaning import PURCHASE_ORDER, median_fills, median_sources, polish, raw_sources
-from tillmart.operators.dedupe import distinct_rows, fingerprint, latest
+from tillmart.operators.cleaning import PURCHASE_ORDER, history_fills, median_sources, polish, raw_sources
+from tillmart.operators.dedupe import FINGERPRINT, fingerprint, latest
 from tillmart.operators.measures import add_up, columns_behind, line_terms, measures, sums, totals_behind
 from tillmart.schema import CLEAN_TYPES, LINE_COLUMNS, LINE_TYPES, ddl
 from tillmart.streaming.job import StreamJob
@@ -24,8 +24,8 @@ def distinct_sales(feed: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     The state holds 16 bytes per sale, the line's fingerprint, and not the line.
     """
-    sales = feed.where(IS_SALE).select(*columns, *fingerprint(LINE_COLUMNS))
-    return sales.dropDuplicates([name for name in sales.columns if name not in columns]).select(*columns)
+    sales = feed.where(IS_SALE).select(*columns, *fingerprint(feed, LINE_COLUMNS))
+    return sales.dropDuplicates(list(FINGERPRINT)).select(*columns)
 
 
 @dataclass(frozen=True)
@@ -62,7 +62,7 @@ class CleanAppend(StreamJob):
     def _fills(self) -> Column:
         types = {name: LINE_TYPES[name] for name in median_sources(self.columns)}
         if self.read("medians", ddl(types)).isEmpty():
-            self.replace("medians", median_fills(distinct_rows(self.history, list(types))).select("fills.*"))
+            self.replace("medians", history_fills(self.history, self.columns).select("fills.*"))
         stored = self.read("medians", ddl(types)).first()
         return F.struct(*(F.lit(stored[name]).cast(data_type).alias(name) for name, data_type in types.items()))
 
