@@ -8,12 +8,12 @@ import random
 from datetime import date, timedelta
 
 from tests.support import FEED_STARTS, csv_text, line, message
-from tillmart.schema import LINE_COLUMNS
+from tillmart.schema import LINE_COLUMNS, TABLE_TYPES
 from tillmart.sources.json_exports import FILE_NAMES, label_field
 
 NAN = float("nan")
 AMOUNTS = ["0.00", "0.01", "0.25", "1.01", "8.00", "16.00", "-8.00", "-0.05", "200.00", "1999.99", None]
-MONTHS = [(2023, 11), (2024, 1), (2024, 2), (2024, 6), (2024, 12), (2025, 1), (2025, 3), (2025, 7), (2025, 8), (2025, 12)]
+MONTHS = [(2023, 11), *((2024, month) for month in (1, 2, 6, 12)), *((2025, month) for month in (1, 3, 7, 8, 12))]
 
 CHOICES = {
     "order_time": ["00:00:00", "05:59:59", "06:00:00", "12:00:00", "21:59:59", "24:00:00", "9:00:00", "noon", "", None],
@@ -55,11 +55,15 @@ CSV_FIELDS = {
     "quantity": ["007", "-0", "2147483648", " 1", "1e2", "two", "١", '"3"'],
     "sales_amount": ["1.500", "1.505", "-0.1", "00000000001.1", "10000000000", '"1,204.50"', ".5", "5.", "1e3"],
     "customer_rating": ["4", "+4.25", "NaN", "Infinity", "4d"],
-    "customer_name": ['"open', 'in"side', '"a"b', '"a,""b"""', '""""', '" a "', " a ", "a,b", '"a\nb"', "a\\", '"a\\"', "#", "x" * 9000],
+    "customer_name": [
+        *('"open', 'in"side', '"a"b', '"a,""b"""', '""""', '" a "'),
+        *(" a ", "a,b", '"a\nb"', "a\\", '"a\\"', "#", "x" * 9000),
+    ],
     "payment_method": ["Cash\r", "Cash\n", '""', "null", "\t"],
 }
 
-BROKEN_JSON = ["", " ", "null", "3", '"[]"', "[1,2", "[1] x", "[1]]", "[1],[2]", "{}{}", "{'a':1}", "no space left", None]
+BROKEN_JSON = ["", " ", "null", "3", '"[]"', "[1,2", "[1] x", "[1]]", "[1],[2]", "{}{}"]
+BROKEN_JSON += ["{'a':1}", "no space left", None]
 ODD_JSON = ["[]", " [ ] ", "{}", "[null,3,[1]]", '{"return_reasons":null,"delivery_speed":[1,2],"shipping_methods":7}']
 
 
@@ -96,7 +100,9 @@ def odd_csv(rng):
     texts += ["", " ", header, header.upper(), "Transaction_ID", "T1,O1", "T1,O1", "," * 35, csv_text() + ","]
     texts += [csv_text(transaction_id="", quantity="two"), csv_text(customer_age="x", quantity="two")]
     placed = [(f"till_{rng.randrange(3)}.csv", text) for text in texts] + [("only_header.csv", header)]
-    return [{"line_id": n, "file_name": name, "line_no": n + 1, "line_text": text} for n, (name, text) in enumerate(placed)]
+    return [
+        {"line_id": n, "file_name": name, "line_no": n + 1, "line_text": text} for n, (name, text) in enumerate(placed)
+    ]
 
 
 def odd_feed(rng):
@@ -174,7 +180,7 @@ def odd_aliases():
         ("Region", "nrw", "Wrong Column"),
         (None, "f", "No Column"),
     ]
-    return [dict(zip(("alias_id", "column_name", "raw_label", "clean_label"), (n, *entry))) for n, entry in enumerate(entries)]
+    return [dict(zip(TABLE_TYPES["label_aliases"], (n, *entry))) for n, entry in enumerate(entries)]
 
 
 def odd_tables(seed=1):

@@ -171,3 +171,8 @@ def settings(spark, values):
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+def data_files(folder):
+    """The data files under a folder. Spark never reuses a name, so a rewritten file shows as another one."""
+    return set(Path(folder).rglob("part-*"))

@@ -17,12 +17,13 @@ def comparisons(request, spark, sample_dir, odd_dir, empty_dir):
     """The selected comparisons, started side by side because each spends most of its time waiting."""
     folders = {"sample": sample_dir, "odd": odd_dir, "empty": empty_dir}
 
+    @inheritable_thread_target(spark)
     def compare(name, data):
         assert_matches_definition(name, QUERIES[name](spark, folders[data]), folders[data])
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(6)
-    yield {(case["name"], case["data"]): pool.submit(inheritable_thread_target(spark)(compare), **case) for case in selected}
+    yield {(case["name"], case["data"]): pool.submit(compare, **case) for case in selected}
     pool.shutdown(cancel_futures=True)
 
 

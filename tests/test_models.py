@@ -78,7 +78,8 @@ def test_return_risk_ranks_and_is_calibrated_on_the_latest_year(spark, data_dir)
 
 def test_every_odd_line_of_the_latest_year_gets_a_risk(spark, odd_dir):
     scored = queries.return_risk_model(spark, odd_dir).collect()
-    expected = from_lines(odd_dir, "transaction_id, coalesce(return_flag = 'Yes', false)::INT", "order_date >= '2025-01-01'")
+    outcomes = "transaction_id, coalesce(return_flag = 'Yes', false)::INT"
+    expected = from_lines(odd_dir, outcomes, "order_date >= '2025-01-01'")
     assert_same_rows([row[:2] for row in scored], expected)
     assert all(0 <= row.risk <= 1 for row in scored)
 
@@ -86,13 +87,14 @@ def test_every_odd_line_of_the_latest_year_gets_a_risk(spark, odd_dir):
 def test_risk_ignores_the_outcome_of_scored_lines(spark, sample_dir):
     raw = read_lines(spark, sample_dir)
     outcome = {"return_flag": "Yes", "return_reason": "Damaged", "order_status": "Refunded", "customer_rating": 1.0}
-    risks = (return_risk(lines).drop("is_returned").distinct() for lines in (raw, changed_from(raw, TRAINING_ENDS, **outcome)))
+    all_returned = changed_from(raw, TRAINING_ENDS, **outcome)
+    risks = (return_risk(lines).drop("is_returned").distinct() for lines in (raw, all_returned))
     assert_same_rows(*map(rows_of, risks))
 
 
 @pytest.mark.parametrize(("history", "risk"), [([], 0.0), (["No", "No"], 0.0), (["Yes"], 1.0)])
 def test_risk_from_a_history_with_at_most_one_outcome(spark, history, risk):
-    earlier = [line(transaction_id=f"H{n}", order_date="2024-01-01", return_flag=flag) for n, flag in enumerate(history)]
+    earlier = [line(transaction_id=f"H{n}", order_date="2024-01-01", return_flag=f) for n, f in enumerate(history)]
     assert rows_of(return_risk(frame(spark, [*earlier, line(product_category="Unseen")])), "risk") == [(risk,)]
 
 
@@ -197,10 +199,8 @@ def test_margin_fit_needs_variation(spark):
 
 def test_promotion_effect_is_not_confused_with_the_season(spark):
     def orders(day, code, amounts, list_price):
-        return [
-            line(order_id=f"{day}{code}{n}", order_date=day, promotion_code=code, sales_amount=amount, unit_price=list_price)
-            for n, amount in enumerate(amounts)
-        ]
+        common = {"order_date": day, "promotion_code": code, "unit_price": list_price}
+        return [line(order_id=f"{day}{code}{n}", sales_amount=amount, **common) for n, amount in enumerate(amounts)]
 
     # The code runs in December, when every basket is larger, and adds 10 to each order for a discount of 20.
     lines = [

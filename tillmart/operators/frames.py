@@ -30,7 +30,7 @@ def fan_out(name: str, variants: Mapping[object, Mapping[str, Column]]) -> Colum
 
 
 def computed_once(column: Column) -> Column:
-    """The column behind a generator, which keeps Spark from copying a costly expression into later filters."""
+    """The column behind a generator, which keeps Spark from copying a costly expression into later steps."""
     return F.explode(F.array(column))
 
 

@@ -116,6 +116,17 @@ def add_up(rows: DataFrame, keys: Sequence[str | Column], names: Sequence[str])
     return rows.groupBy(*keys).agg(*sums(*names))
 
 
+def with_share(slices: DataFrame, subject: str, size: str) -> DataFrame:
+    """Add ``share_pct``, the ``size`` as a percentage of its sum within one of a fixed few values of ``subject``.
+
+    Unlike a window, this lets a subject have any number of slices, as free-text reasons do. ``slices`` are read
+    twice and should be stored.
+    """
+    wholes = slices.groupBy(subject).agg(F.sum(size).alias("_whole"))
+    share = percent(F.col(size), F.col("_whole"))
+    return slices.join(F.broadcast(wholes), subject).withColumn("share_pct", share).drop("_whole")
+
+
 def split_totals(names: Sequence[str]) -> tuple[list[str], list[str]]:
     """The summed totals and the distinct counts among ``names``."""
     return [name for name in names if name not in DISTINCT_IDS], [name for name in names if name in DISTINCT_IDS]

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmart.operators.dedupe import FINGERPRINT, fingerprint
-from tillmart.operators.frames import join_with_nulls
+from tillmart.operators.frames import computed_once, join_with_nulls
 from tillmart.sources.workspace import materialize
 
 BLOCK_ROWS = 500_000
@@ -127,6 +127,8 @@ class _Cuts:
         for power in reversed(range(self.count.bit_length())):
             further = block + 2**power
             rows = rows.withColumn("_block", F.when(F.get(places, further - 1) <= place, further).otherwise(block))
+        # The optimizer traces filters and join keys back through projections, tripling them with every step.
+        rows = rows.withColumn("_block", computed_once(block))
         before, after = (F.get(places, block + side)["group"] == place["group"] for side in (-1, 0))
         return rows.withColumn("_is_cut", before | after).drop("_place")
 

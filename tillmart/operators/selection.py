@@ -37,7 +37,10 @@ class Selection:
     def conditions(self) -> dict[str, Rule]:
         """The filters that are set, as conditions on stored columns of the clean table, so that they reach the scan."""
         makers = {"start": from_month, "end": until_month, "category": in_category, "channel": in_channel}
-        return {name: makers[name](value) for name, value in asdict(self).items() if value}
+        conditions = {name: makers[name](value) for name, value in asdict(self).items() if value}
+        if self.start and self.end:
+            conditions["season"] = in_season(self.start, self.end)
+        return conditions
 
     def within(self, earliest: int | None, latest: int | None) -> "Selection":
         """The same choice without its months, if they are exactly the month numbers that the data spans."""
@@ -74,6 +77,16 @@ def until_month(text: str) -> Rule:
     return lambda order_year, order_month: (order_year <= year) & ((order_year < year) | (order_month <= month))
 
 
+def in_season(start: str, end: str) -> Rule:
+    """Lines of any year in a month of the year that the range touches.
+
+    This follows from the range. But a condition that names the year, by which the clean table is partitioned,
+    is not passed on to Parquet; this one is, and lets it skip the other months within a year.
+    """
+    months = [number % 12 + 1 for number in range(_month_number(start), _month_number(end) + 1)[:12]]
+    return lambda order_month: order_month.isin(months)
+
+
 def in_category(category: str) -> Rule:
     return lambda product_category: product_category == category
 

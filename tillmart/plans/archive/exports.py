@@ -48,7 +48,9 @@ def file_status(files: DataFrame) -> DataFrame:
     count = _record_count(F.col("file_name"), F.col("file_text")).alias("record_count")
     found = _last_written(files.where(F.col("file_name").isin(expected)), count)
     status = (
-        F.when(F.col("file_id").isNull(), "not_found").when(F.col("record_count").isNull(), "invalid_json").otherwise("ok")
+        F.when(F.col("file_id").isNull(), "not_found")
+        .when(F.col("record_count").isNull(), "invalid_json")
+        .otherwise("ok")
     )
     return (
         files.select("run_id")

@@ -32,11 +32,14 @@ def product_pairs(sales: Sales, min_together: int = MIN_ORDERS_TOGETHER) -> Data
     )
 
 
-def product_families(sales: Sales, min_together: int = MIN_ORDERS_TOGETHER, min_link_pct: int = MIN_LINK_PCT) -> DataFrame:
+def product_families(
+    sales: Sales, min_together: int = MIN_ORDERS_TOGETHER, min_link_pct: int = MIN_LINK_PCT
+) -> DataFrame:
     """Every product with the smallest id and the size of its family: the products that chains of links reach."""
     items = _basket_items(sales)
     is_link = F.col("together") * 100 >= F.greatest("baskets_a", "baskets_b") * min_link_pct
-    linked = materialize(connected_components(frequent_pairs(items, min_together).where(is_link).select(*PAIR)), "linked")
+    links = frequent_pairs(items, min_together).where(is_link).select(*PAIR)
+    linked = materialize(connected_components(links), "linked")
     families = materialize(
         linked.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size")), "families"
     )
@@ -44,5 +47,7 @@ def product_families(sales: Sales, min_together: int = MIN_ORDERS_TOGETHER, min_
         items.select(F.col("item").alias("node"))
         .distinct()
         .join(linked.join(families, "component"), "node", "left")
-        .selectExpr("node AS product_id", "coalesce(group_id, node) AS group_id", "coalesce(group_size, 1) AS group_size")
+        .selectExpr(
+            "node AS product_id", "coalesce(group_id, node) AS group_id", "coalesce(group_size, 1) AS group_size"
+        )
     )

@@ -1,5 +1,7 @@
 -- The distinct lines with placeholders and medians in their gaps.
-WITH lines AS (SELECT * REPLACE (if(isnan(customer_rating), NULL, customer_rating) AS customer_rating) FROM ${distinct_lines})
+WITH lines AS (
+    SELECT * REPLACE (if(isnan(customer_rating), NULL, customer_rating) AS customer_rating) FROM ${distinct_lines}
+)
 SELECT * REPLACE (
     coalesce(customer_name, 'Unknown') AS customer_name,
     coalesce(customer_gender, 'Unspecified') AS customer_gender,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillmart.functions.features import BUCKET_FEATURES, CALENDAR_FEATURES, FINANCIAL_FEATURES
 from tillmart.functions.labels import PLACEHOLDERS, STANDARD_LABELS
-from tillmart.operators.cleaning import MEDIAN_FILLED, clean_lines, fill_gaps
+from tillmart.operators.cleaning import MEDIAN_FILLED, SEQUENCE_FEATURES, clean_lines, fill_gaps, history_fills
 from tillmart.operators.dedupe import distinct_rows
 from tillmart.plans.cleaning.spellings import ALIASED_COLUMNS, apply_aliases, payment_spellings
 from tillmart.plans.inputs import read_sales
@@ -20,6 +20,11 @@ def clean_table_rebuild(spark: SparkSession, data_dir: str, output_dir: str | No
     return warehouse.clean_table()
 
 
+def column_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row with the four numbers that cleaning puts into gaps."""
+    return history_fills(read_lines(spark, data_dir)).select("fills.*")
+
+
 def fill_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten columns that get placeholders or medians, after filling and before any other cleaning."""
     return fill_gaps(distinct_rows(read_lines(spark, data_dir), ["transaction_id", *PLACEHOLDERS, *MEDIAN_FILLED]))
@@ -53,7 +58,8 @@ def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_order_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's place in its customer's history, which tells first purchases from later ones."""
-    columns = ["customer_id", "customer_order_sequence", "transaction_id", "order_date", "order_time", "is_first_purchase"]
+    sequence, is_first = SEQUENCE_FEATURES
+    columns = ["customer_id", sequence, "transaction_id", "order_date", "order_time", is_first]
     return clean_lines(read_lines(spark, data_dir), columns)
 
 

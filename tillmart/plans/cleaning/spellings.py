@@ -17,7 +17,9 @@ def payment_spellings(raw: DataFrame) -> DataFrame:
     spellings = count_copies(raw, raw_label=F.col("payment_method"))
     cleaned = standardize(fill_gaps(spellings.withColumn("payment_method", F.col("raw_label"))))
     label = F.col("payment_method")
-    return cleaned.select("raw_label", label.alias("clean_label"), mart_payment_label(label).alias("mart_label"), "line_count")
+    return cleaned.select(
+        "raw_label", label.alias("clean_label"), mart_payment_label(label).alias("mart_label"), "line_count"
+    )
 
 
 def apply_aliases(lines: DataFrame, aliases: DataFrame, columns: Sequence[str] = ALIASED_COLUMNS) -> DataFrame:

@@ -45,6 +45,7 @@ def new_versus_repeat(sales: Sales) -> DataFrame:
     carried = ("order_year", "sales_channel", "order_id", "customer_id")
     lines = sales.lines(*carried, "order_date", "sales_amount", "profit", "has_discount")
     summed = ("line_count", "discounted_lines", "revenue", "profit")
+    shown = ("orders_count", "customers_count", "revenue", "profit", "aov", "discount_frequency_pct")
     kind = F.when(F.col("customer_id").isNull(), "unknown").otherwise(F.coalesce("purchase_kind", F.lit("repeat")))
     keys = ["order_year", "sales_channel", "purchase_kind"]
     # With the date in the join key, the counter account and the anonymous lines spread over all days.
@@ -57,7 +58,7 @@ def new_versus_repeat(sales: Sales) -> DataFrame:
             F.count_distinct("customer_id").alias("customers_count"),
             *sums(*summed),
         )
-        .select(*keys, *measures("orders_count", "customers_count", "revenue", "profit", "aov", "discount_frequency_pct"))
+        .select(*keys, *measures(*shown))
     )
 
 
@@ -79,4 +80,5 @@ def rolling_activity(sales: Sales) -> DataFrame:
         .withColumn("in_calendar", F.lit(1))
     )
     windows = add_up(union_all([visits, calendar]), ["end", "window_months"], [*names, "in_calendar"])
-    return windows.where("in_calendar = 1").select(month_text(F.col("end")).alias("end_month"), "window_months", *measures(*names))
+    end_month = month_text(F.col("end")).alias("end_month")
+    return windows.where("in_calendar = 1").select(end_month, "window_months", *measures(*names))

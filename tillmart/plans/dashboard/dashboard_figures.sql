@@ -40,10 +40,12 @@ WITH records (mart, record_no, keys, record) AS (
         ['product_id', 'product_name', 'product_category'], to_json(r)
     FROM ${mart_top_products over selected} r
     UNION ALL
-    SELECT 'return_reasons', row_number() OVER (ORDER BY return_count DESC, return_reason), ['return_reason'], to_json(r)
+    SELECT 'return_reasons', row_number() OVER (ORDER BY return_count DESC, return_reason),
+        ['return_reason'], to_json(r)
     FROM ${mart_return_reasons over selected} r
     UNION ALL
-    SELECT 'delivery_speed', row_number() OVER (ORDER BY delivery_speed_category), ['delivery_speed_category'], to_json(r)
+    SELECT 'delivery_speed', row_number() OVER (ORDER BY delivery_speed_category),
+        ['delivery_speed_category'], to_json(r)
     FROM ${mart_delivery_speed over selected} r
     UNION ALL
     SELECT 'shipping_methods', row_number() OVER (ORDER BY shipping_method NULLS FIRST), ['shipping_method'], to_json(r)

@@ -10,6 +10,7 @@ from tillmart.plans.dashboard.export import build_documents, export_dashboard, e
 from tillmart.plans.inputs import read_sales
 from tillmart.plans.warehouse import Warehouse
 from tillmart.sources.json_exports import read_documents
+from tillmart.sources.tables import replace_table
 
 
 def dashboard_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -58,7 +59,4 @@ def trailing_month_presets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_cube(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the answers to all single-month and all-month selections, so that showing one is a lookup."""
-    path = Warehouse.at(spark, output_dir).cube_path
-    cells = cube.filter_cube(read_sales(spark, data_dir))
-    cells.write.parquet(path, mode="overwrite")
-    return spark.read.schema(cells.schema).parquet(path)
+    return replace_table(cube.filter_cube(read_sales(spark, data_dir)), Warehouse.at(spark, output_dir).cube_path)

@@ -60,7 +60,8 @@ def restate(raw: DataFrame, feed: DataFrame, path: str) -> list[str]:
     restated = (
         _figures(merged)
         .join(_opening(spark, path).selectExpr("year_month", "revenue AS revenue_before"), "year_month", "left")
-        .withColumns({"is_restated": F.col("year_month").isin(touched), "revenue_before": F.zeroifnull("revenue_before")})
+        .withColumn("is_restated", F.col("year_month").isin(touched))
+        .fillna({"revenue_before": 0.0})
     )
     replace_months(materialize(restated, "restated"), f"{path}/current", months)
     return months

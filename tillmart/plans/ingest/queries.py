@@ -6,20 +6,22 @@ from tillmart.plans.ingest.refresh import load_clean_table, refresh
 from tillmart.plans.ingest.type_inference import infer_types
 from tillmart.plans.warehouse import Warehouse
 from tillmart.sources.csv_exports import accepted_records, check_lines, rejected_lines
-from tillmart.sources.tables import read_table
+from tillmart.sources.tables import read_table, replace_table
+
+
+def _checked_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return check_lines(read_table(spark, data_dir, "transaction_csv"))
 
 
 def csv_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV lines that can be booked, as typed records."""
-    return accepted_records(check_lines(read_table(spark, data_dir, "transaction_csv")), "line_id")
+    return accepted_records(_checked_lines(spark, data_dir), "line_id")
 
 
 def csv_rejected_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the CSV lines that cannot be booked, so that they can be traced and repaired, and return them."""
-    path = Warehouse.at(spark, output_dir).quarantine_path
-    rejects = rejected_lines(check_lines(read_table(spark, data_dir, "transaction_csv")))
-    rejects.write.parquet(path, mode="overwrite")
-    return spark.read.schema(rejects.schema).parquet(path)
+    rejects = rejected_lines(_checked_lines(spark, data_dir))
+    return replace_table(rejects, Warehouse.at(spark, output_dir).quarantine_path)
 
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,10 +32,10 @@ def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_to_clean_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load, profile and clean the CSV exports into the clean table, and return what was stored."""
     warehouse = Warehouse.at(spark, output_dir)
-    load_clean_table(read_table(spark, data_dir, "transaction_csv"), warehouse)
+    load_clean_table(_checked_lines(spark, data_dir), warehouse)
     return warehouse.clean_table()
 
 
 def full_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The whole way from CSV exports to the dashboard's documents, summed up in one row. Safe to run again."""
-    return refresh(read_table(spark, data_dir, "transaction_csv"), Warehouse.at(spark, output_dir))
+    return refresh(_checked_lines(spark, data_dir), Warehouse.at(spark, output_dir))

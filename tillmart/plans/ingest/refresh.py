@@ -17,7 +17,7 @@ from tillmart.plans.profiling.profile import Census, numeric_summary
 from tillmart.plans.warehouse import Warehouse
 from tillmart.session import run_together
 from tillmart.sources.clean_table import write_clean_table
-from tillmart.sources.csv_exports import ACCEPTED, REJECTED, accepted_records, check_lines, rejected_lines
+from tillmart.sources.csv_exports import ACCEPTED, REJECTED, accepted_records, rejected_lines
 from tillmart.sources.workspace import materialize
 
 # The columns whose spellings and distributions each load reports.
@@ -47,11 +47,11 @@ def write_profile(raw: DataFrame, folder: str) -> None:
     run_together(raw.sparkSession, (partial(write, name) for name in reports))
 
 
-def load_clean_table(csv_lines: DataFrame, warehouse: Warehouse) -> LoadCounts:
-    """Replace the warehouse's clean table, quarantine and profile from the lines of CSV exports."""
+def load_clean_table(checked_lines: DataFrame, warehouse: Warehouse) -> LoadCounts:
+    """Replace the warehouse's clean table, quarantine and profile from the result of ``check_lines``."""
     # The text is parsed once. Only rejects keep it, and everything else reads typed columns.
     text_if_rejected = F.when(F.col("status") == REJECTED, F.col("line_text"))
-    checked = materialize(check_lines(csv_lines).withColumn("line_text", text_if_rejected), "checked-lines")
+    checked = materialize(checked_lines.withColumn("line_text", text_if_rejected), "checked-lines")
     raw = accepted_records(checked)
 
     def count_lines() -> LoadCounts:
@@ -69,9 +69,9 @@ def load_clean_table(csv_lines: DataFrame, warehouse: Warehouse) -> LoadCounts:
     return counts
 
 
-def refresh(csv_lines: DataFrame, warehouse: Warehouse) -> DataFrame:
+def refresh(checked_lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Load, clean and export. Returns one row: what became of the lines, and the headline record as exported."""
-    counts = load_clean_table(csv_lines, warehouse)
+    counts = load_clean_table(checked_lines, warehouse)
     sales = warehouse.sales()
     export_dashboard(sales, warehouse.exports_path)
 

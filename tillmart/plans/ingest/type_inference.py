@@ -14,7 +14,8 @@ CANDIDATE_TYPES = ("int", "bigint", "double", "date")
 
 def infer_types(lines: DataFrame) -> DataFrame:
     """Per column of the well-shaped lines: how many values fit each type, and the first type that all fit."""
-    values = with_fields(lines).where("fields IS NOT NULL").selectExpr("posexplode(array(fields.*)) AS (position, text)")
+    well_shaped = with_fields(lines).where("fields IS NOT NULL")
+    values = well_shaped.selectExpr("posexplode(array(fields.*)) AS (position, text)")
     every_position = listing(lines.sparkSession, "position", range(len(LINE_COLUMNS)))
 
     # Numbers and dates start with a sign or a digit, which sort before the colon; other text skips the patterns.

@@ -7,7 +7,8 @@ from tillmart.functions.features import AGE_GROUPS, UNKNOWN_CLASS
 from tillmart.functions.labels import look_up
 from tillmart.functions.months import month_text
 from tillmart.operators.frames import listing, union_all
-from tillmart.operators.measures import add_up, summarize, totals
+from tillmart.operators.groupings import Grouping, totals_of_each
+from tillmart.operators.measures import add_up, summarize, totals, totals_behind, with_share
 from tillmart.operators.sales import Sales
 from tillmart.operators.trends import HEADLINE_TOTALS, TREND_COLUMNS, trends
 from tillmart.plans.marts.catalog import MARTS, build_marts
@@ -15,6 +16,9 @@ from tillmart.plans.marts.catalog import MARTS, build_marts
 GENDER_COLUMNS = {"Female": "female", "Male": "male", "Non-binary": "non_binary", "Unspecified": "unspecified"}
 OTHER_GENDERS = "other_labels"
 
+# The marts that are drawn as pies, and the measure that sizes their slices.
+PIES = {"channels": "revenue", "payments": "transaction_count", "return_reasons": "return_count"}
+
 # The figures that are reconciled: the headline record's name for each, and the names it has in the marts.
 RECONCILED = {
     "total_revenue": ("revenue",),
@@ -80,6 +84,19 @@ def demographics_pivot(sales: Sales) -> DataFrame:
     )
 
 
+def pie_slices(sales: Sales) -> DataFrame:
+    """Each pie's slices as parts of their sum. So a pie adds up to 100 even if a transaction was paid in two ways."""
+    groupings = {name: Grouping(MARTS[name].keys, MARTS[name].conditions) for name in PIES}
+    figures = totals_of_each(sales, {groupings[name]: totals_behind([size]) for name, size in PIES.items()})
+
+    def slices_of(name: str) -> DataFrame:
+        label, size = figures[groupings[name]].columns
+        return figures[groupings[name]].selectExpr(f"'{name}' AS chart", f"{label} AS label", f"{size} AS slice_value")
+
+    slices = with_share(union_all(map(slices_of, PIES)), "chart", "slice_value")
+    return slices.withColumn("slice_value", F.col("slice_value").cast("double"))
+
+
 def reconciliation(sales: Sales) -> DataFrame:
     """The sums of each mart's published rows against the headline record.
 

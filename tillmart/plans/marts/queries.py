@@ -97,6 +97,11 @@ def demographics_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.demographics_pivot(read_sales(spark, data_dir))
 
 
+def chart_slices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The slices of the three pie charts, with the percentage that is printed on each."""
+    return charts.pie_slices(read_sales(spark, data_dir))
+
+
 def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Proof that no mart loses or doubles revenue, to be looked at before publishing."""
     return charts.reconciliation(read_sales(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,7 +35,9 @@ def cluster_customers(sales: Sales, clusters: int = CLUSTERS) -> DataFrame:
     points = materialize(customers.withColumn("point", F.array(*scaled)).sortWithinPartitions("customer_id"), "points")
     points = points.withColumn("features", array_to_vector(F.col("point")))
 
-    learners = (KMeans(k=clusters, seed=seed, maxIter=50, tol=0.01, predictionCol="cluster_id") for seed in range(STARTS))
-    models = run_together(points.sparkSession, (partial(learner.fit, points) for learner in learners))
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=clusters, seed=seed, maxIter=50, tol=0.01, predictionCol="cluster_id").fit(points)
+
+    models = run_together(points.sparkSession, (partial(fit, seed) for seed in range(STARTS)))
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).select(*shown, "cluster_id")

@@ -23,7 +23,8 @@ GROWTH_LIMITS = (0.5, 2.0)
 def forecast_revenue(sales: Sales) -> DataFrame:
     """The ``future`` months, and a ``backtest`` of the last months made only from the lines before them."""
     monthly = materialize(totals(sales, ["product_category", "calendar_month"], ["revenue"]), "category-months")
-    earliest, latest = (F.lit(month).cast("bigint") for month in monthly.agg(F.min("calendar_month"), F.max("calendar_month")).first())
+    span = monthly.agg(F.min("calendar_month"), F.max("calendar_month")).first()
+    earliest, latest = (F.lit(month).cast("bigint") for month in span)
 
     # The origin is the last month that a phase may know.
     phases = fan_out("phase", {"backtest": {"origin": latest - HORIZON_MONTHS}, "future": {"origin": latest}})

@@ -12,7 +12,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.functions.features import LINE_FEATURES
@@ -20,6 +20,7 @@ from tillmart.functions.numbers import clip, known
 from tillmart.functions.rules import Rule, derive, sources_of
 from tillmart.operators.cleaning import standardize
 from tillmart.operators.dedupe import distinct_rows
+from tillmart.operators.measures import add_up
 from tillmart.sources.workspace import materialize
 
 TRAINING_ENDS = date(2025, 1, 1)
@@ -112,7 +113,7 @@ def predicted_ratings(raw: DataFrame, training_ends: date = TRAINING_ENDS) -> Da
 
 
 def _predict_ratings(lines: DataFrame, by_product: DataFrame, line_count: int) -> DataFrame:
-    cells = by_product.groupBy(*RATING_FACTORS).agg(F.expr("sum(count) AS count"), F.expr("sum(total) / sum(count) AS label"))
+    cells = add_up(by_product, RATING_FACTORS, ["count", "total"]).withColumn("label", F.expr("total / count"))
     model = LinearRegression(**_fit_settings(line_count)).fit(_with_features(_store_cells(cells), RATING_FACTORS))
     deviation = F.expr(f"sum(total - count * prediction) / (sum(count) + {PRODUCT_PRIOR_RATINGS}) AS deviation")
     deviations = model.transform(_with_features(by_product, RATING_FACTORS)).groupBy("product_id").agg(deviation)

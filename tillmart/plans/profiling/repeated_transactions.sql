@@ -1,5 +1,6 @@
 WITH by_column AS (
-    SELECT line_of, column_name, sum(copies) AS row_count, count(*) AS version_count, count(DISTINCT [cell]) > 1 AS differs
+    SELECT line_of, column_name, sum(copies) AS row_count, count(*) AS version_count,
+        count(DISTINCT [cell]) > 1 AS differs
     FROM ${line_cells}
     GROUP BY ALL
 )

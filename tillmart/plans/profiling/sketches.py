@@ -49,12 +49,12 @@ def frequent_keys(raw: DataFrame, columns: Sequence[str] = KEY_COLUMNS, share: f
         F.count("*").alias("row_count"),
         *(F.expr(f"approx_top_k_accumulate({name}, {TRACKED_KEYS})").alias(name) for name in columns),
     )
-    leaders = {
-        name: {"leaders": F.expr(f"approx_top_k_estimate(approx_top_k_combine({name}, {TRACKED_KEYS}), {TRACKED_KEYS})")}
-        for name in columns
-    }
+    merged = {name: f"approx_top_k_combine({name}, {TRACKED_KEYS})" for name in columns}
+    leaders = {name: {"leaders": F.expr(f"approx_top_k_estimate({merged[name]}, {TRACKED_KEYS})")} for name in columns}
+    # Sketches of no rows cannot be merged. With a constant key, an empty table has no group to merge.
     return (
-        partial.select(fan_out("column_name", leaders), F.sum("row_count").alias("row_count"))
+        partial.groupBy(F.lit(True))
+        .agg(fan_out("column_name", leaders), F.sum("row_count").alias("row_count"))
         .select("column_name", "row_count", F.inline("leaders"))
         .where(F.col("item").isNotNull() & (F.col("count") >= F.col("row_count") * share))
         .selectExpr("column_name", "item AS key_value", "count AS row_estimate")

@@ -10,6 +10,7 @@ WITH years AS (
     FROM ${report_lines}
     GROUP BY order_year
 )
-SELECT y.*, round(10000 * round(100 * (y.revenue - p.revenue)) / nullif(abs(round(100 * p.revenue)), 0)) / 100 AS growth_pct
+SELECT y.*, round(10000 * round(100 * (y.revenue - p.revenue)) / nullif(abs(round(100 * p.revenue)), 0)) / 100
+    AS growth_pct
 FROM years y
 LEFT JOIN years p ON p.order_year = y.order_year - 1

@@ -1,6 +1,6 @@
 """Reports by year, quarter and month. Their windows span one aggregated row per period."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmart.functions.numbers import change_pct, percent
@@ -29,13 +29,17 @@ def quarter_seasonality(sales: Sales) -> DataFrame:
     return totals(sales, keys, totals_behind(shown)).select(*keys, *measures(*shown), share.alias("share_of_year_pct"))
 
 
+def _b2b_revenue(sales_channel: Column, sales_amount: Column) -> Column:
+    return F.when(sales_channel == B2B_CHANNEL, sales_amount)
+
+
 def watch_metrics(sales: Sales) -> DataFrame:
     """Each watched metric against its target, for every month and for the period ``all``."""
     catalogued = [name for name in TARGETS if name != "b2b_share_pct"]
     names = [*totals_behind(catalogued), "b2b_revenue"]
-    sales = sales.with_columns(b2b_revenue=lambda sales_channel, sales_amount: F.when(sales_channel == B2B_CHANNEL, sales_amount))
-
-    months = totals(sales, ["year_month"], names).withColumn("period_name", F.explode(F.array("year_month", F.lit("all"))))
+    months = totals(sales.with_columns(b2b_revenue=_b2b_revenue), ["year_month"], names).withColumn(
+        "period_name", F.explode(F.array("year_month", F.lit("all")))
+    )
     even_without_lines = listing(months.sparkSession, "period_name", ["all"])
     values = add_up(union_all([months, even_without_lines]), ["period_name"], names).select(
         "period_name", *measures(*catalogued), percent(F.col("b2b_revenue"), F.col("revenue")).alias("b2b_share_pct")

@@ -23,7 +23,8 @@ def standard_code(promotion_code: Column) -> Column:
 
 def promotion_performance(sales: Sales) -> DataFrame:
     """Per order year and code, with the sales without a code as a row of their own."""
-    shown = ("line_count", "orders_count", "revenue", "profit", "discount_amount", "profit_margin_pct", "aov", "return_rate_pct")
+    volumes = ("line_count", "orders_count", "revenue", "profit", "discount_amount")
+    shown = (*volumes, "profit_margin_pct", "aov", "return_rate_pct")
     return summarize(sales.with_columns(promotion_code=standard_code), ["order_year", "promotion_code"], shown)
 
 
@@ -40,7 +41,8 @@ def incremental_revenue(sales: Sales) -> DataFrame:
     told from sales lines, so the estimate is a lower bound if the code also drew new orders.
     """
     keys = [*MATCHED_ON, "promotion_code"]
-    orders = totals(sales.with_columns(promotion_code=standard_code), [*keys, "order_id"], ["revenue", "discount_amount"])
+    coded = sales.with_columns(promotion_code=standard_code)
+    orders = totals(coded, [*keys, "order_id"], ["revenue", "discount_amount"])
     cells = orders.groupBy(keys).agg(
         F.count("*").alias("orders"),
         F.sum("revenue").alias("revenue"),
@@ -48,7 +50,8 @@ def incremental_revenue(sales: Sales) -> DataFrame:
         F.var_samp("revenue").alias("variance"),
     )
     is_peer_group = (F.col("promotion_code") == NO_CODE) & (F.col("orders") >= 2)
-    peers = F.max(F.when(is_peer_group, F.struct("orders", "revenue", "variance"))).over(Window.partitionBy(*MATCHED_ON))
+    peer_figures = F.when(is_peer_group, F.struct("orders", "revenue", "variance"))
+    peers = F.max(peer_figures).over(Window.partitionBy(*MATCHED_ON))
 
     def matched_sum(term: str) -> Column:
         return F.expr(f"sum({term}) FILTER (WHERE peers IS NOT NULL)")
@@ -56,7 +59,9 @@ def incremental_revenue(sales: Sales) -> DataFrame:
     baseline = matched_sum("orders * double(peers.revenue) / peers.orders")
     increment = matched_sum("revenue") - baseline
     spend = matched_sum("discount").cast("double")
-    variance = matched_sum("orders * coalesce(variance, peers.variance) + pow(orders, 2) * peers.variance / peers.orders")
+    variance = matched_sum(
+        "orders * coalesce(variance, peers.variance) + pow(orders, 2) * peers.variance / peers.orders"
+    )
     margin = INTERVAL_WIDTH * F.sqrt(variance)
     return (
         cells.withColumn("peers", peers)

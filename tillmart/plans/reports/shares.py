@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillmart.functions.labels import mart_payment_label, respell
 from tillmart.functions.numbers import percent
 from tillmart.operators.groupings import totals_by_level
-from tillmart.operators.measures import measures, totals
+from tillmart.operators.measures import measures, totals, with_share
 from tillmart.operators.ranking import BLOCK_ROWS, with_running_sums
 from tillmart.operators.sales import Sales
 from tillmart.sources.workspace import materialize
@@ -92,14 +92,7 @@ def label_group_shares(sales: Sales) -> DataFrame:
     def slices_of(subject: Sales, count: str) -> DataFrame:
         return totals(subject, ["subject", "group_label"], [count, "revenue"]).withColumnRenamed(count, "item_count")
 
-    # Reasons include free text, so the slices are not assumed to fit one task.
     slices = materialize(slices_of(returns, "line_count").union(slices_of(payments, "transaction_count")), "slices")
-    wholes = slices.groupBy("subject").agg(F.sum("item_count").alias("whole"))
-    # The broadcast holds one row for each of the two subjects.
-    return slices.join(F.broadcast(wholes), "subject").select(
-        "subject",
-        "group_label",
-        "item_count",
-        F.col("revenue").cast("double").alias("amount"),
-        percent(F.col("item_count"), F.col("whole")).alias("share_pct"),
+    return with_share(slices, "subject", "item_count").selectExpr(
+        "subject", "group_label", "item_count", "double(revenue) AS amount", "share_pct"
     )

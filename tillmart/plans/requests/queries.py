@@ -6,7 +6,7 @@ from tillmart.plans.inputs import read_sales
 from tillmart.plans.requests import charts, estimates, headlines
 from tillmart.plans.requests.routing import route
 from tillmart.plans.warehouse import Warehouse
-from tillmart.sources.tables import read_table
+from tillmart.sources.tables import read_table, replace_table
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +81,5 @@ def request_fulfillment(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_request_distincts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store mergeable summaries of the lines, then estimate every KPI request's counts from those alone."""
     path = Warehouse.at(spark, output_dir).sketches_path
-    summaries = estimates.summaries(read_sales(spark, data_dir))
-    summaries.write.parquet(path, mode="overwrite")
-    return estimates.estimate_kpis(_log(spark, data_dir), spark.read.schema(summaries.schema).parquet(path))
+    stored = replace_table(estimates.summaries(read_sales(spark, data_dir)), path)
+    return estimates.estimate_kpis(_log(spark, data_dir), stored)

@@ -4,10 +4,13 @@ sent AS (
     FROM ${chosen_lines}
 ),
 records (choice, chart, label, count, avg_days, revenue) AS (
-    SELECT choice, 'return_reasons', return_reason, count(*), NULL, ${revenue} FROM sent WHERE is_returned = 1 GROUP BY ALL
+    SELECT choice, 'return_reasons', return_reason, count(*), NULL, ${revenue}
+    FROM sent WHERE is_returned = 1 GROUP BY ALL
     UNION ALL
-    SELECT choice, 'delivery_speed', delivery_speed_category, count(*), ${mean_delivery_days}, NULL FROM sent GROUP BY ALL
+    SELECT choice, 'delivery_speed', delivery_speed_category, count(*), ${mean_delivery_days}, NULL
+    FROM sent GROUP BY ALL
     UNION ALL
-    SELECT choice, 'shipping_methods', shipping_method, count(*), ${mean_delivery_days}, ${revenue} FROM sent GROUP BY ALL
+    SELECT choice, 'shipping_methods', shipping_method, count(*), ${mean_delivery_days}, ${revenue}
+    FROM sent GROUP BY ALL
 )
 SELECT request_id, records.* EXCLUDE (choice) FROM asked JOIN records USING (choice)

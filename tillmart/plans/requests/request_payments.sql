@@ -5,7 +5,8 @@ records AS (
     FROM paid
     GROUP BY ALL
 )
-SELECT request_id, records.* EXCLUDE (choice), round(10000 * transaction_count / overall) / 100 AS share_of_transactions_pct
+SELECT request_id, records.* EXCLUDE (choice),
+    round(10000 * transaction_count / overall) / 100 AS share_of_transactions_pct
 FROM asked
 JOIN records USING (choice)
 JOIN (SELECT choice, count(DISTINCT transaction_id) AS overall FROM paid GROUP BY choice) USING (choice)

@@ -53,6 +53,10 @@ class Warehouse:
     def monthly_path(self) -> str:
         return f"{self.root}/monthly_figures"
 
+    def stream_path(self, job: str) -> str:
+        """The folder in which a streaming job keeps its checkpoint and its tables."""
+        return f"{self.root}/streams/{job}"
+
     def clean_table(self) -> DataFrame:
         return read_clean_table(self.spark, self.clean_path)
 

@@ -6,7 +6,7 @@ from tillmart.schema import CLEAN_COLUMNS, CLEAN_TYPES, ddl
 
 
 def write_clean_table(clean: DataFrame, path: str) -> None:
-    """Replace the table. A month filter skips other years' folders and other months' row groups."""
+    """Replace the table. A month filter skips other years' folders and other months' Parquet pages."""
     (
         clean.sortWithinPartitions("order_year", "order_month")
         .write.option("partitionOverwriteMode", "static")

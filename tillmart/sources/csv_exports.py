@@ -5,6 +5,8 @@ from the ``transaction_csv`` table, in a batch or as a stream. Each line is chec
 never affects another and nothing is shuffled.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +17,6 @@ from tillmart.sources.tables import BATCH_BYTES
 
 SKIPPED, ACCEPTED, REJECTED = "skipped", "accepted", "rejected"
 
-# Empty lines and headers, which may stand anywhere because exports get concatenated.
-SKIPPED_PATTERN = r"(?i)\A(\z|transaction_id,)"
-
 FILE_COLUMNS = ("_metadata.file_name AS file_name", "value AS line_text")
 
 
@@ -31,25 +30,44 @@ def stream_csv_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES).text(path).selectExpr(*FILE_COLUMNS)
 
 
-def with_fields(lines: DataFrame) -> DataFrame:
-    """Add ``is_skipped`` and the struct ``fields`` of 36 texts, which is null for skipped and misshapen lines."""
+def header_columns(lines: DataFrame) -> list[str]:
+    """The order of the fields, for exports that differ from the usual one. All headers must agree on it."""
+    header = F.lower(F.col("line_text"))
+    names_all_columns = F.sort_array(F.split(header, ",")) == F.lit(sorted(LINE_COLUMNS))
+    headers = lines.where(F.length("line_text") == len(",".join(LINE_COLUMNS))).where(names_all_columns)
+    orders = headers.select(header).distinct().take(2)
+    if not orders:
+        raise ValueError(f"The exports have no header that names the {len(LINE_COLUMNS)} columns.")
+    if len(orders) > 1:
+        raise ValueError("The exports' headers differ in the order of the columns.")
+    return orders[0][0].split(",")
+
+
+def with_fields(lines: DataFrame, columns: Sequence[str] = LINE_COLUMNS) -> DataFrame:
+    """Add ``is_skipped`` and the struct ``fields`` of 36 texts, which is null for skipped and misshapen lines.
+
+    Empty lines and headers are skipped wherever they stand, because exports get concatenated.
+    """
     line = F.col("line_text")
-    is_skipped = line.rlike(SKIPPED_PATTERN)
-    fields = F.when(~is_skipped, split_fields(line, LINE_COLUMNS))
+    is_skipped = line.rlike(rf"(?i)\A(\z|{columns[0]},)")
+    fields = F.when(~is_skipped, split_fields(line, columns))
     return lines.select("*", is_skipped.alias("is_skipped"), computed_once(fields).alias("fields"))
 
 
-def check_lines(lines: DataFrame) -> DataFrame:
-    """Add the 36 typed columns and a ``status``; for rejects also the first ``reason`` and its ``bad_column``."""
+def check_lines(lines: DataFrame, columns: Sequence[str] = LINE_COLUMNS) -> DataFrame:
+    """Add the 36 typed columns and a ``status``; for rejects also the first ``reason`` and its ``bad_column``.
+
+    ``columns`` is the order of the fields in a line.
+    """
     typed = [typed_value(F.col(f"fields.{name}"), data_type).alias(name) for name, data_type in LINE_TYPES.items()]
-    converted = with_fields(lines).select("*", F.inline(F.array(F.struct(*typed))))
+    converted = with_fields(lines, columns).select("*", F.inline(F.array(F.struct(*typed))))
 
     faults = [
         ("fields IS NULL AND NOT is_skipped", "'bad_shape'", "CAST(NULL AS string)"),
         *(
             (f"fields.{name} IS NOT NULL AND {name} IS NULL", "'bad_value'", f"'{name}'")
-            for name, data_type in LINE_TYPES.items()
-            if data_type != "string"
+            for name in columns
+            if LINE_TYPES[name] != "string"
         ),
         *((f"fields IS NOT NULL AND {name} IS NULL", "'missing_key'", f"'{name}'") for name in REQUIRED_COLUMNS),
     ]

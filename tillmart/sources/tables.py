@@ -1,6 +1,6 @@
 """Parquet tables: the inputs of a data folder, and tables that jobs keep up to date."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -36,16 +36,22 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(1).select(columns).limit(0)
 
 
-def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The table at ``path``; empty if nothing has been written there yet."""
+def if_written(spark: SparkSession, read: Callable[[], DataFrame], schema: str) -> DataFrame:
+    """What ``read`` returns; an empty table if nothing has been written to its path yet."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        return read()
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return no_rows(spark, schema)
 
 
+def replace_table(rows: DataFrame, path: str) -> DataFrame:
+    """Make ``rows`` the table at ``path``, and return it as read back."""
+    rows.write.parquet(path, mode="overwrite")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def write_partitioned(rows: DataFrame, path: str, column: str, *, keep_others: bool = False) -> None:
     """Write well-sized files by ``column``, replacing the table or only the partitions that ``rows`` fill."""
     (

@@ -9,11 +9,13 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillmart.sources.tables import read_if_written
+from tillmart.sources.tables import if_written
 
 # Used where the session has no setting of its own.
 STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
@@ -49,7 +51,7 @@ class StreamJob(ABC):
         return f"{self.folder}/{table}"
 
     def read(self, table: str, schema: str) -> DataFrame:
-        return read_if_written(self.spark, self.path(table), schema)
+        return if_written(self.spark, lambda: self.spark.read.schema(schema).parquet(self.path(table)), schema)
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Replace a table of bounded size as a whole."""

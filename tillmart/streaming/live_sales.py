@@ -12,7 +12,7 @@ from tillmart.functions.rules import derive
 from tillmart.functions.targets import TARGETS
 from tillmart.operators.cleaning import PURCHASE_ORDER, history_fills, median_sources, polish, raw_sources
 from tillmart.operators.dedupe import FINGERPRINT, fingerprint, latest
-from tillmart.operators.measures import add_up, columns_behind, line_terms, measures, sums, totals_behind
+from tillmart.operators.measures import add_up, columns_behind, line_terms, measures, totals_behind
 from tillmart.schema import CLEAN_TYPES, LINE_COLUMNS, LINE_TYPES, ddl
 from tillmart.streaming.job import StreamJob
 
@@ -72,7 +72,9 @@ class DailyChannelSales(StreamJob):
 
     KEYS = ("order_date", "sales_channel")
     TOTALS = ("line_count", "revenue", "profit", "units_sold")
-    SCHEMA = "order_date date, sales_channel string, line_count bigint, revenue double, profit double, units_sold bigint"
+    SCHEMA = (
+        "order_date date, sales_channel string, line_count bigint, revenue double, profit double, units_sold bigint"
+    )
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         sales = distinct_sales(stream, [*self.KEYS, *columns_behind(self.TOTALS)])

@@ -5,8 +5,8 @@ Given the same ``output_dir`` again, a job resumes and reads only the files that
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillmart.plans.warehouse import Warehouse
 from tillmart.sources.tables import read_lines, stream_table
-from tillmart.sources.workspace import new_folder
 from tillmart.streaming.categories import CategoryMart
 from tillmart.streaming.csv_ingest import CsvIngest
 from tillmart.streaming.live_sales import CleanAppend, CustomerTotals, DailyChannelSales, MarginWatch
@@ -14,7 +14,7 @@ from tillmart.streaming.returns import ReturnMatching
 
 
 def _folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
-    return f"{output_dir}/streams/{job}" if output_dir else new_folder(spark, job)
+    return Warehouse.at(spark, output_dir).stream_path(job)
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:

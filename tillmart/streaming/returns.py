@@ -1,6 +1,6 @@
 """Matching live sales with their returns."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -11,12 +11,14 @@ from tillmart.streaming.live_sales import IS_SALE
 
 RETURN_PERIOD_HOURS = 30 * 24
 MICROS_PER_HOUR = 3_600_000_000
+PERIOD_MICROS = RETURN_PERIOD_HOURS * MICROS_PER_HOUR
 
 
 class ReturnMatching(StreamJob):
     """Appends a row for each sale and return of one transaction that were sent within the return period.
 
-    Both sides wait in the state of a stream-to-stream join, so either may arrive first.
+    Both sides wait in the state of a stream-to-stream join, so either may arrive first. The join key holds a
+    slot of time, so the messages of a much-repeated transaction are spread and meet only those near them.
     """
 
     SCHEMA = (
@@ -32,12 +34,15 @@ class ReturnMatching(StreamJob):
         )
         returns = (
             stream.where("change_kind = 'amend' AND return_flag = 'Yes'")
-            .selectExpr("feed_id AS return_feed_id", "transaction_id", "unix_micros(sent_at) AS back_at", "return_reason")
+            .withColumn("back_at", F.unix_micros("sent_at"))
+            .selectExpr("feed_id AS return_feed_id", "transaction_id", "back_at", "return_reason")
             .dropDuplicates(["return_feed_id"])
+            .withColumn("slot", F.explode(F.array(_slot("back_at"), _slot("back_at") - PERIOD_MICROS)))
         )
         matches = (
-            sales.join(fill_gaps(returns), "transaction_id")
-            .where(F.expr("back_at - sold_at").between(0, RETURN_PERIOD_HOURS * MICROS_PER_HOUR))
+            sales.withColumn("slot", _slot("sold_at"))
+            .join(fill_gaps(returns), ["transaction_id", "slot"])
+            .where(F.expr("back_at - sold_at").between(0, PERIOD_MICROS))
             .selectExpr(
                 *("sale_feed_id", "return_feed_id", "transaction_id", "sales_amount", "return_reason"),
                 f"int((back_at - sold_at) div {MICROS_PER_HOUR}) AS hours_to_return",
@@ -47,3 +52,8 @@ class ReturnMatching(StreamJob):
 
     def result(self) -> DataFrame:
         return self.read("matches", self.SCHEMA)
+
+
+def _slot(micros: str) -> Column:
+    """The start of the slot that holds a time. Slots are as long as the return period."""
+    return F.col(micros) - F.pmod(micros, F.lit(PERIOD_MICROS))

@@ -1,5 +1,6 @@
 WITH current_lines AS (
-    SELECT *, product_category AS label, (sales_amount * 100)::BIGINT AS sales_cents, (profit * 100)::BIGINT AS profit_cents
+    SELECT *, product_category AS label,
+        (sales_amount * 100)::BIGINT AS sales_cents, (profit * 100)::BIGINT AS profit_cents
     FROM ${newest_messages}
     WHERE change_kind != 'void'
 )

@@ -3,7 +3,8 @@ filled AS (
     SELECT * REPLACE (
         coalesce(customer_gender, 'Unspecified') AS customer_gender,
         coalesce(payment_method, 'Other') AS payment_method,
-        coalesce(if(isnan(customer_rating), NULL, customer_rating), (SELECT median(if(isnan(customer_rating), NULL, customer_rating)) FROM history))
+        coalesce(if(isnan(customer_rating), NULL, customer_rating),
+            (SELECT median(if(isnan(customer_rating), NULL, customer_rating)) FROM history))
             AS customer_rating,
         coalesce(delivery_days, (SELECT trunc(median(delivery_days))::INT FROM history)) AS delivery_days
     )
