@@ -9,9 +9,11 @@ from tillmart.session import start_session
 
 @pytest.fixture(scope="session")
 def spark():
-    # A time zone far from UTC shows up any result that depends on the session's.
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        # These jobs end before the JVM's optimising compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # A time zone far from UTC shows up any result that depends on the session's.
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.driver.memory": "6g",
     }

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from tests.comparison import assert_matches_definition
 from tests.support import csv_text, line, rows_of
 from tillmart.cli import main
 from tillmart.operators.selection import Selection
@@ -189,6 +190,13 @@ def test_period_before_a_selection_in_two_years_of_data(months, before):
     assert preceding == (before and Selection(*before, category="Cycling"))
 
 
+def test_reports_on_the_stored_clean_table_equal_those_on_raw_lines(spark, odd_dir, tmp_path):
+    queries = all_queries()
+    queries["clean_table_rebuild"](spark, odd_dir, str(tmp_path))
+    for name in ("filtered_dashboard", "kpis_with_previous", "promotion_performance", "cohort_retention"):
+        assert_matches_definition(name, queries[name](spark, str(tmp_path)), odd_dir)
+
+
 def test_queries_are_listed_and_run_by_name(spark, odd_dir, tmp_path, capsys):
     assert main(["list"]) == 0
     assert [row.split()[0] for row in capsys.readouterr().out.splitlines()] == list(all_queries())
@@ -202,7 +210,8 @@ def test_queries_are_listed_and_run_by_name(spark, odd_dir, tmp_path, capsys):
     [
         (["run", "mart_weather", "data"], "Unknown query"),
         (["run", "mart_kpis", "data", "--set", "start=2025-01"], "no parameter 'start'"),
-        (["run", "mart_kpis", "no-such-folder"], "PATH_NOT_FOUND"),
+        (["run", "mart_kpis", "no-such-folder"], "holds neither"),
+        (["export", "no-such-folder"], "PATH_NOT_FOUND"),
         (["answer", "warehouse", "kpis", "--start", "soon"], "yyyy-MM"),
     ],
 )

@@ -43,8 +43,8 @@ def with_running_sums(
     cuts = _Cuts.of_large_groups(rows, groups, order, block_rows)
     if cuts is None:
         return sum_within(rows, *groups)
-    blocked = cuts.with_block(rows, tie_break=F.lit(0).cast("bigint"))
-    return cuts.carry_over(sum_within(blocked, *groups, "_block"), blocked.where("_is_cut"), terms)
+    summed = sum_within(cuts.with_block(rows), *groups, "_block")
+    return cuts.carry_over(summed, cuts.with_block(cuts.in_cut_groups(rows)), terms)
 
 
 def number_distinct_rows(
@@ -62,7 +62,9 @@ def number_distinct_rows(
     """
     keys = [*groups, *order]
     others = [column for column in columns if column not in keys]
-    packed = rows.select(*keys, *fingerprint(rows, rows.columns), F.struct(*others).alias("_others"))
+
+    def pack(table: DataFrame) -> DataFrame:
+        return table.select(*keys, *fingerprint(rows, rows.columns), F.struct(*others).alias("_others"))
 
     def number_within(table: DataFrame, *partition: str) -> DataFrame:
         window = Window.partitionBy(*partition).orderBy(*order, *FINGERPRINT, "_others")
@@ -71,11 +73,12 @@ def number_distinct_rows(
 
     cuts = _Cuts.of_large_groups(rows, groups, [*map(F.col, order)], block_rows)
     if cuts is None:
-        numbered = number_within(packed, *groups)
+        numbered = number_within(pack(rows), *groups)
     else:
         # No cut can pass between copies, so a large group of them is collapsed inside the tasks first.
-        blocked = cuts.with_block(packed.distinct() if cuts.meet_ties else packed, F.col(FINGERPRINT[0]))
-        counted = blocked.where("_is_cut").select(*groups, "_block", *FINGERPRINT).distinct()
+        blocked = cuts.with_block(pack(rows).distinct() if cuts.meet_ties else pack(rows), FINGERPRINT[0])
+        to_count = cuts.with_block(pack(cuts.in_cut_groups(rows)), FINGERPRINT[0])
+        counted = to_count.select(*groups, "_block", *FINGERPRINT).distinct()
         numbered = cuts.carry_over(number_within(blocked, *groups, "_block"), counted, {name: F.lit(1)})
     return numbered.selectExpr(*(column if column in keys else f"_others.{column}" for column in columns), name)
 
@@ -118,19 +121,24 @@ class _Cuts:
         count, meet_ties = table.select(F.array_size("places"), "meet_ties").first()
         return cls(groups, order, table.select("places"), count, meet_ties) if count else None
 
-    def with_block(self, rows: DataFrame, tie_break: Column) -> DataFrame:
-        """Add ``_block``, the number of cuts at or before the row, and ``_is_cut`` for the rows of cut groups."""
+    def in_cut_groups(self, rows: DataFrame) -> DataFrame:
+        """The rows of the groups that are cut. There are at most ``MAX_BLOCKS`` such groups to broadcast."""
+        if not self.groups:
+            return rows
+        cut_groups = self.table.selectExpr("inline(places.group)").distinct()
+        return join_with_nulls(rows, F.broadcast(cut_groups), self.groups, "left_semi")
+
+    def with_block(self, rows: DataFrame, tie_break: str = "0L") -> DataFrame:
+        """Add ``_block``, the number of cuts at or before the row. ``tie_break`` names a column with a hash."""
         places = self.table.scalar()
         block, place = F.col("_block"), F.col("_place")
-        rows = rows.withColumns({"_place": _place(self.groups, self.order, tie_break), "_block": F.lit(0)})
+        rows = rows.withColumns({"_place": _place(self.groups, self.order, F.expr(tie_break)), "_block": F.lit(0)})
         # A binary search. One projection per step keeps it in generated code; a lambda would be interpreted.
         for power in reversed(range(self.count.bit_length())):
             further = block + 2**power
             rows = rows.withColumn("_block", F.when(F.get(places, further - 1) <= place, further).otherwise(block))
         # The optimizer traces filters and join keys back through projections, tripling them with every step.
-        rows = rows.withColumn("_block", computed_once(block))
-        before, after = (F.get(places, block + side)["group"] == place["group"] for side in (-1, 0))
-        return rows.withColumn("_is_cut", before | after).drop("_place")
+        return rows.withColumn("_block", computed_once(block)).drop("_place")
 
     def carry_over(self, rows: DataFrame, counted: DataFrame, terms: Mapping[str, Column]) -> DataFrame:
         """Raise the columns ``terms`` of ``rows`` by their sums over the ``counted`` rows of earlier blocks."""

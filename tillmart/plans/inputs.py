@@ -1,11 +1,20 @@
-"""Opening the sales of a data folder."""
+"""Opening the sales of a folder."""
 
 from pyspark.sql import SparkSession
 
 from tillmart.operators.sales import Sales
-from tillmart.sources.tables import read_lines
+from tillmart.plans.warehouse import Warehouse
+from tillmart.sources.tables import if_written, read_lines
 
 
 def read_sales(spark: SparkSession, data_dir: str) -> Sales:
-    """The folder's raw transaction lines, cleaned as they are read."""
-    return Sales.from_raw(read_lines(spark, data_dir))
+    """A data folder's raw lines, cleaned as they are read; or else, if the folder is a warehouse, its clean table.
+
+    Both give the same results. The clean table is the one to use for many reports, since each then reads only
+    its own columns and has no copies to drop.
+    """
+    if (raw := if_written(lambda: read_lines(spark, data_dir))) is not None:
+        return Sales.from_raw(raw)
+    if (clean := if_written(Warehouse(spark, data_dir).clean_table)) is not None:
+        return Sales.from_clean(clean)
+    raise FileNotFoundError(f"{data_dir} holds neither transaction_lines.parquet nor a clean table.")

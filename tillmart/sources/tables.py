@@ -36,14 +36,14 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(1).select(columns).limit(0)
 
 
-def if_written(spark: SparkSession, read: Callable[[], DataFrame], schema: str) -> DataFrame:
-    """What ``read`` returns; an empty table if nothing has been written to its path yet."""
+def if_written(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``read`` returns, or ``None`` if there is nothing at its path."""
     try:
         return read()
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return no_rows(spark, schema)
+        return None
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:

@@ -5,20 +5,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillmart.operators.cleaning import polish, raw_sources
+from tillmart.operators.frames import union_all
 from tillmart.operators.measures import add_up, columns_behind, line_terms, measures, totals_behind
 from tillmart.plans.feed.ledger import IS_LIVE, VERSION, newest_messages
 from tillmart.streaming.job import StreamJob
 
 SHOWN = ("line_count", "revenue", "profit", "units_sold", "return_rate_pct", "profit_margin_pct")
 TOTALS = totals_behind(SHOWN)
+BALANCE_SCHEMA = (
+    "product_category string, line_count bigint, revenue decimal(22,2), profit decimal(22,2), units_sold bigint, "
+    "returned_lines bigint"
+)
 
 
 class CategoryMart(StreamJob):
     """Keeps the figures of every transaction's current line, per category.
 
     A streaming aggregation cannot take back what it has added. So each batch stores its newest message per
-    transaction, looks up what earlier batches held for those transactions, and books the difference as a
-    movement per category. A batch reads only earlier batches' messages, which makes a replay harmless.
+    transaction, looks up what earlier batches held for those transactions, and adds the difference to the
+    balance that the batch before left. A batch builds only on earlier ones, which makes a replay harmless.
     """
 
     SCHEMA = (
@@ -39,14 +44,15 @@ class CategoryMart(StreamJob):
         self.append("messages", newest_messages(batch), batch_id)
         messages = self.read_batches("messages", batch.schema.toDDL())
         # Read by its own path, so that Spark sees the batch's size and broadcasts it only if it is small.
-        arrived = self.read(f"messages/batch_id={batch_id}", batch.schema.toDDL())
+        arrived = self.read_batch("messages", batch.schema.toDDL(), batch_id)
         earlier = messages.where(F.col("batch_id") < batch_id).drop("batch_id")
         before = newest_messages(earlier.join(arrived, "transaction_id", "left_semi"))
         after = newest_messages(before.unionByName(arrived))
 
-        movement = add_up(_signed(after, 1).union(_signed(before, -1)), ["product_category"], TOTALS)
-        self.append("movements", movement, batch_id)
-        balance = add_up(self.read_batches("movements", movement.schema.toDDL()), ["product_category"], TOTALS)
+        opening = self.read_batch("balances", BALANCE_SCHEMA, batch_id - 1)
+        closing = add_up(union_all([opening, _signed(after, 1), _signed(before, -1)]), ["product_category"], TOTALS)
+        self.append("balances", closing.to(opening.schema), batch_id)
+        balance = self.read_batch("balances", BALANCE_SCHEMA, batch_id)
         self.replace("categories", balance.where("line_count > 0").select("product_category", *measures(*SHOWN)))
 
 

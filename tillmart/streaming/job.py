@@ -9,7 +9,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillmart.sources.tables import if_written
+from tillmart.sources.tables import if_written, no_rows
 
 # Used where the session has no setting of its own.
 STATE_SETTINGS = {
@@ -51,7 +51,9 @@ class StreamJob(ABC):
         return f"{self.folder}/{table}"
 
     def read(self, table: str, schema: str) -> DataFrame:
-        return if_written(self.spark, lambda: self.spark.read.schema(schema).parquet(self.path(table)), schema)
+        """One of the job's tables; empty before its first batch."""
+        stored = if_written(lambda: self.spark.read.schema(schema).parquet(self.path(table)))
+        return no_rows(self.spark, schema) if stored is None else stored
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Replace a table of bounded size as a whole."""
@@ -61,6 +63,10 @@ class StreamJob(ABC):
         """Add a batch to a table as a partition of its own, which a replay of the batch replaces."""
         rows.write.parquet(f"{self.path(table)}/batch_id={batch_id}", mode="overwrite")
 
+    def read_batch(self, table: str, schema: str, batch_id: int) -> DataFrame:
+        """The rows that one batch appended."""
+        return self.read(f"{table}/batch_id={batch_id}", schema)
+
     def read_batches(self, table: str, schema: str) -> DataFrame:
         """The appended rows, each with its ``batch_id``."""
         return self.read(table, f"{schema}, batch_id bigint")
