@@ -16,11 +16,13 @@ def feed(spark, *messages):
     return frame(spark, messages, "transaction_feed")
 
 
-def test_ledger_is_the_same_after_any_batches_in_any_order(spark, odd_dir, tmp_path):
+def test_ledger_is_the_same_after_any_batches_in_any_order(spark, odd_dir, tmp_path, monkeypatch):
+    # Only the last of the batches is small enough to be broadcast.
+    monkeypatch.setattr(ledger, "BROADCAST_BYTES", 2000)
     messages = odd_tables()["transaction_feed"]
     random.Random(8).shuffle(messages)
     ledger.open_ledger(read_lines(spark, odd_dir), str(tmp_path))
-    for batch in (messages[200:], messages[:120], messages[100:220]):
+    for batch in (messages[200:], messages[:190], messages[180:205]):
         ledger.merge_feed(feed(spark, *batch), str(tmp_path))
     assert_matches_definition("feed_upsert", ledger.read_ledger(spark, str(tmp_path)), odd_dir)
 

@@ -16,6 +16,7 @@ from tillmart.sources.tables import stream_table
 from tillmart.streaming.csv_ingest import CsvIngest
 from tillmart.streaming.job import STATE_SETTINGS
 from tillmart.streaming.live_sales import CleanAppend
+from tillmart.streaming.repeats import drop_repeats
 
 STREAMS = {name: query for name, query in all_queries().items() if name.startswith("stream_")}
 
@@ -53,6 +54,16 @@ def test_job_resumes_without_losing_or_doubling_records(interrupted_runs, name):
     interrupted_runs[name].result()
 
 
+def test_a_message_sent_in_a_loop_reaches_the_state_only_a_few_times(spark, tmp_path):
+    add_file(tmp_path, "transaction_feed", [message(1)] * 20_000 + [message(2, transaction_id="T2")])
+    feed = stream_table(spark, str(tmp_path), "transaction_feed").select("feed_id", "transaction_id")
+    writer = drop_repeats(feed, ["feed_id"]).writeStream.format("noop").trigger(availableNow=True)
+    query = writer.start(checkpointLocation=str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    [state] = query.lastProgress.stateOperators
+    assert state.numRowsTotal == 2 and state.customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_fills_stay_those_of_the_first_start(spark, tmp_path):
     for number, days in enumerate([2, 9]):
         add_file(tmp_path, "transaction_feed", [message(number, transaction_id=f"T{number}", delivery_days=None)])

@@ -16,7 +16,10 @@ from tillmart.operators.dedupe import FINGERPRINT, fingerprint
 from tillmart.operators.frames import computed_once, join_with_nulls
 from tillmart.sources.workspace import materialize
 
-BLOCK_ROWS = 500_000
+BLOCK_ROWS = 100_000
+
+# A table of fewer blocks is not worth sampling; one of more gets larger blocks.
+MIN_BLOCKS = 4
 MAX_BLOCKS = 2**16
 
 # A block spans this many sampled keys, which evens out the blocks' sizes.
@@ -103,7 +106,7 @@ class _Cuts:
     ) -> "_Cuts | None":
         """Cuts from a sample of the key columns; ``None`` if no group is much larger than a block."""
         row_count = rows.count()
-        if row_count <= block_rows:
+        if row_count < MIN_BLOCKS * block_rows:
             return None
         sample_size = SAMPLES_PER_BLOCK * min(row_count // block_rows + 1, MAX_BLOCKS // 2)
         # Ties are broken by a hash, so arbitrary numbers cut them as evenly as sampled hashes would.

@@ -41,6 +41,11 @@ class Sales:
     def from_clean(cls, clean: DataFrame) -> "Sales":
         return cls(clean, is_clean=True)
 
+    @classmethod
+    def from_columns(cls, lines: DataFrame) -> "Sales":
+        """Lines that a job has prepared itself. Their columns are taken as they stand."""
+        return cls(lines, is_clean=True, rules={})
+
     def where(self, *conditions: Rule) -> "Sales":
         """Only the lines that meet the conditions, which are rules over the clean table's columns."""
         return replace(self, conditions=self.conditions + conditions)

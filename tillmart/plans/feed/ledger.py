@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillmart.functions.months import year_month
 from tillmart.operators.dedupe import latest
 from tillmart.schema import LINE_COLUMNS, TABLE_TYPES, ddl
-from tillmart.sources.tables import no_rows, replace_months, write_partitioned
+from tillmart.sources.tables import gathered_by_month, months_in, no_rows, replace_months, write_months
 from tillmart.sources.workspace import materialize
 
 FEED_TYPES = TABLE_TYPES["transaction_feed"]
@@ -22,6 +22,10 @@ VERSION = ("sent_at", "feed_id")
 
 IS_LIVE = "change_kind IS DISTINCT FROM 'void'"
 
+# The ids and versions of a merge are broadcast up to this size, counting a fixed overhead for each.
+BROADCAST_BYTES = 64 * 2**20
+BYTES_PER_VERSION = 64
+
 
 def with_year_month(lines: DataFrame) -> DataFrame:
     return lines.withColumn("year_month", year_month(F.col("order_year"), F.month("order_date")))
@@ -35,7 +39,7 @@ def newest_messages(feed: DataFrame) -> DataFrame:
 def open_ledger(raw: DataFrame, path: str) -> None:
     """Start the ledger anew from the distinct raw lines."""
     opening = no_rows(raw.sparkSession, ddl(FEED_TYPES)).unionByName(raw.distinct(), allowMissingColumns=True)
-    write_partitioned(with_year_month(opening), path, "year_month")
+    write_months(gathered_by_month(with_year_month(opening)), path)
 
 
 def merge_feed(feed: DataFrame, path: str) -> list[str]:
@@ -43,21 +47,23 @@ def merge_feed(feed: DataFrame, path: str) -> list[str]:
     stored = _stored_rows(feed.sparkSession, path)
     incoming = materialize(with_year_month(newest_messages(feed)), "incoming")
 
+    offered = incoming.select(F.col("transaction_id").alias("offered_id"), F.struct(*VERSION).alias("offered"))
+    (size,) = offered.agg(F.zeroifnull(F.sum(F.octet_length("offered_id") + BYTES_PER_VERSION))).first()
+    is_small = size <= BROADCAST_BYTES
+    offered = F.broadcast(offered) if is_small else offered
+    is_concerned = F.col("transaction_id") == F.col("offered_id")
+    is_outdated = F.struct(*VERSION) < F.col("offered")
+
     # A narrow pass over the ledger finds what it holds of these transactions, and where.
-    held = stored.select("transaction_id", F.struct(*VERSION).alias("held"), F.col("year_month").alias("held_in"))
-    offered = incoming.select("transaction_id", F.struct(*VERSION).alias("offered"), "year_month")
-    changes = materialize(
-        offered.join(held, "transaction_id", "left")
-        .groupBy("transaction_id", "offered", "year_month")
-        .agg(F.min("held").alias("oldest"), F.max("held").alias("newest"), F.collect_set("held_in").alias("held_in"))
-        .where("newest IS NULL OR (offered >= newest AND offered > oldest)")
-        .select("transaction_id", F.array_append("held_in", F.col("year_month")).alias("months")),
-        "changes",
-    )
-    months = sorted(month for (month,) in changes.select(F.explode("months")).distinct().collect())
+    held = stored.join(offered, is_concerned).select("transaction_id", "year_month", is_outdated.alias("is_outdated"))
+    held = materialize(held, "held")
+    added = incoming.join(held.where("NOT is_outdated"), "transaction_id", "left_anti")
+    months = sorted(months_in(held.where("is_outdated"), added))
     if months:
-        kept = stored.where(F.col("year_month").isin(months)).join(changes, "transaction_id", "left_anti")
-        replace_months(kept.unionByName(incoming.join(changes, "transaction_id", "left_semi")), path, months)
+        kept = stored.where(F.col("year_month").isin(months)).join(offered, is_concerned & is_outdated, "left_anti")
+        # After a broadcast join the kept lines still lie by month, and go from file to file without a shuffle.
+        rows = kept.unionByName(gathered_by_month(added)) if is_small else gathered_by_month(kept.unionByName(added))
+        replace_months(rows, path, months)
     return months
 
 

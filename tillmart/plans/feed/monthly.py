@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmart.operators.frames import union_all
-from tillmart.operators.measures import summarize
+from tillmart.functions.months import year_month
+from tillmart.operators.measures import columns_behind, summarize
 from tillmart.operators.sales import Sales
-from tillmart.plans.feed.ledger import IS_LIVE, newest_messages, with_year_month
-from tillmart.schema import LINE_COLUMNS, ddl
-from tillmart.sources.tables import replace_months, write_partitioned
+from tillmart.plans.feed.ledger import IS_LIVE, VERSION, newest_messages, with_year_month
+from tillmart.schema import ddl
+from tillmart.sources.tables import months_in, replace_months, write_months
 from tillmart.sources.workspace import materialize
 
 FIGURE_TYPES = {
@@ -22,16 +22,16 @@ FIGURE_TYPES = {
 STORED_TYPES = {"year_month": "string"} | FIGURE_TYPES | {"is_restated": "boolean", "revenue_before": "double"}
 
 
-def _figures(raw: DataFrame) -> DataFrame:
-    return summarize(Sales.from_raw(raw.selectExpr(*LINE_COLUMNS)), ["year_month"], list(FIGURE_TYPES))
+def _figures(sales: Sales) -> DataFrame:
+    return summarize(sales, ["year_month"], list(FIGURE_TYPES))
 
 
 def open_figures(raw: DataFrame, path: str) -> None:
     """Start the table anew from the raw lines. The opening figures are also kept apart, to compare with."""
     spark = raw.sparkSession
-    _figures(raw).write.parquet(f"{path}/opening", mode="overwrite")
+    _figures(Sales.from_raw(raw)).write.parquet(f"{path}/opening", mode="overwrite")
     current = _opening(spark, path).withColumns({"is_restated": F.lit(False), "revenue_before": F.col("revenue")})
-    write_partitioned(current, f"{path}/current", "year_month")
+    write_months(current, f"{path}/current")
 
 
 def restate(raw: DataFrame, feed: DataFrame, path: str) -> list[str]:
@@ -41,24 +41,23 @@ def restate(raw: DataFrame, feed: DataFrame, path: str) -> list[str]:
     differences, so a touched month is computed anew; other months cost only a scan of their transaction ids.
     """
     spark = raw.sparkSession
-    lines = with_year_month(raw)
-    newest = materialize(with_year_month(newest_messages(feed)), "newest")
-    live = newest.where(IS_LIVE)
+    columns = ["transaction_id", "year_month", *columns_behind(list(FIGURE_TYPES))]
+    newest = materialize(newest_messages(with_year_month(feed).select(*columns, *VERSION, "change_kind")), "newest")
+    live = newest.where(IS_LIVE).select(columns)
 
-    def months_of(*tables: DataFrame) -> set[str]:
-        return {month for (month,) in union_all(table.select("year_month") for table in tables).distinct().collect()}
-
-    touched = months_of(lines.join(newest, "transaction_id", "left_semi"), live)
+    touched = months_in(with_year_month(raw).join(newest, "transaction_id", "left_semi"), live)
     # A month that an earlier, shorter feed restated goes back to its opening figures if no longer touched.
-    months = sorted(touched | months_of(read_figures(spark, path).where("is_restated")))
+    months = sorted(touched | months_in(read_figures(spark, path).where("is_restated")))
     if not months:
         return []
 
     years = sorted({int(month[:-3]) for month in months})
-    in_months = lines.where(F.col("order_year").isin(years) & F.col("year_month").isin(months))
-    merged = union_all([in_months.join(newest, "transaction_id", "left_anti"), live])
+    in_months = Sales.from_raw(raw).where(
+        lambda order_year, order_month: order_year.isin(years) & year_month(order_year, order_month).isin(months)
+    )
+    merged = in_months.lines(*columns).join(newest, "transaction_id", "left_anti").unionByName(live)
     restated = (
-        _figures(merged)
+        _figures(Sales.from_columns(merged))
         .join(_opening(spark, path).selectExpr("year_month", "revenue AS revenue_before"), "year_month", "left")
         .withColumn("is_restated", F.col("year_month").isin(touched))
         .fillna({"revenue_before": 0.0})

@@ -57,7 +57,7 @@ def repeated_transactions(raw: DataFrame) -> DataFrame:
         f"if(min({name}) != max({name}) OR count({name}) NOT IN (0, count(*)), '{name}', NULL)" for name in raw.columns
     )
     conflicts = (
-        raw.join(repeated.where("version_count > 1"), "transaction_id")
+        raw.join(materialize(repeated.where("version_count > 1"), "conflicting"), "transaction_id")
         .groupBy(repeated.columns)
         .agg(F.expr(f"concat_ws(',', {names_if_differing})").alias("differing_columns"))
     )

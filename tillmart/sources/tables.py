@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillmart.operators.frames import union_all
 from tillmart.schema import TABLE_TYPES, ddl
 
 # A stream that has fallen behind catches up in batches of about this many bytes of input.
@@ -52,13 +53,20 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_partitioned(rows: DataFrame, path: str, column: str, *, keep_others: bool = False) -> None:
-    """Write well-sized files by ``column``, replacing the table or only the partitions that ``rows`` fill."""
-    (
-        rows.hint("rebalance", column)
-        .write.option("partitionOverwriteMode", "dynamic" if keep_others else "static")
-        .parquet(path, mode="overwrite", partitionBy=column)
-    )
+def months_in(*tables: DataFrame) -> set[str]:
+    """The values of ``year_month`` in the tables."""
+    return {month for (month,) in union_all(table.select("year_month") for table in tables).distinct().collect()}
+
+
+def gathered_by_month(rows: DataFrame) -> DataFrame:
+    """The rows shuffled so that they make well-sized files per month. A large month is split over many tasks."""
+    return rows.hint("rebalance", "year_month")
+
+
+def write_months(rows: DataFrame, path: str, *, keep_others: bool = False) -> None:
+    """Write a table partitioned by ``year_month``, replacing all of it or only the months that ``rows`` fill."""
+    writer = rows.write.option("partitionOverwriteMode", "dynamic" if keep_others else "static")
+    writer.parquet(path, mode="overwrite", partitionBy="year_month")
 
 
 def replace_months(rows: DataFrame, path: str, months: Collection[str]) -> None:
@@ -67,7 +75,7 @@ def replace_months(rows: DataFrame, path: str, months: Collection[str]) -> None:
     The files of other months are not touched. ``rows`` may read from the table itself, since the new files
     take the place of the old ones only after every task has succeeded.
     """
-    filled = {month for (month,) in rows.select("year_month").distinct().collect()}
-    write_partitioned(rows, path, "year_month", keep_others=True)
+    filled = months_in(rows)
+    write_months(rows, path, keep_others=True)
     for month in set(months) - filled:
         rows.drop("year_month").limit(0).write.parquet(f"{path}/year_month={month}", mode="overwrite")

@@ -15,6 +15,7 @@ from tillmart.operators.dedupe import FINGERPRINT, fingerprint, latest
 from tillmart.operators.measures import add_up, columns_behind, line_terms, measures, totals_behind
 from tillmart.schema import CLEAN_TYPES, LINE_COLUMNS, LINE_TYPES, ddl
 from tillmart.streaming.job import StreamJob
+from tillmart.streaming.repeats import drop_repeats
 
 IS_SALE = "change_kind = 'new'"
 
@@ -25,7 +26,7 @@ def distinct_sales(feed: DataFrame, columns: Sequence[str]) -> DataFrame:
     The state holds 16 bytes per sale, the line's fingerprint, and not the line.
     """
     sales = feed.where(IS_SALE).select(*columns, *fingerprint(feed, LINE_COLUMNS))
-    return sales.dropDuplicates(list(FINGERPRINT)).select(*columns)
+    return drop_repeats(sales, FINGERPRINT).select(*columns)
 
 
 @dataclass(frozen=True)
@@ -124,11 +125,8 @@ class MarginWatch(StreamJob):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         names = totals_behind(self.SHOWN)
-        messages = (
-            stream.where(IS_SALE)
-            .select("feed_id", "sent_at", *derive(columns_behind(names), LINE_FEATURES))
-            .dropDuplicates(["feed_id"])
-        )
+        sales = stream.where(IS_SALE).select("feed_id", "sent_at", *derive(columns_behind(names), LINE_FEATURES))
+        messages = drop_repeats(sales, ["feed_id"])
         weeks = add_up(messages.select("sent_at", *line_terms(*names)), [F.window("sent_at", "7 days", "1 day")], names)
         # Counted from the epoch, since a cast to date would follow the session's time zone.
         first_day = F.expr("date_from_unix_date(int(unix_seconds(window.start) div 86400)) AS window_start")

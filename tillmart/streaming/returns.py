@@ -8,6 +8,9 @@ from tillmart.operators.cleaning import fill_gaps
 from tillmart.schema import MONEY
 from tillmart.streaming.job import StreamJob
 from tillmart.streaming.live_sales import IS_SALE
+from tillmart.streaming.repeats import drop_repeats
+
+IS_RETURN = "change_kind = 'amend' AND return_flag = 'Yes'"
 
 RETURN_PERIOD_HOURS = 30 * 24
 MICROS_PER_HOUR = 3_600_000_000
@@ -27,21 +30,18 @@ class ReturnMatching(StreamJob):
     )
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        sales = (
-            stream.where(IS_SALE)
-            .selectExpr("feed_id AS sale_feed_id", "transaction_id", "unix_micros(sent_at) AS sold_at", "sales_amount")
-            .dropDuplicates(["sale_feed_id"])
+        sales = stream.where(IS_SALE).selectExpr(
+            "feed_id AS sale_feed_id", "transaction_id", "unix_micros(sent_at) AS sold_at", "sales_amount"
         )
-        returns = (
-            stream.where("change_kind = 'amend' AND return_flag = 'Yes'")
-            .withColumn("back_at", F.unix_micros("sent_at"))
-            .selectExpr("feed_id AS return_feed_id", "transaction_id", "back_at", "return_reason")
-            .dropDuplicates(["return_feed_id"])
-            .withColumn("slot", F.explode(F.array(_slot("back_at"), _slot("back_at") - PERIOD_MICROS)))
+        returns = stream.where(IS_RETURN).selectExpr(
+            "feed_id AS return_feed_id", "transaction_id", "unix_micros(sent_at) AS back_at", "return_reason"
         )
+        # A return's sale lies in the same slot or in the one before.
+        possible_slots = F.explode(F.array(_slot("back_at"), _slot("back_at") - PERIOD_MICROS))
+        sales = drop_repeats(sales, ["sale_feed_id"]).withColumn("slot", _slot("sold_at"))
+        returns = drop_repeats(fill_gaps(returns), ["return_feed_id"]).withColumn("slot", possible_slots)
         matches = (
-            sales.withColumn("slot", _slot("sold_at"))
-            .join(fill_gaps(returns), ["transaction_id", "slot"])
+            sales.join(returns, ["transaction_id", "slot"])
             .where(F.expr("back_at - sold_at").between(0, PERIOD_MICROS))
             .selectExpr(
                 *("sale_feed_id", "return_feed_id", "transaction_id", "sales_amount", "return_reason"),
