@@ -11,7 +11,7 @@ from tests.support import csv_text, line, rows_of
 from tillmart.cli import main
 from tillmart.operators.selection import Selection
 from tillmart.plans.dashboard.serving import answer
-from tillmart.plans.ingest import refresh
+from tillmart.plans.ingest.refresh import refresh
 from tillmart.plans.warehouse import Warehouse
 from tillmart.registry import all_queries
 from tillmart.schema import LINE_COLUMNS
@@ -91,6 +91,11 @@ def test_documents_have_the_dashboards_format(warehouse):
     }
 
 
+def test_documents_are_downloaded_as_plain_files(warehouse, tmp_path):
+    assert main(["download", warehouse.root, str(tmp_path / "site")]) == 0
+    assert {file.name: json.loads(file.read_text()) for file in (tmp_path / "site").iterdir()} == documents(warehouse)
+
+
 def test_a_stopped_refresh_is_simply_started_again(spark, warehouse, tmp_path, monkeypatch):
     def fail_while_writing(clean, path):
         write_clean_table(clean.withColumn("city", F.raise_error(F.lit("stopped")).cast("string")), path)
@@ -101,10 +106,10 @@ def test_a_stopped_refresh_is_simply_started_again(spark, warehouse, tmp_path, m
     write_clean_table(stale, again.clean_path)
     assert main(["export", again.root]) == 0
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
-        patch.setattr(refresh, "write_clean_table", fail_while_writing)
-        refresh.refresh(checked, again)
+        patch.setattr("tillmart.plans.warehouse.write_clean_table", fail_while_writing)
+        refresh(checked, again)
 
-    assert refresh.refresh(checked, again).first()[:5] == (4, 1, 1, 3, 50.0)
+    assert refresh(checked, again).first()[:5] == (4, 1, 1, 3, 50.0)
     assert rows_of(again.clean_table()) == rows_of(warehouse.clean_table())
     assert documents(again) == documents(warehouse)
 

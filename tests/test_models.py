@@ -67,6 +67,12 @@ def test_customers_who_are_all_alike_share_a_cluster(spark):
     assert rows_of(cluster_customers(Sales.from_raw(raw)), "cluster_id") == [(0,)] * 3
 
 
+def test_all_clusters_are_used_when_an_outlier_crowds_everyone_else_together(spark):
+    amounts = [f"1000.{cents:02d}" for cents in range(100)] + ["9000000"]
+    raw = frame(spark, [line(customer_id=f"C{n}", sales_amount=amount) for n, amount in enumerate(amounts)])
+    assert {row.cluster_id for row in cluster_customers(Sales.from_raw(raw)).collect()} == set(range(5))
+
+
 def test_return_risk_ranks_and_is_calibrated_on_the_latest_year(spark, data_dir):
     scored = queries.return_risk_model(spark, data_dir).toPandas()
     returned = scored.is_returned == 1

@@ -5,26 +5,31 @@ import re
 import pytest
 
 from tests.support import frame, line, settings
-from tillmart.operators.cleaning import clean_lines
+from tillmart.operators.cleaning import clean_lines, history_fills, number_purchases, polish
 from tillmart.operators.dedupe import FINGERPRINT
 from tillmart.operators.selection import Selection
 from tillmart.plans.marts.catalog import MARTS
 from tillmart.plans.warehouse import Warehouse
 from tillmart.registry import all_queries
+from tillmart.schema import CLEAN_COLUMNS, LINE_COLUMNS
 from tillmart.sources.clean_table import write_clean_table
-from tillmart.sources.tables import read_lines
+from tillmart.sources.csv_exports import check_lines
+from tillmart.sources.tables import read_lines, read_table
 from tillmart.sources.workspace import materialize
 
 QUERIES = all_queries()
 
+# The JVM interprets larger methods for ever.
+JIT_LIMIT_BYTES = 8000
+
 
 @pytest.fixture
 def plan_of(spark, capsys):
     """Plans as they are for tables too large to broadcast, printed in full."""
 
-    def plan_of(result):
+    def plan_of(result, mode="simple"):
         capsys.readouterr()
-        result.explain()
+        result.explain(mode)
         return capsys.readouterr().out
 
     large = {
@@ -86,6 +91,15 @@ def test_no_python_and_no_cross_join(spark, plan_of, odd_dir, name):
     assert not re.search("Python|Pandas|Cartesian|NestedLoop", plan_of(QUERIES[name](spark, odd_dir)))
 
 
+def test_the_widest_steps_stay_small_enough_for_the_jvm_to_compile(spark, plan_of, odd_dir):
+    raw = read_lines(spark, odd_dir)
+    clean = polish(number_purchases(raw, LINE_COLUMNS, block_rows=50), CLEAN_COLUMNS, history_fills(raw).scalar())
+    checked = check_lines(read_table(spark, odd_dir, "transaction_csv"))
+    for result in (clean.sortWithinPartitions("order_year", "order_month"), checked):
+        sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", plan_of(result, "codegen"))]
+        assert 0 < max(sizes) < JIT_LIMIT_BYTES
+
+
 def test_scratch_tables_go_to_the_shared_folder(spark, tmp_path):
     # On a cluster this is set before the session starts. Changing it later has to be allowed first.
     session = spark.newSession()

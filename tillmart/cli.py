@@ -5,6 +5,7 @@ import inspect
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from pathlib import Path
 
 from pyspark.errors import AnalysisException
 
@@ -18,6 +19,7 @@ from tillmart.registry import all_queries
 from tillmart.schema import LINE_COLUMNS
 from tillmart.session import start_session
 from tillmart.sources.csv_exports import check_lines, header_columns, read_csv_files, stream_csv_files
+from tillmart.sources.json_exports import FILE_NAMES, read_documents
 from tillmart.sources.tables import read_table
 from tillmart.streaming.csv_ingest import CsvIngest
 
@@ -60,6 +62,15 @@ def export_files(arguments: argparse.Namespace) -> None:
     print(f"Exported to {warehouse.exports_path}")
 
 
+def download_files(arguments: argparse.Namespace) -> None:
+    """Copy the warehouse's eleven documents to a local folder, as plain files that a web page can load."""
+    warehouse = Warehouse(start_session(), arguments.warehouse)
+    documents = read_documents(warehouse.spark, warehouse.exports_path)
+    Path(arguments.folder).mkdir(parents=True, exist_ok=True)
+    for file_name, file_text in documents.where(documents.file_name.isin(*FILE_NAMES.values())).collect():
+        Path(arguments.folder, file_name).write_text(file_text, encoding="utf-8")
+
+
 def answer_request(arguments: argparse.Namespace) -> None:
     """Print the JSON that the dashboard gets for one dataset and choice of filters."""
     selection = Selection(arguments.start, arguments.end, arguments.category, arguments.channel)
@@ -95,6 +106,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     command("list", list_queries)
     command("export", export_files, "warehouse")
+    command("download", download_files, "warehouse", "folder")
     command("merge", merge_messages, "data_dir", "warehouse")
 
     running = command("run", run_query, "query", "data_dir")

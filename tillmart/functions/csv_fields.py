@@ -36,7 +36,5 @@ def split_fields(line: Column, names: Sequence[str]) -> Column:
 
 
 def typed_value(text: Column, data_type: str) -> Column:
-    """The field as ``data_type``; null if it is empty or does not fit."""
-    if data_type == "string":
-        return text
+    """The field as a number or date; null if it is empty or does not fit."""
     return F.when(text.rlike(rf"\A{VALUE_PATTERNS[data_type]}\z"), text.try_cast(data_type))

@@ -79,7 +79,16 @@ def number_purchases(raw: DataFrame, columns: Sequence[str], block_rows: int = B
     """
     sequence, is_first = SEQUENCE_FEATURES
     numbered = number_distinct_rows(raw, columns, ["customer_id"], PURCHASE_ORDER, sequence, block_rows)
-    return numbered.withColumns({sequence: F.col(sequence).cast("int"), is_first: flag(F.col(sequence) == 1)})
+    return numbered.withColumns({sequence: F.col(sequence).cast("bigint"), is_first: flag(F.col(sequence) == 1)})
+
+
+def with_int_sequence(lines: DataFrame) -> DataFrame:
+    """The purchase number as an int, which is how the queries hand it out.
+
+    It is computed and stored as a bigint, so that a refresh goes on working when the shared counter account
+    passes two billion lines.
+    """
+    return lines.withColumn("customer_order_sequence", F.col("customer_order_sequence").cast("int"))
 
 
 def polish(

@@ -1,7 +1,7 @@
 """Exact medians and quantiles by distributed selection.
 
 Spark's ``median`` gathers all distinct values of a column in one task. Here the values are counted, the
-counts are added up in buckets about 0.2% wide, and only the buckets that hold a wanted rank are sorted.
+counts are added up in buckets about 0.01% wide, and only the buckets that hold a wanted rank are sorted.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -9,8 +9,8 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Buckets per factor of e. The whole range of doubles spans fewer than a million of them.
-BUCKET_RESOLUTION = 512
+# Buckets per factor of e. All amounts span fewer than 400,000 of them, and all doubles 12 million.
+BUCKET_RESOLUTION = 8192
 
 
 def known_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

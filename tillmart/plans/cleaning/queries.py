@@ -4,20 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillmart.functions.features import BUCKET_FEATURES, CALENDAR_FEATURES, FINANCIAL_FEATURES
 from tillmart.functions.labels import PLACEHOLDERS, STANDARD_LABELS
-from tillmart.operators.cleaning import MEDIAN_FILLED, SEQUENCE_FEATURES, clean_lines, fill_gaps, history_fills
+from tillmart.operators.cleaning import (
+    MEDIAN_FILLED,
+    SEQUENCE_FEATURES,
+    clean_lines,
+    fill_gaps,
+    history_fills,
+    with_int_sequence,
+)
 from tillmart.operators.dedupe import distinct_rows
 from tillmart.plans.cleaning.spellings import ALIASED_COLUMNS, apply_aliases, payment_spellings
 from tillmart.plans.inputs import read_sales
 from tillmart.plans.warehouse import Warehouse
-from tillmart.sources.clean_table import write_clean_table
 from tillmart.sources.tables import read_lines, read_table
 
 
 def clean_table_rebuild(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean the whole history, replace the stored clean table with it, and return what was stored."""
     warehouse = Warehouse.at(spark, output_dir)
-    write_clean_table(clean_lines(read_lines(spark, data_dir)), warehouse.clean_path)
-    return warehouse.clean_table()
+    warehouse.rebuild_clean_table(read_lines(spark, data_dir))
+    return with_int_sequence(warehouse.clean_table())
 
 
 def column_medians(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +66,7 @@ def customer_order_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's place in its customer's history, which tells first purchases from later ones."""
     sequence, is_first = SEQUENCE_FEATURES
     columns = ["customer_id", sequence, "transaction_id", "order_date", "order_time", is_first]
-    return clean_lines(read_lines(spark, data_dir), columns)
+    return with_int_sequence(clean_lines(read_lines(spark, data_dir), columns))
 
 
 def bucket_features(spark: SparkSession, data_dir: str) -> DataFrame:

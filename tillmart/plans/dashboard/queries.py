@@ -4,19 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillmart.operators.frames import union_all
 from tillmart.operators.selection import Selection
-from tillmart.plans.cleaning.queries import clean_table_rebuild
 from tillmart.plans.dashboard import cube, filters
 from tillmart.plans.dashboard.export import build_documents, export_dashboard, exported_figures
 from tillmart.plans.inputs import read_sales
 from tillmart.plans.warehouse import Warehouse
 from tillmart.sources.json_exports import read_documents
-from tillmart.sources.tables import replace_table
+from tillmart.sources.tables import read_lines, replace_table
 
 
 def dashboard_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the clean table, export the eleven JSON documents from it, and list the figures found in them."""
     warehouse = Warehouse.at(spark, output_dir)
-    clean_table_rebuild(spark, data_dir, warehouse.root)
+    warehouse.rebuild_clean_table(read_lines(spark, data_dir))
     export_dashboard(warehouse.sales(), warehouse.exports_path)
     return exported_figures(read_documents(spark, warehouse.exports_path))
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillmart.operators.cleaning import with_int_sequence
 from tillmart.plans.ingest.refresh import load_clean_table, refresh
 from tillmart.plans.ingest.type_inference import infer_types
 from tillmart.plans.warehouse import Warehouse
@@ -33,7 +34,7 @@ def csv_to_clean_table(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Load, profile and clean the CSV exports into the clean table, and return what was stored."""
     warehouse = Warehouse.at(spark, output_dir)
     load_clean_table(_checked_lines(spark, data_dir), warehouse)
-    return warehouse.clean_table()
+    return with_int_sequence(warehouse.clean_table())
 
 
 def full_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -10,13 +10,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmart.operators.cleaning import clean_lines
 from tillmart.plans.dashboard.export import export_dashboard, stored_document
 from tillmart.plans.marts.catalog import MARTS
 from tillmart.plans.profiling.profile import Census, numeric_summary
 from tillmart.plans.warehouse import Warehouse
 from tillmart.session import run_together
-from tillmart.sources.clean_table import write_clean_table
 from tillmart.sources.csv_exports import ACCEPTED, REJECTED, accepted_records, rejected_lines
 from tillmart.sources.workspace import materialize
 
@@ -61,7 +59,7 @@ def load_clean_table(checked_lines: DataFrame, warehouse: Warehouse) -> LoadCoun
         warehouse.spark,
         [
             count_lines,
-            lambda: write_clean_table(clean_lines(raw), warehouse.clean_path),
+            lambda: warehouse.rebuild_clean_table(raw),
             lambda: rejected_lines(checked).write.parquet(warehouse.quarantine_path, mode="overwrite"),
             lambda: write_profile(raw, warehouse.profile_path),
         ],

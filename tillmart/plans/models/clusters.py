@@ -1,4 +1,9 @@
-"""Behavioural customer segments by k-means."""
+"""Behavioural customer segments by k-means.
+
+Customers are first summed up in the cells of a fine grid. K-means then iterates over the cells' centres of
+mass, weighted by their customers, so its cost does not grow with their number. Each customer finally joins
+the cluster nearest to their own point.
+"""
 
 from functools import partial
 
@@ -14,30 +19,50 @@ from tillmart.sources.workspace import materialize
 
 CLUSTERS = 5
 
-# One start can get stuck, typically by spending a whole cluster on the counter account.
+# One start can get stuck in a poor solution.
 STARTS = 3
 
 # Orders and spend are heavy-tailed, so they count by their logarithms.
-AXES = ("double(recency_days)", "log1p(orders_count)", "log1p(greatest(revenue, 0))")
+AXES = {"recency": "double(recency_days)", "frequency": "log1p(orders_count)", "spend": "log1p(greatest(revenue, 0))"}
+
+# Cells per standard deviation. If the customers crowd into fewer than MIN_CELLS, each point is its own cell.
+GRID_RESOLUTION = 20
+MIN_CELLS = 100
 
 
 def cluster_customers(sales: Sales, clusters: int = CLUSTERS) -> DataFrame:
     """Each customer's recency, orders and revenue with a ``cluster_id``. Each axis is scaled to variance 1."""
     shown = ["customer_id", "recency_days", "orders_count", "revenue"]
-    customers = lifetime_figures(sales).select(shown)
-    count, *moments = customers.selectExpr(
-        "count(*)", *(f"array(avg({axis}), if(min({axis}) < max({axis}), stddev_pop({axis}), 0))" for axis in AXES)
+    customers = lifetime_figures(sales).selectExpr(*shown, *(f"{value} AS {axis}" for axis, value in AXES.items()))
+    moments = customers.selectExpr(
+        *(f"array(avg({axis}), if(min({axis}) < max({axis}), stddev_pop({axis}), 0))" for axis in AXES)
     ).first()
-    if not count:
-        return customers.withColumn("cluster_id", F.lit(0))
+    if not any(spread for _, spread in moments):
+        return customers.select(*shown, F.lit(0).alias("cluster_id"))
 
-    scaled = ((F.expr(axis) - mean) / spread if spread else F.lit(0.0) for axis, (mean, spread) in zip(AXES, moments))
-    points = materialize(customers.withColumn("point", F.array(*scaled)).sortWithinPartitions("customer_id"), "points")
-    points = points.withColumn("features", array_to_vector(F.col("point")))
+    points = customers.withColumns(
+        {axis: (F.col(axis) - mean) / spread if spread else F.lit(0.0) for axis, (mean, spread) in zip(AXES, moments)}
+    )
+    cells = _cells(points, [f"floor({axis} * {GRID_RESOLUTION})" for axis in AXES])
+    if cells.count() < MIN_CELLS:
+        cells = _cells(points, list(AXES))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed, maxIter=50, tol=0.01, predictionCol="cluster_id").fit(points)
+        # The default seeding favours far points, and would spend a whole cluster on the counter account.
+        learner = KMeans(k=clusters, initMode="random", seed=seed, maxIter=50, tol=0.01, weightCol="weight")
+        return learner.setPredictionCol("cluster_id").fit(_with_features(cells))
 
     models = run_together(points.sparkSession, (partial(fit, seed) for seed in range(STARTS)))
     best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(points).select(*shown, "cluster_id")
+    return best.transform(_with_features(points)).select(*shown, "cluster_id")
+
+
+def _cells(points: DataFrame, position: list[str]) -> DataFrame:
+    cells = points.groupBy(F.expr(f"struct({', '.join(position)}) AS position")).agg(
+        F.count("*").alias("weight"), *(F.avg(axis).alias(axis) for axis in AXES)
+    )
+    return materialize(cells.sortWithinPartitions("position"), "cells")
+
+
+def _with_features(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("features", array_to_vector(F.array(*AXES)))

@@ -4,8 +4,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillmart.operators.cleaning import clean_lines
 from tillmart.operators.sales import Sales
-from tillmart.sources.clean_table import read_clean_table
+from tillmart.sources.clean_table import read_clean_table, write_clean_table
 from tillmart.sources.workspace import new_folder
 
 
@@ -57,6 +58,10 @@ class Warehouse:
         """The folder in which a streaming job keeps its checkpoint and its tables."""
         return f"{self.root}/streams/{job}"
 
+    def rebuild_clean_table(self, raw: DataFrame) -> None:
+        """Clean raw lines and make them the whole clean table."""
+        write_clean_table(clean_lines(raw), self.clean_path)
+
     def clean_table(self) -> DataFrame:
         return read_clean_table(self.spark, self.clean_path)
 

@@ -62,7 +62,7 @@ FEATURE_TYPES = {
     "order_hour": "int",
     "day_part": "string",
     "age_group": "string",
-    "customer_order_sequence": "int",
+    "customer_order_sequence": "bigint",
     "is_first_purchase": "int",
     "is_returned": "int",
     "delivery_speed_category": "string",

@@ -7,7 +7,7 @@ never affects another and nothing is shuffled.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmart.functions.csv_fields import split_fields, typed_value
@@ -59,26 +59,33 @@ def check_lines(lines: DataFrame, columns: Sequence[str] = LINE_COLUMNS) -> Data
 
     ``columns`` is the order of the fields in a line.
     """
-    typed = [typed_value(F.col(f"fields.{name}"), data_type).alias(name) for name, data_type in LINE_TYPES.items()]
-    converted = with_fields(lines, columns).select("*", F.inline(F.array(F.struct(*typed))))
-
-    faults = [
-        ("fields IS NULL AND NOT is_skipped", "'bad_shape'", "CAST(NULL AS string)"),
-        *(
-            (f"fields.{name} IS NOT NULL AND {name} IS NULL", "'bad_value'", f"'{name}'")
-            for name in columns
-            if LINE_TYPES[name] != "string"
-        ),
-        *((f"fields IS NOT NULL AND {name} IS NULL", "'missing_key'", f"'{name}'") for name in REQUIRED_COLUMNS),
-    ]
-    cases = " ".join(f"WHEN {test} THEN array({reason}, {column})" for test, reason, column in faults)
-    fault = F.expr(f"CASE {cases} END")
-    status = F.when(F.col("is_skipped"), SKIPPED).when(fault.isNull(), ACCEPTED).otherwise(REJECTED)
-    return converted.withColumns({"status": status, "reason": fault[0], "bad_column": fault[1]}).drop(
-        "fields", "is_skipped"
+    converted = [name for name in columns if LINE_TYPES[name] != "string"]
+    values = F.struct(*(typed_value(F.col(f"fields.{name}"), LINE_TYPES[name]).alias(name) for name in converted))
+    # Each step has a generator of its own. In one generated method they would be too large for the JVM to compile.
+    return (
+        with_fields(lines, columns)
+        .withColumn("typed", computed_once(values))
+        .withColumn("fault", computed_once(_first_fault(columns, converted)))
+        .selectExpr(
+            *lines.columns,
+            *(f"typed.{name}" if name in converted else f"fields.{name}" for name in LINE_COLUMNS),
+            f"if(is_skipped, '{SKIPPED}', if(fault IS NULL, '{ACCEPTED}', '{REJECTED}')) AS status",
+            "fault[0] AS reason",
+            "fault[1] AS bad_column",
+        )
     )
 
 
+def _first_fault(columns: Sequence[str], converted: Sequence[str]) -> Column:
+    """An array of the reason to reject a line and the leftmost column that gives it; null if there is none."""
+    cases = ["WHEN is_skipped THEN NULL", "WHEN fields IS NULL THEN array('bad_shape', NULL)"]
+    for name in converted:
+        cases.append(f"WHEN fields.{name} IS NOT NULL AND typed.{name} IS NULL THEN array('bad_value', '{name}')")
+    for name in sorted(REQUIRED_COLUMNS, key=columns.index):
+        cases.append(f"WHEN fields.{name} IS NULL THEN array('missing_key', '{name}')")
+    return F.expr(f"CASE {' '.join(cases)} END")
+
+
 def _place_columns(checked: DataFrame) -> list[str]:
     return [name for name in ("line_id", "file_name", "line_no") if name in checked.columns]
 
