@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from tests.odd_tables import odd_tables
+from tests.odd_tables import blank_tables, odd_tables
 from tests.support import write_tables
 from tillmart.session import start_session
 
@@ -37,6 +37,11 @@ def odd_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
 
 
+@pytest.fixture(scope="session")
+def blank_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("blank"), **blank_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))

@@ -8,7 +8,7 @@ import random
 from datetime import date, timedelta
 
 from tests.support import FEED_STARTS, csv_text, line, message
-from tillmart.schema import LINE_COLUMNS, TABLE_TYPES
+from tillmart.schema import LINE_COLUMNS, REQUIRED_COLUMNS, TABLE_TYPES
 from tillmart.sources.json_exports import FILE_NAMES, label_field
 
 NAN = float("nan")
@@ -193,3 +193,10 @@ def odd_tables(seed=1):
         "stored_exports": odd_archive(rng),
         "label_aliases": odd_aliases(),
     }
+
+
+def blank_tables():
+    """The same tables, but with lines and messages that hold nothing they can do without."""
+    tables = odd_tables()
+    gaps = {name: None for name in LINE_COLUMNS if name not in REQUIRED_COLUMNS}
+    return tables | {name: [row | gaps for row in tables[name]] for name in ("transaction_lines", "transaction_feed")}

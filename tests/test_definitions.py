@@ -1,4 +1,4 @@
-"""Every query that has a SQL definition returns just that, on sample data, on very dirty data and on none."""
+"""Every query that has a SQL definition returns just that, on sample, very dirty, all-null and empty tables."""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -13,9 +13,9 @@ QUERIES = {name: query for name, query in all_queries().items() if name in sql_f
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, sample_dir, odd_dir, empty_dir):
+def comparisons(request, spark, sample_dir, odd_dir, blank_dir, empty_dir):
     """The selected comparisons, started side by side because each spends most of its time waiting."""
-    folders = {"sample": sample_dir, "odd": odd_dir, "empty": empty_dir}
+    folders = {"sample": sample_dir, "odd": odd_dir, "blank": blank_dir, "empty": empty_dir}
 
     @inheritable_thread_target(spark)
     def compare(name, data):
@@ -27,7 +27,7 @@ def comparisons(request, spark, sample_dir, odd_dir, empty_dir):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("data", ["sample", "odd", "empty"])
+@pytest.mark.parametrize("data", ["sample", "odd", "blank", "empty"])
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_matches_its_definition(comparisons, name, data):
     comparisons[name, data].result()

@@ -49,14 +49,12 @@ def test_frequent_keys_stand_out_among_more_keys_than_counters(spark):
 
 
 def test_request_estimates_are_close_and_sums_exact(spark, data_dir):
-    exact = "request_id, total_revenue, total_orders, total_customers, total_transactions"
-    _, expected = run_sql(data_dir, f"SELECT {exact} FROM ({sql_definition('request_kpis')}) ORDER BY request_id")
+    _, expected = run_sql(data_dir, sql_definition("exact_request_counts"))
     answers = sorted(approx_request_distincts(spark, data_dir).collect())
-    assert [(row.request_id, row.total_revenue) for row in answers] == [row[:2] for row in expected]
-    for row, (_, _, orders, customers, transactions) in zip(answers, expected):
+    assert [row[:3] for row in answers] == [row[:3] for row in expected]
+    for row, (*_, orders, customers) in zip(answers, expected):
         assert abs(row.orders_estimate - orders) <= max(3, 0.05 * orders)
         assert abs(row.customers_estimate - customers) <= max(3, 0.05 * customers)
-        assert row.line_count >= transactions and bool(row.line_count) == bool(transactions)
 
 
 def test_preview_shows_the_first_raw_rows_unchanged(spark, data_dir):

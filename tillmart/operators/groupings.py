@@ -49,7 +49,7 @@ def totals_by_level(sales: Sales, levels: Mapping[str, Sequence[str]], names: Se
 
 def _stacked_totals(sales: Sales, wanted: Mapping[Grouping, Sequence[str]]) -> DataFrame:
     """The groups of all groupings in one table, with the grouping's position as ``level``."""
-    # Conditions that all groupings share go to the scan, and the others become columns.
+    # Conditions that all groupings share filter the lines, and the others become columns.
     conditions = unique(condition for grouping in wanted for condition in grouping.conditions)
     shared = [condition for condition in conditions if all(condition in grouping.conditions for grouping in wanted)]
     tests = {f"test_{number}": condition for number, condition in enumerate(conditions) if condition not in shared}
@@ -58,15 +58,21 @@ def _stacked_totals(sales: Sales, wanted: Mapping[Grouping, Sequence[str]]) -> D
     slots = [f"key_{number + 1}" for number in range(max(len(grouping.keys) for grouping in wanted))]
     groups = ["level", *slots]
 
+    def is_in(grouping: Grouping) -> str:
+        return " AND ".join(name for name, condition in tests.items() if condition in grouping.conditions) or "true"
+
     def membership(level: int, grouping: Grouping, *extra: str) -> str:
         """SQL for the struct that names a line's group, or null if the grouping leaves the line out."""
         keys = dict(zip(slots, grouping.keys))
         fields = [f"{level} AS level", *(f"string({keys.get(slot, 'NULL')}) AS {slot}" for slot in slots), *extra]
-        passes = [name for name, condition in tests.items() if condition in grouping.conditions]
-        return f"if({' AND '.join(passes) or 'true'}, struct({', '.join(fields)}), NULL)"
+        return f"if({is_in(grouping)}, struct({', '.join(fields)}), NULL)"
 
     def spread(rows: DataFrame, memberships: list[str], *carried: str) -> DataFrame:
-        return rows.selectExpr(f"inline(array({', '.join(memberships)}))", *carried).where("level IS NOT NULL")
+        return (
+            rows.where(" OR ".join(unique(map(is_in, wanted))))
+            .selectExpr(f"inline(array({', '.join(memberships)}))", *carried)
+            .where("level IS NOT NULL")
+        )
 
     names = unique(name for own in wanted.values() for name in own)
     summed, counted = split_totals(names)

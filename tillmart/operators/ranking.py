@@ -156,7 +156,7 @@ class _Cuts:
         return (
             join_with_nulls(rows, F.broadcast(carried), keys, "left")
             .withColumns({name: F.col(name) + F.zeroifnull(f"_carried.{name}") for name in terms})
-            .drop("_block", "_is_cut", "_carried")
+            .drop("_block", "_carried")
         )
 
 

@@ -9,7 +9,6 @@ from tillmart.functions import months
 from tillmart.functions.labels import mart_payment_label
 from tillmart.functions.rules import Rule, derive, evaluate, inputs_of, sources_of, unique
 from tillmart.operators.cleaning import clean_lines, history_fills, median_sources, polish, raw_sources
-from tillmart.sources.workspace import materialize
 
 # What reports see on top of, or in place of, the clean table's columns.
 REPORT_COLUMNS: dict[str, Rule] = {
@@ -73,12 +72,6 @@ class Sales:
             return lines, lines
         return self.lines(*keys, *amounts), self.occurrences(*keys, *ids)
 
-    def snapshot(self, *columns: str) -> "Sales":
-        """A view of these columns that is cheap to read many times: raw lines are cleaned once and stored."""
-        if self.is_clean:
-            return self
-        return Sales(materialize(self._clean(columns, drop_copies=True), "sales"), is_clean=True, rules=self.rules)
-
     def _sources(self, columns: Sequence[str]) -> list[str]:
         return unique([*sources_of(columns, self.rules), *inputs_of(*self.conditions)])
 

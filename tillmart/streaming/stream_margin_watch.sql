@@ -4,7 +4,7 @@ WITH windowed AS (
         (sales_amount * 100)::BIGINT AS sales_cents,
         (profit * 100)::BIGINT AS profit_cents,
         if(isnan(discount_percentage), NULL, discount_percentage) > 0 AS is_discounted
-    FROM (SELECT DISTINCT * FROM transaction_feed WHERE change_kind = 'new')
+    FROM (SELECT DISTINCT ON (feed_id) * FROM transaction_feed WHERE change_kind = 'new')
 )
 SELECT
     window_start,
