@@ -4,16 +4,17 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import import_module
+from itertools import chain
 
 from pyspark.sql import DataFrame
 
-import tillmart
+from tillmart import plans, streaming
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of all ``queries`` modules. Each takes ``(spark, data_dir)``."""
+    """The public functions of the ``queries`` modules of sales jobs. Each takes ``(spark, data_dir)``."""
     found = {}
-    for package in pkgutil.walk_packages(tillmart.__path__, "tillmart."):
+    for package in chain(*(pkgutil.walk_packages(top.__path__, f"{top.__name__}.") for top in (plans, streaming))):
         if package.name.endswith(".queries"):
             for name, function in inspect.getmembers(import_module(package.name), inspect.isfunction):
                 if function.__module__ == package.name and not name.startswith("_"):
