@@ -1,6 +1,7 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
 import os
+import re
 from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
@@ -61,7 +62,7 @@ def _encoder(tokenizer: Tokenizer):
     tokenizer.no_padding()
     splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
     plain_splitter = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
-    plain_added = all(not (t.lstrip or t.rstrip) and all("!" <= char <= "~" for char in t.content) for t in added)
+    plain_added = all(re.fullmatch(r"[\w<|>/]+", t.content, re.ASCII) and not (t.lstrip or t.rstrip) for t in added)
     if tokenizer.normalizer or not plain_splitter or not plain_added:
         return partial(_encode_texts, tokenizer)
     vocabulary = tokenizer.get_vocab()
@@ -94,15 +95,13 @@ def _encode_distinct_words(
 
 
 def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut before each space or line feed that follows a visible ASCII character, which no token spans.
-
-    Returns the parts, the last of them empty, and the offsets of the texts among them.
-    """
+    """Cut texts at places that no token spans. Returns the parts, the last of them empty, and each text's offset."""
     data, offsets = from_binary(texts)
+    visible, space = (data > 0x20) & (data < 0x7F), data == ord(" ")
     cuts = np.zeros(len(data) + 1, bool)
-    cuts[1:-1] = ((data[1:] == 0x20) | (data[1:] == 0x0A)) & (data[:-1] > 0x20) & (data[:-1] < 0x7F)
-    # A space is also a safe cut before a visible ASCII character, whatever stands before it.
-    cuts[:-2] |= (data[:-1] == 0x20) & (data[1:] > 0x20) & (data[1:] < 0x7F)
+    cuts[1:-1] = visible[:-1] & (space | (data == ord("\n")))[1:]
+    cuts[1:-1] |= ((data >= ord("a")) & (data <= ord("z")))[:-1] & ((data == ord(",")) | (data == ord(".")))[1:]
+    cuts[:-2] |= space[:-1] & visible[1:]
     cuts[offsets] = True
     cuts = np.flatnonzero(cuts)
     return to_binary(data, np.append(cuts, len(data))), np.searchsorted(cuts, offsets)
@@ -111,10 +110,10 @@ def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 def _encode_words(tokenizer: Tokenizer, token_bytes: np.ndarray, words: pa.Array) -> pa.Array:
     """The packed ids of each word.
 
-    Calls are costly, so words made of one space and no further white space are encoded many at a time. They cannot
+    Calls are costly, so words with one leading space or line feed and no other are encoded many at a time. They cannot
     affect each other, and the bytes that the tokens stand for tell where each word's ids begin.
     """
-    chainable = pc.match_substring_regex(words, r"^ [^\s\p{Z}\p{Cc}]+$").to_numpy(zero_copy_only=False)
+    chainable = pc.match_substring_regex(words, r"^[ \n][^\s\p{Z}\p{Cc}]+$").to_numpy(zero_copy_only=False)
     data, offsets = from_binary(words.filter(chainable))
     chains = to_binary(data, np.append(offsets[::WORDS_PER_CALL], offsets[-1])).view(pa.string())
     (chained_ids, _), singles = _encode_texts(tokenizer, [chains, words.filter(~chainable)])
