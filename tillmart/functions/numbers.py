@@ -59,9 +59,11 @@ def percent(part: Column, whole: Column) -> Column:
 def mean(total: Column, count: Column) -> Column:
     """The rounded mean from a sum and a count; null without values.
 
-    Cutting a sum of doubles to eight decimals removes the noise that depends on the order of adding.
+    Cutting a sum of doubles to eight decimals removes the noise that depends on the order of adding. A mean
+    too large for that is left as the double it is.
     """
-    return ratio(total.try_cast("decimal(30,8)"), count)
+    rough = F.try_divide(total.cast("double"), count)
+    return F.coalesce(F.when(F.abs(rough) < 1e15, ratio(total.try_cast("decimal(30,8)"), count)), rough)
 
 
 def change_pct(current: Column, previous: Column, digits: int) -> Column:

@@ -1,8 +1,6 @@
 """Behavioural customer segments by k-means.
 
-Customers are first summed up in the cells of a fine grid. K-means then iterates over the cells' centres of
-mass, weighted by their customers, so its cost does not grow with their number. Each customer finally joins
-the cluster nearest to their own point.
+K-means iterates over all distinct points, each weighted by its customers, who then join its cluster.
 """
 
 from functools import partial
@@ -25,10 +23,6 @@ STARTS = 3
 # Orders and spend are heavy-tailed, so they count by their logarithms.
 AXES = {"recency": "double(recency_days)", "frequency": "log1p(orders_count)", "spend": "log1p(greatest(revenue, 0))"}
 
-# Cells per standard deviation. If the customers crowd into fewer than MIN_CELLS, each point is its own cell.
-GRID_RESOLUTION = 20
-MIN_CELLS = 100
-
 
 def cluster_customers(sales: Sales, clusters: int = CLUSTERS) -> DataFrame:
     """Each customer's recency, orders and revenue with a ``cluster_id``. Each axis is scaled to variance 1."""
@@ -43,26 +37,18 @@ def cluster_customers(sales: Sales, clusters: int = CLUSTERS) -> DataFrame:
     points = customers.withColumns(
         {axis: (F.col(axis) - mean) / spread if spread else F.lit(0.0) for axis, (mean, spread) in zip(AXES, moments)}
     )
-    cells = _cells(points, [f"floor({axis} * {GRID_RESOLUTION})" for axis in AXES])
-    if cells.count() < MIN_CELLS:
-        cells = _cells(points, list(AXES))
+    weighted = points.groupBy(*AXES).agg(F.count("*").alias("weight"))
+    weighted = materialize(weighted.sortWithinPartitions(*AXES), "points")
 
     def fit(seed: int) -> KMeansModel:
         # The default seeding favours far points, and would spend a whole cluster on the counter account.
         learner = KMeans(k=clusters, initMode="random", seed=seed, maxIter=50, tol=0.01, weightCol="weight")
-        return learner.setPredictionCol("cluster_id").fit(_with_features(cells))
+        return learner.setPredictionCol("cluster_id").fit(_with_features(weighted))
 
     models = run_together(points.sparkSession, (partial(fit, seed) for seed in range(STARTS)))
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(_with_features(points)).select(*shown, "cluster_id")
 
 
-def _cells(points: DataFrame, position: list[str]) -> DataFrame:
-    cells = points.groupBy(F.expr(f"struct({', '.join(position)}) AS position")).agg(
-        F.count("*").alias("weight"), *(F.avg(axis).alias(axis) for axis in AXES)
-    )
-    return materialize(cells.sortWithinPartitions("position"), "cells")
-
-
 def _with_features(rows: DataFrame) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.array(*AXES)))

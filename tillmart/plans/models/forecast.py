@@ -16,9 +16,6 @@ from tillmart.sources.workspace import materialize
 
 HORIZON_MONTHS = 6
 
-# Yearly growth beyond these factors is taken for a start-up or closing effect and not carried forward.
-GROWTH_LIMITS = (0.5, 2.0)
-
 
 def forecast_revenue(sales: Sales) -> DataFrame:
     """The ``future`` months, and a ``backtest`` of the last months made only from the lines before them."""
@@ -69,10 +66,8 @@ def _full_years(history: DataFrame) -> DataFrame:
 
 def _growth(history: DataFrame) -> DataFrame:
     """Per phase, the yearly growth factor from a log-linear fit through the full years; needs two of them."""
-    low, high = GROWTH_LIMITS
     years = _full_years(history).groupBy("phase", "years_ago").agg(F.sum("revenue").alias("revenue"))
-    fitted = years.groupBy("phase").agg(F.expr("exp(-regr_slope(ln(revenue), years_ago)) AS growth")).dropna()
-    return fitted.selectExpr("phase", f"least(greatest(growth, {low}), {high}) AS growth")
+    return years.groupBy("phase").agg(F.expr("exp(-regr_slope(ln(revenue), years_ago)) AS growth")).dropna()
 
 
 def _seasons(history: DataFrame) -> DataFrame:

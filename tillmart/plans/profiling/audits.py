@@ -4,17 +4,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.functions.features import is_time_of_day
-from tillmart.functions.numbers import clip, known
+from tillmart.functions.numbers import known
 from tillmart.functions.rules import Rule, evaluate
 from tillmart.operators.dedupe import count_copies
-from tillmart.operators.frames import fan_out
+from tillmart.operators.frames import fan_out, union_all
+from tillmart.operators.hot_keys import hot_keys
 from tillmart.sources.workspace import materialize
 
 
 def _amount_is_off(sales_amount: Column, unit_price: Column, quantity: Column, discount_percentage: Column) -> Column:
-    """More than a cent away from the discounted list price. Decimals keep a gap of exactly one cent inside."""
-    discount = clip(known(discount_percentage), -999_999, 999_999).cast("decimal(13,7)")
-    return F.abs(sales_amount * 100 - unit_price * quantity * (100 - discount)) > 1
+    """More than a cent away from the discounted list price.
+
+    Decimals keep a gap of exactly one cent inside. A discount that no short decimal states is taken as it is.
+    """
+
+    def is_off(discount: Column) -> Column:
+        return F.abs(sales_amount * 100 - unit_price * quantity * (100 - discount)) > 1
+
+    discount = known(discount_percentage)
+    decimal = discount.try_cast("decimal(13,7)")
+    return F.when(decimal.cast("double") == discount, is_off(decimal)).otherwise(is_off(discount))
 
 
 # Each check is true where a line fails it, and null where a value that it needs is missing.
@@ -48,7 +57,7 @@ def repeated_transactions(raw: DataFrame) -> DataFrame:
     """The transaction ids with several rows, and the columns in which those rows disagree.
 
     Repeats are found from ids and fingerprints. Whole rows are then compared only for the few ids that have
-    more than one version, by minimum and maximum, so that no id's rows are ever gathered.
+    more than one version, by minimum and maximum. The rows of a hot id are reduced to these where they are read.
     """
     counts = count_copies(raw, transaction_id=F.col("transaction_id")).withColumnRenamed("line_count", "version_count")
     repeated = materialize(counts.where("row_count > 1"), "repeated")
@@ -56,9 +65,11 @@ def repeated_transactions(raw: DataFrame) -> DataFrame:
     names_if_differing = ", ".join(
         f"if(min({name}) != max({name}) OR count({name}) NOT IN (0, count(*)), '{name}', NULL)" for name in raw.columns
     )
-    conflicts = (
-        raw.join(materialize(repeated.where("version_count > 1"), "conflicting"), "transaction_id")
-        .groupBy(repeated.columns)
-        .agg(F.expr(f"concat_ws(',', {names_if_differing})").alias("differing_columns"))
-    )
-    return repeated.where("version_count = 1").withColumn("differing_columns", F.lit("")).unionByName(conflicts)
+    differing = F.expr(f"concat_ws(',', {names_if_differing})").alias("differing_columns")
+    conflicting = materialize(repeated.where("version_count > 1"), "conflicting")
+    sides = [conflicting]
+    if (hot := hot_keys(conflicting.select("transaction_id", "row_count"), raw.count())) is not None:
+        others, heavy = (conflicting.join(hot, "transaction_id", how) for how in ("anti", "semi"))
+        sides = [others, F.broadcast(heavy)]
+    conflicts = (raw.join(side, "transaction_id").groupBy(repeated.columns).agg(differing) for side in sides)
+    return union_all([repeated.where("version_count = 1").withColumn("differing_columns", F.lit("")), *conflicts])
