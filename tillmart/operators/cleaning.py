@@ -103,10 +103,9 @@ def clean_lines(
     columns: Sequence[str] = CLEAN_COLUMNS,
     fills: Column | None = None,
     labels: Mapping[str, Rule] = STANDARD_LABELS,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
-    """``columns`` of the clean table, one row per distinct raw row. The lines are shuffled once."""
+    """``columns`` of the clean table, one row per distinct raw row. Whole lines are read and shuffled once."""
     if not set(columns).intersection(SEQUENCE_FEATURES):
         return polish(distinct_rows(raw, raw_sources(columns)), columns, fills, labels)
-    if fills is None and median_sources(columns):
-        fills = history_fills(raw, columns).scalar()
-    return polish(number_purchases(raw, raw_sources(columns)), columns, fills, labels)
+    return polish(number_purchases(raw, raw_sources(columns), block_rows), columns, fills, labels)

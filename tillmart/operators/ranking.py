@@ -62,6 +62,9 @@ def number_distinct_rows(
 
     Rows that tie in ``order`` are sorted by their content. That gives them the same numbers on every run, and
     it puts copies next to each other, so the one shuffle that numbers the rows also drops their copies.
+
+    Whole rows are read once. The numbered blocks are stored, so their sizes, and whatever else the caller derives
+    from the result, cost only a scan of the columns concerned.
     """
     keys = [*groups, *order]
     others = [column for column in columns if column not in keys]
@@ -72,18 +75,16 @@ def number_distinct_rows(
     def number_within(table: DataFrame, *partition: str) -> DataFrame:
         window = Window.partitionBy(*partition).orderBy(*order, *FINGERPRINT, "_others")
         is_first_copy = F.row_number().over(window) == F.rank().over(window)
-        return table.withColumns({name: F.dense_rank().over(window), "_is_first": is_first_copy}).where("_is_first")
+        numbered = table.withColumns({name: F.dense_rank().over(window), "_is_first": is_first_copy}).where("_is_first")
+        return materialize(numbered.select(*partition, *order, "_others.*", name), "numbered")
 
     cuts = _Cuts.of_large_groups(rows, groups, [*map(F.col, order)], block_rows)
     if cuts is None:
-        numbered = number_within(pack(rows), *groups)
-    else:
-        # No cut can pass between copies, so a large group of them is collapsed inside the tasks first.
-        blocked = cuts.with_block(pack(rows).distinct() if cuts.meet_ties else pack(rows), FINGERPRINT[0])
-        to_count = cuts.with_block(pack(cuts.in_cut_groups(rows)), FINGERPRINT[0])
-        counted = to_count.select(*groups, "_block", *FINGERPRINT).distinct()
-        numbered = cuts.carry_over(number_within(blocked, *groups, "_block"), counted, {name: F.lit(1)})
-    return numbered.selectExpr(*(column if column in keys else f"_others.{column}" for column in columns), name)
+        return number_within(pack(rows), *groups).selectExpr(*columns, name)
+    # No cut can pass between copies, so a large group of them is collapsed inside the tasks first.
+    blocked = cuts.with_block(pack(rows).distinct() if cuts.meet_ties else pack(rows), FINGERPRINT[0])
+    in_blocks = number_within(blocked, *groups, "_block")
+    return cuts.carry_over(in_blocks, cuts.in_cut_groups(in_blocks), {name: F.lit(1)}).selectExpr(*columns, name)
 
 
 @dataclass(frozen=True)
@@ -115,8 +116,7 @@ class _Cuts:
 
         in_group = Window.partitionBy("place.group").orderBy("place.order")
         table = materialize(
-            sample.limit(SAMPLES_PER_BLOCK * MAX_BLOCKS)
-            .withColumns({"number": F.row_number().over(in_group), "rank": F.rank().over(in_group)})
+            sample.withColumns({"number": F.row_number().over(in_group), "rank": F.rank().over(in_group)})
             .where(F.col("number") % SAMPLES_PER_BLOCK == 0)
             .selectExpr("sort_array(collect_list(place)) AS places", "any(rank < number) AS meet_ties"),
             "cuts",
