@@ -2,11 +2,14 @@
 
 import random
 
+import pytest
+
 from tests.comparison import assert_matches_definition
 from tests.odd_tables import odd_tables
-from tests.support import data_files, frame, line, message, rows_of
+from tests.support import data_files, frame, line, message, rows_of, write_tables
 from tillmart.plans.feed import ledger, monthly
-from tillmart.sources.tables import read_lines
+from tillmart.plans.feed.queries import feed_upsert, incremental_monthly_refresh
+from tillmart.sources.tables import read_lines, write_months
 
 HISTORY = [line(transaction_id=f"T{month}", order_date=f"2025-0{month}-01") for month in (1, 2, 3)]
 MOVES_JANUARY_TO_APRIL = message(1, "amend", order_date="2025-04-01", sales_amount="25")
@@ -19,6 +22,7 @@ def feed(spark, *messages):
 def test_ledger_is_the_same_after_any_batches_in_any_order(spark, odd_dir, tmp_path, monkeypatch):
     # Only the last of the batches is small enough to be broadcast.
     monkeypatch.setattr(ledger, "BROADCAST_BYTES", 2000)
+    monkeypatch.setattr("tillmart.operators.hot_keys.HOT_ROWS", 1)
     messages = odd_tables()["transaction_feed"]
     random.Random(8).shuffle(messages)
     ledger.open_ledger(read_lines(spark, odd_dir), str(tmp_path))
@@ -65,3 +69,32 @@ def test_restating_drops_emptied_months_spares_the_others_and_can_be_repeated(sp
             ("2025-04", 25, True, 0),
         ]
     assert february and data_files(tmp_path / "current" / "year_month=2025-02") == february
+
+
+def test_a_rerun_keeps_later_merges_and_the_files_of_untouched_months(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", transaction_lines=HISTORY, transaction_feed=[MOVES_JANUARY_TO_APRIL])
+    februaries = [tmp_path / table / "year_month=2025-02" for table in ("ledger", "monthly_figures/current")]
+    for job in (feed_upsert, incremental_monthly_refresh):
+        job(spark, data_dir, str(tmp_path))
+    files = list(map(data_files, februaries))
+    ledger.merge_feed(feed(spark, message(2, transaction_id="T9")), str(tmp_path / "ledger"))
+
+    lines = feed_upsert(spark, data_dir, str(tmp_path))
+    assert rows_of(lines, "transaction_id") == [("T1",), ("T2",), ("T3",), ("T9",)]
+    assert incremental_monthly_refresh(spark, data_dir, str(tmp_path)).count() == 3
+    assert all(files) and list(map(data_files, februaries)) == files
+
+
+def test_a_crash_while_months_are_replaced_loses_nothing(spark, tmp_path, monkeypatch):
+    def crash_with_march_gone(rows, path, keep_others=False):
+        if keep_others:
+            rows.drop("year_month").limit(0).write.parquet(f"{path}/year_month=2025-03", mode="overwrite")
+            raise OSError("crashed")
+        write_months(rows, path)
+
+    path = str(tmp_path / "ledger")
+    ledger.open_ledger(frame(spark, HISTORY), path)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="crashed"):
+        patch.setattr("tillmart.sources.tables.write_months", crash_with_march_gone)
+        ledger.merge_feed(feed(spark, message(2, transaction_id="T9")), path)
+    assert rows_of(ledger.read_ledger(spark, path), "transaction_id") == [("T1",), ("T2",), ("T3",), ("T9",)]

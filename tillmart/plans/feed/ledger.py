@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmart.functions.months import year_month
-from tillmart.operators.dedupe import latest
+from tillmart.operators.dedupe import latest, row_hash
+from tillmart.operators.hot_keys import hot_keys
 from tillmart.schema import LINE_COLUMNS, TABLE_TYPES, ddl
-from tillmart.sources.tables import gathered_by_month, months_in, no_rows, replace_months, write_months
+from tillmart.sources.stamps import read_note, write_note
+from tillmart.sources.tables import gathered_by_month, months_in, no_rows, read_months, replace_months, write_months
 from tillmart.sources.workspace import materialize
 
 FEED_TYPES = TABLE_TYPES["transaction_feed"]
@@ -26,6 +28,9 @@ IS_LIVE = "change_kind IS DISTINCT FROM 'void'"
 BROADCAST_BYTES = 64 * 2**20
 BYTES_PER_VERSION = 64
 
+# When the ledger is opened, each month is spread over one in this many of the shuffle partitions.
+PARTITIONS_PER_BUCKET = 4
+
 
 def with_year_month(lines: DataFrame) -> DataFrame:
     return lines.withColumn("year_month", year_month(F.col("order_year"), F.month("order_date")))
@@ -36,10 +41,25 @@ def newest_messages(feed: DataFrame) -> DataFrame:
     return latest(feed, ["transaction_id"], VERSION)
 
 
+def is_open(spark: SparkSession, path: str) -> bool:
+    """Whether a ledger was opened here, to the end."""
+    return read_note(spark, path) is not None
+
+
 def open_ledger(raw: DataFrame, path: str) -> None:
-    """Start the ledger anew from the distinct raw lines."""
-    opening = no_rows(raw.sparkSession, ddl(FEED_TYPES)).unionByName(raw.distinct(), allowMissingColumns=True)
-    write_months(gathered_by_month(with_year_month(opening)), path)
+    """Start the ledger anew from the distinct raw lines, which discards all merges.
+
+    One shuffle by month and a hash of the line both brings copies together and lays out the files. Only a
+    transaction with very many rows loses its copies beforehand, so that they do not all meet in one task.
+    """
+    spark = raw.sparkSession
+    if (hot := hot_keys(raw.groupBy("transaction_id").count(), raw.count())) is not None:
+        raw = raw.join(hot, "transaction_id", "anti").union(raw.join(hot, "transaction_id", "semi").distinct())
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions")) // PARTITIONS_PER_BUCKET + 1
+    dealt = with_year_month(raw).withColumn("bucket", F.pmod(row_hash(raw), F.lit(buckets)))
+    lines = dealt.repartition("year_month", "bucket").distinct().drop("bucket")
+    write_months(no_rows(spark, ddl(FEED_TYPES)).unionByName(lines, allowMissingColumns=True), path)
+    write_note(spark, path, "opened")
 
 
 def merge_feed(feed: DataFrame, path: str) -> list[str]:
@@ -73,4 +93,4 @@ def read_ledger(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _stored_rows(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(ddl(FEED_TYPES | {"year_month": "string"})).parquet(path)
+    return read_months(spark, path, ddl(FEED_TYPES | {"year_month": "string"}))

@@ -8,7 +8,8 @@ from tillmart.operators.measures import columns_behind, summarize
 from tillmart.operators.sales import Sales
 from tillmart.plans.feed.ledger import IS_LIVE, VERSION, newest_messages, with_year_month
 from tillmart.schema import ddl
-from tillmart.sources.tables import months_in, replace_months, write_months
+from tillmart.sources.stamps import keep_current
+from tillmart.sources.tables import months_in, read_months, replace_months, write_months
 from tillmart.sources.workspace import materialize
 
 FIGURE_TYPES = {
@@ -34,6 +35,11 @@ def open_figures(raw: DataFrame, path: str) -> None:
     write_months(current, f"{path}/current")
 
 
+def keep_figures_open(raw: DataFrame, source: str, path: str) -> None:
+    """Open the table unless it has been opened from the same ``source`` before."""
+    keep_current(raw.sparkSession, f"{path}/opening", source, lambda: open_figures(raw, path))
+
+
 def restate(raw: DataFrame, feed: DataFrame, path: str) -> list[str]:
     """Recompute the months that the feed takes lines from or puts lines into, and return them.
 
@@ -62,12 +68,12 @@ def restate(raw: DataFrame, feed: DataFrame, path: str) -> list[str]:
         .withColumn("is_restated", F.col("year_month").isin(touched))
         .fillna({"revenue_before": 0.0})
     )
-    replace_months(materialize(restated, "restated"), f"{path}/current", months)
+    replace_months(restated, f"{path}/current", months)
     return months
 
 
 def read_figures(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(ddl(STORED_TYPES)).parquet(f"{path}/current").select(*STORED_TYPES)
+    return read_months(spark, f"{path}/current", ddl(STORED_TYPES)).select(*STORED_TYPES)
 
 
 def _opening(spark: SparkSession, path: str) -> DataFrame:

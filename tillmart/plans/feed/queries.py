@@ -4,21 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillmart.plans.feed import ledger, monthly
 from tillmart.plans.warehouse import Warehouse
-from tillmart.sources.tables import read_lines, read_table
+from tillmart.sources.tables import read_lines, read_table, table_version
 
 
 def feed_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the history as a ledger, merge the feed into it, and return the lines that stand afterwards."""
+    """Merge the feed into the ledger, and return the lines that stand afterwards.
+
+    The first run opens the ledger from the history. Later ones keep it, with all that was merged in between.
+    """
     path = Warehouse.at(spark, output_dir).ledger_path
-    ledger.open_ledger(read_lines(spark, data_dir), path)
+    if not ledger.is_open(spark, path):
+        ledger.open_ledger(read_lines(spark, data_dir), path)
     ledger.merge_feed(read_table(spark, data_dir, "transaction_feed"), path)
     return ledger.read_ledger(spark, path)
 
 
 def incremental_monthly_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the history's monthly figures, restate just the months that the feed changes, and return all."""
+    """Store the history's monthly figures once, restate just the months that the feed changes, and return all."""
     path = Warehouse.at(spark, output_dir).monthly_path
     raw = read_lines(spark, data_dir)
-    monthly.open_figures(raw, path)
+    monthly.keep_figures_open(raw, table_version(spark, data_dir, "transaction_lines"), path)
     monthly.restate(raw, read_table(spark, data_dir, "transaction_feed"), path)
     return monthly.read_figures(spark, path)

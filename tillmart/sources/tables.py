@@ -9,16 +9,25 @@ from pyspark.sql.types import StructType
 
 from tillmart.operators.frames import union_all
 from tillmart.schema import TABLE_TYPES, ddl
+from tillmart.sources.stamps import read_note, signature, write_note
 
 # A stream that has fallen behind catches up in batches of about this many bytes of input.
 BATCH_BYTES = 64 * 2**30
 
+# The note that lists the months of a table which are being replaced.
+REPLACING = "_replacing"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The input table ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
     return spark.read.schema(ddl(TABLE_TYPES[name])).parquet(f"{data_dir}/{name}.parquet")
 
 
+def table_version(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A text that changes whenever the files of an input table do."""
+    return signature(spark, f"{data_dir}/{name}.parquet")
+
+
 def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw transaction lines, copies included."""
     return read_table(spark, data_dir, "transaction_lines")
@@ -72,10 +81,26 @@ def write_months(rows: DataFrame, path: str, *, keep_others: bool = False) -> No
 def replace_months(rows: DataFrame, path: str, months: Collection[str]) -> None:
     """Make ``rows`` the whole content of some months of a table partitioned by ``year_month``.
 
-    The files of other months are not touched. ``rows`` may read from the table itself, since the new files
-    take the place of the old ones only after every task has succeeded.
+    The files of other months are not touched, and ``rows`` may read from the table itself. They are staged beside
+    it first, so a replacement that is cut off halfway can be completed by :func:`finish_replacement`.
     """
-    filled = months_in(rows)
-    write_months(rows, path, keep_others=True)
-    for month in set(months) - filled:
-        rows.drop("year_month").limit(0).write.parquet(f"{path}/year_month={month}", mode="overwrite")
+    spark = rows.sparkSession
+    write_months(rows, f"{path}_staged")
+    write_note(spark, path, " ".join(months), REPLACING)
+    finish_replacement(spark, path, rows.schema.toDDL())
+
+
+def finish_replacement(spark: SparkSession, path: str, schema: str) -> None:
+    """Put the staged months in place if that is still due. It does no harm to repeat this."""
+    if months := (read_note(spark, path, REPLACING) or "").split():
+        staged = spark.read.schema(schema).parquet(f"{path}_staged")
+        write_months(staged, path, keep_others=True)
+        for month in set(months) - months_in(staged):
+            staged.drop("year_month").limit(0).write.parquet(f"{path}/year_month={month}", mode="overwrite")
+        write_note(spark, path, "", REPLACING)
+
+
+def read_months(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table partitioned by ``year_month``, after completing any replacement that was cut off."""
+    finish_replacement(spark, path, schema)
+    return spark.read.schema(schema).parquet(path)
