@@ -17,7 +17,7 @@ from tillmart.operators.measures import (
     summarize,
     totals,
 )
-from tillmart.operators.month_ranges import FACETS, month_span
+from tillmart.operators.month_ranges import FACETS, Span
 from tillmart.operators.sales import Sales
 from tillmart.operators.selection import Selection, until_month
 from tillmart.operators.trends import HEADLINE_TOTALS
@@ -80,10 +80,10 @@ def trailing_presets(sales: Sales) -> DataFrame:
     )
 
 
-def kpis_with_previous(sales: Sales, selection: Selection) -> DataFrame:
+def kpis_with_previous(sales: Sales, selection: Selection, span: Span) -> DataFrame:
     """The headline record of a selection, with the struct ``previous`` for the period before, if there is one."""
     kpis = MARTS["kpis"]
-    before = selection.preceding(*month_span(sales)) if selection.start else None
+    before = selection.preceding(*span)
     if before is None:
         return kpis.rows(sales, selection).withColumn("previous", F.lit(None).cast(PREVIOUS_TYPE))
 

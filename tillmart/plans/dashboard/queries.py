@@ -2,22 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmart.operators.frames import union_all
 from tillmart.operators.selection import Selection
 from tillmart.plans.dashboard import cube, filters
-from tillmart.plans.dashboard.export import build_documents, export_dashboard, exported_figures
-from tillmart.plans.inputs import read_sales
+from tillmart.plans.dashboard.export import export_dashboard, exported_figures
+from tillmart.plans.inputs import read_sales, serving_warehouse
+from tillmart.plans.marts.catalog import build_marts
+from tillmart.plans.marts.figures import long_form
 from tillmart.plans.warehouse import Warehouse
 from tillmart.sources.json_exports import read_documents
-from tillmart.sources.tables import read_lines, replace_table
+from tillmart.sources.tables import replace_table
 
 
 def dashboard_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rebuild the clean table, export the eleven JSON documents from it, and list the figures found in them."""
-    warehouse = Warehouse.at(spark, output_dir)
-    warehouse.rebuild_clean_table(read_lines(spark, data_dir))
-    export_dashboard(warehouse.sales(), warehouse.exports_path)
-    return exported_figures(read_documents(spark, warehouse.exports_path))
+    """Export the eleven JSON documents from the stored clean table, and list the figures found in them."""
+    folder = Warehouse.at(spark, output_dir).exports_path
+    export_dashboard(serving_warehouse(spark, data_dir, output_dir).sales(), folder)
+    return exported_figures(read_documents(spark, folder))
 
 
 def filtered_dashboard(
@@ -27,11 +27,11 @@ def filtered_dashboard(
     end: str | None = "2025-12",
     category: str | None = "Kitchenware",
     channel: str | None = "Web Shop",
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Every figure that the dashboard shows under one choice of filters."""
+    """Every figure that the dashboard shows under one choice of filters, from the stored clean table."""
     selection = Selection(start, end, category, channel)
-    documents = build_documents(read_sales(spark, data_dir), selection=selection)
-    return exported_figures(union_all(documents.values()))
+    return long_form(build_marts(serving_warehouse(spark, data_dir, output_dir).sales(), selection=selection))
 
 
 def kpis_with_previous(
@@ -41,9 +41,12 @@ def kpis_with_previous(
     end: str | None = "2025-12",
     category: str | None = "Cycling",
     channel: str | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """The headline record under one choice of filters, with the period before it for comparison."""
-    return filters.kpis_with_previous(read_sales(spark, data_dir), Selection(start, end, category, channel))
+    selection = Selection(start, end, category, channel)
+    warehouse = serving_warehouse(spark, data_dir, output_dir)
+    return filters.kpis_with_previous(warehouse.sales(), selection, warehouse.month_span())
 
 
 def filter_domain(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,18 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmart.operators.month_ranges import month_span
-from tillmart.operators.sales import Sales
 from tillmart.operators.selection import EVERYTHING, Selection
 from tillmart.plans.dashboard.export import build_documents, stored_document
 from tillmart.plans.dashboard.filters import kpis_with_previous
 from tillmart.plans.marts.catalog import MARTS
-from tillmart.plans.warehouse import Warehouse
+from tillmart.plans.warehouse import MENUS, Warehouse
 from tillmart.sources.json_exports import FILE_NAMES, as_json
 
-# The lists of the filter bar, and the column that fills each.
-MENUS = {"months": "year_month", "categories": "product_category", "channels": "sales_channel"}
-
 DATASETS = (*FILE_NAMES, "filters")
 
 
@@ -23,25 +18,19 @@ def answer(warehouse: Warehouse, dataset: str, selection: Selection = EVERYTHING
     if dataset not in DATASETS:
         raise ValueError(f"Unknown dataset {dataset!r}; choose one of {', '.join(DATASETS)}.")
     if dataset == "filters":
-        return _menus(warehouse.sales())
+        return warehouse.menus().select(as_json(F.struct(F.lit(True).alias("enabled"), *MENUS)).alias("file_text"))
     if selection.start and selection.end:
-        selection = selection.within(*month_span(warehouse.sales()))
+        selection = selection.within(*warehouse.month_span())
     if selection.is_everything:
         return stored_document(warehouse.spark, warehouse.exports_path, dataset)
     if dataset == "kpis":
-        return _headline(warehouse.sales(), selection)
+        return _headline(warehouse, selection)
     return build_documents(warehouse.sales(), [dataset], selection)[dataset].select("file_text")
 
 
-def _menus(sales: Sales) -> DataFrame:
-    lists = (F.sort_array(F.collect_set(column)).alias(name) for name, column in MENUS.items())
-    menus = F.struct(F.lit(True).alias("enabled"), *lists)
-    return sales.occurrences(*MENUS.values()).distinct().agg(as_json(menus).alias("file_text"))
-
-
-def _headline(sales: Sales, selection: Selection) -> DataFrame:
+def _headline(warehouse: Warehouse, selection: Selection) -> DataFrame:
     # The dashboard compares with the last month unless the record has the field "previous".
     record = MARTS["kpis"].record()
     with_previous = record.withField("previous", F.col("previous"))
     text = F.when(F.col("previous").isNull(), as_json(record)).otherwise(as_json(with_previous))
-    return kpis_with_previous(sales, selection).select(text.alias("file_text"))
+    return kpis_with_previous(warehouse.sales(), selection, warehouse.month_span()).select(text.alias("file_text"))

@@ -4,7 +4,8 @@ from pyspark.sql import SparkSession
 
 from tillmart.operators.sales import Sales
 from tillmart.plans.warehouse import Warehouse
-from tillmart.sources.tables import if_written, read_lines
+from tillmart.sources.tables import if_written, read_lines, table_version
+from tillmart.sources.workspace import application_folder
 
 
 def read_sales(spark: SparkSession, data_dir: str) -> Sales:
@@ -18,3 +19,17 @@ def read_sales(spark: SparkSession, data_dir: str) -> Sales:
     if (clean := if_written(Warehouse(spark, data_dir).clean_table)) is not None:
         return Sales.from_clean(clean)
     raise FileNotFoundError(f"{data_dir} holds neither transaction_lines.parquet nor a clean table.")
+
+
+def serving_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> Warehouse:
+    """A warehouse with a current clean table of the data folder, or the folder itself if that is a warehouse.
+
+    The table is built only if there is no complete one made from the same input files. Without ``output_dir`` it
+    lies in the scratch space, where the application's later jobs find it again.
+    """
+    if (raw := if_written(lambda: read_lines(spark, data_dir))) is None:
+        return Warehouse(spark, data_dir)
+    source = table_version(spark, data_dir, "transaction_lines")
+    warehouse = Warehouse(spark, output_dir or f"{application_folder(spark)}/warehouse-{source}")
+    warehouse.rebuild_clean_table(raw, source)
+    return warehouse

@@ -1,14 +1,22 @@
 """The output folder that the refresh jobs write and the dashboard reads."""
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillmart.operators.cleaning import clean_lines
 from tillmart.operators.sales import Sales
+from tillmart.schema import ddl
 from tillmart.sources.clean_table import read_clean_table, write_clean_table
+from tillmart.sources.stamps import keep_current, read_note, signature
 from tillmart.sources.workspace import new_folder
 
+# The lists of the filter bar, and the column that fills each.
+MENUS = {"months": "year_month", "categories": "product_category", "channels": "sales_channel"}
+MENUS_SCHEMA = f"earliest bigint, latest bigint, {ddl(dict.fromkeys(MENUS, 'array<string>'))}"
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -38,6 +46,14 @@ class Warehouse:
     def exports_path(self) -> str:
         return f"{self.root}/exports"
 
+    @property
+    def menus_path(self) -> str:
+        return f"{self.root}/menus"
+
+    @property
+    def answers_path(self) -> str:
+        return f"{self.root}/answers"
+
     @property
     def cube_path(self) -> str:
         return f"{self.root}/filter_cube"
@@ -58,9 +74,14 @@ class Warehouse:
         """The folder in which a streaming job keeps its checkpoint and its tables."""
         return f"{self.root}/streams/{job}"
 
-    def rebuild_clean_table(self, raw: DataFrame) -> None:
-        """Clean raw lines and make them the whole clean table."""
-        write_clean_table(clean_lines(raw), self.clean_path)
+    def rebuild_clean_table(self, raw: DataFrame, source: str | None = None) -> None:
+        """Clean raw lines and make them the whole clean table, unless it was built from the same named ``source``."""
+        path = self.clean_path
+        keep_current(self.spark, path, source or uuid.uuid4().hex, lambda: write_clean_table(clean_lines(raw), path))
+
+    def clean_version(self) -> str:
+        """A text that changes whenever the clean table does."""
+        return read_note(self.spark, self.clean_path) or signature(self.spark, self.clean_path)
 
     def clean_table(self) -> DataFrame:
         return read_clean_table(self.spark, self.clean_path)
@@ -68,3 +89,18 @@ class Warehouse:
     def sales(self) -> Sales:
         """The stored clean table as input for any mart or report."""
         return Sales.from_clean(self.clean_table())
+
+    def menus(self) -> DataFrame:
+        """One row with the ``earliest`` and ``latest`` month and the ``MENUS``, computed once per clean table."""
+
+        def build() -> None:
+            ends = (F.expr(f"bigint({end}(month)) AS {name}") for name, end in (("earliest", "min"), ("latest", "max")))
+            lists = (F.sort_array(F.collect_set(column)).alias(name) for name, column in MENUS.items())
+            choices = self.sales().occurrences("month", *MENUS.values()).distinct()
+            choices.agg(*ends, *lists).write.parquet(self.menus_path, mode="overwrite")
+
+        keep_current(self.spark, self.menus_path, self.clean_version(), build)
+        return self.spark.read.schema(MENUS_SCHEMA).parquet(self.menus_path)
+
+    def month_span(self) -> tuple[int | None, int | None]:
+        return tuple(self.menus().select("earliest", "latest").first())

@@ -18,9 +18,14 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def application_folder(spark: SparkSession) -> str:
+    """The parent of all of an application's scratch paths, so that they can be expired together."""
+    return f"{shared_folder(spark)}/tillmart-{spark.sparkContext.applicationId}"
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path. All of an application's paths share one parent, so they can be expired together."""
-    return f"{shared_folder(spark)}/tillmart-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    """An unused scratch path."""
+    return f"{application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
