@@ -8,7 +8,7 @@ month whose *previous* month with the same id lies before the range. So ids are
 The resulting index grows with the number of months and labels, not with lines, orders or customers.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +18,7 @@ from tillmart.functions.rules import unique
 from tillmart.operators.frames import join_with_nulls, union_all
 from tillmart.operators.measures import add_up, columns_behind, count_terms, line_terms, split_totals, stack_ids
 from tillmart.operators.sales import Sales
+from tillmart.sources.workspace import materialize
 
 # The filters besides the months, and the columns they apply to.
 FACETS = {"category": "product_category", "channel": "sales_channel"}
@@ -26,14 +27,16 @@ FACETS = {"category": "product_category", "channel": "sales_channel"}
 BOUNDS = ("first_month", "last_month")
 RANGE_KEYS = (*BOUNDS, *FACETS)
 
+# The earliest and latest month with lines; ``None`` twice without lines.
+Span = tuple[int | None, int | None]
 
-def month_span(sales: Sales) -> tuple[int | None, int | None]:
-    """The earliest and latest month with lines; ``None`` twice without lines."""
-    return tuple(sales.occurrences("month").agg(F.min("month"), F.max("month")).first())
+
+def month_span(table: DataFrame) -> Span:
+    return tuple(table.agg(F.min("month"), F.max("month")).first())
 
 
 def range_index(sales: Sales, names: Sequence[str], facets: Sequence[str] = (), by: Sequence[str] = ()) -> DataFrame:
-    """The totals ``names`` per scope, ``month`` and ``previous_month``.
+    """The stored totals ``names`` per scope, ``month`` and ``previous_month``.
 
     A scope is a value of the ``by`` columns and, for each facet, either one value (null is one too) or all
     of them, which is marked by ``any_<facet>``. Sums stand in the rows whose ``previous_month`` is null.
@@ -51,7 +54,8 @@ def range_index(sales: Sales, names: Sequence[str], facets: Sequence[str] = (),
     if counted:
         visits = _visits(stack_ids(ids, [*by, F.struct(*cell).alias("cell")], counted), facets, by)
         parts.append(visits.select(*by, "visit.*", "previous_month", *count_terms(counted, weight="count")))
-    return add_up(union_all(parts), [*_scope_columns(facets), *by, "month", "previous_month"], names)
+    index = add_up(union_all(parts), [*_scope_columns(facets), *by, "month", "previous_month"], names)
+    return materialize(index, "range-index")
 
 
 def _scope_columns(facets: Sequence[str]) -> list[str]:
@@ -102,18 +106,40 @@ def in_range(month: Column) -> Column:
     return month.between(F.coalesce("first_month", month), F.coalesce("last_month", month))
 
 
+def join_by_range(
+    rows: DataFrame, span: Span, facets: Sequence[str], answer: Callable[[DataFrame], DataFrame], how: str = "inner"
+) -> DataFrame:
+    """Join each row to what ``answer`` makes of the distinct ranges, which are bounds with values of ``facets``.
+
+    ``answer`` gets the bounds cut to the span, and no range that lies outside it. So there are only so many per
+    scope whatever the rows ask for. The rows keep their own bounds.
+    """
+    keys, (earliest, latest) = [*BOUNDS, *facets], (1, 0) if span[0] is None else span
+    cut = {"first_month": F.greatest("first_month", F.lit(earliest)), "last_month": F.least("last_month", F.lit(latest))}
+    clamped = rows.withColumns({"_asked": F.struct(*BOUNDS), **cut})
+    ranges = clamped.where("first_month <= last_month").select(keys).distinct()
+    joined = join_with_nulls(clamped, answer(ranges), keys, how)
+    return joined.withColumns({bound: F.col(f"_asked.{bound}") for bound in BOUNDS}).drop("_asked")
+
+
+def match_months(ranges: DataFrame, monthly: DataFrame, facets: Sequence[str]) -> DataFrame:
+    """Each cut range with the rows of its scope and months. The month is a join key, which spreads a busy scope."""
+    months = ranges.withColumn("month", F.explode(F.sequence(*BOUNDS)))
+    return join_with_nulls(months, monthly, [*facets, "month"])
+
+
 def match_ranges(ranges: DataFrame, index: DataFrame, facets: Sequence[str]) -> DataFrame:
-    """Each range with the rows of the index that count for it. A null facet of a range stands for any value."""
+    """Each cut range with the rows of the index that count for it. A null facet of a range stands for any value."""
     for facet in facets:
         index = index.where(f"any_{facet} OR {facet} IS NOT NULL")
-    is_first_visit = F.col("previous_month").isNull() | (F.col("previous_month") < F.col("first_month"))
-    return join_with_nulls(ranges, index, facets, condition=in_range(F.col("month")) & is_first_visit)
+    return match_months(ranges, index, facets).where("previous_month IS NULL OR previous_month < first_month")
 
 
 def with_range_totals(rows: DataFrame, index: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Add the totals for each row's bounds, category and channel; 0 where no line matches.
+    """Add the totals for each row's bounds, category and channel; 0 where no line matches."""
 
-    Each distinct range is computed once, however many rows ask for it.
-    """
-    answers = add_up(match_ranges(rows.select(*RANGE_KEYS).distinct(), index, list(FACETS)), RANGE_KEYS, names)
-    return join_with_nulls(rows, answers, RANGE_KEYS, "left").withColumns({name: F.zeroifnull(name) for name in names})
+    def answer(ranges: DataFrame) -> DataFrame:
+        return add_up(match_ranges(ranges, index, list(FACETS)), RANGE_KEYS, names)
+
+    answered = join_by_range(rows, month_span(index), list(FACETS), answer, "left")
+    return answered.withColumns({name: F.zeroifnull(name) for name in names})

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmart.operators.frames import join_with_nulls
 from tillmart.operators.measures import line_terms, sums
-from tillmart.operators.month_ranges import FACETS, RANGE_KEYS, in_range, matching_filters
+from tillmart.operators.month_ranges import FACETS, RANGE_KEYS, join_by_range, match_months, matching_filters, month_span
 from tillmart.operators.sales import Sales
 from tillmart.plans.requests.routing import accepted
 
@@ -41,11 +40,11 @@ def estimate_kpis(requests: DataFrame, stored: DataFrame) -> DataFrame:
         scoped = scoped.withColumn(facet, matching_filters(facet))
     by_scope = merge(scoped, [*FACETS, "month"])
 
-    asked = accepted(requests, "kpis")
-    ranges = asked.select(*RANGE_KEYS).distinct()
-    matched = join_with_nulls(ranges, by_scope, list(FACETS), condition=in_range(F.col("month")))
-    answers = merge(matched, list(RANGE_KEYS)).withColumns({name: F.hll_sketch_estimate(name) for name in SKETCHED})
-    return join_with_nulls(asked, answers, RANGE_KEYS, "left").select(
+    def answer(ranges: DataFrame) -> DataFrame:
+        merged = merge(match_months(ranges, by_scope, list(FACETS)), list(RANGE_KEYS))
+        return merged.withColumns({name: F.hll_sketch_estimate(name) for name in SKETCHED})
+
+    return join_by_range(accepted(requests, "kpis"), month_span(stored), list(FACETS), answer, "left").select(
         "request_id",
         F.zeroifnull("line_count").alias("line_count"),
         F.zeroifnull("revenue").cast("double").alias("total_revenue"),

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmart.plans.inputs import read_sales
+from tillmart.plans.inputs import read_sales, serving_warehouse
 from tillmart.plans.requests import charts, estimates, headlines
+from tillmart.plans.requests.answer_store import store_answers
 from tillmart.plans.requests.routing import route
 from tillmart.plans.warehouse import Warehouse
-from tillmart.sources.tables import read_table, replace_table
+from tillmart.sources.tables import read_table, replace_table, table_version
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,3 +84,9 @@ def approx_request_distincts(spark: SparkSession, data_dir: str, output_dir: str
     path = Warehouse.at(spark, output_dir).sketches_path
     stored = replace_table(estimates.summaries(read_sales(spark, data_dir)), path)
     return estimates.estimate_kpis(_log(spark, data_dir), stored)
+
+
+def dashboard_answer_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the whole, ordered answer to every selection that was asked for, and return the store."""
+    log_version = table_version(spark, data_dir, "dashboard_requests")
+    return store_answers(serving_warehouse(spark, data_dir, output_dir), _log(spark, data_dir), log_version)

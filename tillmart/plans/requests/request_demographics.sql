@@ -7,5 +7,11 @@ records AS (
         ${mean_rating} AS avg_rating
     FROM ${chosen_lines}
     GROUP BY ALL
+),
+answers AS (
+    SELECT request_id, records.* EXCLUDE (choice) FROM asked JOIN records USING (choice)
+)
+SELECT *, (row_number() OVER in_order)::INT AS record_no FROM answers
+WINDOW in_order AS (
+    PARTITION BY request_id ORDER BY age_group, customer_gender
 )
-SELECT request_id, records.* EXCLUDE (choice) FROM asked JOIN records USING (choice)

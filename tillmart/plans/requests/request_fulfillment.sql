@@ -12,5 +12,11 @@ records (choice, chart, label, count, avg_days, revenue) AS (
     UNION ALL
     SELECT choice, 'shipping_methods', shipping_method, count(*), ${mean_delivery_days}, ${revenue}
     FROM sent GROUP BY ALL
+),
+answers AS (
+    SELECT request_id, records.* EXCLUDE (choice) FROM asked JOIN records USING (choice)
+)
+SELECT *, (row_number() OVER in_order)::INT AS record_no FROM answers
+WINDOW in_order AS (
+    PARTITION BY request_id, chart ORDER BY if(chart = 'return_reasons', count, 0) DESC, label NULLS FIRST
 )
-SELECT request_id, records.* EXCLUDE (choice) FROM asked JOIN records USING (choice)

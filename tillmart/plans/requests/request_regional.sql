@@ -10,5 +10,11 @@ records AS (
         ${order_value} AS aov
     FROM ${chosen_lines}
     GROUP BY ALL
+),
+answers AS (
+    SELECT request_id, records.* EXCLUDE (choice) FROM asked JOIN records USING (choice)
+)
+SELECT *, (row_number() OVER in_order)::INT AS record_no FROM answers
+WINDOW in_order AS (
+    PARTITION BY request_id ORDER BY country NULLS FIRST, revenue DESC, region NULLS FIRST
 )
-SELECT request_id, records.* EXCLUDE (choice) FROM asked JOIN records USING (choice)

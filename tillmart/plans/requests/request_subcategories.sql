@@ -9,5 +9,11 @@ records AS (
         ${profit_margin} AS profit_margin_pct
     FROM ${chosen_lines}
     GROUP BY ALL
+),
+answers AS (
+    SELECT request_id, records.* EXCLUDE (choice) FROM asked JOIN records USING (choice)
+)
+SELECT *, (row_number() OVER in_order)::INT AS record_no FROM answers
+WINDOW in_order AS (
+    PARTITION BY request_id ORDER BY product_category NULLS FIRST, revenue DESC, product_subcategory NULLS FIRST
 )
-SELECT request_id, records.* EXCLUDE (choice) FROM asked JOIN records USING (choice)
