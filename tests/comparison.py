@@ -7,8 +7,10 @@ from tillmart.operators.cleaning import PURCHASE_ORDER, SEQUENCE_FEATURES
 # Their doubles are not rounded, so the last digits depend on the order of operations. All others match exactly.
 UNROUNDED = {
     "basket_pairs",
+    "delivery_delay_hotspots",
     "discount_margin_regression",
     "product_concentration",
+    "product_return_audit",
     "profile_missing_values",
     "profile_numeric_summary",
 }

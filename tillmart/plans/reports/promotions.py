@@ -4,10 +4,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmart.functions.labels import PLACEHOLDERS
-from tillmart.operators.measures import summarize, totals
+from tillmart.functions.rules import sources_of
+from tillmart.operators.cleaning import polish, raw_sources
+from tillmart.operators.dedupe import distinct_rows
+from tillmart.operators.measures import columns_behind, line_terms, summarize, sums, totals_behind
 from tillmart.operators.sales import Sales
 
 NO_CODE = PLACEHOLDERS["promotion_code"]
+SEVERAL_CODES = "Several Codes"
 
 # Orders are compared only with orders that agree in all of these.
 MATCHED_ON = ("month", "sales_channel", "customer_segment")
@@ -21,16 +25,43 @@ def standard_code(promotion_code: Column) -> Column:
     return F.when(promotion_code == NO_CODE, NO_CODE).otherwise(F.upper(F.trim(promotion_code)))
 
 
+def _with_standard_codes(sales: Sales, columns: list[str]) -> Sales:
+    """Raw codes are upper-cased before gaps are filled, so that none can be taken for the placeholder."""
+    if sales.is_clean or sales.conditions:
+        return sales.with_columns(promotion_code=standard_code)
+    needed = sources_of([*columns, "promotion_code"], sales.rules)
+    lines = distinct_rows(sales.table, raw_sources(needed))
+    return Sales.from_clean(polish(lines.withColumn("promotion_code", F.upper(F.trim("promotion_code"))), needed))
+
+
+def _orders(sales: Sales) -> DataFrame:
+    """One row per order, with the code on any of its lines and the month, channel and segment of its first."""
+    amounts = ("revenue", "discount_amount")
+    columns = ["order_id", *MATCHED_ON, *columns_behind(amounts)]
+    code = F.nullif("promotion_code", F.lit(NO_CODE))
+    only_code = F.when(F.min(code) < F.max(code), SEVERAL_CODES).otherwise(F.coalesce(F.min(code), F.lit(NO_CODE)))
+    return (
+        _with_standard_codes(sales, columns)
+        .lines(*columns, "promotion_code")
+        .select("order_id", "promotion_code", F.struct(*MATCHED_ON).alias("setting"), *line_terms(*amounts))
+        .groupBy("order_id")
+        .agg(F.min("setting").alias("setting"), only_code.alias("promotion_code"), *sums(*amounts))
+        .select("setting.*", "promotion_code", *amounts)
+    )
+
+
 def promotion_performance(sales: Sales) -> DataFrame:
     """Per order year and code, with the sales without a code as a row of their own."""
     volumes = ("line_count", "orders_count", "revenue", "profit", "discount_amount")
     shown = (*volumes, "profit_margin_pct", "aov", "return_rate_pct")
-    return summarize(sales.with_columns(promotion_code=standard_code), ["order_year", "promotion_code"], shown)
+    coded = _with_standard_codes(sales, ["order_year", *columns_behind(totals_behind(shown))])
+    return summarize(coded, ["order_year", "promotion_code"], shown)
 
 
 def incremental_revenue(sales: Sales) -> DataFrame:
     """Per code, the revenue of its orders beyond what comparable orders without a code brought.
 
+    An order counts whole, for the code on any of its lines; those with different codes form a row of their own.
     The baseline of an order is the mean revenue of the orders without a code in its month, channel and
     segment (exact matching), which takes out the season and the customer mix that a campaign happens to meet.
     Orders with fewer than two such peers count in ``orders_count`` and ``revenue`` but have no baseline; the
@@ -40,10 +71,7 @@ def incremental_revenue(sales: Sales) -> DataFrame:
     This measures larger baskets. Orders that would not have been placed at all without the code cannot be
     told from sales lines, so the estimate is a lower bound if the code also drew new orders.
     """
-    keys = [*MATCHED_ON, "promotion_code"]
-    coded = sales.with_columns(promotion_code=standard_code)
-    orders = totals(coded, [*keys, "order_id"], ["revenue", "discount_amount"])
-    cells = orders.groupBy(keys).agg(
+    cells = _orders(sales).groupBy(*MATCHED_ON, "promotion_code").agg(
         F.count("*").alias("orders"),
         F.sum("revenue").alias("revenue"),
         F.sum("discount_amount").alias("discount"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmart.plans.inputs import read_sales
-from tillmart.plans.reports import operations, periods, promotions, shares
+from tillmart.plans.reports import operations, periods, promotions, returns, shares
 from tillmart.sources.tables import read_lines
 
 
@@ -65,3 +65,13 @@ def promotion_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 def promotion_incremental_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each code pays for its discount, estimated against comparable orders without a code."""
     return promotions.incremental_revenue(read_sales(spark, data_dir))
+
+
+def delivery_delay_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which stores deliver late more often than their shipping method and season explain, and what that costs."""
+    return returns.delay_hotspots(read_sales(spark, data_dir))
+
+
+def product_return_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products that are sent back more often than chance explains, with the main reason."""
+    return returns.return_audit(read_sales(spark, data_dir))
