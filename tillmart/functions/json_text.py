@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 # Spark's parser allows these by default; a browser does not.
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+STRING_PATTERN = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+
 
 def opens_with(text: Column, bracket: str) -> Column:
     """Whether the first character after JSON white space is ``bracket``."""
@@ -24,8 +26,13 @@ def is_one_value(text: Column) -> Column:
 
 
 def records(text: Column) -> Column:
-    """The elements of a JSON array as maps from field name to the value's text; null for non-objects."""
-    return F.transform(
+    """The elements of a JSON array as maps from field name to the value's text; null for non-objects.
+
+    The parser hands over a string without its quotes, where it may look like an object. So what is an object is
+    decided on the text with all strings emptied.
+    """
+    return F.zip_with(
         F.from_json(text, "array<string>", STRICT),
-        lambda element: F.from_json(element, "map<string,string>", STRICT),
+        F.from_json(F.regexp_replace(text, STRING_PATTERN, '""'), "array<string>", STRICT),
+        lambda element, outline: F.when(outline.startswith("{"), F.from_json(element, "map<string,string>", STRICT)),
     )
