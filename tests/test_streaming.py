@@ -45,7 +45,9 @@ def run_in_instalments(spark, name, folder):
 @pytest.fixture(scope="module")
 def interrupted_runs(spark, tmp_path_factory):
     run = inheritable_thread_target(spark)(run_in_instalments)
-    with ThreadPoolExecutor(len(STREAMS)) as pool:
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(len(STREAMS)) as pool:
+        # Every batch compacts, the replayed one included.
+        patch.setattr("tillmart.streaming.categories.COMPACT_EVERY", 1)
         return {name: pool.submit(run, spark, name, tmp_path_factory.mktemp(name)) for name in STREAMS}
 
 

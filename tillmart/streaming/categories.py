@@ -8,6 +8,7 @@ from tillmart.operators.cleaning import polish, raw_sources
 from tillmart.operators.frames import union_all
 from tillmart.operators.measures import add_up, columns_behind, line_terms, measures, totals_behind
 from tillmart.plans.feed.ledger import IS_LIVE, VERSION, newest_messages
+from tillmart.sources.tables import no_rows
 from tillmart.streaming.job import StreamJob
 
 SHOWN = ("line_count", "revenue", "profit", "units_sold", "return_rate_pct", "profit_margin_pct")
@@ -17,6 +18,9 @@ BALANCE_SCHEMA = (
     "returned_lines bigint"
 )
 
+# After this many batches, their messages are merged into the table of current versions.
+COMPACT_EVERY = 8
+
 
 class CategoryMart(StreamJob):
     """Keeps the figures of every transaction's current line, per category.
@@ -42,10 +46,9 @@ class CategoryMart(StreamJob):
 
     def _book(self, batch: DataFrame, batch_id: int) -> None:
         self.append("messages", newest_messages(batch), batch_id)
-        messages = self.read_batches("messages", batch.schema.toDDL())
         # Read by its own path, so that Spark sees the batch's size and broadcasts it only if it is small.
         arrived = self.read_batch("messages", batch.schema.toDDL(), batch_id)
-        earlier = messages.where(F.col("batch_id") < batch_id).drop("batch_id")
+        earlier = self._earlier_messages(batch.schema.toDDL(), batch_id)
         before = newest_messages(earlier.join(arrived, "transaction_id", "left_semi"))
         after = newest_messages(before.unionByName(arrived))
 
@@ -55,6 +58,23 @@ class CategoryMart(StreamJob):
         balance = self.read_batch("balances", BALANCE_SCHEMA, batch_id)
         self.replace("categories", balance.where("line_count > 0").select("product_category", *measures(*SHOWN)))
 
+    def _earlier_messages(self, schema: str, batch_id: int) -> DataFrame:
+        """The last compacted versions and the few batches since, however many batches there have been.
+
+        Compactions take turns in two folders, so one that is replayed still finds its input.
+        """
+
+        def since(compaction: int) -> DataFrame:
+            recent = range(compaction * COMPACT_EVERY, batch_id)
+            compacted = self.read(f"versions-{compaction % 2}", schema) if compaction else no_rows(self.spark, schema)
+            return union_all([compacted, *(self.read_batch("messages", schema, number) for number in recent)])
+
+        compaction, waiting = divmod(batch_id, COMPACT_EVERY)
+        if compaction and not waiting:
+            versions = newest_messages(since(compaction - 1))
+            versions.write.parquet(self.path(f"versions-{compaction % 2}"), mode="overwrite")
+        return since(compaction)
+
 
 def _signed(messages: DataFrame, sign: int) -> DataFrame:
     return messages.where(IS_LIVE).select("product_category", *((F.col(name) * sign).alias(name) for name in TOTALS))

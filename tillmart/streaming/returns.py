@@ -16,12 +16,16 @@ RETURN_PERIOD_HOURS = 30 * 24
 MICROS_PER_HOUR = 3_600_000_000
 PERIOD_MICROS = RETURN_PERIOD_HOURS * MICROS_PER_HOUR
 
+# The sales of one transaction and slot are dealt over this many keys. A checkpoint fits only the number it began with.
+SALE_BUCKETS = 16
+
 
 class ReturnMatching(StreamJob):
     """Appends a row for each sale and return of one transaction that were sent within the return period.
 
     Both sides wait in the state of a stream-to-stream join, so either may arrive first. The join key holds a
     slot of time, so the messages of a much-repeated transaction are spread and meet only those near them.
+    A burst within one slot is spread too: each sale goes to one bucket, and the far fewer returns to all.
     """
 
     SCHEMA = (
@@ -40,8 +44,10 @@ class ReturnMatching(StreamJob):
         possible_slots = F.explode(F.array(_slot("back_at"), _slot("back_at") - PERIOD_MICROS))
         sales = drop_repeats(sales, ["sale_feed_id"]).withColumn("slot", _slot("sold_at"))
         returns = drop_repeats(fill_gaps(returns), ["return_feed_id"]).withColumn("slot", possible_slots)
+        sales = sales.withColumn("bucket", F.pmod(F.hash("sale_feed_id"), F.lit(SALE_BUCKETS)))
+        returns = returns.withColumn("bucket", F.explode(F.lit(list(range(SALE_BUCKETS)))))
         matches = (
-            sales.join(returns, ["transaction_id", "slot"])
+            sales.join(returns, ["transaction_id", "slot", "bucket"])
             .where(F.expr("back_at - sold_at").between(0, PERIOD_MICROS))
             .selectExpr(
                 *("sale_feed_id", "return_feed_id", "transaction_id", "sales_amount", "return_reason"),
