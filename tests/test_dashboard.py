@@ -16,7 +16,7 @@ from tillmart.plans.warehouse import Warehouse
 from tillmart.registry import all_queries
 from tillmart.schema import LINE_COLUMNS
 from tillmart.sources.clean_table import write_clean_table
-from tillmart.sources.csv_exports import accepted_records, check_lines, header_columns, read_csv_files
+from tillmart.sources.csv_exports import check_lines, read_csv_files
 from tillmart.sources.json_exports import FILE_NAMES, label_field
 
 HEADER = ",".join(map(label_field, LINE_COLUMNS))
@@ -114,19 +114,6 @@ def test_a_stopped_refresh_is_simply_started_again(spark, warehouse, tmp_path, m
     assert documents(again) == documents(warehouse)
 
 
-def test_fields_can_follow_the_header(spark, tmp_path):
-    backwards = [",".join(reversed(text.split(","))) for text in (HEADER, csv_text())]
-    (tmp_path / "a.csv").write_text("\n".join(backwards))
-    lines = read_csv_files(spark, str(tmp_path))
-    checked = check_lines(lines, header_columns(lines))
-    assert rows_of(checked, "status") == [("accepted",), ("skipped",)]
-    assert accepted_records(checked).first().asDict() == line()
-
-    (tmp_path / "b.csv").write_text(HEADER)
-    with pytest.raises(ValueError, match="differ in the order"):
-        header_columns(read_csv_files(spark, str(tmp_path)))
-
-
 @pytest.mark.parametrize("filters", [[], ["--category", "  "], ["--start", "2025-01", "--end", "2025-02"]])
 def test_a_request_that_filters_nothing_gets_the_export(ask, warehouse, monkeypatch, filters):
     monkeypatch.delattr("tillmart.plans.dashboard.serving.build_documents")

@@ -12,15 +12,16 @@ from pyspark.errors import AnalysisException
 from tillmart.operators.selection import Selection
 from tillmart.plans.dashboard.export import export_dashboard
 from tillmart.plans.dashboard.serving import DATASETS, answer
-from tillmart.plans.feed.ledger import merge_feed
-from tillmart.plans.ingest.refresh import refresh
+from tillmart.plans.feed.ledger import merge_feed, open_ledger
+from tillmart.plans.ingest.refresh import load_csv_folder, refresh
+from tillmart.plans.requests.answer_store import look_up
 from tillmart.plans.warehouse import Warehouse
 from tillmart.registry import all_queries
-from tillmart.schema import LINE_COLUMNS
 from tillmart.session import start_session
-from tillmart.sources.csv_exports import check_lines, header_columns, read_csv_files, stream_csv_files
+from tillmart.sources.csv_exports import check_lines, read_csv_files, stream_csv_files
+from tillmart.sources.csv_headers import check_lines_by_header
 from tillmart.sources.json_exports import FILE_NAMES, read_documents
-from tillmart.sources.tables import read_table
+from tillmart.sources.tables import read_lines, read_table
 from tillmart.streaming.csv_ingest import CsvIngest
 
 
@@ -51,8 +52,12 @@ def refresh_warehouse(arguments: argparse.Namespace) -> None:
     """Load CSV exports, then replace the warehouse's clean table, quarantine, profile and dashboard files."""
     spark = start_session()
     lines = read_csv_files(spark, arguments.csv_path)
-    columns = header_columns(lines) if arguments.by_header else LINE_COLUMNS
-    refresh(check_lines(lines, columns), Warehouse(spark, arguments.warehouse)).show(vertical=True)
+    refresh(arguments.check(lines), Warehouse(spark, arguments.warehouse)).show(vertical=True)
+
+
+def load_files(arguments: argparse.Namespace) -> None:
+    """Load CSV files by their own headers into a new Parquet folder, and put the rejects in the quarantine."""
+    load_csv_folder(arguments.csv_path, Warehouse(start_session(), arguments.warehouse)).write.parquet(arguments.folder)
 
 
 def export_files(arguments: argparse.Namespace) -> None:
@@ -77,6 +82,19 @@ def answer_request(arguments: argparse.Namespace) -> None:
     print(answer(Warehouse(start_session(), arguments.warehouse), arguments.dataset, selection).first().file_text)
 
 
+def show_figures(arguments: argparse.Namespace) -> None:
+    """Show the figures of one dataset and choice of filters, from the stored answers if they hold them."""
+    selection = Selection(arguments.start, arguments.end, arguments.category, arguments.channel)
+    figures = look_up(Warehouse(start_session(), arguments.warehouse), arguments.dataset, selection)
+    figures.orderBy("mart", "record_no", "measure").show(arguments.rows, truncate=False)
+
+
+def reset_ledger(arguments: argparse.Namespace) -> None:
+    """Start the warehouse's ledger anew from a data folder's lines. All earlier merges are discarded."""
+    spark = start_session()
+    open_ledger(read_lines(spark, arguments.data_dir), Warehouse(spark, arguments.warehouse).ledger_path)
+
+
 def merge_messages(arguments: argparse.Namespace) -> None:
     """Merge a data folder's feed into the ledger that the query feed_upsert opened in the warehouse."""
     spark = start_session()
@@ -88,7 +106,7 @@ def merge_messages(arguments: argparse.Namespace) -> None:
 def ingest_files(arguments: argparse.Namespace) -> None:
     """Load the CSV exports that have landed in a folder since the last run, or keep loading them as they land."""
     spark = start_session()
-    job = CsvIngest(spark, Warehouse(spark, arguments.warehouse).stream_path("csv_ingest"))
+    job = CsvIngest(spark, Warehouse(spark, arguments.warehouse).stream_path("csv_ingest"), arguments.check)
     job.start(stream_csv_files(spark, arguments.csv_folder), arguments.every).awaitTermination()
     job.result().show(truncate=False)
 
@@ -108,22 +126,27 @@ def build_parser() -> argparse.ArgumentParser:
     command("export", export_files, "warehouse")
     command("download", download_files, "warehouse", "folder")
     command("merge", merge_messages, "data_dir", "warehouse")
+    command("reset-ledger", reset_ledger, "data_dir", "warehouse")
+    command("load", load_files, "csv_path", "warehouse", "folder")
 
     running = command("run", run_query, "query", "data_dir")
     running.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the query")
     running.add_argument("--save", metavar="PATH", help="a new folder to write the result to, as Parquet")
     running.add_argument("--rows", type=int, default=20, help="how many rows to show")
 
-    refreshing = command("refresh", refresh_warehouse, "csv_path", "warehouse")
-    refreshing.add_argument("--by-header", action="store_true", help="take the order of the fields from the header")
-
-    answering = command("answer", answer_request, "warehouse")
+    answering, showing = command("answer", answer_request, "warehouse"), command("figures", show_figures, "warehouse")
     answering.add_argument("dataset", choices=DATASETS)
-    for field in fields(Selection):
-        answering.add_argument(f"--{field.name}")
+    showing.add_argument("dataset", choices=FILE_NAMES)
+    showing.add_argument("--rows", type=int, default=500, help="how many rows to show")
+    for filtering in (answering, showing):
+        for field in fields(Selection):
+            filtering.add_argument(f"--{field.name}")
 
     ingesting = command("ingest", ingest_files, "csv_folder", "warehouse")
     ingesting.add_argument("--every", metavar="INTERVAL", help="keep running and look this often, such as '1 minute'")
+    for loading in (ingesting, command("refresh", refresh_warehouse, "csv_path", "warehouse")):
+        choice = {"dest": "check", "action": "store_const", "const": check_lines_by_header, "default": check_lines}
+        loading.add_argument("--by-header", help="find the fields by the names in each file's first line", **choice)
     return parser
 
 

@@ -15,7 +15,8 @@ from tillmart.plans.marts.catalog import MARTS
 from tillmart.plans.profiling.profile import Census, numeric_summary
 from tillmart.plans.warehouse import Warehouse
 from tillmart.session import run_together
-from tillmart.sources.csv_exports import ACCEPTED, REJECTED, accepted_records, rejected_lines
+from tillmart.sources.csv_exports import ACCEPTED, REJECTED, accepted_records, read_csv_files, rejected_lines
+from tillmart.sources.csv_headers import check_lines_by_header
 from tillmart.sources.workspace import materialize
 
 # The columns whose spellings and distributions each load reports.
@@ -45,11 +46,22 @@ def write_profile(raw: DataFrame, folder: str) -> None:
     run_together(raw.sparkSession, (partial(write, name) for name in reports))
 
 
+def _stored(checked_lines: DataFrame) -> DataFrame:
+    """The text is parsed once. Only rejects keep it, and everything else reads typed columns."""
+    text_if_rejected = F.when(F.col("status") == REJECTED, F.col("line_text"))
+    return materialize(checked_lines.withColumn("line_text", text_if_rejected), "checked-lines")
+
+
+def load_csv_folder(folder: str, warehouse: Warehouse) -> DataFrame:
+    """The typed records of CSV files, each read by its own header. The rejects replace the warehouse's quarantine."""
+    checked = _stored(check_lines_by_header(read_csv_files(warehouse.spark, folder)))
+    rejected_lines(checked).write.parquet(warehouse.quarantine_path, mode="overwrite")
+    return accepted_records(checked)
+
+
 def load_clean_table(checked_lines: DataFrame, warehouse: Warehouse) -> LoadCounts:
     """Replace the warehouse's clean table, quarantine and profile from the result of ``check_lines``."""
-    # The text is parsed once. Only rejects keep it, and everything else reads typed columns.
-    text_if_rejected = F.when(F.col("status") == REJECTED, F.col("line_text"))
-    checked = materialize(checked_lines.withColumn("line_text", text_if_rejected), "checked-lines")
+    checked = _stored(checked_lines)
     raw = accepted_records(checked)
 
     def count_lines() -> LoadCounts:

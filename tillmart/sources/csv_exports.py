@@ -17,7 +17,12 @@ from tillmart.sources.tables import BATCH_BYTES
 
 SKIPPED, ACCEPTED, REJECTED = "skipped", "accepted", "rejected"
 
-FILE_COLUMNS = ("_metadata.file_name AS file_name", "value AS line_text")
+FILE_COLUMNS = (
+    "_metadata.file_name AS file_name",
+    "_metadata.file_path AS file_path",
+    "_metadata.file_block_start AS split_start",
+    "value AS line_text",
+)
 
 
 def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
@@ -30,19 +35,6 @@ def stream_csv_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES).text(path).selectExpr(*FILE_COLUMNS)
 
 
-def header_columns(lines: DataFrame) -> list[str]:
-    """The order of the fields, for exports that differ from the usual one. All headers must agree on it."""
-    header = F.lower(F.col("line_text"))
-    names_all_columns = F.sort_array(F.split(header, ",")) == F.lit(sorted(LINE_COLUMNS))
-    headers = lines.where(F.length("line_text") == len(",".join(LINE_COLUMNS))).where(names_all_columns)
-    orders = headers.select(header).distinct().take(2)
-    if not orders:
-        raise ValueError(f"The exports have no header that names the {len(LINE_COLUMNS)} columns.")
-    if len(orders) > 1:
-        raise ValueError("The exports' headers differ in the order of the columns.")
-    return orders[0][0].split(",")
-
-
 def with_fields(lines: DataFrame, columns: Sequence[str] = LINE_COLUMNS) -> DataFrame:
     """Add ``is_skipped`` and the struct ``fields`` of 36 texts, which is null for skipped and misshapen lines.
 

@@ -1,5 +1,7 @@
 """Loading CSV exports as they land."""
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -19,12 +21,16 @@ REPORT_SCHEMA = (
 )
 
 
+@dataclass(frozen=True)
 class CsvIngest(StreamJob):
     """Appends accepted records and rejected lines to two tables, and reports on every file.
 
-    Takes a stream of lines with ``file_name`` and ``line_text``. A file's lines may be spread over batches.
+    Takes a stream of lines with ``file_name`` and ``line_text``. A file's lines may be spread over batches,
+    unless ``check`` is ``check_lines_by_header``.
     """
 
+    check: Callable[[DataFrame], DataFrame] = check_lines
+
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self._load)
 
@@ -42,7 +48,7 @@ class CsvIngest(StreamJob):
         return self.read_batches("quarantine", "file_name string, reason string, bad_column string, line_text string")
 
     def _load(self, lines: DataFrame, batch_id: int) -> None:
-        checked = check_lines(lines).persist()
+        checked = self.check(lines).persist()
         try:
             self.append("reports", _per_file(_line_reports(checked)), batch_id)
             tables = {"records": accepted_records(checked, "file_name"), "quarantine": rejected_lines(checked)}
