@@ -24,7 +24,7 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root():
-    return os.environ["TEST_DATA_DIR"]
+    return os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR does not name the sample tables")
 
 
 @pytest.fixture(scope="session")

@@ -3,15 +3,19 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from tests.comparison import assert_matches_definition
 from tests.support import frame, line, settings
-from tillmart.operators.cleaning import clean_lines, history_fills, number_purchases, polish
+from tillmart.operators.cleaning import clean_lines
 from tillmart.operators.dedupe import FINGERPRINT
 from tillmart.operators.selection import Selection
+from tillmart.plans.feed.ledger import open_ledger
+from tillmart.plans.inputs import serving_warehouse
 from tillmart.plans.marts.catalog import MARTS
 from tillmart.plans.warehouse import Warehouse
 from tillmart.registry import all_queries
-from tillmart.schema import CLEAN_COLUMNS, LINE_COLUMNS
+from tillmart.schema import LINE_COLUMNS
 from tillmart.sources.clean_table import write_clean_table
 from tillmart.sources.csv_exports import check_lines
 from tillmart.sources.tables import read_lines, read_table
@@ -42,6 +46,19 @@ def plan_of(spark, capsys):
         yield plan_of
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """The tables that jobs store on their way."""
+    tables, write = [], DataFrameWriter.parquet
+
+    def record(writer, *arguments, **options):
+        tables.append(writer._df)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return tables
+
+
 def columns_read(plan):
     """For each scan, the columns it reads."""
     return [set(re.findall(r"(\w+):", schema)) for schema in re.findall(r"ReadSchema: struct<(.*)>", plan)]
@@ -71,9 +88,38 @@ def test_unread_columns_are_shuffled_only_as_a_fingerprint(spark, plan_of, odd_d
     assert shuffles == [{"country", "region"}, {"country", "region", "sales_amount", *FINGERPRINT}]
 
 
-def test_whole_lines_are_shuffled_once_for_the_clean_table(spark, plan_of, odd_dir):
-    plan = plan_of(clean_lines(read_lines(spark, odd_dir)))
-    assert [keys for keys in shuffle_keys(plan) if "customer_id" in keys] == [{"customer_id"}]
+@pytest.mark.parametrize("block_rows, keys", [(10**6, {"customer_id"}), (1000, {"customer_id", "_block"})])
+def test_whole_lines_are_read_and_shuffled_once(spark, plan_of, written, sample_dir, block_rows, keys):
+    clean = clean_lines(read_lines(spark, sample_dir), block_rows=block_rows)
+    plans = [plan for plan in map(plan_of, [*written, clean]) if "transaction_lines" in plan]
+    [wide] = [plan for plan in plans if "customer_name" in plan]
+    assert columns_read(wide).count(set(LINE_COLUMNS)) == 1 and shuffle_keys(wide) == [keys]
+    if "_block" in keys:
+        assert_matches_definition("clean_table_rebuild", clean, sample_dir)
+
+
+def test_the_filtered_dashboard_reads_part_of_the_clean_table_and_no_raw_line(spark, plan_of, written, odd_dir):
+    serving_warehouse(spark, odd_dir)
+    written.clear()
+    result = QUERIES["filtered_dashboard"](spark, odd_dir)
+    plan = "".join(map(plan_of, [*written, result]))
+    scans = [step for step in plan.splitlines() if "clean_lines" in step]
+    assert scans and "transaction_lines" not in plan and "json" not in plan
+    for scan in scans:
+        assert not {"customer_name", "city", "order_time"} & columns_read(scan)[0]
+        assert re.search(r"PartitionFilters: \[[^]]*order_year", scan) and "EqualTo(product_category," in scan
+
+
+def test_opening_the_ledger_shuffles_whole_lines_once(spark, plan_of, written, odd_dir, tmp_path):
+    open_ledger(read_lines(spark, odd_dir), str(tmp_path))
+    assert shuffle_keys(plan_of(written[-1])) == [{"year_month", "bucket"}]
+
+
+def test_rows_of_a_hot_transaction_are_reduced_before_any_shuffle(spark, plan_of, odd_dir, monkeypatch):
+    monkeypatch.setattr("tillmart.operators.hot_keys.HOT_ROWS", 1)
+    result = QUERIES["repeated_transactions"](spark, odd_dir)
+    assert re.search(r"BroadcastHashJoin .*Inner", plan_of(result))
+    assert_matches_definition("repeated_transactions", result, odd_dir)
 
 
 def test_medians_share_the_scan_of_the_lines_they_fill(spark, plan_of, odd_dir):
@@ -87,15 +133,15 @@ def test_row_by_row_checks_shuffle_nothing_and_parse_once(spark, plan_of, odd_di
 
 
 @pytest.mark.parametrize("name", ["mart_kpis", "mart_payments", "request_kpis", "request_payments"])
-def test_no_python_and_no_cross_join(spark, plan_of, odd_dir, name):
-    assert not re.search("Python|Pandas|Cartesian|NestedLoop", plan_of(QUERIES[name](spark, odd_dir)))
+def test_no_python_and_no_cross_join(spark, plan_of, written, odd_dir, name):
+    result = QUERIES[name](spark, odd_dir)
+    assert not re.search("Python|Pandas|Cartesian|NestedLoop", "".join(map(plan_of, [*written, result])))
 
 
-def test_the_widest_steps_stay_small_enough_for_the_jvm_to_compile(spark, plan_of, odd_dir):
-    raw = read_lines(spark, odd_dir)
-    clean = polish(number_purchases(raw, LINE_COLUMNS, block_rows=50), CLEAN_COLUMNS, history_fills(raw).scalar())
+def test_the_widest_steps_stay_small_enough_for_the_jvm_to_compile(spark, plan_of, written, odd_dir):
+    clean = clean_lines(read_lines(spark, odd_dir), block_rows=50)
     checked = check_lines(read_table(spark, odd_dir, "transaction_csv"))
-    for result in (clean.sortWithinPartitions("order_year", "order_month"), checked):
+    for result in (written[-1], clean.sortWithinPartitions("order_year", "order_month"), checked):
         sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", plan_of(result, "codegen"))]
         assert 0 < max(sizes) < JIT_LIMIT_BYTES
 
