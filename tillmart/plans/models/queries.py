@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmart.plans.inputs import read_sales
+from tillmart.plans.models.churn import churn_risks
 from tillmart.plans.models.clusters import cluster_customers
 from tillmart.plans.models.discounts import margin_by_discount
 from tillmart.plans.models.forecast import forecast_revenue
 from tillmart.plans.models.line_models import predicted_ratings, return_risk
-from tillmart.sources.tables import read_lines
+from tillmart.plans.models.targeting import extra_orders
+from tillmart.sources.tables import read_lines, read_table
 
 
 def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,3 +35,14 @@ def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def discount_margin_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a point of discount costs in margin in each category, and how deep a discount it can bear."""
     return margin_by_discount(read_sales(spark, data_dir))
+
+
+def customer_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's chance of buying nothing in the next half year, with a backtest on the last one."""
+    return churn_risks(read_sales(spark, data_dir))
+
+
+def promotion_targeting_model(spark: SparkSession, data_dir: str, cutoff: str = "2026-07-01") -> DataFrame:
+    """How many extra orders each offer from the cutoff on would bring, as learned from the trials before it."""
+    offers, sales = (read_table(spark, data_dir, name) for name in ("promotion_offers", "trial_sales"))
+    return extra_orders(offers, sales, read_lines(spark, data_dir), cutoff)

@@ -101,6 +101,20 @@ TABLE_TYPES = {
     },
 }
 
+# The columns that jobs read from the tables of the promotion trials.
+TRIAL_TYPES = {
+    "promotion_offers": {
+        "offer_id": "bigint",
+        "customer_id": "string",
+        "promotion_code": "string",
+        "offered_on": "date",
+        "valid_until": "date",
+        "audience": "string",
+        "is_held_out": "boolean",
+    },
+    "trial_sales": {"order_no": "bigint", "order_date": "date", "customer_id": "string"},
+}
+
 
 def ddl(types: Mapping[str, str]) -> str:
     """The schema string that Spark's readers take."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillmart.operators.frames import union_all
-from tillmart.schema import TABLE_TYPES, ddl
+from tillmart.schema import TABLE_TYPES, TRIAL_TYPES, ddl
 from tillmart.sources.stamps import read_note, signature, write_note
 
 # A stream that has fallen behind catches up in batches of about this many bytes of input.
@@ -20,7 +20,7 @@ REPLACING = "_replacing"
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The input table ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
-    return spark.read.schema(ddl(TABLE_TYPES[name])).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(ddl((TABLE_TYPES | TRIAL_TYPES)[name])).parquet(f"{data_dir}/{name}.parquet")
 
 
 def table_version(spark: SparkSession, data_dir: str, name: str) -> str:
