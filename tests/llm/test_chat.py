@@ -31,11 +31,12 @@ def test_an_unclear_template_is_refused(closing):
 
 
 def test_events_fold_into_final_messages(spark):
+    stale, unknown = (0, "delta", None, "x"), [(0, "rating", None, "5"), (0, None, None, "?")]
     histories = [
         [(0, "message", "user", "Helo"), (0, "edit", None, "Hello")],
-        [(0, "message", "assistant", "B"), (1, "regenerate", None, ""), (0, "delta", None, "x"), (1, "delta", None, "Hi")],
+        [(0, "message", "assistant", "B"), (1, "regenerate", None, ""), stale, (1, "delta", None, "Hi")],
         [(0, "message", "user", "oops"), (0, "delete", None, None), (0, "delta", None, "late")],
-        [(None, "delta", "assistant", "ha"), (None, "delta", None, "ha"), (0, "rating", None, "5"), (0, None, None, "?")],
+        [(None, "delta", "assistant", "ha"), (None, "delta", None, "ha"), *unknown],
         [(0, "delete", None, None), (0, "message", None, None)],
     ]
     events = [(1, turn, 0, seq, *event) for turn, history in enumerate(histories) for seq, event in enumerate(history)]
@@ -66,7 +67,8 @@ def test_a_very_long_conversation_is_split_and_reads_back_whole(spark):
     everything = "".join(f"{role}\n{text}\n" for role, text in turns)
     learned = "".join(text for _, text in turns[1::2])
     digests = [hashlib.sha256(text.encode()).hexdigest() for text in (everything, learned)]
-    assert [row[:5] for row in transcript_digests(transcripts).collect()] == [(7, 3000, digests[0], len(learned), digests[1])]
+    (row,) = transcript_digests(transcripts).collect()
+    assert row[:5] == (7, 3000, digests[0], len(learned), digests[1])
 
 
 def test_an_empty_log(spark):

@@ -23,7 +23,8 @@ NAMED = (
 
 
 def extract(spark, rows):
-    pages = frame(spark, [(number, *row, "old") for number, row in enumerate(rows)], "n int, url string, html string, text string")
+    numbered = [(number, *row, "old") for number, row in enumerate(rows)]
+    pages = frame(spark, numbered, "n int, url string, html string, text string")
     return [row.text for row in with_main_text(pages, induce_wrappers(pages)).orderBy("n").collect()]
 
 
@@ -43,17 +44,23 @@ def test_blocks(markup, blocks):
 
 def test_alignment_keeps_order_and_skips_extra_nodes():
     seed = parse_page('<nav></nav><div class="a"><p></div><div class="b"><p></div>').shape
-    assert align(parse_page('<nav></nav><aside></aside><div class="b"><h2></h2><p></div>').shape, seed) == [0, 1, -1, 4, -1, 5]
+    shape = parse_page('<nav></nav><aside></aside><div class="b"><h2></h2><p></div>').shape
+    assert align(shape, seed) == [0, 1, -1, 4, -1, 5]
     assert set(align(parse_page("<table><tr><td><p>").shape, seed)) == {-1}
 
 
+def test_a_long_run_of_nameless_elements_keeps_its_text_but_not_its_nodes():
+    page = parse_page("<div>line</div>" * 10_000)
+    assert len(page.blocks) == 10_000 and len(page.shape) < 100
+
+
 def test_articles_are_found_with_and_without_telling_markup(spark):
     sites = [("a", UNNAMED, n) for n in (0, 1, 2, 3, *[4] * 30)] + [("b", NAMED, n) for n in range(3)]
     sites += [("alone", NAMED, 7), ("a", NAMED, 8)]
     rows, expected = [], []
     for host, template, n in sites:
-        parts = {"n": n, "title": f"Title {n}", "body": f"Story number {n} goes on and on.", "legal": "Terms apply. " * 40}
-        rows.append((f"https://{host}.example/{n}", template.format(**parts)))
+        parts = {"n": n, "title": f"Title {n}", "body": f"Story number {n} goes on and on."}
+        rows.append((f"https://{host}.example/{n}", template.format(legal="Terms apply. " * 40, **parts)))
         expected.append(f"{parts['title']}\n\n{parts['body']}\n\nEnd {n}")
     assert extract(spark, rows) == expected
 

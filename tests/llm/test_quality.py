@@ -44,7 +44,8 @@ def test_covering_recovers_planted_rules_despite_noise():
 
 
 def test_the_first_matching_rule_is_named(spark):
-    rules = [(Threshold("symbol_share", True, 0.5), Threshold("log_words", False, 9)), (Threshold("log_words", True, 1),)]
+    mostly_symbols = (Threshold("symbol_share", True, 0.5), Threshold("log_words", False, 9))
+    rules = [mostly_symbols, (Threshold("log_words", True, 1),)]
     rows = with_rule_verdicts(documents(spark, ["# # #", "a b c", "a"]), rules).collect()
     assert [row.rule for row in rows] == ["symbol_share > 0.5 and log_words <= 9", "log_words > 1", None]
 

@@ -47,7 +47,8 @@ def test_groups_match_brute_force(spark, sample_dir):
 
 def test_one_row_of_each_group_stays(spark):
     rows = [(5, "a b c d"), (3, "A  b c d"), (3, "A  b c d"), (8, None), (7, ""), (9, "other"), (None, "a b c d")]
-    docs = frame(spark, [(text, "mine", doc_id) for doc_id, text in rows], "text string, component_id string, doc_id long")
+    rows = [(text, "mine", doc_id) for doc_id, text in rows]
+    docs = frame(spark, rows, "text string, component_id string, doc_id long")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert [row[1:] for row in kept.orderBy("doc_id").collect()] == [("mine", doc_id) for doc_id in (None, 3, 7, 9)]

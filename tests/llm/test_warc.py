@@ -41,7 +41,8 @@ def altered(old, new):
 def test_a_damaged_record_is_reported_and_the_rest_read(damaged, error):
     large = random.Random(0).randbytes(100_000)
     records = list(read_records(io.BytesIO(resource(b"first") + damaged + resource(large) + damaged)))
-    assert [(r.get("payload"), r.get("error")) for r in records] == [(b"first", None), (None, error), (large, None), (None, error)]
+    outcomes = [(record.get("payload"), record.get("error")) for record in records]
+    assert outcomes == [(b"first", None), (None, error), (large, None), (None, error)]
     assert (records[1]["offset"], records[1]["length"]) == (len(resource(b"first")), len(damaged))
 
 
@@ -57,7 +58,8 @@ def test_round_trip_of_odd_pages(spark, tmp_path):
         member = Path(row.path.removeprefix("file:")).read_bytes()[row.offset :][: row.length]
         assert gzip.decompress(member).startswith(b"WARC/1.1\r\n")
     for with_content in (False, True):
-        assert read_archives(list_archives(spark, str(tmp_path), with_content)).where("error IS NULL").count() == len(rows)
+        listed = list_archives(spark, str(tmp_path), with_content)
+        assert read_archives(listed).where("error IS NULL").count() == len(rows)
 
 
 @pytest.mark.parametrize("htmls", [HTMLS, []], ids=["odd", "empty"])

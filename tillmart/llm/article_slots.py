@@ -33,8 +33,8 @@ def readable_chars(page: Page) -> dict[int, int]:
     furniture, articles = set(), _inside_articles(shape)
     for node, (label, parent) in enumerate(shape):
         # An element around the whole article, or around its title, is no furniture whatever it is called.
-        wraps_article = mains[node] or (2 * total[node] > total[0] and "header" not in label)
-        if parent in furniture or (FURNITURE.search(label) and not (titles[node] and (wraps_article or node in articles))):
+        is_central = mains[node] or node in articles or (2 * total[node] > total[0] and "header" not in label)
+        if parent in furniture or (FURNITURE.search(label) and not (titles[node] and is_central)):
             furniture.add(node)
     return {
         node: size

@@ -37,6 +37,9 @@ MARKUP = re.compile(
 NAMING_ATTRIBUTE = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 NAME = re.compile(r"[a-z][a-z_-]*")
 
+# Nameless siblings are told apart by their position up to here. A longer run is a list, and its rest shares a node.
+LAYOUT_SIBLINGS = 24
+
 # The label and the parent of each node. Parents come before their children, and the root is node 0.
 Shape = list[tuple[str, int]]
 
@@ -109,7 +112,8 @@ class _Builder:
         names = NAME.findall(" ".join(NAMING_ATTRIBUTE.findall(attributes)).lower()) if attributes else []
         label = " ".join([tag, *sorted(set(names))])
         _, parent, seen = self.open[-1]
-        seen[label] = 0 if names or tag in PROSE or tag == "section" else seen.get(label, 0) + 1
+        repeats = names or tag in PROSE or tag == "section"
+        seen[label] = 0 if repeats else min(seen.get(label, 0) + 1, LAYOUT_SIBLINGS)
         node = self.nodes.setdefault((parent, label, seen[label]), len(self.page.shape))
         if node == len(self.page.shape):
             self.page.shape.append((label, parent))

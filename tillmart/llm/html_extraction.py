@@ -97,8 +97,9 @@ def _roles(seeds: pa.Array, slots: pa.Array) -> pa.Array:
     templates, contents = [], []
     for seed, counted in zip(seeds.to_pylist(), slots.to_pylist()):
         constant = frozenset(slot["slot"] for slot in counted if slot["constant"])
+        weights = {slot["slot"]: slot["weight"] for slot in counted}
         templates.append(sorted(constant))
-        contents.append(sorted(article_nodes(_load(seed), {slot["slot"]: slot["weight"] for slot in counted}, constant)))
+        contents.append(sorted(article_nodes(_load(seed), weights, constant)))
     columns = [pa.array(nodes, pa.list_(pa.int32())) for nodes in (templates, contents)]
     return pa.StructArray.from_arrays(columns, ["template", "content"])
 
@@ -120,6 +121,7 @@ def _extract(htmls: pa.Array, wrappers: pa.Array) -> pa.Array:
         readable, key = readable_chars(page), (wrapper, *page.shape)
         if key not in aligned:
             aligned[key] = _wrapped_nodes(page.shape, wrapper) if wrapper else set()
-        kept = aligned[key] & readable.keys() or article_nodes(page.shape, slot_weights(page, readable)) & readable.keys()
+        kept = aligned[key] & readable.keys()
+        kept = kept or article_nodes(page.shape, slot_weights(page, readable)) & readable.keys()
         texts.append("\n\n".join(text for node, text in page.blocks if node in kept).encode())
     return pa.array(texts, pa.string())

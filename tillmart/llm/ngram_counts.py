@@ -22,8 +22,9 @@ from tillmart.llm.arrays import from_binary, offsets_of, run_starts, sort_with_o
 from tillmart.llm.scratch import materialize_and_free
 from tillmart.llm.token_blocks import Block
 
-REPORTS = "block long, shard long, small binary, large binary, keys binary"
-ANSWERS = "block long, shard long, small binary, large binary, owned binary, seen long, once long, twice long, mass long"
+COUNTS = "block long, shard long, small binary, large binary"
+REPORTS = f"{COUNTS}, keys binary"
+ANSWERS = f"{COUNTS}, owned binary, seen long, once long, twice long, mass long"
 
 # The counts kept per n-gram. The longest n-grams have only the first, and only words have the last.
 #   ADJUSTED     its occurrences if it is of the longest kind, else the distinct words seen before it

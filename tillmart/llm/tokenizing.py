@@ -58,6 +58,8 @@ def _cut(definition: str, capacity: int, end_id: int, batches: Iterator[pa.Recor
 
 def _encoder(tokenizer: Tokenizer):
     """A function from slices of texts to each slice's ids and the offsets of its texts among them."""
+    # Spark already runs one task per core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer.no_truncation()
     tokenizer.no_padding()
     splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
@@ -85,7 +87,6 @@ def _encode_distinct_words(
     tokenizer: Tokenizer, token_bytes: np.ndarray, slices: list[pa.Array]
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The same ids as ``_encode_texts`` for byte-level BPE, with each distinct word of all slices encoded once."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     words, first_words = zip(*map(_split_words, slices))
     encoded = pa.chunked_array(words).dictionary_encode().chunks
     word_ids = _encode_words(tokenizer, token_bytes, encoded[-1].dictionary.view(pa.string()))
