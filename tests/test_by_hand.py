@@ -71,7 +71,11 @@ EXPECTED = {
     "stored_payment_label_audit": ("true", "payment_method normal_label", [("upi", "UPI"), (None, None)]),
     "stored_monthly_series": ("metric = 'revenue'", "first_month last_month points", [("2020-01", None, [5.0, 0.0])]),
     "annual_summary": ("true", "order_year revenue orders_count lines_per_order", [(2025, 50.0, 2, 1.5)]),
-    "promotion_performance": ("true", "promotion_code revenue", [("NO PROMOTION CODE", 10.0), ("No Promotion Code", 40.0)]),
+    "promotion_performance": (
+        "true",
+        "promotion_code revenue",
+        [("NO PROMOTION CODE", 10.0), ("No Promotion Code", 40.0)],
+    ),
     "delivery_delay_hotspots": (
         "true",
         "store_id expected_delayed delay_ratio p90_days late_returned_value",

@@ -115,8 +115,8 @@ def join_by_range(
     scope whatever the rows ask for. The rows keep their own bounds.
     """
     keys, (earliest, latest) = [*BOUNDS, *facets], (1, 0) if span[0] is None else span
-    cut = {"first_month": F.greatest("first_month", F.lit(earliest)), "last_month": F.least("last_month", F.lit(latest))}
-    clamped = rows.withColumns({"_asked": F.struct(*BOUNDS), **cut})
+    first, last = F.greatest("first_month", F.lit(earliest)), F.least("last_month", F.lit(latest))
+    clamped = rows.withColumns({"_asked": F.struct(*BOUNDS), "first_month": first, "last_month": last})
     ranges = clamped.where("first_month <= last_month").select(keys).distinct()
     joined = join_with_nulls(clamped, answer(ranges), keys, how)
     return joined.withColumns({bound: F.col(f"_asked.{bound}") for bound in BOUNDS}).drop("_asked")

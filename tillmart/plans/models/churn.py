@@ -44,7 +44,8 @@ def churn_risks(sales: Sales) -> DataFrame:
             current = LogisticRegression(regParam=1e-3, tol=1e-4).fit(earlier).transform(current)
             risk = vector_to_array("probability")[1]
         outcome = F.when(F.col("step") > 0, F.col("label")).alias("is_churned")
-        return current.select("customer_id", F.lit(phase).alias("phase"), "cutoff_date", outcome, risk.alias("churn_risk"))
+        current = current.withColumns({"phase": F.lit(phase), "churn_risk": risk})
+        return current.select("customer_id", "phase", "cutoff_date", outcome, "churn_risk")
 
     return union_all(run_together(snapshots.sparkSession, (partial(scored, phase) for phase in PHASES)))
 

@@ -8,7 +8,7 @@ Lots are drawn within a month and audience. So outcomes are centred there and we
 from the share offered, which makes their sum an unbiased measure of the effect (Robinson, Econometrica 1988).
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmart.operators.frames import join_with_nulls
@@ -28,11 +28,12 @@ def extra_orders(offers: DataFrame, trial_sales: DataFrame, raw: DataFrame, cuto
     offers = offers.where("customer_id IS NOT NULL").withColumn("is_over", F.col("valid_until") < cutoff_day)
 
     known_from = F.trunc(F.least("offered_on", cutoff_day), "month")
-    activity = F.aggregate(
-        F.filter("months", lambda month: month["start"] < known_from),
-        F.lit(0.0),
-        lambda total, month: total + month["days"] * F.exp(F.months_between(month["start"], known_from) / MEMORY_MONTHS),
-    )
+    known = F.filter("months", lambda month: month["start"] < known_from)
+
+    def add_faded(total: Column, month: Column) -> Column:
+        return total + month["days"] * F.exp(F.months_between(month["start"], known_from) / MEMORY_MONTHS)
+
+    activity = F.aggregate(known, F.lit(0.0), add_faded)
     described = (
         offers.join(_customers(raw, sales), "customer_id", "left")
         .join(_orders_during(offers.where("is_over"), sales), "offer_id", "left")

@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.operators.measures import line_terms, sums
-from tillmart.operators.month_ranges import FACETS, RANGE_KEYS, join_by_range, match_months, matching_filters, month_span
+from tillmart.operators.month_ranges import (
+    FACETS,
+    RANGE_KEYS,
+    join_by_range,
+    match_months,
+    matching_filters,
+    month_span,
+)
 from tillmart.operators.sales import Sales
 from tillmart.plans.requests.routing import accepted
 
