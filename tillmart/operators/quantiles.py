@@ -1,16 +1,20 @@
 """Exact medians and quantiles by distributed selection.
 
 Spark's ``median`` gathers all distinct values of a column in one task. Here the values are counted, the
-counts are added up in buckets about 0.01% wide, and only the buckets that hold a wanted rank are sorted.
+counts are added up in buckets about 0.01% wide, and the buckets that hold a wanted rank are cut into slices in turn.
+Only the wanted slices are sorted. However closely the values lie, a slice has room for about a million doubles.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Buckets per factor of e. All amounts span fewer than 400,000 of them, and all doubles 12 million.
+# Buckets per factor of e. All amounts span fewer than 500,000 of them, and all doubles 24 million.
 BUCKET_RESOLUTION = 8192
+SLICES_PER_BUCKET = 2**20
+# Below the natural logarithm of every positive double.
+LOWEST_LOG = -746
 
 
 def known_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -24,30 +28,39 @@ def order_statistics(rows: DataFrame, columns: Sequence[str], ranks: Mapping[str
 
     A rank is a position in the sorted values, from 1, given as SQL over their number ``total``.
     """
-    # Declared non-null so that the join infers no filter, and both of its sides share one histogram.
-    bucket = f"zeroifnull(floor(signum(value) * log1p(abs(value)) * {BUCKET_RESOLUTION})) AS bucket"
-    histogram = known_values(rows, columns).groupBy("column_name", "value").count().selectExpr("*", bucket)
+    place = f"signum(value) * (ln(abs(value)) - ({LOWEST_LOG})) * {BUCKET_RESOLUTION * SLICES_PER_BUCKET}"
+    # Declared non-null so that the joins infer no filter, and all their sides share one histogram.
+    histogram = (
+        known_values(rows, columns)
+        .groupBy("column_name", "value")
+        .count()
+        .selectExpr("*", f"zeroifnull(floor({place})) AS slice")
+        .selectExpr("*", f"zeroifnull(slice div {SLICES_PER_BUCKET}) AS bucket")
+    )
     holds = {name: f"(below < {rank} AND {rank} <= below + count)" for name, rank in ranks.items()}
+    is_wanted = " OR ".join(holds.values())
+
+    def counted_before(part: str, *within: str) -> Column:
+        return F.sum("count").over(Window.partitionBy("column_name", *within).orderBy(part)) - F.col("count")
 
-    # The buckets are few, and so are the values in the wanted ones: each set is finished in a single task.
-    wanted_buckets = (
+    # Buckets, slices and values are each finished in a single task, and a broadcast holds one row per column and rank.
+    buckets = (
         histogram.groupBy("column_name", "bucket")
-        .agg(F.expr("sum(count) AS count"))
+        .agg(F.sum("count").alias("count"))
+        .coalesce(1)
+        .withColumns({"below": counted_before("bucket"), "total": F.expr("sum(count) OVER (PARTITION BY column_name)")})
+    )
+    slices = (
+        histogram.join(F.broadcast(buckets.where(is_wanted).drop("count")), ["column_name", "bucket"])
+        .groupBy("column_name", "bucket", "slice", "below", "total")
+        .agg(F.sum("count").alias("count"))
         .coalesce(1)
-        .selectExpr(
-            "*",
-            "sum(count) OVER (PARTITION BY column_name ORDER BY bucket) - count AS below",
-            "sum(count) OVER (PARTITION BY column_name) AS total",
-        )
-        .where(" OR ".join(holds.values()))
-        .drop("count")
+        .withColumn("below", F.col("below") + counted_before("slice", "bucket"))
     )
-    below_in_bucket = "sum(count) OVER (PARTITION BY column_name, bucket ORDER BY value) - count"
-    # The broadcast holds at most one row per column and rank.
     return (
-        histogram.join(F.broadcast(wanted_buckets), ["column_name", "bucket"])
+        histogram.join(F.broadcast(slices.where(is_wanted).drop("count")), ["column_name", "bucket", "slice"])
         .repartition(1)
-        .withColumn("below", F.expr(f"below + {below_in_bucket}"))
+        .withColumn("below", F.col("below") + counted_before("value", "slice"))
         .groupBy("column_name")
         .agg(*(F.expr(f"max(value) FILTER (WHERE {held}) AS {name}") for name, held in holds.items()))
     )
