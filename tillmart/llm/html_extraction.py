@@ -4,7 +4,8 @@ The commonest tree among a host's pages is its seed. Every other tree of the hos
 tree matching, and the texts that meet in each of its nodes are counted over all pages. A node whose text hardly ever
 changes is template. The others are slots, and the wrapper names those that hold the article.
 
-Pages are parsed where they are read, and only hashes of their texts are aggregated, so no task gathers a host.
+Pages are parsed where they are read, only hashes of their texts are aggregated, and a large host is salted when its
+pages fetch their wrapper. So no task gathers a host.
 """
 
 import json
@@ -19,6 +20,8 @@ from tillmart.llm.article_slots import article_nodes, readable_chars, slot_weigh
 from tillmart.llm.columns import over_texts, url_host, with_fields
 from tillmart.llm.dom import Shape, parse_page
 from tillmart.llm.tree_matching import UNMATCHED, align
+from tillmart.operators.frames import computed_once
+from tillmart.operators.hot_keys import HOT_WIDE_ROWS, salted_lookup
 from tillmart.sources.workspace import materialize
 
 OUTLINE = "shape string, texts array<struct<node: int, digest: long, weight: double>>"
@@ -35,16 +38,18 @@ def induce_wrappers(pages: DataFrame, constant_share: float = 0.8) -> DataFrame:
     sources = pages.select(url_host("url").alias("host"), F.col("html").alias("text")).where("host != ''")
     outlines = materialize(with_fields(sources, over_texts(_outline, OUTLINE)).drop("text").distinct(), "outlines")
 
-    shapes = outlines.groupBy("host", "shape").count()
+    shapes = materialize(outlines.groupBy("host", "shape").count(), "shapes")
     commonest = F.max(F.struct("count", (-F.length("shape")).alias("brevity"), "shape"))["shape"]
     seeds = shapes.groupBy("host").agg(commonest.alias("seed"), F.sum("count").alias("n_pages")).where("n_pages > 1")
     seeds = materialize(seeds, "seeds")
-    partners = F.arrow_udf(_partners, "array<int>")("shape", "seed").alias("partners")
-    alignments = materialize(shapes.join(seeds, "host").select("host", "shape", partners), "alignments")
+    seeded = salted_lookup(shapes, F.col("host"), seeds, "site", HOT_WIDE_ROWS).where("site IS NOT NULL")
+    partners = F.arrow_udf(_partners, "array<int>")("shape", "site.seed")
+    tree = F.sha2(F.concat_ws("/", "host", "shape"), 256)
+    alignments = materialize(seeded.select(tree.alias("tree"), partners.alias("partners")), "alignments")
 
     slots = (
-        outlines.join(alignments, ["host", "shape"])
-        .select("host", "partners", F.inline("texts"))
+        salted_lookup(outlines, tree, alignments, "alignment")
+        .select("host", "alignment.partners", F.inline("texts"))
         .groupBy("host", F.expr("partners[node] AS slot"), "digest")
         .agg(F.count("*").alias("pages"), F.max("weight").alias("weight"))
         .where(F.col("slot") != UNMATCHED)
@@ -67,10 +72,9 @@ def with_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
     or does not fit it, is taken as a template in which everything varies. Null html, and a page without an article,
     give an empty text. Repeated rows stay.
     """
-    wrappers = wrappers.select(F.col("host").alias("_host"), F.to_json(F.struct("seed", "content")).alias("_wrapper"))
-    joined = pages.join(wrappers, url_host(pages["url"]) == wrappers["_host"], "left")
-    text = F.arrow_udf(_extract, "string")(pages["html"], wrappers["_wrapper"])
-    return joined.withColumn("text", F.explode(F.array(text))).drop(wrappers["_host"], wrappers["_wrapper"])
+    wrappers = wrappers.select("host", F.to_json(F.struct("seed", "content")).alias("wrapper"))
+    wrapped = salted_lookup(pages, url_host("url"), wrappers, "text", HOT_WIDE_ROWS)
+    return wrapped.withColumn("text", computed_once(F.arrow_udf(_extract, "string")("html", "text.wrapper")))
 
 
 def _load(shape: str) -> Shape:

@@ -6,7 +6,8 @@ path is drawn from a beta distribution around its host's share, and the host's f
 tightly is estimated from the corpus, by the method of moments. So a site with few documents stays near the global
 prior, a large one speaks for itself, and where sites do not differ they get no say.
 
-Sites are summed up with partial aggregation; only single rows of moments reach the driver.
+Sites are summed up with partial aggregation, and only single rows of moments are collected. A large site is salted
+when its documents fetch their prior.
 """
 
 from dataclasses import dataclass
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.llm.text_statistics import COUNTS, SIGNALS, labelled_signals, signal, with_text_counts
+from tillmart.operators.hot_keys import HOT_WIDE_ROWS, salted_lookup
 from tillmart.sources.workspace import materialize
 
 RIDGE = 0.3
@@ -82,12 +84,12 @@ def with_pooled_quality(scored: DataFrame, host: Column, path: Column, min_score
     paths = materialize(paths.agg(F.count("*").cast("double").alias("n"), F.sum("text_score").alias("good")), "paths")
     priors, path_strength = _path_priors(paths)
 
-    others = priors["good"] - scored["text_score"], priors["n"] - 1
-    prior = _clamped(_shrunk(*others, priors["host_share"], path_strength))
-    score = F.when(scored["evidence"].isNull(), 0.0).otherwise(_chance(scored["evidence"] + F.log(prior / (1 - prior))))
-    added = {"site_prior": F.when(scored["evidence"].isNotNull(), prior), "score": score, "kept": score >= min_score}
-    joined = scored.join(priors, site == priors["_site"], "left").withColumns(added)
-    return joined.drop(*(priors[name] for name in priors.columns))
+    sums, evidence = F.col("site_prior"), F.col("evidence")
+    others = sums["good"] - F.col("text_score"), sums["n"] - 1
+    prior = _clamped(_shrunk(*others, sums["host_share"], path_strength))
+    score = F.when(evidence.isNull(), 0.0).otherwise(_chance(evidence + F.log(prior / (1 - prior))))
+    added = {"site_prior": F.when(evidence.isNotNull(), prior), "score": score, "kept": score >= min_score}
+    return salted_lookup(scored, site, priors, "site_prior", HOT_WIDE_ROWS).withColumns(added)
 
 
 def _path_priors(paths: DataFrame) -> tuple[DataFrame, float]:
@@ -102,7 +104,7 @@ def _path_priors(paths: DataFrame) -> tuple[DataFrame, float]:
     path_strength = _prior_strength(paths.selectExpr("n", "good", "host_n", "host_good / host_n"))
     rest = F.col("host_good") - F.col("good"), F.col("host_n") - F.col("n")
     host_share = _shrunk(*rest, F.lit(share), host_strength).alias("host_share")
-    return materialize(paths.select(F.col("site").alias("_site"), "n", "good", host_share), "priors"), path_strength
+    return materialize(paths.select("site", "n", "good", host_share), "priors"), path_strength
 
 
 def _prior_strength(groups: DataFrame) -> float:

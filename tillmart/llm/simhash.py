@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tillmart.llm.arrays import text_bytes
 from tillmart.llm.columns import over_texts, with_fields
 from tillmart.operators.components import connected_components
+from tillmart.operators.hot_keys import salted_lookup
 from tillmart.sources.workspace import materialize
 
 BITS = 64
@@ -47,15 +48,17 @@ def near_duplicate_groups(
     linked like any others. The component is the smallest id that links reach, and null only if all those are null.
     """
     stamped = materialize(with_fingerprint(docs.select("doc_id", "text"), shingle_words).drop("text"), "fingerprints")
-    distinct = materialize(stamped.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct")
+    distinct = stamped.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
+    distinct = materialize(distinct, "distinct")
     labels = connected_components(close_pairs(distinct.select("fingerprint"), max_distance))
 
     linked = materialize(labels.withColumnRenamed("node", "fingerprint").join(distinct, "fingerprint"), "linked")
-    linked = linked.join(linked.groupBy("component").agg(F.min("first_id").alias("component_id")), "component")
-    groups = distinct.join(linked.select("fingerprint", "component_id"), "fingerprint", "left")
-    groups = groups.select("fingerprint", F.coalesce("component_id", "first_id").alias("component_id"))
-    # With both sides stored, adaptive execution is free to split the rows of a very common fingerprint.
-    return stamped.join(materialize(groups, "groups"), "fingerprint").select("doc_id", "fingerprint", "component_id")
+    firsts = materialize(linked.groupBy("component").agg(F.min("first_id").alias("first_id")), "firsts")
+    near = salted_lookup(linked, F.col("component"), firsts, "group").select("fingerprint", "group.first_id")
+    equal = distinct.where("copies > 1").join(linked, "fingerprint", "anti").select("fingerprint", "first_id")
+    # Most documents are alone in their group, and need no row to look up.
+    grouped = salted_lookup(stamped, F.col("fingerprint"), materialize(near.union(equal), "groups"), "group")
+    return grouped.select("doc_id", "fingerprint", F.coalesce("group.first_id", "doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(

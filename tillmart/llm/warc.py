@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tillmart.llm.arrays import record_batches
 from tillmart.llm.columns import arrow_schema
 from tillmart.llm.warc_format import encode_record, labelled_digest, read_records
+from tillmart.operators.hot_keys import salted_lookup
 from tillmart.sources.workspace import materialize
 
 MANIFEST = "path string, n_records long, n_bytes long"
@@ -93,16 +94,17 @@ def resolve_revisits(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     records = materialize(records.drop("original"), "warc-records")
     responses = records.where("record_type = 'response'").dropDuplicates(["record_id"])
-    responses = materialize(responses.select(F.struct("record_id", F.struct(*columns)).alias("original")), "responses")
-    joined = records.join(responses, F.coalesce("refers_to_id", "record_id") == F.col("original.record_id"), "left")
-    return joined.withColumn("original", F.col("original.col2"))
+    responses = materialize(responses.select("record_id", F.struct(*columns).alias("wanted")), "responses")
+    resolved = salted_lookup(records, F.coalesce("refers_to_id", "record_id"), responses, "original")
+    return resolved.withColumn("original", F.col("original.wanted"))
 
 
 def _revisits(captures: DataFrame, min_bytes: int) -> DataFrame:
     large = materialize(captures.where(F.length("payload") >= min_bytes).select("page_id", "digest"), "digests")
     groups = large.groupBy("digest").agg(F.max("page_id").alias("original_id"), F.count("*").alias("copies"))
     originals = materialize(groups.where("copies > 1").drop("copies"), "originals")
-    return materialize(large.join(originals, "digest").where("page_id != original_id").distinct(), "revisits")
+    copies = salted_lookup(large, F.col("digest"), originals, "found").select("page_id", "digest", "found.original_id")
+    return materialize(copies.where("page_id != original_id").distinct(), "revisits")
 
 
 def _encode_capture(capture: dict, crawl: uuid.UUID, date: str, level: int) -> bytes:
