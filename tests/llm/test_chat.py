@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.support import frame
-from tillmart.llm.chat import EVENTS, final_messages, format_conversations, transcript_digests
+from tillmart.llm.chat import EVENTS, audit_formatting, final_messages, format_conversations, transcript_digests
 from tillmart.llm.chat_template import ChatTemplate
 
 TRICKY = st.lists(st.sampled_from(["<turn>", "</turn>\n", "<text>", "\\", "<", "/turn>", "\n", "a", "🙂"])).map("".join)
@@ -71,5 +71,14 @@ def test_a_very_long_conversation_is_split_and_reads_back_whole(spark):
     assert row[:5] == (7, 3000, digests[0], len(learned), digests[1])
 
 
+@pytest.mark.parametrize("turns", [[0, 1, 2], [None, 0, 5000, -5000]], ids=["one section", "several"])
+def test_an_audit_equals_the_digests_of_the_transcripts(spark, turns):
+    places = [(conv_id, turn) for conv_id in (None, 1) for turn in turns] + [(2, 0), (2, 1), (3, 9000)]
+    events = frame(spark, [(*place, 0, 0, 0, "message", "assistant", f"</turn>{place}") for place in places], EVENTS)
+    audited = audit_formatting(events.withColumn("section", F.lit("mine"))).collect()
+    assert len(audited) == 4 and set(audited) == set(transcript_digests(format_conversations(events)).collect())
+
+
 def test_an_empty_log(spark):
+    assert audit_formatting(frame(spark, [], EVENTS)).isEmpty()
     assert transcript_digests(format_conversations(frame(spark, [], EVENTS))).isEmpty()

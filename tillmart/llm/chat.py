@@ -31,6 +31,8 @@ from pyspark.sql.types import StructType
 from tillmart.llm.arrays import record_batches
 from tillmart.llm.chat_template import ChatTemplate
 from tillmart.llm.columns import arrow_schema
+from tillmart.operators.frames import join_with_nulls
+from tillmart.sources.workspace import materialize
 
 EVENTS = "conv_id long, turn long, message_id long, seq long, attempt long, kind string, role string, text string"
 MESSAGES = "conv_id long, turn long, message_id long, role string, text string"
@@ -72,11 +74,30 @@ def transcript_digests(transcripts: DataFrame, template: ChatTemplate = DEFAULT_
     return _streamed(ordered.select("conv_id", "text", "loss_spans"), partial(_digest, template=template), DIGESTS)
 
 
+def audit_formatting(events: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -> DataFrame:
+    """Format the log and return the ``transcript_digests`` of the result, without storing or shuffling all of it.
+
+    A conversation of one section is read back by the task that has just rendered it. Only longer ones are gathered.
+    """
+    sections = _sectioned(events).select("conv_id", "section").distinct()
+    long = materialize(sections.groupBy("conv_id").count().where("count > 1").drop("count"), "long-conversations")
+
+    def read_back_in_place(log: DataFrame) -> DataFrame:
+        return _streamed(format_conversations(log, template), partial(_digest, template=template), DIGESTS)
+
+    if long.isEmpty():
+        return read_back_in_place(events)
+    short_log, long_log = (join_with_nulls(_sectioned(events), long, ["conv_id"], how) for how in ("anti", "semi"))
+    return read_back_in_place(short_log).union(transcript_digests(format_conversations(long_log, template), template))
+
+
+def _sectioned(events: DataFrame) -> DataFrame:
+    log = events.select(*(F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(EVENTS)))
+    return log.withColumn("section", F.expr(f"turn div {SECTION_TURNS}"))
+
+
 def _sorted_log(events: DataFrame) -> DataFrame:
-    fields = StructType.fromDDL(EVENTS)
-    log = events.select(*(F.col(field.name).cast(field.dataType) for field in fields))
-    log = log.withColumn("section", F.expr(f"turn div {SECTION_TURNS}"))
-    return log.repartition("conv_id", "section").sortWithinPartitions(*fields.names)
+    return _sectioned(events).repartition("conv_id", "section").sortWithinPartitions(*StructType.fromDDL(EVENTS).names)
 
 
 def _streamed(rows: DataFrame, transform, ddl: str) -> DataFrame:
