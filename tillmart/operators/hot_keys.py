@@ -21,19 +21,22 @@ def hot_keys(counts: DataFrame, total_rows: int) -> DataFrame | None:
     return None if hot.isEmpty() else F.broadcast(hot)
 
 
-def salted_lookup(rows: DataFrame, key: Column, table: DataFrame, name: str, hot_rows: int = HOT_ROWS) -> DataFrame:
+def salted_lookup(
+    rows: DataFrame, key: Column, table: DataFrame, name: str, hot_rows: int = HOT_ROWS, counts: DataFrame | None = None
+) -> DataFrame:
     """Add or replace the struct ``name``: the row of ``table`` whose first column equals ``key``, or null if none does.
 
     ``table`` has one row per key and should be stored, so that Spark broadcasts it if it is small. If it is not, a
     key with over ``hot_rows`` rows is dealt to several tasks, each with its own copy of the table's row. The keys
-    are counted first, so they should be cheap to read.
+    are counted first, unless ``counts`` already holds them as (key, rows).
     """
     prefix = "_" * (1 + max(map(len, [name, *rows.columns])))
     hot_key, salts, salt, entry_key, entry_salt, entry = (f"{prefix}{number}" for number in range(6))
     entries = table.select(table[0].alias(entry_key), F.struct("*").alias(entry))
     matches = key == F.col(entry_key)
 
-    if (hot := _salt_counts(rows.select(key.alias("key")), hot_rows)) is not None:
+    counts = rows.groupBy(key.alias("key")).count() if counts is None else counts.toDF("key", "count")
+    if (hot := _salt_counts(counts, hot_rows)) is not None:
         hot = F.broadcast(hot.toDF(hot_key, salts))
         n_salts = F.coalesce(salts, F.lit(1))
         copies = entries.join(hot, F.col(entry_key) == F.col(hot_key), "left")
@@ -46,12 +49,11 @@ def salted_lookup(rows: DataFrame, key: Column, table: DataFrame, name: str, hot
     return rows.join(entries, matches, "left").withColumn(name, F.col(entry)).drop(salt, entry_key, entry_salt, entry)
 
 
-def _salt_counts(keys: DataFrame, hot_rows: int) -> DataFrame | None:
+def _salt_counts(counts: DataFrame, hot_rows: int) -> DataFrame | None:
     """How many tasks each hot ``key`` needs, null included; ``None`` if no key is hot.
 
     At most ``MAX_HOT_KEYS`` are listed. Any other key has less than one in that many of the rows, and joins unsalted.
     """
-    counts = keys.groupBy("key").count().where(F.col("count") > hot_rows)
-    hottest = counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
+    hottest = counts.where(F.col("count") > hot_rows).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
     hot = materialize(hottest.select("key", F.ceil(F.col("count") / hot_rows).alias("salts")), "hot-keys")
     return None if hot.isEmpty() else hot
