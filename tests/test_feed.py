@@ -98,3 +98,30 @@ def test_a_crash_while_months_are_replaced_loses_nothing(spark, tmp_path, monkey
         patch.setattr("tillmart.sources.tables.write_months", crash_with_march_gone)
         ledger.merge_feed(feed(spark, message(2, transaction_id="T9")), path)
     assert rows_of(ledger.read_ledger(spark, path), "transaction_id") == [("T1",), ("T2",), ("T3",), ("T9",)]
+
+
+def test_figures_follow_the_ledger_without_any_earlier_message(spark, tmp_path):
+    ledger_path, path = str(tmp_path / "ledger"), str(tmp_path / "figures")
+    ledger.open_ledger(frame(spark, [*HISTORY, line(transaction_id="T4")]), ledger_path)
+    monthly.open_figures(frame(spark, [*HISTORY, line(transaction_id="T4")]), path)
+    february = data_files(f"{path}/current/year_month=2025-02")
+
+    ledger.merge_feed(feed(spark, MOVES_JANUARY_TO_APRIL), ledger_path)
+    assert monthly.follow_ledger(spark, ledger_path, path) == ["2025-01", "2025-04"]
+    ledger.merge_feed(feed(spark, message(2, "void", transaction_id="T4")), ledger_path)
+    assert monthly.follow_ledger(spark, ledger_path, path) == ["2025-03"]
+    assert monthly.follow_ledger(spark, ledger_path, path) == []
+    assert rows_of(monthly.read_figures(spark, path), "year_month", "revenue", "is_restated", "revenue_before") == [
+        ("2025-02", 10, False, 10),
+        ("2025-03", 10, True, 20),
+        ("2025-04", 25, True, 0),
+    ]
+    assert february and data_files(f"{path}/current/year_month=2025-02") == february
+
+
+@pytest.mark.parametrize("folder", ["sample_dir", "odd_dir", "empty_dir"])
+def test_figures_taken_from_a_ledger_match_their_definition(spark, tmp_path, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    feed_upsert(spark, data_dir, str(tmp_path))
+    figures = incremental_monthly_refresh(spark, data_dir, str(tmp_path))
+    assert_matches_definition("incremental_monthly_refresh", figures, data_dir)

@@ -13,11 +13,20 @@ from tillmart.functions.months import year_month
 from tillmart.operators.dedupe import latest, row_hash
 from tillmart.operators.hot_keys import hot_keys
 from tillmart.schema import LINE_COLUMNS, TABLE_TYPES, ddl
-from tillmart.sources.stamps import read_note, write_note
-from tillmart.sources.tables import gathered_by_month, months_in, no_rows, read_months, replace_months, write_months
+from tillmart.sources.stamps import partition_signatures, read_note, write_note
+from tillmart.sources.tables import (
+    finish_replacement,
+    gathered_by_month,
+    months_in,
+    no_rows,
+    read_months,
+    replace_months,
+    write_months,
+)
 from tillmart.sources.workspace import materialize
 
 FEED_TYPES = TABLE_TYPES["transaction_feed"]
+STORED_SCHEMA = ddl(FEED_TYPES | {"year_month": "string"})
 
 # Orders the messages about one transaction. Opening rows have nulls here, which sort first.
 VERSION = ("sent_at", "feed_id")
@@ -92,5 +101,16 @@ def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     return _stored_rows(spark, path).where(IS_LIVE).selectExpr(*LINE_COLUMNS, "feed_id")
 
 
+def read_ledger_months(spark: SparkSession, path: str, months: list[str]) -> DataFrame:
+    """The current lines of some months, with their ``year_month`` and ``feed_id``. No other month's files are read."""
+    return _stored_rows(spark, path).where(IS_LIVE).where(F.col("year_month").isin(months))
+
+
+def month_versions(spark: SparkSession, path: str) -> dict[str, str]:
+    """For each month, a text that changes whenever the month is rewritten."""
+    finish_replacement(spark, path, STORED_SCHEMA)
+    return partition_signatures(spark, path, "year_month")
+
+
 def _stored_rows(spark: SparkSession, path: str) -> DataFrame:
-    return read_months(spark, path, ddl(FEED_TYPES | {"year_month": "string"}))
+    return read_months(spark, path, STORED_SCHEMA)

@@ -1,14 +1,23 @@
 """Stored monthly figures, one partition per month, that the feed restates month by month."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmart.functions.months import year_month
 from tillmart.operators.measures import columns_behind, summarize
 from tillmart.operators.sales import Sales
-from tillmart.plans.feed.ledger import IS_LIVE, VERSION, newest_messages, with_year_month
+from tillmart.plans.feed.ledger import (
+    IS_LIVE,
+    VERSION,
+    month_versions,
+    newest_messages,
+    read_ledger_months,
+    with_year_month,
+)
 from tillmart.schema import ddl
-from tillmart.sources.stamps import keep_current
+from tillmart.sources.stamps import keep_current, read_note, write_note
 from tillmart.sources.tables import months_in, read_months, replace_months, write_months
 from tillmart.sources.workspace import materialize
 
@@ -22,6 +31,9 @@ FIGURE_TYPES = {
 }
 STORED_TYPES = {"year_month": "string"} | FIGURE_TYPES | {"is_restated": "boolean", "revenue_before": "double"}
 
+# The note that holds the version of each month of the ledger which the figures reflect.
+FOLLOWED = "_followed"
+
 
 def _figures(sales: Sales) -> DataFrame:
     return summarize(sales, ["year_month"], list(FIGURE_TYPES))
@@ -72,6 +84,41 @@ def restate(raw: DataFrame, feed: DataFrame, path: str) -> list[str]:
     return months
 
 
+def follow_ledger(spark: SparkSession, ledger_path: str, path: str) -> list[str]:
+    """Bring the figures in line with a ledger that was opened from the same lines, and return the months rewritten.
+
+    Needs neither the history nor any message: it reads the months of the ledger that have changed since the last
+    call, however many merges lie between. Their versions are noted last, so a call that is cut off can be repeated.
+    """
+    current, versions = f"{path}/current", month_versions(spark, ledger_path)
+    followed = json.loads(read_note(spark, current, FOLLOWED) or "{}")
+    known = {*versions, *followed, *months_in(read_figures(spark, path))}
+    changed = sorted(month for month in known if month not in followed or followed[month] != versions.get(month))
+    if not changed:
+        return []
+
+    restated = materialize(_ledger_figures(read_ledger_months(spark, ledger_path, changed), path), "restated")
+    stored = read_figures(spark, path).where(F.col("year_month").isin(changed))
+    if months := sorted(months_in(restated.subtract(stored), stored.subtract(restated))):
+        replace_months(restated.where(F.col("year_month").isin(months)), current, months)
+    write_note(spark, current, json.dumps(versions), FOLLOWED)
+    return months
+
+
+def _ledger_figures(lines: DataFrame, path: str) -> DataFrame:
+    """A month of the ledger is restated if it holds a line from the feed or has lost one of its opening lines."""
+    fed = lines.groupBy("year_month").agg(F.count("feed_id").alias("fed_lines"))
+    opening = _opening(lines.sparkSession, path).selectExpr("year_month", "struct(line_count, revenue) AS opening")
+    return (
+        _figures(Sales.from_columns(lines))
+        .join(fed, "year_month")
+        .join(opening, "year_month", "left")
+        .withColumn("is_restated", F.expr("fed_lines > 0 OR line_count IS DISTINCT FROM opening.line_count"))
+        .withColumn("revenue_before", F.zeroifnull("opening.revenue"))
+        .select(*STORED_TYPES)
+    )
+
+
 def read_figures(spark: SparkSession, path: str) -> DataFrame:
     return read_months(spark, f"{path}/current", ddl(STORED_TYPES)).select(*STORED_TYPES)
 

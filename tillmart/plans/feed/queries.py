@@ -20,9 +20,18 @@ def feed_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 
 def incremental_monthly_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the history's monthly figures once, restate just the months that the feed changes, and return all."""
-    path = Warehouse.at(spark, output_dir).monthly_path
-    raw = read_lines(spark, data_dir)
+    """Store the history's monthly figures once, restate just the months that the feed changes, and return all.
+
+    In a warehouse that keeps a ledger, the feed is merged there and the figures follow the ledger's changed months,
+    so the feed need hold only new messages. Without a ledger, it must hold all messages since the opening.
+    """
+    warehouse = Warehouse.at(spark, output_dir)
+    path = warehouse.monthly_path
+    raw, feed = read_lines(spark, data_dir), read_table(spark, data_dir, "transaction_feed")
     monthly.keep_figures_open(raw, table_version(spark, data_dir, "transaction_lines"), path)
-    monthly.restate(raw, read_table(spark, data_dir, "transaction_feed"), path)
+    if ledger.is_open(spark, warehouse.ledger_path):
+        ledger.merge_feed(feed, warehouse.ledger_path)
+        monthly.follow_ledger(spark, warehouse.ledger_path, path)
+    else:
+        monthly.restate(raw, feed, path)
     return monthly.read_figures(spark, path)

@@ -7,7 +7,7 @@ from collections import defaultdict
 from collections.abc import Callable
 from threading import Lock
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BUILT_FROM = "_built_from"
@@ -18,9 +18,13 @@ _BUILDING = defaultdict(Lock)
 
 def signature(spark: SparkSession, path: str) -> str:
     """A text that changes when a file under ``path`` is added, removed or rewritten. No file is opened."""
-    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-    count, mixed = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
-    return f"{count}-{(mixed or 0) % 2**64:016x}"
+    return _files(spark, path).agg(_signature()).first()[0]
+
+
+def partition_signatures(spark: SparkSession, path: str, column: str) -> dict[str, str]:
+    """A ``signature`` for each value of the column by which the table at ``path`` is partitioned."""
+    value = F.regexp_extract("path", f"/{column}=([^/]*)/[^/]*$", 1)
+    return dict(_files(spark, path).where(value != "").groupBy(value).agg(_signature()).collect())
 
 
 def read_note(spark: SparkSession, folder: str, name: str = BUILT_FROM) -> str | None:
@@ -53,6 +57,15 @@ def keep_current(spark: SparkSession, folder: str, source: str, build: Callable[
             write_note(spark, folder, source)
 
 
+def _files(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+
+
+def _signature() -> Column:
+    mixed = F.zeroifnull(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
+    return F.format_string("%d-%016x", F.count("*"), mixed)
+
+
 def _locate(spark: SparkSession, location: str) -> tuple:
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
