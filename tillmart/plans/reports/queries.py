@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmart.plans.inputs import read_sales
-from tillmart.plans.reports import operations, periods, promotions, returns, shares
-from tillmart.sources.tables import read_lines
+from tillmart.plans.reports import operations, periods, promotions, returns, shares, trials
+from tillmart.sources.tables import read_lines, read_table
 
 
 def annual_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +67,12 @@ def promotion_incremental_revenue(spark: SparkSession, data_dir: str) -> DataFra
     return promotions.incremental_revenue(read_sales(spark, data_dir))
 
 
+def promotion_trial_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders, revenue and profit that each code's offers caused, against the customers held out by lot."""
+    offers, sales = (read_table(spark, data_dir, name) for name in ("promotion_offers", "trial_sales"))
+    return trials.trial_effects(offers, sales)
+
+
 def delivery_delay_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which stores deliver late more often than their shipping method and season explain, and what that costs."""
     return returns.delay_hotspots(read_sales(spark, data_dir))

@@ -112,7 +112,16 @@ TRIAL_TYPES = {
         "audience": "string",
         "is_held_out": "boolean",
     },
-    "trial_sales": {"order_no": "bigint", "order_date": "date", "customer_id": "string"},
+    "trial_sales": {
+        "sale_id": "bigint",
+        "order_no": "bigint",
+        "order_date": "date",
+        "customer_id": "string",
+        "quantity": "int",
+        "unit_price": MONEY,
+        "sales_amount": MONEY,
+        "profit": MONEY,
+    },
 }
 
 
