@@ -102,9 +102,10 @@ def resolve_revisits(records: DataFrame, columns: Sequence[str]) -> DataFrame:
 def _revisits(captures: DataFrame, min_bytes: int) -> DataFrame:
     large = materialize(captures.where(F.length("payload") >= min_bytes).select("page_id", "digest"), "digests")
     groups = large.groupBy("digest").agg(F.max("page_id").alias("original_id"), F.count("*").alias("copies"))
-    originals = materialize(groups.where("copies > 1").drop("copies"), "originals")
-    copies = salted_lookup(large, F.col("digest"), originals, "found").select("page_id", "digest", "found.original_id")
-    return materialize(copies.where("page_id != original_id").distinct(), "revisits")
+    originals = materialize(groups.where("copies > 1"), "originals")
+    copies = salted_lookup(large, F.col("digest"), originals, "found", counts=originals.select("digest", "copies"))
+    revisits = copies.select("page_id", "digest", "found.original_id").where("page_id != original_id")
+    return materialize(revisits.distinct(), "revisits")
 
 
 def _encode_capture(capture: dict, crawl: uuid.UUID, date: str, level: int) -> bytes:
