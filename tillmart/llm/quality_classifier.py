@@ -71,25 +71,27 @@ def with_evidence(docs: DataFrame, classifier: QualityClassifier) -> DataFrame:
 def with_pooled_quality(scored: DataFrame, host: Column, path: Column, min_score: float = 0.5) -> DataFrame:
     """Combine the evidence of ``with_evidence`` with what the other documents of a site say.
 
-    Adds or replaces ``site_prior``, the posterior ``score`` and ``kept``. The input is stored once, so drop the
-    columns that are not needed first. For web pages, pass ``url_host`` and ``url_section`` of their URL.
+    Adds or replaces ``site_prior``, the posterior ``score`` and ``kept``. The input is read twice, once for the
+    sites' sums, and no copy of it is stored. For web pages, pass ``url_host`` and ``url_section`` of their URL.
 
     No document counts towards its own prior, and no path towards the host's share that it is shrunk to. A null
     host or path is a site like any other. A row without evidence scores 0 and counts for no site. Repeated rows
     all count and all stay. A score equal to ``min_score`` is kept.
     """
-    scored = materialize(scored, "evidence")
     site = F.struct(host.alias("host"), path.alias("path"))
-    paths = scored.where(F.col("text_score").isNotNull()).select(site.alias("site"), "text_score").groupBy("site")
-    paths = materialize(paths.agg(F.count("*").cast("double").alias("n"), F.sum("text_score").alias("good")), "paths")
-    priors, path_strength = _path_priors(paths)
+    paths = scored.groupBy(site.alias("site")).agg(
+        F.count("*").alias("rows"), F.count("text_score").cast("double").alias("n"), F.sum("text_score").alias("good")
+    )
+    paths = materialize(paths, "paths")
+    priors, path_strength = _path_priors(paths.where("n > 0"))
+    pooled = salted_lookup(scored, site, priors, "site_prior", HOT_WIDE_ROWS, paths.select("site", "rows"))
 
     sums, evidence = F.col("site_prior"), F.col("evidence")
     others = sums["good"] - F.col("text_score"), sums["n"] - 1
     prior = _clamped(_shrunk(*others, sums["host_share"], path_strength))
     score = F.when(evidence.isNull(), 0.0).otherwise(_chance(evidence + F.log(prior / (1 - prior))))
     added = {"site_prior": F.when(evidence.isNotNull(), prior), "score": score, "kept": score >= min_score}
-    return salted_lookup(scored, site, priors, "site_prior", HOT_WIDE_ROWS).withColumns(added)
+    return pooled.withColumns(added)
 
 
 def _path_priors(paths: DataFrame) -> tuple[DataFrame, float]:

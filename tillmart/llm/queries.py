@@ -14,7 +14,7 @@ from tillmart.llm.quality_rules import fit_decision_list, with_rule_verdicts
 from tillmart.llm.simhash import near_duplicate_groups
 from tillmart.llm.tokenizing import default_tokenizer, token_pieces
 from tillmart.llm.warc import read_archives, resolve_revisits, write_archives
-from tillmart.sources.workspace import new_folder
+from tillmart.sources.workspace import materialize, new_folder
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +28,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that each document is good. Its source stands for its host, and its language for the path there."""
     docs = read_corpus(spark, data_dir).select("doc_id", "text", "source", "lang")
     scored = with_evidence(docs, fit_quality_classifier(docs, training_labels(spark, data_dir)))
-    pooled = with_pooled_quality(scored.drop("text"), host=F.col("source"), path=F.col("lang"))
+    pooled = with_pooled_quality(materialize(scored.drop("text"), "evidence"), host=F.col("source"), path=F.col("lang"))
     return pooled.select("doc_id", held_out("quality"), "text_score", "site_prior", "score", "kept")
 
 
