@@ -57,7 +57,8 @@ def near_duplicate_groups(
     near = salted_lookup(linked, F.col("component"), firsts, "group").select("fingerprint", "group.first_id")
     equal = distinct.where("copies > 1").join(linked, "fingerprint", "anti").select("fingerprint", "first_id")
     # Most documents are alone in their group, and need no row to look up.
-    grouped = salted_lookup(stamped, F.col("fingerprint"), materialize(near.union(equal), "groups"), "group")
+    groups, copies = materialize(near.union(equal), "groups"), distinct.select("fingerprint", "copies")
+    grouped = salted_lookup(stamped, F.col("fingerprint"), groups, "group", counts=copies)
     return grouped.select("doc_id", "fingerprint", F.coalesce("group.first_id", "doc_id").alias("component_id"))
 
 
@@ -67,11 +68,16 @@ def drop_near_duplicates(
     """The document with the smallest id of each group, with all its columns.
 
     Rows that share an id are one document, of which one row stays. Rows without an id are left as they are.
+    Documents are joined to the ids that lose rows, so they are not shuffled while those are few enough to broadcast.
     """
     named = docs.where(F.col("doc_id").isNotNull())
-    firsts = near_duplicate_groups(named, shingle_words, max_distance).where("doc_id = component_id").select("doc_id")
-    kept = named.dropDuplicates(["doc_id"]).join(firsts, "doc_id", "semi")
-    return docs.where(F.col("doc_id").isNull()).unionByName(kept)
+    ids = near_duplicate_groups(named, shingle_words, max_distance).groupBy("doc_id")
+    ids = ids.agg(F.expr("bool_or(doc_id = component_id) AS stays"), F.count("*").alias("n_rows"))
+    losing = materialize(ids.where("NOT stays OR n_rows > 1").drop("n_rows"), "duplicate-ids")
+    kept = docs.where(F.col("doc_id").isNull()).unionByName(named.join(losing, "doc_id", "anti"))
+    if (repeated := losing.where("stays")).isEmpty():
+        return kept
+    return kept.unionByName(named.join(repeated, "doc_id", "semi").dropDuplicates(["doc_id"]))
 
 
 def close_pairs(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, crowd: int | None = None) -> DataFrame:
