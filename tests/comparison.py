@@ -1,6 +1,6 @@
 """Holding a query to its SQL definition."""
 
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, plain, run_sql
 from tillmart.definitions import sql_definition
 from tillmart.operators.cleaning import PURCHASE_ORDER, SEQUENCE_FEATURES
 
@@ -19,6 +19,11 @@ UNROUNDED = {
 WITH_TIED_LINES = {"clean_table_rebuild", "csv_to_clean_table"}
 
 
+def value_types(rows, columns):
+    """The types of each column's values. Equality alone would take 1, 1.0 and true for the same."""
+    return {name: {type(plain(value)) for value in values} for name, *values in zip(columns, *rows)}
+
+
 def assert_matches_definition(name, result, data_dir):
     columns, expected = run_sql(data_dir, sql_definition(name))
     actual = result.collect()
@@ -32,5 +37,9 @@ def assert_matches_definition(name, result, data_dir):
         both = ([[row[position] for position in positions] for row in rows] for rows in (actual, expected))
         assert_same_rows(*both, tolerance=1e-9 if name in UNROUNDED else None)
 
+    types, wanted_types = value_types(actual, columns), value_types(expected, columns)
+    for column in columns:
+        assert types[column] == wanted_types[column], f"{column} holds {types[column]}, wanted {wanted_types[column]}"
+
     if name.startswith("mart_") and name != "mart_reconciliation":
         assert [tuple(row) for row in actual] == expected, "the records are in the wrong order"

@@ -25,7 +25,7 @@ BICYCLE = {"product_id": "P2", "product_name": "Bike", "product_category": "Cycl
 LATE = {"delivery_days": 7, "return_flag": "Yes", "return_reason": "Late Delivery", "store_id": "S2"}
 LINES = 2 * [
     line(order_date="2025-01-10", promotion_code="No Promotion Code"),
-    line(transaction_id="T2", order_id="O2", order_date="2025-02-10", payment_method="upi"),
+    line(transaction_id="T2", order_id="O2", order_date="2025-02-10", payment_method="upi", inventory_level=5),
     line(transaction_id="T3", order_id="O2", order_date="2025-02-10", sales_amount="30", **BICYCLE, **LATE),
 ]
 ASKED = [
@@ -71,6 +71,46 @@ EXPECTED = {
     "stored_payment_label_audit": ("true", "payment_method normal_label", [("upi", "UPI"), (None, None)]),
     "stored_monthly_series": ("metric = 'revenue'", "first_month last_month points", [("2020-01", None, [5.0, 0.0])]),
     "annual_summary": ("true", "order_year revenue orders_count lines_per_order", [(2025, 50.0, 2, 1.5)]),
+    "stored_export_status": (
+        "status != 'not_found' OR file_name = 'kpis_summary.json'",
+        "status file_id record_count",
+        [("ok", 0, 2), ("ok", 1, 2), ("not_found", None, None)],
+    ),
+    "quarter_seasonality": ("true", "order_quarter profit_margin_pct share_of_year_pct", [(1, 12.0, 100.0)]),
+    "watch_metrics": (
+        "period_name = '2025-02' AND metric IN ('profit_margin_pct', 'return_rate_pct', 'discount_frequency_pct')",
+        "metric metric_value is_met",
+        [("profit_margin_pct", 10.0, False), ("return_rate_pct", 50.0, False), ("discount_frequency_pct", 0.0, True)],
+    ),
+    "country_rollup": (
+        "true",
+        "country region revenue orders_count",
+        [("Veldoria", "Lowlands", 50.0, 2), ("Veldoria", None, 50.0, 2), (None, None, 50.0, 2)],
+    ),
+    "dimension_shares": (
+        "dimension = 'category'",
+        "group_label revenue_pct orders_pct aov",
+        [("Cycling", 60.0, 50.0, 30.0), ("Kitchenware", 40.0, 100.0, 10.0)],
+    ),
+    "product_concentration": ("true", "product_id revenue_rank cumulative_pct", [("P2", 1, 60.0), ("P1", 2, 100.0)]),
+    "label_group_shares": (
+        "true",
+        "group_label item_count amount share_pct",
+        [("Late Delivery", 1, 30.0, 100.0), ("Cash", 2, 40.0, 66.67), ("UPI", 1, 10.0, 33.33)],
+    ),
+    "delivery_tier_returns": (
+        "true",
+        "delivery_speed_category share_pct return_rate_pct late_returned_value",
+        [("Standard", 66.67, 0.0, 0.0), ("Delayed", 33.33, 100.0, 30.0)],
+    ),
+    "weekday_day_part_sales": (
+        "day_part = 'Morning'",
+        "store_id day_name store_share_pct",
+        [("S1", "Friday", 50.0), ("S1", "Monday", 50.0), ("S2", "Monday", 100.0)],
+    ),
+    "low_stock_positions": ("true", "store_id product_id inventory_level recent_units", [("S1", "P1", 5, 2)]),
+    "cohort_retention": ("true", "months_since retention_pct revenue", [(0, 100.0, 10.0), (1, 100.0, 40.0)]),
+    "new_versus_repeat": ("true", "purchase_kind orders_count aov", [("first", 1, 10.0), ("repeat", 1, 40.0)]),
     "promotion_performance": (
         "true",
         "promotion_code revenue",
