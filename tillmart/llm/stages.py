@@ -1,7 +1,8 @@
 """The steps from raw documents to training sequences.
 
 Each takes ``(spark, docs, data_dir)``, learns what it needs from ``docs`` and the folder's side tables, and, except
-for the last, returns the documents that it keeps with their columns unchanged.
+for the last, returns the documents that it keeps with their columns unchanged. Since the same executors run all
+steps, each has the session use small Arrow batches.
 """
 
 from collections.abc import Callable, Iterable
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from tillmart.llm.corpus import held_out, read_corpus, training_labels
 from tillmart.llm.decontamination import with_contamination
 from tillmart.llm.language_id import fit_language_codes, with_language
+from tillmart.llm.memory import use_small_batches
 from tillmart.llm.packing import pack_pieces
 from tillmart.llm.quality_classifier import fit_quality_classifier, with_evidence, with_pooled_quality
 from tillmart.llm.simhash import drop_near_duplicates
@@ -23,12 +25,14 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents whose language is ambiguous, which includes null texts and those without a letter."""
+    use_small_batches(spark)
     model = fit_language_codes(docs.where(~held_out("language")))
     return with_language(_boxed(docs, "text"), model).where("NOT ambiguous").select("doc.*")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that are more likely bad than good, given their text and source, and those without words."""
+    use_small_batches(spark)
     scored = with_evidence(_boxed(docs, "text"), fit_quality_classifier(docs, training_labels(spark, data_dir)))
     pooled = with_pooled_quality(scored.drop("text"), host=F.col("doc.source"), path=F.col("doc.lang"))
     return pooled.where("kept").select("doc.*")
@@ -36,17 +40,20 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one row of each group of near duplicates: that with the smallest id."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents of which a twentieth or more is benchmark text. Null and empty texts stay."""
+    use_small_batches(spark)
     found = with_contamination(_boxed(docs, "text"), read_corpus(spark, data_dir, "benchmark"))
     return found.where("NOT contaminated").select("doc.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Every piece of every document with its token ids and its place in a sequence. A null text is empty."""
+    use_small_batches(spark)
     return pack_pieces(token_pieces(docs, default_tokenizer())).withColumn("ids_crc32", F.crc32("ids"))
 
 

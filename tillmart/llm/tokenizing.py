@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tillmart.llm.arrays import from_binary, offsets_of, text_slices, to_binary
+from tillmart.llm.memory import releasing_memory
 
 SEQUENCE_TOKENS = 2048
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
@@ -36,7 +37,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_
     or empty text is ``end_id`` alone, and repeated rows give repeated pieces. Only the driver reads the file.
     """
     cut = partial(_cut, Path(tokenizer_file).read_text(encoding="utf-8"), capacity, end_id)
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(releasing_memory(cut), PIECES)
 
 
 def _cut(definition: str, capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
