@@ -28,6 +28,18 @@ def extract(spark, rows):
     return [row.text for row in with_main_text(pages, induce_wrappers(pages)).orderBy("n").collect()]
 
 
+def assert_sites(spark, sites):
+    """``sites`` holds made-up pages by host, each as its markup followed by the blocks of its article."""
+    cases = [(host, markup, "\n\n".join(blocks)) for host, pages in sites.items() for markup, *blocks in pages]
+    texts = extract(spark, [(f"https://{host}.example/", markup) for host, markup, _ in cases])
+    wrong = [(host, text) for (host, _, expected), text in zip(cases, texts, strict=True) if text != expected]
+    assert not wrong, f"{len(wrong)} of {len(cases)} pages are wrong: {dict(wrong)}"
+
+
+def story(n):
+    return f"Story number {n} goes on and on."
+
+
 @pytest.mark.parametrize(
     "markup, blocks",
     [
@@ -65,6 +77,34 @@ def test_articles_are_found_with_and_without_telling_markup(spark):
     assert extract(spark, rows) == expected
 
 
+def test_near_copies_keep_their_article(spark):
+    def post(n, body):
+        return f'<div class="post"><h1>Title {n}</h1><p>{body}</p></div>', f"Title {n}", body
+
+    def viewed(layout):
+        views = [(0, count) for count in range(20)] + [(1, 0)]
+        markup = layout + '<div class="views">{} views</div>'
+        return [(markup.format(f"Title {n}", story(n), count), f"Title {n}", story(n)) for n, count in views]
+
+    sites = {
+        "mostly": [post(n, "same body" if n < 80 else story(n)) for n in range(100)],
+        "wholly": [post(n, "same body") for n in range(5)],
+        "marked": viewed("<article><h1>{}</h1><p>{}</p></article>")[:-1],
+        "unmarked": viewed('<h1>{}</h1><div class="text">{}</div>'),
+    }
+    assert_sites(spark, sites)
+
+
+def test_a_template_node_loses_only_its_usual_text(spark):
+    inside = '<div class="post"><h1>Title {}</h1><p>{}</p><div class="x">{}</div></div>'
+    beside = '<div class="post"><h1>Title {}</h1><p>{}</p></div><div class="x">{}</div>'
+    sites = {}
+    for host, markup, own in [("inside", inside, "A correction"), ("beside", beside, story(10) * 3)]:
+        sites[host] = [(markup.format(n, story(n), "Tell a friend"), f"Title {n}", story(n)) for n in range(9)]
+        sites[host].append((markup.format(9, story(9), own), "Title 9", story(9), own))
+    assert_sites(spark, sites)
+
+
 def test_odd_pages(spark):
     near_copy = "<nav>Menu</nav><article><h1>Same</h1><p>Same too</p><p>{}</p></article>"
     cases = [

@@ -6,7 +6,7 @@ They are told apart by where the varying text is concentrated, by links, and by
 
 import re
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from tillmart.llm.dom import PROSE, Page, Shape, tag_of
 
@@ -18,6 +18,9 @@ FURNITURE = re.compile(
     r"|ad|advert|advertisement|sponsor|sponsored|promo|form|search|comment|reply|replies)s?(?![a-z])"
 )
 MAX_LINK_SHARE = 0.7
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# A shorter block may be a counter or a date, which does not make a page another story.
+SENTENCE_CHARS = 25
 
 
 def readable_chars(page: Page) -> dict[int, int]:
@@ -49,11 +52,47 @@ def slot_weights(page: Page, readable: Mapping[int, int]) -> dict[int, float]:
     return {node: size / page.instances[containers[node]] for node, size in readable.items()}
 
 
-def article_nodes(shape: Shape, weights: Mapping[int, float], constant: frozenset[int] = frozenset()) -> set[int]:
-    """The nodes around the heaviest varying text, with its title, and without the ``constant`` ones among them.
+def story_blocks(page: Page, weights: Mapping[int, float]) -> list[tuple[int, str]]:
+    """The blocks that near copies of a page share, beginning with the heaviest of its apparent article.
 
-    Plain prose inside an ``article`` element stays even if it is constant, as it is where all pages are near copies.
+    That one is enough if the markup vouches for it. Otherwise it may be a notice that a whole site shows, so the
+    page's other sentences, and any blocks with more telling markup, belong to the story too.
     """
+    ranks, articles, body = _markup_ranks(page.shape), _inside_articles(page.shape), body_nodes(page.shape, weights)
+    blocks = [block for block in page.blocks if block[0] in body]
+    if not blocks:
+        return page.blocks
+    apparent = article_nodes(page.shape, weights)
+    lead, _ = heaviest = max(blocks, key=lambda block: (block[0] in apparent, len(block[1])))
+    return [heaviest] + [
+        (node, text)
+        for node, text in blocks
+        if ranks[lead] < 2
+        and (node in articles or lead not in articles)
+        and (ranks[node] > ranks[lead] or len(text) >= SENTENCE_CHARS)
+    ]
+
+
+def body_nodes(shape: Shape, nodes: Iterable[int]) -> set[int]:
+    return {node for node in nodes if tag_of(shape[node][0]) not in HEADINGS}
+
+
+def heaviest_nodes(shape: Shape, weights: Mapping[int, float]) -> list[int]:
+    """The nodes of the container with the most weight outside headings, the heaviest first."""
+    containers, body, held = _containers(shape), sorted(body_nodes(shape, weights)), Counter()
+    for node in body:
+        held[containers[node]] += weights[node]
+    heaviest = max(held, key=held.get, default=None)
+    return sorted((node for node in body if containers[node] == heaviest), key=weights.get, reverse=True)
+
+
+def article_prose(shape: Shape) -> set[int]:
+    """Plain prose inside an ``article`` element, which is never template, however many pages share its text."""
+    return {node for node in _inside_articles(shape) if shape[node][0] in PROSE}
+
+
+def article_nodes(shape: Shape, weights: Mapping[int, float], constant: frozenset[int] = frozenset()) -> set[int]:
+    """The nodes around the heaviest text that is not ``constant``, with its title."""
     varying = {node: weight for node, weight in weights.items() if weight and node not in constant}
     if not varying:
         return set()
@@ -75,7 +114,14 @@ def article_nodes(shape: Shape, weights: Mapping[int, float], constant: frozense
     for node, (_, parent) in enumerate(shape):
         if parent in kept:
             kept.add(node)
-    return {node for node in kept if node not in constant or (node in articles and shape[node][0] in PROSE)}
+    return kept
+
+
+def _markup_ranks(shape: Shape) -> list[int]:
+    """For each node, 2 if it is plain prose of an ``article`` or of a title's element, 1 if other plain prose, or 0."""
+    containers = _containers(shape)
+    marked = {containers[node] for node, (label, _) in enumerate(shape) if tag_of(label) in ("article", "h1")} - {0}
+    return [1 + (containers[node] in marked) if label in PROSE else 0 for node, (label, _) in enumerate(shape)]
 
 
 def _ancestors(shape: Shape, node: int) -> list[int]:

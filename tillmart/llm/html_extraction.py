@@ -10,30 +10,39 @@ pages fetch their wrapper. So no task gathers a host.
 
 import json
 from collections import defaultdict
+from collections.abc import Callable
+from functools import lru_cache
 
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmart.llm.article_slots import article_nodes, readable_chars, slot_weights
+from tillmart.llm.article_slots import (
+    article_nodes,
+    article_prose,
+    heaviest_nodes,
+    readable_chars,
+    slot_weights,
+    story_blocks,
+)
 from tillmart.llm.columns import over_texts, url_host, with_fields
-from tillmart.llm.dom import Shape, parse_page
+from tillmart.llm.dom import Page, Shape, parse_page
 from tillmart.llm.tree_matching import UNMATCHED, align
 from tillmart.operators.frames import computed_once
 from tillmart.operators.hot_keys import HOT_WIDE_ROWS, salted_lookup
 from tillmart.sources.workspace import materialize
 
-OUTLINE = "shape string, texts array<struct<node: int, digest: long, weight: double>>"
-ROLES = "template array<int>, content array<int>"
+OUTLINE = "shape string, story long, texts array<struct<node: int, digest: long, weight: double>>"
+ROLES = "template array<struct<node: int, digest: long>>, content array<int>"
 
 
 def induce_wrappers(pages: DataFrame, constant_share: float = 0.8) -> DataFrame:
     """One stored wrapper per ``host`` with at least two different pages, from the rows' ``url`` and ``html``.
 
-    A wrapper is the ``seed`` tree as JSON, with the numbers of its ``template`` and ``content`` nodes. A node is
-    template if one text fills it in two pages or more, and in ``constant_share`` of those that have it. Pages with
-    equal texts count once. Pages without a host teach nothing.
+    A wrapper is the ``seed`` tree as JSON, the numbers of its ``content`` nodes, and its ``template`` nodes, each with
+    the digest of its usual text. A node is template if one text fills it in two pages or more, and in
+    ``constant_share`` of those that have it. Copies and near copies count once. Pages without a host teach nothing.
     """
     sources = pages.select(url_host("url").alias("host"), F.col("html").alias("text")).where("host != ''")
     outlines = materialize(with_fields(sources, over_texts(_outline, OUTLINE)).drop("text").distinct(), "outlines")
@@ -49,17 +58,20 @@ def induce_wrappers(pages: DataFrame, constant_share: float = 0.8) -> DataFrame:
 
     slots = (
         salted_lookup(outlines, tree, alignments, "alignment")
-        .select("host", "alignment.partners", F.inline("texts"))
-        .groupBy("host", F.expr("partners[node] AS slot"), "digest")
-        .agg(F.count("*").alias("pages"), F.max("weight").alias("weight"))
+        .select("host", "story", "alignment.partners", F.inline("texts"))
+        .groupBy("host", "story", F.expr("partners[node] AS slot"))
+        .agg(F.min("digest").alias("digest"), F.max("weight").alias("weight"))
         .where(F.col("slot") != UNMATCHED)
+        .groupBy("host", "slot", "digest")
+        .agg(F.count("*").alias("pages"), F.max("weight").alias("weight"))
         .groupBy("host", "slot")
         .agg(
             ((F.max("pages") > 1) & (F.max("pages") >= constant_share * F.sum("pages"))).alias("constant"),
+            F.max(F.struct("pages", "digest"))["digest"].alias("digest"),
             F.sum(F.ceil("weight")).alias("weight"),
         )
         .groupBy("host")
-        .agg(F.collect_list(F.struct("slot", "constant", "weight")).alias("slots"))
+        .agg(F.collect_list(F.struct("slot", "constant", "digest", "weight")).alias("slots"))
     )
     roles = F.arrow_udf(_roles, ROLES)("seed", "slots")
     return materialize(with_fields(seeds.join(slots, "host"), roles).drop("slots"), "wrappers")
@@ -68,11 +80,11 @@ def induce_wrappers(pages: DataFrame, constant_share: float = 0.8) -> DataFrame:
 def with_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
     """Add or replace ``text``: the blocks of each page's article in order, joined by blank lines.
 
-    Character references are decoded, and white space within a block becomes one space. A page that has no wrapper,
-    or does not fit it, is taken as a template in which everything varies. Null html, and a page without an article,
-    give an empty text. Repeated rows stay.
+    Character references are decoded, and white space within a block becomes one space. A template node loses only
+    its usual text. A page that has no wrapper, or does not fit it, is taken as a template in which everything varies.
+    Null html, and a page without an article, give an empty text. Repeated rows stay.
     """
-    wrappers = wrappers.select("host", F.to_json(F.struct("seed", "content")).alias("wrapper"))
+    wrappers = wrappers.select("host", F.to_json(F.struct("seed", "template", "content")).alias("wrapper"))
     wrapped = salted_lookup(pages, url_host("url"), wrappers, "text", HOT_WIDE_ROWS)
     return wrapped.withColumn("text", computed_once(F.arrow_udf(_extract, "string")("html", "text.wrapper")))
 
@@ -81,15 +93,26 @@ def _load(shape: str) -> Shape:
     return [tuple(node) for node in json.loads(shape)]
 
 
+def _digest(texts: list[str]) -> int:
+    return xxhash.xxh64_intdigest("\n".join(texts).encode()) >> 1
+
+
+def _digests(page: Page) -> dict[int, int]:
+    texts = defaultdict(list)
+    for node, text in page.blocks:
+        texts[node].append(text)
+    return {node: _digest(blocks) for node, blocks in texts.items()}
+
+
 def _outline(htmls: pa.Array) -> dict:
-    shapes, texts = [], []
+    shapes, stories, texts = [], [], []
     for page in map(parse_page, htmls.to_pylist()):
-        weights, digests = slot_weights(page, readable_chars(page)), defaultdict(xxhash.xxh64)
-        for node, text in page.blocks:
-            digests[node].update(text.encode())
+        weights = slot_weights(page, readable_chars(page))
+        story = story_blocks(page, weights)
         shapes.append(json.dumps(page.shape))
-        texts.append([(node, digest.intdigest() >> 1, weights.get(node, 0)) for node, digest in digests.items()])
-    return {"shape": shapes, "texts": texts}
+        stories.append(_digest([text for _, text in story]))
+        texts.append([(node, digest, weights.get(node, 0)) for node, digest in _digests(page).items()])
+    return {"shape": shapes, "story": stories, "texts": texts}
 
 
 def _partners(shapes: pa.Array, seeds: pa.Array) -> pa.Array:
@@ -99,33 +122,42 @@ def _partners(shapes: pa.Array, seeds: pa.Array) -> pa.Array:
 
 def _roles(seeds: pa.Array, slots: pa.Array) -> pa.Array:
     templates, contents = [], []
-    for seed, counted in zip(seeds.to_pylist(), slots.to_pylist()):
-        constant = frozenset(slot["slot"] for slot in counted if slot["constant"])
+    for seed, counted in zip(map(_load, seeds.to_pylist()), slots.to_pylist()):
+        constant = {slot["slot"]: slot["digest"] for slot in counted if slot["constant"]}
         weights = {slot["slot"]: slot["weight"] for slot in counted}
-        templates.append(sorted(constant))
-        contents.append(sorted(article_nodes(_load(seed), weights, constant)))
-    columns = [pa.array(nodes, pa.list_(pa.int32())) for nodes in (templates, contents)]
+        templates.append([(node, constant[node]) for node in sorted(constant.keys() - article_prose(seed))])
+        contents.append(sorted(article_nodes(seed, weights, frozenset(constant))))
+    usual_text = pa.struct([("node", pa.int32()), ("digest", pa.int64())])
+    columns = [pa.array(templates, pa.list_(usual_text)), pa.array(contents, pa.list_(pa.int32()))]
     return pa.StructArray.from_arrays(columns, ["template", "content"])
 
 
-def _wrapped_nodes(shape: Shape, wrapper: str) -> set[int]:
+def _wrapped_nodes(shape: Shape, partners: list[int], wrapper: dict) -> set[int]:
     """The nodes whose partner in the seed is content. A node without a partner goes with its parent."""
-    wrapper = json.loads(wrapper)
     content, kept = set(wrapper["content"]), set()
-    for node, partner in enumerate(align(shape, _load(wrapper["seed"]))):
+    for node, partner in enumerate(partners):
         if partner in content or (partner == UNMATCHED and shape[node][1] in kept):
             kept.add(node)
     return kept
 
 
+def _article(page: Page, wrapper: dict | None, aligned: Callable) -> set[int]:
+    shape, weights = tuple(page.shape), slot_weights(page, readable_chars(page))
+    if wrapper:
+        partners, digests = aligned(shape, wrapper["seed"]), _digests(page)
+        usual = {entry["node"]: entry["digest"] for entry in wrapper["template"]}
+        own = {node: weight for node, weight in weights.items() if digests[node] != usual.get(partners[node])}
+        if kept := _wrapped_nodes(shape, partners, wrapper) & own.keys():
+            # A page may have its main text where most others show a placeholder.
+            return kept | {node for node in heaviest_nodes(shape, own) if partners[node] in usual}
+    return article_nodes(shape, weights) & weights.keys()
+
+
 def _extract(htmls: pa.Array, wrappers: pa.Array) -> pa.Array:
-    texts, aligned = [], {}
-    for html, wrapper in zip(htmls, wrappers.to_pylist()):
+    texts, loaded = [], lru_cache(json.loads)
+    aligned = lru_cache(4096)(lambda shape, seed: align(list(shape), _load(seed)))
+    for html, wrapper in zip(htmls, wrappers):
         page = parse_page(html.as_py() or "")
-        readable, key = readable_chars(page), (wrapper, *page.shape)
-        if key not in aligned:
-            aligned[key] = _wrapped_nodes(page.shape, wrapper) if wrapper else set()
-        kept = aligned[key] & readable.keys()
-        kept = kept or article_nodes(page.shape, slot_weights(page, readable)) & readable.keys()
+        kept = _article(page, loaded(wrapper.as_py() or "null"), aligned)
         texts.append("\n\n".join(text for node, text in page.blocks if node in kept).encode())
     return pa.array(texts, pa.string())
