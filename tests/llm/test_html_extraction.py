@@ -105,6 +105,40 @@ def test_a_template_node_loses_only_its_usual_text(spark):
     assert_sites(spark, sites)
 
 
+def laid_out(layout, numbers):
+    markup = "<nav>Menu</nav><h1>Title {}</h1>" + layout + "<footer>Imprint</footer>"
+    return [(markup.format(n, story(n)), f"Title {n}", story(n)) for n in numbers]
+
+
+def test_every_layout_of_a_host_gives_its_article(spark):
+    post, article = '<div class="post"><p>{}</p></div>', "<article><p>{}</p></article>"
+    legal = f'<div class="k"><p>{"Terms apply. " * 40}</p></div>'
+    sites = {
+        "two": laid_out(post, range(5)) + laid_out(article, range(5, 8)),
+        "single": laid_out(post, range(5)) + laid_out(article, [5]),
+        "notice": laid_out(legal + post, range(5)) + laid_out(legal + article, range(5, 8)),
+        "three": laid_out(post, range(5))
+        + laid_out('<article><p>{}</p><div class="x">Tell a friend</div></article>', range(5, 8))
+        + laid_out('<div class="tale"><p>{}</p><div class="y">Print this</div></div>', range(8, 10)),
+    }
+    assert_sites(spark, sites)
+
+
+def test_a_heavier_addition_does_not_displace_the_article(spark):
+    post = '<div class="post"><p>{}</p></div>'
+    pages = laid_out(post, range(5))
+    for n, name in [(5, "y"), (6, "y"), (7, "z")]:
+        pages += laid_out(post + f'<div class="{name}">{"I agree. " * 10 * n}</div>', [n])
+    texts = extract(spark, [("https://a.example/", markup) for markup, *_ in pages])
+    assert [text.split("\n\n")[:2] for text in texts] == [blocks for _, *blocks in pages]
+
+
+def test_more_layouts_than_one_pass_takes(spark):
+    layout = '<div class="{}"><p>{{}}</p><div class="x">Welcome to department {}</div></div>'
+    layouts = [laid_out(layout.format("q" * (n + 1), n), [2 * n, 2 * n + 1]) for n in range(70)]
+    assert_sites(spark, {"many": [page for pages in layouts for page in pages]})
+
+
 def test_odd_pages(spark):
     near_copy = "<nav>Menu</nav><article><h1>Same</h1><p>Same too</p><p>{}</p></article>"
     cases = [

@@ -73,6 +73,12 @@ def story_blocks(page: Page, weights: Mapping[int, float]) -> list[tuple[int, st
     ]
 
 
+def story_containers(shape: Shape, story: list[tuple[int, str]]) -> list[int]:
+    """Where a page may have its article: around the first block of its story, or one with more telling markup."""
+    containers, ranks, lead = _containers(shape), _markup_ranks(shape), story[0][0] if story else 0
+    return sorted({containers[lead], *(containers[node] for node, _ in story if ranks[node] > ranks[lead])})
+
+
 def body_nodes(shape: Shape, nodes: Iterable[int]) -> set[int]:
     return {node for node in nodes if tag_of(shape[node][0]) not in HEADINGS}
 

@@ -1,44 +1,50 @@
 """The main text of web pages, by wrapper induction.
 
-The commonest tree among a host's pages is its seed. Every other tree of the host is aligned to the seed by simple
-tree matching, and the texts that meet in each of its nodes are counted over all pages. A node whose text hardly ever
-changes is template. The others are slots, and the wrapper names those that hold the article.
+The commonest tree among a host's pages is its first seed. The other trees of the host are aligned to it by simple tree
+matching, and belong to its layout if the match covers their main text. The commonest of the rest is the next seed, and
+so on until none is left. The texts that meet in each node of a seed are counted over all pages of its layout. A node
+whose text hardly ever changes is template. The others are slots, and the wrapper names those that hold the article.
 
 Pages are parsed where they are read, only hashes of their texts are aggregated, and a large host is salted when its
-pages fetch their wrapper. So no task gathers a host.
+pages fetch their wrappers. So no task gathers a host.
 """
 
 import json
 from collections import defaultdict
-from collections.abc import Callable
-from functools import lru_cache
+from collections.abc import Callable, Iterable
+from functools import lru_cache, partial
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmart.llm.article_slots import (
     article_nodes,
     article_prose,
+    body_nodes,
     heaviest_nodes,
     readable_chars,
     slot_weights,
     story_blocks,
+    story_containers,
 )
 from tillmart.llm.columns import over_texts, url_host, with_fields
 from tillmart.llm.dom import Page, Shape, parse_page
-from tillmart.llm.tree_matching import UNMATCHED, align
-from tillmart.operators.frames import computed_once
+from tillmart.llm.tree_matching import UNMATCHED, align, has_counterpart
+from tillmart.operators.frames import computed_once, union_all
 from tillmart.operators.hot_keys import HOT_WIDE_ROWS, salted_lookup
 from tillmart.sources.workspace import materialize
 
-OUTLINE = "shape string, story long, texts array<struct<node: int, digest: long, weight: double>>"
+OUTLINE = "shape string, places array<int>, story long, texts array<struct<node: int, digest: long, weight: double>>"
+ALIGNMENT = "seed_number int, partners array<int>"
 ROLES = "template array<struct<node: int, digest: long>>, content array<int>"
+# So many of a host's trees are tried as seeds at once. This sets the number of passes and changes no result.
+SEEDS_PER_PASS = 64
 
 
 def induce_wrappers(pages: DataFrame, constant_share: float = 0.8) -> DataFrame:
-    """One stored wrapper per ``host`` with at least two different pages, from the rows' ``url`` and ``html``.
+    """One stored wrapper per ``host`` and ``layout`` with two different pages or more, from ``url`` and ``html``.
 
     A wrapper is the ``seed`` tree as JSON, the numbers of its ``content`` nodes, and its ``template`` nodes, each with
     the digest of its usual text. A node is template if one text fills it in two pages or more, and in
@@ -47,46 +53,69 @@ def induce_wrappers(pages: DataFrame, constant_share: float = 0.8) -> DataFrame:
     sources = pages.select(url_host("url").alias("host"), F.col("html").alias("text")).where("host != ''")
     outlines = materialize(with_fields(sources, over_texts(_outline, OUTLINE)).drop("text").distinct(), "outlines")
 
-    shapes = materialize(outlines.groupBy("host", "shape").count(), "shapes")
-    commonest = F.max(F.struct("count", (-F.length("shape")).alias("brevity"), "shape"))["shape"]
-    seeds = shapes.groupBy("host").agg(commonest.alias("seed"), F.sum("count").alias("n_pages")).where("n_pages > 1")
-    seeds = materialize(seeds, "seeds")
-    seeded = salted_lookup(shapes, F.col("host"), seeds, "site", HOT_WIDE_ROWS).where("site IS NOT NULL")
-    partners = F.arrow_udf(_partners, "array<int>")("shape", "site.seed")
-    tree = F.sha2(F.concat_ws("/", "host", "shape"), 256)
-    alignments = materialize(seeded.select(tree.alias("tree"), partners.alias("partners")), "alignments")
+    trees = _with_layouts(materialize(outlines.groupBy("host", "shape", "places").count(), "shapes"))
+    seeds = (
+        trees.groupBy("host", "layout")
+        .agg(F.max(F.when(F.col("is_seed"), F.col("shape"))).alias("seed"), F.sum("count").alias("n_pages"))
+        .where("n_pages > 1")
+    )
+    tree = F.sha2(F.to_json(F.struct("host", "shape", "places")), 256)
+    alignments = materialize(trees.select(tree.alias("tree"), "layout", "partners"), "alignments")
 
     slots = (
         salted_lookup(outlines, tree, alignments, "alignment")
-        .select("host", "story", "alignment.partners", F.inline("texts"))
-        .groupBy("host", "story", F.expr("partners[node] AS slot"))
+        .select("host", "alignment.layout", "story", "alignment.partners", F.inline("texts"))
+        .groupBy("host", "layout", "story", F.expr("partners[node] AS slot"))
         .agg(F.min("digest").alias("digest"), F.max("weight").alias("weight"))
         .where(F.col("slot") != UNMATCHED)
-        .groupBy("host", "slot", "digest")
+        .groupBy("host", "layout", "slot", "digest")
         .agg(F.count("*").alias("pages"), F.max("weight").alias("weight"))
-        .groupBy("host", "slot")
+        .groupBy("host", "layout", "slot")
         .agg(
             ((F.max("pages") > 1) & (F.max("pages") >= constant_share * F.sum("pages"))).alias("constant"),
             F.max(F.struct("pages", "digest"))["digest"].alias("digest"),
             F.sum(F.ceil("weight")).alias("weight"),
         )
-        .groupBy("host")
+        .groupBy("host", "layout")
         .agg(F.collect_list(F.struct("slot", "constant", "digest", "weight")).alias("slots"))
     )
     roles = F.arrow_udf(_roles, ROLES)("seed", "slots")
-    return materialize(with_fields(seeds.join(slots, "host"), roles).drop("slots"), "wrappers")
+    return materialize(with_fields(seeds.join(slots, ["host", "layout"]), roles).drop("slots"), "wrappers")
 
 
 def with_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
     """Add or replace ``text``: the blocks of each page's article in order, joined by blank lines.
 
     Character references are decoded, and white space within a block becomes one space. A template node loses only
-    its usual text. A page that has no wrapper, or does not fit it, is taken as a template in which everything varies.
+    its usual text. A page that fits none of its host's wrappers is taken as a template in which all else varies.
     Null html, and a page without an article, give an empty text. Repeated rows stay.
     """
-    wrappers = wrappers.select("host", F.to_json(F.struct("seed", "template", "content")).alias("wrapper"))
-    wrapped = salted_lookup(pages, url_host("url"), wrappers, "text", HOT_WIDE_ROWS)
-    return wrapped.withColumn("text", computed_once(F.arrow_udf(_extract, "string")("html", "text.wrapper")))
+    in_order = F.sort_array(F.collect_list(F.struct("layout", "seed", "template", "content")))
+    sites = materialize(wrappers.groupBy("host").agg(F.to_json(in_order).alias("wrappers")), "sites")
+    wrapped = salted_lookup(pages, url_host("url"), sites, "text", HOT_WIDE_ROWS)
+    return wrapped.withColumn("text", computed_once(F.arrow_udf(_extract, "string")("html", "text.wrappers")))
+
+
+def _with_layouts(trees: DataFrame) -> DataFrame:
+    """Give every tree the ``layout`` of the first seed that covers its ``places``, and its ``partners`` there."""
+    commonest_first = Window.partitionBy("host").orderBy(F.desc("count"), F.length("shape"), F.desc("shape"), "places")
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "shape", "places")))
+    seed = F.col("site.seeds")[F.col("seed_number")]
+    is_seed = (seed["shape"] == F.col("shape")) & (seed["places"] == F.col("places"))
+    placed = []
+    while not placed or not trees.isEmpty():
+        candidates = trees.withColumn("rank", F.row_number().over(commonest_first)).where(f"rank <= {SEEDS_PER_PASS}")
+        candidates = candidates.groupBy("host").agg(in_order.alias("trees"))
+        chosen = F.arrow_udf(_seeds, candidates.schema["trees"].dataType.simpleString())("trees")
+        seeds = materialize(candidates.select("host", chosen.alias("seeds")), "seeds")
+        seeded = salted_lookup(trees, F.col("host"), seeds, "site", HOT_WIDE_ROWS)
+        aligned = with_fields(seeded, F.arrow_udf(_alignments, ALIGNMENT)("shape", "places", "site.seeds.shape"))
+        layout = F.col("seed_number") + len(placed) * SEEDS_PER_PASS
+        aligned = aligned.select(*trees.columns, layout.alias("layout"), is_seed.alias("is_seed"), "partners")
+        aligned = materialize(aligned, "layouts")
+        placed.append(aligned.where("layout IS NOT NULL"))
+        trees = aligned.where("layout IS NULL").select(trees.columns)
+    return union_all(placed)
 
 
 def _load(shape: str) -> Shape:
@@ -105,19 +134,44 @@ def _digests(page: Page) -> dict[int, int]:
 
 
 def _outline(htmls: pa.Array) -> dict:
-    shapes, stories, texts = [], [], []
+    shapes, places, stories, texts = [], [], [], []
     for page in map(parse_page, htmls.to_pylist()):
         weights = slot_weights(page, readable_chars(page))
         story = story_blocks(page, weights)
         shapes.append(json.dumps(page.shape))
+        places.append(story_containers(page.shape, story))
         stories.append(_digest([text for _, text in story]))
         texts.append([(node, digest, weights.get(node, 0)) for node, digest in _digests(page).items()])
-    return {"shape": shapes, "story": stories, "texts": texts}
+    return {"shape": shapes, "places": places, "story": stories, "texts": texts}
+
+
+def _first_cover(shape: Shape, places: list[int], seeds: Iterable[Shape]) -> tuple[int, list[int]] | None:
+    for number, seed in enumerate(seeds):
+        partners = align(shape, seed)
+        if all(has_counterpart(shape, seed, partners, place) for place in places):
+            return number, partners
+    return None
 
 
-def _partners(shapes: pa.Array, seeds: pa.Array) -> pa.Array:
-    pairs = zip(shapes.to_pylist(), seeds.to_pylist())
-    return pa.array([align(_load(shape), _load(seed)) for shape, seed in pairs], pa.list_(pa.int32()))
+def _seeds(candidates: pa.Array) -> pa.Array:
+    chosen = []
+    for trees in candidates.to_pylist():
+        seeds, shapes = [], []
+        for tree in trees:
+            if not _first_cover(shape := _load(tree["shape"]), tree["places"], shapes):
+                seeds.append(tree)
+                shapes.append(shape)
+        chosen.append(seeds)
+    fields = [("rank", pa.int32()), ("shape", pa.string()), ("places", pa.list_(pa.int32()))]
+    return pa.array(chosen, pa.list_(pa.struct(fields)))
+
+
+def _alignments(shapes: pa.Array, places: pa.Array, seeds: pa.Array) -> pa.Array:
+    found = [
+        _first_cover(_load(shape), nodes, map(_load, trees.as_py())) or (None, None)
+        for shape, nodes, trees in zip(shapes.to_pylist(), places.to_pylist(), seeds)
+    ]
+    return pa.array(found, pa.struct([("seed_number", pa.int32()), ("partners", pa.list_(pa.int32()))]))
 
 
 def _roles(seeds: pa.Array, slots: pa.Array) -> pa.Array:
@@ -132,32 +186,56 @@ def _roles(seeds: pa.Array, slots: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(columns, ["template", "content"])
 
 
-def _wrapped_nodes(shape: Shape, partners: list[int], wrapper: dict) -> set[int]:
+def _load_wrappers(wrappers: str) -> list[tuple[tuple, dict[int, int], set[int]]]:
+    """Each wrapper's seed, the usual digests of its template nodes, and its content nodes."""
+    return [
+        (tuple(_load(each["seed"])), {text["node"]: text["digest"] for text in each["template"]}, set(each["content"]))
+        for each in json.loads(wrappers)
+    ]
+
+
+def _wrapped_nodes(shape: Shape, partners: list[int], content: set[int]) -> set[int]:
     """The nodes whose partner in the seed is content. A node without a partner goes with its parent."""
-    content, kept = set(wrapper["content"]), set()
+    kept = set()
     for node, partner in enumerate(partners):
         if partner in content or (partner == UNMATCHED and shape[node][1] in kept):
             kept.add(node)
     return kept
 
 
-def _article(page: Page, wrapper: dict | None, aligned: Callable) -> set[int]:
-    shape, weights = tuple(page.shape), slot_weights(page, readable_chars(page))
-    if wrapper:
-        partners, digests = aligned(shape, wrapper["seed"]), _digests(page)
-        usual = {entry["node"]: entry["digest"] for entry in wrapper["template"]}
+def _article(page: Page, wrappers: list, aligned: Callable) -> set[int]:
+    """A page fits a wrapper that keeps its heaviest text beside the template, or knows it to be no article.
+
+    The wrapper of its own layout goes before any other that it fits. Text that a commoner layout knows as its article
+    stays in any case, since the heavier text that sets this page apart may be a mere addition.
+    """
+    shape, digests = tuple(page.shape), _digests(page)
+    unexplained = weights = slot_weights(page, readable_chars(page))
+    places = story_containers(shape, story_blocks(page, weights)) if len(wrappers) > 1 else []
+    known, borrowed = set(), set()
+    for seed, usual, content in wrappers:
+        partners = aligned(shape, seed)
+        is_covered = partial(has_counterpart, shape, seed, partners)
         own = {node: weight for node, weight in weights.items() if digests[node] != usual.get(partners[node])}
-        if kept := _wrapped_nodes(shape, partners, wrapper) & own.keys():
+        kept, main = _wrapped_nodes(shape, partners, content) & own.keys(), heaviest_nodes(shape, own)
+        body = body_nodes(shape, kept)
+        if (kept and not main) or (body and (kept.issuperset(main) or is_covered(main[0]))):
             # A page may have its main text where most others show a placeholder.
-            return kept | {node for node in heaviest_nodes(shape, own) if partners[node] in usual}
-    return article_nodes(shape, weights) & weights.keys()
-
-
-def _extract(htmls: pa.Array, wrappers: pa.Array) -> pa.Array:
-    texts, loaded = [], lru_cache(json.loads)
-    aligned = lru_cache(4096)(lambda shape, seed: align(list(shape), _load(seed)))
-    for html, wrapper in zip(htmls, wrappers):
+            kept |= {node for node in main if partners[node] in usual}
+            if all(map(is_covered, places)):
+                return known | kept
+            borrowed = borrowed or kept
+        elif any(map(is_covered, body)):
+            known = known or kept
+        unexplained = {node: weight for node, weight in unexplained.items() if node in own}
+    weights = unexplained if body_nodes(shape, unexplained) else weights
+    return known | (borrowed or article_nodes(shape, weights) & weights.keys())
+
+
+def _extract(htmls: pa.Array, sites: pa.Array) -> pa.Array:
+    texts, loaded, aligned = [], lru_cache(_load_wrappers), lru_cache(4096)(align)
+    for html, wrappers in zip(htmls, sites):
         page = parse_page(html.as_py() or "")
-        kept = _article(page, loaded(wrapper.as_py() or "null"), aligned)
+        kept = _article(page, loaded(wrappers.as_py() or "[]"), aligned)
         texts.append("\n\n".join(text for node, text in page.blocks if node in kept).encode())
     return pa.array(texts, pa.string())

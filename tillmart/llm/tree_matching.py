@@ -1,5 +1,7 @@
 """Simple tree matching (Yang, 1991): the heaviest mapping between two trees that keeps parents and sibling order."""
 
+import re
+
 from tillmart.llm.dom import Shape, tag_of
 
 UNMATCHED = -1
@@ -35,6 +37,22 @@ def align(shape: Shape, seed: Shape) -> list[int]:
     return partners
 
 
+def has_counterpart(shape: Shape, seed: Shape, partners: list[int], node: int) -> bool:
+    """Whether a node and its ancestors all have partners that are nameless as they are, or share a word of a name."""
+    while node >= 0:
+        if partners[node] == UNMATCHED:
+            return False
+        label, other = shape[node][0], seed[partners[node]][0]
+        if label != other and _name_words(label).isdisjoint(_name_words(other)):
+            return False
+        node = shape[node][1]
+    return True
+
+
+def _name_words(label: str) -> set[str]:
+    return set(re.findall("[a-z]+", label.partition(" ")[2]))
+
+
 def _children(shape: Shape) -> list[list[int]]:
     children = [[] for _ in shape]
     for node, (_, parent) in enumerate(shape[1:], 1):
