@@ -66,6 +66,25 @@ def test_a_long_run_of_nameless_elements_keeps_its_text_but_not_its_nodes():
     assert len(page.blocks) == 10_000 and len(page.shape) < 100
 
 
+def test_a_long_run_of_alternating_elements_keeps_its_tree_small():
+    page = parse_page("<div>line</div><div><p>more</p></div>" * 5000)
+    assert len(page.blocks) == 10_000 and len(page.shape) < 100
+
+
+def test_template_is_told_from_the_article_after_many_nameless_rows(spark):
+    row, sites = "<div>Row</div>", {}
+    for host, before, article, after in [
+        ("few", 5, "<div>{}</div>", 0),
+        ("more", 23, "<div>{}</div>", 0),
+        ("many", 500, "<div>{}</div>", 0),
+        ("prose", 23, "<div><p>{}</p></div>", 0),
+        ("middle", 500, "<div><p>{}</p></div>", 500),
+    ]:
+        markup = row * before + article + "<div>Imprint</div>" + row * after
+        sites[host] = [(markup.format(story(n)), story(n)) for n in range(3)]
+    assert_sites(spark, sites)
+
+
 def test_articles_are_found_with_and_without_telling_markup(spark):
     sites = [("a", UNNAMED, n) for n in (0, 1, 2, 3, *[4] * 30)] + [("b", NAMED, n) for n in range(3)]
     sites += [("alone", NAMED, 7), ("a", NAMED, 8)]

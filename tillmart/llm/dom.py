@@ -5,9 +5,10 @@ one node, so pages from one template have the same small tree however long they
 """
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import groupby
 
 # Elements that hold running text, and elements that lay out a page. Any other element is inline.
 PROSE = set("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre figure figcaption address caption tr".split())
@@ -37,8 +38,9 @@ MARKUP = re.compile(
 NAMING_ATTRIBUTE = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 NAME = re.compile(r"[a-z][a-z_-]*")
 
-# Nameless siblings are told apart by their position up to here. A longer run is a list, and its rest shares a node.
-LAYOUT_SIBLINGS = 24
+# Nameless siblings are told apart by their position. Only in a long list, at least this far from both of its ends, do
+# those with equal subtrees share a node.
+LIST_MARGIN = 24
 
 # The label and the parent of each node. Parents come before their children, and the root is node 0.
 Shape = list[tuple[str, int]]
@@ -80,15 +82,60 @@ def parse_page(html: str) -> Page:
             position = end.end() if end else len(html)
     builder.text(html[position:])
     builder.end_block()
-    return builder.page
+    return _folded(builder.page)
+
+
+def _folded(elements: Page) -> Page:
+    """Turn a page with a node for each element into one whose repeating siblings share their node."""
+    page, places, nodes, numbers = Page(), _places(elements.shape), [0], {}
+    for element, (label, parent) in enumerate(elements.shape[1:], 1):
+        node = numbers.setdefault((nodes[parent], label, places.get(element)), len(page.shape))
+        if node == len(page.shape):
+            page.shape.append((label, nodes[parent]))
+        page.instances[node] += 1
+        nodes.append(node)
+    for element, chars in elements.link_chars.items():
+        page.link_chars[nodes[element]] += chars
+    page.blocks = [(nodes[element], text) for element, text in elements.blocks]
+    return page
+
+
+def _places(elements: Shape) -> dict[int, int]:
+    """Number each nameless layout element among its siblings of the same tag. Equal numbers share a node."""
+    families, places, kinds = defaultdict(list), {}, None
+    for element, (label, parent) in enumerate(elements):
+        if label in LAYOUT and label != "section":
+            families[label, parent].append(element)
+    for siblings in families.values():
+        shared, numbers = {}, {}
+        if len(siblings) > 2 * LIST_MARGIN:
+            kinds = kinds or _subtree_kinds(elements)
+            counts = Counter(kinds[sibling] for sibling in siblings)
+            listed = {sibling for sibling in siblings if counts[kinds[sibling]] > LIST_MARGIN}
+            for is_list, run in groupby(siblings, listed.__contains__):
+                first = {}
+                for sibling in list(run)[LIST_MARGIN:-LIST_MARGIN] if is_list else []:
+                    shared[sibling] = first.setdefault(kinds[sibling], sibling)
+        for sibling in siblings:
+            places[sibling] = numbers.setdefault(shared.get(sibling, sibling), len(numbers))
+    return places
+
+
+def _subtree_kinds(elements: Shape) -> list[int]:
+    """A number per element, equal for those with the same label and the same kinds of children."""
+    kinds, children, numbers = [0] * len(elements), defaultdict(set), {}
+    for element in range(len(elements) - 1, 0, -1):
+        label, parent = elements[element]
+        kinds[element] = numbers.setdefault((label, frozenset(children.pop(element, ()))), len(numbers))
+        children[parent].add(kinds[element])
+    return kinds
 
 
 class _Builder:
     def __init__(self):
         self.page, self.pieces, self.in_link = Page(), [], False
-        self.nodes = {}
-        # The open elements as (tag, node, how many children of each label it has had), and their depths by tag.
-        self.open = [("body", 0, {})]
+        # The open elements as (tag, node), and their depths by tag.
+        self.open = [("body", 0)]
         self.depths = {}
 
     def text(self, raw: str) -> None:
@@ -111,15 +158,9 @@ class _Builder:
                 self.end(self.open[ended][0])
         names = NAME.findall(" ".join(NAMING_ATTRIBUTE.findall(attributes)).lower()) if attributes else []
         label = " ".join([tag, *sorted(set(names))])
-        _, parent, seen = self.open[-1]
-        repeats = names or tag in PROSE or tag == "section"
-        seen[label] = 0 if repeats else min(seen.get(label, 0) + 1, LAYOUT_SIBLINGS)
-        node = self.nodes.setdefault((parent, label, seen[label]), len(self.page.shape))
-        if node == len(self.page.shape):
-            self.page.shape.append((label, parent))
-        self.page.instances[node] += 1
+        self.page.shape.append((label, self.open[-1][1]))
         self.depths.setdefault(tag, []).append(len(self.open))
-        self.open.append((tag, node, {}))
+        self.open.append((tag, len(self.page.shape) - 1))
 
     def end(self, tag: str) -> None:
         self.end_block()
