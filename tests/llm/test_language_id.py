@@ -47,6 +47,18 @@ def test_odd_rows_and_a_language_with_one_text(spark):
     assert with_language(docs.limit(0), model).isEmpty()
 
 
+def test_copies_and_texts_without_letters_do_not_shrink_the_sample(spark):
+    rows = [(lang, text) for lang, words in WORDS.items() for text in random_texts(30, words, 30)]
+    padding = [rows[0]] * 20_000 + [("ii", str(number)) for number in range(20_000)]
+    plain, padded = (
+        fit_language_codes(frame(spark, docs, "lang string, text string"), texts_per_language=10)
+        for docs in (rows, rows + padding)
+    )
+    predicted = with_language(documents(spark, [" ".join(words) for words in WORDS.values()]), padded).collect()
+    assert [row.lang_pred for row in predicted] == list(WORDS)
+    assert np.array_equal(padded.weights, plain.weights)
+
+
 @pytest.mark.parametrize("rows, expected", [([], ("und", 0.0, True)), ([("aa", "kala")], ("aa", 1.0, False))])
 def test_fewer_than_two_languages(spark, rows, expected):
     model = fit_language_codes(frame(spark, rows, "lang string, text string"))

@@ -74,7 +74,8 @@ def fit_language_codes(docs: DataFrame, texts_per_language: int = 2000) -> Langu
     model does not depend on the order or partitioning of the rows.
     """
     labelled = docs.select("lang", "text").where(F.col("lang").isNotNull())
-    counts = dict(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
+    n_texts = F.count_distinct(F.when(F.col("text").rlike(LETTER), F.xxhash64("text")))
+    counts = dict(labelled.groupBy("lang").agg(n_texts).limit(MAX_LANGUAGES + 1).collect())
     if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"The column lang holds more than {MAX_LANGUAGES} different values.")
     languages = tuple(sorted(counts))
@@ -102,8 +103,9 @@ def with_language(docs: DataFrame, model: LanguageCodes, min_lead: float = 0.1)
 
 
 def _sample(labelled: DataFrame, counts: dict[str, int], texts_per_language: int) -> DataFrame:
-    """Each language is thinned where it is read, so that only about twice the sample is shuffled."""
-    rates = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, 2 * texts_per_language / n)))
+    """Each language is thinned where it is read, to about twice the sample. ``counts`` are of distinct texts."""
+    shares = {lang: 2 * texts_per_language / max(n, 1) for lang, n in counts.items()}
+    rates = F.create_map(*(F.lit(x) for entry in shares.items() for x in entry))
     draw = F.xxhash64("text")
     thinned = labelled.where(F.pmod(draw, F.lit(2**48)) / 2**48 < rates[F.col("lang")])
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(draw, "text"))
