@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.comparison import assert_matches_definition
-from tests.support import frame, line, settings
+from tests.support import frame, line, settings, write_tables
 from tillmart.operators.cleaning import clean_lines
 from tillmart.operators.dedupe import FINGERPRINT
 from tillmart.operators.selection import Selection
@@ -153,3 +153,35 @@ def test_scratch_tables_go_to_the_shared_folder(spark, tmp_path):
     session.conf.set("spark.checkpoint.dir", str(tmp_path))
     files = materialize(session.range(3), "numbers").inputFiles()
     assert files and all(str(tmp_path) in file for file in files)
+
+
+def task_counts(plan):
+    """For each shuffle whose number of tasks is fixed by the job, its keys and that number."""
+    shuffles = re.findall(r"- Exchange hashpartitioning\((.*), (\d+)\), REPARTITION_BY_NUM", plan)
+    return [(set(re.findall(r"(\w+)#", keys)), int(count)) for keys, count in shuffles]
+
+
+def busy_shop(folder, count):
+    """A data folder with so many lines, every second one on the same customer."""
+    lines = [
+        line(
+            transaction_id=f"T{n}",
+            order_id=f"O{n // 3}",
+            customer_id=f"C{n % 2 * n % 50}",
+            order_date=f"2025-{n % 12 + 1:02d}-01",
+            product_category=["Cycling", "Kitchenware", None][n % 7 % 3],
+            payment_method=["Cash", "paypal", "Apple Pay"][n % 3],
+        )
+        for n in range(count)
+    ]
+    return write_tables(folder, transaction_lines=lines)
+
+
+@pytest.mark.parametrize("count", [120, 360])
+def test_lines_are_numbered_by_as_many_tasks_as_they_fill(spark, plan_of, written, tmp_path, monkeypatch, count):
+    monkeypatch.setattr("tillmart.operators.shuffles.TASK_LINES", 10)
+    data_dir = busy_shop(tmp_path, count)
+    result = QUERIES["kpis_with_previous"](spark, data_dir)
+    [(keys, tasks)] = task_counts(plan_of(written[0]))
+    assert keys == {"customer_id"} and tasks >= count / 10
+    assert_matches_definition("kpis_with_previous", result, data_dir)

@@ -12,8 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillmart.operators.dedupe import FINGERPRINT, fingerprint
+from tillmart.operators.dedupe import row_hash
 from tillmart.operators.frames import computed_once, join_with_nulls
+from tillmart.operators.shuffles import PackedTexts, deal, tasks_for_lines
 from tillmart.sources.workspace import materialize
 
 BLOCK_ROWS = 100_000
@@ -43,7 +44,7 @@ def with_running_sums(
         so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return table.withColumns({name: F.sum(F.zeroifnull(term)).over(so_far) for name, term in terms.items()})
 
-    cuts = _Cuts.of_large_groups(rows, groups, order, block_rows)
+    cuts = _Cuts.of_large_groups(rows, rows.count(), groups, order, block_rows)
     if cuts is None:
         return sum_within(rows, *groups)
     summed = sum_within(cuts.with_block(rows), *groups, "_block")
@@ -64,25 +65,31 @@ def number_distinct_rows(
     it puts copies next to each other, so the one shuffle that numbers the rows also drops their copies.
 
     Whole rows are read once. The numbered blocks are stored, so their sizes, and whatever else the caller derives
-    from the result, cost only a scan of the columns concerned.
+    from the result, cost only a scan of the columns concerned. Each task stores its rows sorted by the first
+    column of ``order``.
     """
     keys = [*groups, *order]
     others = [column for column in columns if column not in keys]
+    row_count = rows.count()
 
-    def pack(table: DataFrame) -> DataFrame:
-        return table.select(*keys, *fingerprint(rows, rows.columns), F.struct(*others).alias("_others"))
+    hashed = rows.select(*keys, row_hash(rows).alias("_hash"), *others)
+    texts = PackedTexts.of(hashed, but=keys)
+    packed = texts.pack(hashed)
+    packed = packed.select(*keys, "_hash", F.struct(*packed.drop(*keys, "_hash").columns).alias("_others"))
 
     def number_within(table: DataFrame, *partition: str) -> DataFrame:
-        window = Window.partitionBy(*partition).orderBy(*order, *FINGERPRINT, "_others")
+        window = Window.partitionBy(*partition).orderBy(*order, "_hash", "_others")
         is_first_copy = F.row_number().over(window) == F.rank().over(window)
-        numbered = table.withColumns({name: F.dense_rank().over(window), "_is_first": is_first_copy}).where("_is_first")
-        return materialize(numbered.select(*partition, *order, "_others.*", name), "numbered")
+        dealt = deal(table, partition, tasks_for_lines(row_count))
+        numbered = dealt.withColumns({name: F.dense_rank().over(window), "_is_first": is_first_copy}).where("_is_first")
+        in_order = numbered.sortWithinPartitions(order[0]).select(*partition, *order, "_others.*", name)
+        return materialize(texts.unpack(in_order), "numbered")
 
-    cuts = _Cuts.of_large_groups(rows, groups, [*map(F.col, order)], block_rows)
+    cuts = _Cuts.of_large_groups(rows, row_count, groups, [*map(F.col, order)], block_rows)
     if cuts is None:
-        return number_within(pack(rows), *groups).selectExpr(*columns, name)
+        return number_within(packed, *groups).selectExpr(*columns, name)
     # No cut can pass between copies, so a large group of them is collapsed inside the tasks first.
-    blocked = cuts.with_block(pack(rows).distinct() if cuts.meet_ties else pack(rows), FINGERPRINT[0])
+    blocked = cuts.with_block(packed.distinct() if cuts.meet_ties else packed, "_hash")
     in_blocks = number_within(blocked, *groups, "_block")
     return cuts.carry_over(in_blocks, cuts.in_cut_groups(in_blocks), {name: F.lit(1)}).selectExpr(*columns, name)
 
@@ -103,10 +110,9 @@ class _Cuts:
 
     @classmethod
     def of_large_groups(
-        cls, rows: DataFrame, groups: Sequence[str], order: Sequence[Column], block_rows: int
+        cls, rows: DataFrame, row_count: int, groups: Sequence[str], order: Sequence[Column], block_rows: int
     ) -> "_Cuts | None":
         """Cuts from a sample of the key columns; ``None`` if no group is much larger than a block."""
-        row_count = rows.count()
         if row_count < MIN_BLOCKS * block_rows:
             return None
         sample_size = SAMPLES_PER_BLOCK * min(row_count // block_rows + 1, MAX_BLOCKS // 2)

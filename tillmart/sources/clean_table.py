@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmart.schema import CLEAN_COLUMNS, CLEAN_TYPES, ddl
+from tillmart.sources.tables import write_partitions
 
 
 def write_clean_table(clean: DataFrame, path: str) -> None:
-    """Replace the table. A month filter skips other years' folders and other months' Parquet pages."""
-    (
-        clean.sortWithinPartitions("order_year", "order_month")
-        .write.option("partitionOverwriteMode", "static")
-        .parquet(path, mode="overwrite", partitionBy="order_year")
-    )
+    """Replace the table. A month filter skips other years' folders.
+
+    Cleaning leaves the lines in long runs by date, so the filter also skips Parquet pages of other months.
+    """
+    write_partitions(clean, path, "order_year")
 
 
 def read_clean_table(spark: SparkSession, path: str) -> DataFrame:

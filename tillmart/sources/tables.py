@@ -17,6 +17,10 @@ BATCH_BYTES = 64 * 2**30
 # The note that lists the months of a table which are being replaced.
 REPLACING = "_replacing"
 
+# A task writes to up to this many partitions side by side, and sorts its rows only if it meets more.
+OPEN_FILES = 16
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The input table ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
@@ -62,6 +66,24 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_partitions(rows: DataFrame, path: str, column: str, *, keep_others: bool = False) -> None:
+    """Write a table partitioned by ``column``, replacing all of it or only the partitions that ``rows`` fill.
+
+    By default Spark first sorts each task's rows by that column, which spills them if they come from well-compressed
+    files. The setting that avoids this lasts only for the write. A session's own value is left alone.
+    """
+    settings = rows.sparkSession.conf
+    is_unset = settings.get(OPEN_FILES_SETTING, None) is None
+    if is_unset:
+        settings.set(OPEN_FILES_SETTING, OPEN_FILES)
+    try:
+        writer = rows.write.option("partitionOverwriteMode", "dynamic" if keep_others else "static")
+        writer.parquet(path, mode="overwrite", partitionBy=column)
+    finally:
+        if is_unset:
+            settings.unset(OPEN_FILES_SETTING)
+
+
 def months_in(*tables: DataFrame) -> set[str]:
     """The values of ``year_month`` in the tables."""
     return {month for (month,) in union_all(table.select("year_month") for table in tables).distinct().collect()}
@@ -74,8 +96,7 @@ def gathered_by_month(rows: DataFrame) -> DataFrame:
 
 def write_months(rows: DataFrame, path: str, *, keep_others: bool = False) -> None:
     """Write a table partitioned by ``year_month``, replacing all of it or only the months that ``rows`` fill."""
-    writer = rows.write.option("partitionOverwriteMode", "dynamic" if keep_others else "static")
-    writer.parquet(path, mode="overwrite", partitionBy="year_month")
+    write_partitions(rows, path, "year_month", keep_others=keep_others)
 
 
 def replace_months(rows: DataFrame, path: str, months: Collection[str]) -> None:
