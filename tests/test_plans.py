@@ -185,3 +185,11 @@ def test_lines_are_numbered_by_as_many_tasks_as_they_fill(spark, plan_of, writte
     [(keys, tasks)] = task_counts(plan_of(written[0]))
     assert keys == {"customer_id"} and tasks >= count / 10
     assert_matches_definition("kpis_with_previous", result, data_dir)
+
+
+def test_the_export_shuffles_each_kind_of_id_once_for_all_marts(spark, plan_of, written, odd_dir, monkeypatch):
+    monkeypatch.setattr("tillmart.operators.shuffles.TASK_IDS", 200)
+    monkeypatch.setattr("tillmart.operators.hot_keys.HOT_ROWS", 5)
+    result = QUERIES["dashboard_export"](spark, odd_dir)
+    assert [keys for keys, _ in task_counts(plan_of(written[-1]))] == 3 * [{"id"}]
+    assert_matches_definition("dashboard_export", result, odd_dir)

@@ -1,11 +1,11 @@
 """Totals for several ways of grouping the same lines, without reading the lines once for each.
 
-One aggregation adds up all sums and another counts all ids. ``GROUPING SETS`` would shuffle every kind of id
-for every grouping, each row as wide as all keys and sums together. Here an id is shuffled only for the
-groupings that count it, with just their keys, and each grouping can have a filter of its own.
+One aggregation adds up all sums, and one per kind of id counts those. ``GROUPING SETS`` would shuffle every kind of
+id for every grouping, each row as wide as all keys and sums together. Here an id is shuffled once, with just the
+keys of the groupings that count it, and each grouping can have a filter of its own.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillmart.functions.numbers import cents, from_cents
 from tillmart.functions.rules import Rule, unique
 from tillmart.operators.frames import union_all
-from tillmart.operators.measures import DISTINCT_IDS, add_up, columns_behind, count_terms, line_terms, split_totals
+from tillmart.operators.measures import add_up, columns_behind, dealt_ids, line_terms, split_totals
 from tillmart.operators.sales import Sales
 from tillmart.schema import MONEY
 from tillmart.sources.workspace import materialize
@@ -61,40 +61,35 @@ def _stacked_totals(sales: Sales, wanted: Mapping[Grouping, Sequence[str]]) -> D
     def is_in(grouping: Grouping) -> str:
         return " AND ".join(name for name, condition in tests.items() if condition in grouping.conditions) or "true"
 
-    def membership(level: int, grouping: Grouping, *extra: str) -> str:
+    def membership(level: int, grouping: Grouping) -> str:
         """SQL for the struct that names a line's group, or null if the grouping leaves the line out."""
         keys = dict(zip(slots, grouping.keys))
-        fields = [f"{level} AS level", *(f"string({keys.get(slot, 'NULL')}) AS {slot}" for slot in slots), *extra]
+        fields = [f"{level} AS level", *(f"string({keys.get(slot, 'NULL')}) AS {slot}" for slot in slots)]
         return f"if({is_in(grouping)}, struct({', '.join(fields)}), NULL)"
 
-    def spread(rows: DataFrame, memberships: list[str], *carried: str) -> DataFrame:
-        return (
-            rows.where(" OR ".join(unique(map(is_in, wanted))))
-            .selectExpr(f"inline(array({', '.join(memberships)}))", *carried)
-            .where("level IS NOT NULL")
-        )
+    def spread(rows: DataFrame, levels: Mapping[int, Grouping], *carried: str) -> DataFrame:
+        memberships = ", ".join(membership(level, grouping) for level, grouping in levels.items())
+        return rows.selectExpr(f"inline(array({memberships}))", *carried).where("level IS NOT NULL")
+
+    def labels_of(groupings: Iterable[Grouping]) -> list[str]:
+        return unique([*(key for grouping in groupings for key in grouping.keys), *tests])
 
     names = unique(name for own in wanted.values() for name in own)
     summed, counted = split_totals(names)
-    labels = unique([*(key for grouping in wanted for key in grouping.keys), *tests])
+    labels = labels_of(wanted)
     amounts, ids = sales.lines_and_occurrences(labels, columns_behind(summed), columns_behind(counted))
+    is_in_any = " OR ".join(unique(map(is_in, wanted)))
 
     parts = []
     if summed:
-        memberships = [membership(level, grouping) for level, grouping in enumerate(wanted)]
-        terms = amounts.select(*labels, *line_terms(*summed))
+        terms = amounts.where(is_in_any).select(*labels, *line_terms(*summed))
         # Each amount is added once per grouping, and whole cents add many times faster than decimals.
         money = [name for name, data_type in terms.dtypes if name in summed and data_type == MONEY]
         in_cents = terms.withColumns({name: cents(F.col(name)) for name in money})
-        added = add_up(spread(in_cents, memberships, *summed), groups, summed)
+        added = add_up(spread(in_cents, dict(enumerate(wanted)), *summed), groups, summed)
         parts.append(added.withColumns({name: from_cents(F.col(name)) for name in money}))
-    if counted:
-        memberships = [
-            membership(level, grouping, f"{kind} AS kind", f"{DISTINCT_IDS[name]} AS id")
-            for level, grouping in enumerate(wanted)
-            for kind, name in enumerate(counted)
-            if name in wanted[grouping]
-        ]
-        members = spread(ids, memberships).where("id IS NOT NULL").distinct()
-        parts.append(add_up(members.select(*groups, *count_terms(counted)), groups, counted))
+    for name in counted:
+        levels = {level: grouping for level, grouping in enumerate(wanted) if name in wanted[grouping]}
+        dealt = dealt_ids(sales, ids.where(is_in_any), labels_of(levels.values()), [name], uses=len(levels))
+        parts.append(spread(dealt, levels, "id").distinct().groupBy(groups).agg(F.count("*").alias(name)))
     return parts[0] if len(parts) == 1 else add_up(union_all(parts), groups, names)

@@ -1,5 +1,8 @@
 """Finding the few keys that have too many rows for one task, and joining on them."""
 
+from collections.abc import Sequence
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +13,9 @@ HOT_ROWS = 100_000
 HOT_WIDE_ROWS = 10_000
 MAX_HOT_KEYS = 2**16
 
+# A sample holds about this many rows of a value that is just hot.
+SAMPLES_PER_HOT_VALUE = 16
+
 
 def hot_keys(counts: DataFrame, total_rows: int) -> DataFrame | None:
     """The hot keys of a table of (key, rows), ready to broadcast; ``None`` if there is none.
@@ -21,6 +27,32 @@ def hot_keys(counts: DataFrame, total_rows: int) -> DataFrame | None:
     return None if hot.isEmpty() else F.broadcast(hot)
 
 
+def sampled_hot_values(rows: DataFrame, columns: Sequence[str], total_rows: int) -> list:
+    """The values that seem hot in any of the columns, by a sample: about ``MAX_HOT_KEYS`` per column at most."""
+    hot_rows = max(HOT_ROWS, total_rows // MAX_HOT_KEYS)
+    fraction = min(1.0, SAMPLES_PER_HOT_VALUE / hot_rows)
+    values = rows.select(*columns).sample(fraction, seed=0).select(F.explode(F.array(*columns)).alias("value"))
+    counts = values.dropna().groupBy("value").count()
+    return sorted(value for value, _ in counts.where(F.col("count") >= fraction * hot_rows).collect())
+
+
+class Census:
+    """The size and the hot values of a table, each found when first needed. They serve only to balance work."""
+
+    def __init__(self, table: DataFrame) -> None:
+        self._table = table
+        self._hot_values: dict[tuple[str, ...], list] = {}
+
+    @cached_property
+    def row_count(self) -> int:
+        return self._table.count()
+
+    def hot_values(self, *columns: str) -> list:
+        if columns not in self._hot_values:
+            self._hot_values[columns] = sampled_hot_values(self._table, columns, self.row_count)
+        return self._hot_values[columns]
+
+
 def salted_lookup(
     rows: DataFrame, key: Column, table: DataFrame, name: str, hot_rows: int = HOT_ROWS, counts: DataFrame | None = None
 ) -> DataFrame:

@@ -14,6 +14,7 @@ from tillmart.functions.numbers import flag, mean, per, percent
 from tillmart.functions.rules import Rule, derive, sources_of, unique
 from tillmart.operators.frames import union_all
 from tillmart.operators.sales import Sales
+from tillmart.operators.shuffles import deal, tasks_for_ids
 
 # Totals that add up a term of every line. Any other column of the sales can be summed under its own name.
 LINE_TERMS: dict[str, Rule] = {
@@ -138,6 +139,26 @@ def stack_ids(rows: DataFrame, keys: Sequence[str | Column], counted: Sequence[s
     return rows.select(*keys, ids).where("id IS NOT NULL")
 
 
+def dealt_ids(
+    sales: Sales, rows: DataFrame, keys: Sequence[str | Column], counted: Sequence[str], uses: int = 1
+) -> DataFrame:
+    """:func:`stack_ids` of some rows of the sales, ready to be grouped by ``id`` and anything else in bounded memory.
+
+    Unless they are few, they are shuffled by id to tasks that have room for ``uses`` rows made of each. Only a
+    hot id loses its repeats beforehand, so that they do not all meet in one task.
+    """
+    stacked = stack_ids(rows, keys, counted)
+    tasks = tasks_for_ids(sales.census.row_count * len(counted) * uses)
+    if tasks <= 1:
+        return stacked
+    columns = [DISTINCT_IDS[name] for name in counted]
+    if hot := sales.census.hot_values(*columns):
+        is_hot = F.col("id").isin(hot)
+        with_hot_id = rows.where(F.array_contains(F.array(*(F.col(column).isin(hot) for column in columns)), True))
+        stacked = stacked.where(~is_hot).union(stack_ids(with_hot_id, keys, counted).where(is_hot).distinct())
+    return deal(stacked, ["id"], tasks)
+
+
 def count_terms(counted: Sequence[str], weight: str | int = 1) -> list[Column]:
     """What a row of stacked ids adds to each of the distinct counts; ``weight`` may name a column."""
     return [F.expr(f"if(kind = {kind}, {weight}, NULL) AS {name}") for kind, name in enumerate(counted)]

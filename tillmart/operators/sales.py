@@ -9,6 +9,7 @@ from tillmart.functions import months
 from tillmart.functions.labels import mart_payment_label
 from tillmart.functions.rules import Rule, derive, evaluate, inputs_of, sources_of, unique
 from tillmart.operators.cleaning import clean_lines, history_fills, median_sources, polish, raw_sources
+from tillmart.operators.hot_keys import Census
 
 # What reports see on top of, or in place of, the clean table's columns.
 REPORT_COLUMNS: dict[str, Rule] = {
@@ -29,21 +30,26 @@ class Sales:
 
     table: DataFrame
     is_clean: bool
+    census: Census
     conditions: tuple[Rule, ...] = ()
     rules: Mapping[str, Rule] = field(default_factory=REPORT_COLUMNS.copy)
 
     @classmethod
     def from_raw(cls, raw: DataFrame) -> "Sales":
-        return cls(raw, is_clean=False)
+        return cls(raw, is_clean=False, census=Census(raw))
 
     @classmethod
     def from_clean(cls, clean: DataFrame) -> "Sales":
-        return cls(clean, is_clean=True)
+        return cls(clean, is_clean=True, census=Census(clean))
 
     @classmethod
     def from_columns(cls, lines: DataFrame) -> "Sales":
         """Lines that a job has prepared itself. Their columns are taken as they stand."""
-        return cls(lines, is_clean=True, rules={})
+        return cls(lines, is_clean=True, census=Census(lines), rules={})
+
+    def cleaned_as(self, clean: DataFrame) -> "Sales":
+        """The table's lines as a job has cleaned them in its own way."""
+        return Sales(clean, is_clean=True, census=self.census)
 
     def where(self, *conditions: Rule) -> "Sales":
         """Only the lines that meet the conditions, which are rules over the clean table's columns."""

@@ -31,7 +31,7 @@ def _with_standard_codes(sales: Sales, columns: list[str]) -> Sales:
         return sales.with_columns(promotion_code=standard_code)
     needed = sources_of([*columns, "promotion_code"], sales.rules)
     lines = distinct_rows(sales.table, raw_sources(needed))
-    return Sales.from_clean(polish(lines.withColumn("promotion_code", F.upper(F.trim("promotion_code"))), needed))
+    return sales.cleaned_as(polish(lines.withColumn("promotion_code", F.upper(F.trim("promotion_code"))), needed))
 
 
 def _orders(sales: Sales) -> DataFrame:
