@@ -193,3 +193,13 @@ def test_the_export_shuffles_each_kind_of_id_once_for_all_marts(spark, plan_of,
     result = QUERIES["dashboard_export"](spark, odd_dir)
     assert [keys for keys, _ in task_counts(plan_of(written[-1]))] == 3 * [{"id"}]
     assert_matches_definition("dashboard_export", result, odd_dir)
+
+
+@pytest.mark.parametrize("name", ["request_kpis", "request_demographics"])
+def test_the_months_of_an_id_are_gathered_as_numbers(spark, plan_of, written, odd_dir, monkeypatch, name):
+    monkeypatch.setattr("tillmart.operators.shuffles.TASK_IDS", 200)
+    monkeypatch.setattr("tillmart.operators.hot_keys.HOT_ROWS", 5)
+    result = QUERIES[name](spark, odd_dir)
+    [plan] = [plan for plan in map(plan_of, written) if "collect_set" in plan]
+    assert [keys for keys, _ in task_counts(plan)] == [{"id"}] and "lambdafunction" not in plan
+    assert_matches_definition(name, result, odd_dir)
