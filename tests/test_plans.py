@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.comparison import assert_matches_definition
-from tests.support import frame, line, settings, write_tables
+from tests.support import frame, line, message, settings, write_tables
 from tillmart.operators.cleaning import clean_lines
 from tillmart.operators.dedupe import FINGERPRINT
 from tillmart.operators.selection import Selection
@@ -203,3 +203,21 @@ def test_the_months_of_an_id_are_gathered_as_numbers(spark, plan_of, written, od
     [plan] = [plan for plan in map(plan_of, written) if "collect_set" in plan]
     assert [keys for keys, _ in task_counts(plan)] == [{"id"}] and "lambdafunction" not in plan
     assert_matches_definition(name, result, odd_dir)
+
+
+def test_the_ledger_is_opened_by_as_many_tasks_as_it_fills(spark, plan_of, written, odd_dir, monkeypatch):
+    monkeypatch.setattr("tillmart.operators.shuffles.TASK_LINES", 40)
+    result = QUERIES["feed_upsert"](spark, odd_dir)
+    [(keys, tasks)] = task_counts(plan_of(written[0]))
+    assert keys == {"year_month", "bucket"} and tasks >= read_lines(spark, odd_dir).count() / 40
+    assert_matches_definition("feed_upsert", result, odd_dir)
+
+
+def test_a_large_feed_of_mostly_new_lines_does_not_shuffle_the_kept(spark, plan_of, written, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillmart.plans.feed.ledger.BROADCAST_BYTES", 200)
+    history = [line(), line(transaction_id="T99")]
+    messages = [message(number, transaction_id=f"T{number}") for number in range(20)]
+    data_dir = write_tables(tmp_path, transaction_lines=history, transaction_feed=messages)
+    result = QUERIES["feed_upsert"](spark, data_dir)
+    assert re.search(r"BroadcastHashJoin .*LeftAnti", "".join(map(plan_of, written)))
+    assert_matches_definition("feed_upsert", result, data_dir)

@@ -6,13 +6,17 @@ batches, in any order and more than once. It is partitioned by month, and a merg
 which something changes.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmart.functions.months import year_month
 from tillmart.operators.dedupe import latest, row_hash
-from tillmart.operators.hot_keys import hot_keys
-from tillmart.schema import LINE_COLUMNS, TABLE_TYPES, ddl
+from tillmart.operators.frames import computed_once
+from tillmart.operators.hot_keys import sampled_hot_values
+from tillmart.operators.shuffles import PackedTexts, deal, tasks_for_lines
+from tillmart.schema import LINE_COLUMNS, LINE_TYPES, TABLE_TYPES, ddl
 from tillmart.sources.stamps import partition_signatures, read_note, write_note
 from tillmart.sources.tables import (
     finish_replacement,
@@ -37,8 +41,11 @@ IS_LIVE = "change_kind IS DISTINCT FROM 'void'"
 BROADCAST_BYTES = 64 * 2**20
 BYTES_PER_VERSION = 64
 
-# When the ledger is opened, each month is spread over one in this many of the shuffle partitions.
-PARTITIONS_PER_BUCKET = 4
+# When the ledger is opened, months are cut into buckets so small that a task has room for this many.
+BUCKETS_PER_TASK = 4
+
+# The texts that a shuffle only carries along.
+TEXTS = PackedTexts([name for name, kind in LINE_TYPES.items() if kind == "string" and name != "transaction_id"])
 
 
 def with_year_month(lines: DataFrame) -> DataFrame:
@@ -62,11 +69,14 @@ def open_ledger(raw: DataFrame, path: str) -> None:
     transaction with very many rows loses its copies beforehand, so that they do not all meet in one task.
     """
     spark = raw.sparkSession
-    if (hot := hot_keys(raw.groupBy("transaction_id").count(), raw.count())) is not None:
-        raw = raw.join(hot, "transaction_id", "anti").union(raw.join(hot, "transaction_id", "semi").distinct())
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions")) // PARTITIONS_PER_BUCKET + 1
-    dealt = with_year_month(raw).withColumn("bucket", F.pmod(row_hash(raw), F.lit(buckets)))
-    lines = dealt.repartition("year_month", "bucket").distinct().drop("bucket")
+    month_sizes = with_year_month(raw).groupBy("year_month").count()
+    total, largest = month_sizes.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
+    if hot := sampled_hot_values(raw, ["transaction_id"], total):
+        is_hot = F.col("transaction_id").isin(hot).eqNullSafe(True)
+        raw = raw.where(~is_hot).union(raw.where(is_hot).distinct())
+    buckets = math.floor(tasks_for_lines(largest) * BUCKETS_PER_TASK) + 1
+    packed = TEXTS.pack(with_year_month(raw).withColumn("bucket", F.pmod(row_hash(raw), F.lit(buckets))))
+    lines = TEXTS.unpack(deal(packed, ["year_month", "bucket"], tasks_for_lines(total)).distinct().drop("bucket"))
     write_months(no_rows(spark, ddl(FEED_TYPES)).unionByName(lines, allowMissingColumns=True), path)
     write_note(spark, path, "opened")
 
@@ -74,28 +84,41 @@ def open_ledger(raw: DataFrame, path: str) -> None:
 def merge_feed(feed: DataFrame, path: str) -> list[str]:
     """Apply messages to the ledger. Returns the months that were rewritten: none if nothing was new."""
     stored = _stored_rows(feed.sparkSession, path)
-    incoming = materialize(with_year_month(newest_messages(feed)), "incoming")
+    incoming = materialize(with_year_month(TEXTS.unpack(newest_messages(TEXTS.pack(feed)))), "incoming")
 
-    offered = incoming.select(F.col("transaction_id").alias("offered_id"), F.struct(*VERSION).alias("offered"))
-    (size,) = offered.agg(F.zeroifnull(F.sum(F.octet_length("offered_id") + BYTES_PER_VERSION))).first()
-    is_small = size <= BROADCAST_BYTES
-    offered = F.broadcast(offered) if is_small else offered
-    is_concerned = F.col("transaction_id") == F.col("offered_id")
-    is_outdated = F.struct(*VERSION) < F.col("offered")
+    offered = incoming.select("transaction_id", F.struct(*VERSION).alias("offered"))
+    offered = F.broadcast(offered) if _is_small(offered) else offered
+    is_outdated = (F.struct(*VERSION) < F.col("offered")).alias("is_outdated")
 
     # A narrow pass over the ledger finds what it holds of these transactions, and where.
-    held = stored.join(offered, is_concerned).select("transaction_id", "year_month", is_outdated.alias("is_outdated"))
+    held = stored.join(offered, "transaction_id").select("transaction_id", "year_month", is_outdated)
     held = materialize(held, "held")
     added = incoming.join(held.where("NOT is_outdated"), "transaction_id", "left_anti")
     months = sorted(months_in(held.where("is_outdated"), added))
     if months:
-        kept = stored.where(F.col("year_month").isin(months)).join(offered, is_concerned & is_outdated, "left_anti")
-        # After a broadcast join the kept lines still lie by month, and go from file to file without a shuffle.
-        rows = kept.unionByName(gathered_by_month(added)) if is_small else gathered_by_month(kept.unionByName(added))
-        replace_months(rows, path, months)
+        # All rows of a transaction have the same version, so they are outdated together.
+        outdated = held.where("is_outdated").select("transaction_id")
+        replace_months(_exchanged(stored.where(F.col("year_month").isin(months)), outdated, added), path, months)
     return months
 
 
+def _exchanged(rows: DataFrame, outdated: DataFrame, added: DataFrame) -> DataFrame:
+    """The rows without the ``outdated`` transactions and with the ``added`` rows, laid out by month."""
+    if _is_small(outdated):
+        # After a broadcast join the kept lines still lie by month, and go from file to file without a shuffle.
+        kept = rows.join(F.broadcast(outdated), "transaction_id", "left_anti")
+        return kept.unionByName(TEXTS.unpack(gathered_by_month(TEXTS.pack(added))))
+    # Spark would otherwise move the join, and its shuffle, in front of the packing.
+    kept = TEXTS.pack(rows).withColumn("transaction_id", computed_once(F.col("transaction_id")))
+    kept = kept.join(outdated, "transaction_id", "left_anti")
+    return TEXTS.unpack(gathered_by_month(kept.unionByName(TEXTS.pack(added))))
+
+
+def _is_small(transactions: DataFrame) -> bool:
+    (size,) = transactions.agg(F.zeroifnull(F.sum(F.octet_length("transaction_id") + BYTES_PER_VERSION))).first()
+    return size <= BROADCAST_BYTES
+
+
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     """The current lines, each with the ``feed_id`` it came by, or null if it has been there from the start."""
     return _stored_rows(spark, path).where(IS_LIVE).selectExpr(*LINE_COLUMNS, "feed_id")
