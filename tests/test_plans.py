@@ -1,6 +1,7 @@
 """The properties of the physical plans that decide how the jobs scale."""
 
 import re
+from itertools import product
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -10,6 +11,7 @@ from tests.support import frame, line, message, settings, write_tables
 from tillmart.operators.cleaning import clean_lines
 from tillmart.operators.dedupe import FINGERPRINT
 from tillmart.operators.selection import Selection
+from tillmart.operators.shuffles import PackedTexts
 from tillmart.plans.feed.ledger import open_ledger
 from tillmart.plans.inputs import serving_warehouse
 from tillmart.plans.marts.catalog import MARTS
@@ -221,3 +223,27 @@ def test_a_large_feed_of_mostly_new_lines_does_not_shuffle_the_kept(spark, plan_
     result = QUERIES["feed_upsert"](spark, data_dir)
     assert re.search(r"BroadcastHashJoin .*LeftAnti", "".join(map(plan_of, written)))
     assert_matches_definition("feed_upsert", result, data_dir)
+
+
+def test_the_texts_of_a_line_are_shuffled_as_one_and_come_back_unchanged(spark, plan_of, written, tmp_path):
+    # These names are made up for the test, with control characters put in on purpose.
+    names = ["", None, "\x1e", "\x1f", "a\x1fb", "a\x1e", "Zoë", " "]
+    data_dir = write_tables(
+        tmp_path,
+        transaction_lines=2 * [
+            line(transaction_id=f"T{number}", store_name=store, sales_representative=seller)
+            for number, (store, seller) in enumerate(product(names, names))
+        ],
+    )
+    result = QUERIES["clean_table_rebuild"](spark, data_dir)
+    after_shuffle, before_shuffle = plan_of(written[0]).split("Exchange")
+    assert "array_join" in before_shuffle and "split(" in after_shuffle
+    assert_matches_definition("clean_table_rebuild", result, data_dir)
+
+
+def test_packing_keeps_the_bytes_of_broken_text(spark):
+    # The broken UTF-8 is made up for the test.
+    rows = spark.range(1).selectExpr("string(x'61FF') AS first", "string(x'C3') AS second", "string(NULL) AS third")
+    texts = PackedTexts(rows.columns)
+    unpacked = texts.unpack(texts.pack(rows).repartition(2))
+    assert tuple(unpacked.selectExpr("hex(first)", "hex(second)", "third").first()) == ("61FF", "C3", None)
