@@ -247,3 +247,23 @@ def test_packing_keeps_the_bytes_of_broken_text(spark):
     texts = PackedTexts(rows.columns)
     unpacked = texts.unpack(texts.pack(rows).repartition(2))
     assert tuple(unpacked.selectExpr("hex(first)", "hex(second)", "third").first()) == ("61FF", "C3", None)
+
+
+def test_the_clean_table_is_written_without_another_sort(spark, tmp_path):
+    days = ["2025-03-01", "2024-02-01", "2025-01-01", "2024-01-01"]
+    clean = clean_lines(frame(spark, [line(transaction_id=f"T{n}", order_date=day) for n, day in enumerate(days)]))
+    assert [str(row.order_date) for row in clean.collect()] == sorted(days)
+
+    before = spark.conf.getAll
+    write_clean_table(clean.repartition(1).sortWithinPartitions("transaction_id"), str(tmp_path))
+    assert [row.order_month for row in spark.read.parquet(f"{tmp_path}/order_year=2025").collect()] == [3, 1]
+    assert spark.conf.getAll == before
+
+
+def test_filtered_marts_count_ids_in_tasks_sized_by_rows(spark, plan_of, written, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillmart.operators.shuffles.TASK_IDS", 200)
+    monkeypatch.setattr("tillmart.operators.hot_keys.HOT_ROWS", 10)
+    data_dir = busy_shop(tmp_path, 300)
+    result = QUERIES["filtered_dashboard"](spark, data_dir)
+    assert [keys for keys, _ in task_counts("".join(map(plan_of, written)))] == 3 * [{"id"}]
+    assert_matches_definition("filtered_dashboard", result, data_dir)
