@@ -267,3 +267,13 @@ def test_filtered_marts_count_ids_in_tasks_sized_by_rows(spark, plan_of, written
     result = QUERIES["filtered_dashboard"](spark, data_dir)
     assert [keys for keys, _ in task_counts("".join(map(plan_of, written)))] == 3 * [{"id"}]
     assert_matches_definition("filtered_dashboard", result, data_dir)
+
+
+@pytest.mark.parametrize("name", ["dimension_shares", "country_rollup"])
+def test_shares_count_ids_in_tasks_with_room_for_every_level(spark, plan_of, odd_dir, monkeypatch, name):
+    monkeypatch.setattr("tillmart.operators.shuffles.TASK_IDS", 100)
+    monkeypatch.setattr("tillmart.operators.hot_keys.HOT_ROWS", 5)
+    result = QUERIES[name](spark, odd_dir)
+    [orders, customers] = [tasks for keys, tasks in task_counts(plan_of(result)) if keys == {"id"}]
+    assert orders == customers >= 3 * read_lines(spark, odd_dir).count() / 100
+    assert_matches_definition(name, result, odd_dir)
