@@ -70,18 +70,14 @@ def write_partitions(rows: DataFrame, path: str, column: str, *, keep_others: bo
     """Write a table partitioned by ``column``, replacing all of it or only the partitions that ``rows`` fill.
 
     By default Spark first sorts each task's rows by that column, which spills them if they come from well-compressed
-    files. The setting that avoids this lasts only for the write. A session's own value is left alone.
+    files. The setting that avoids this stays on for the session, since taking it back would break a write that
+    another thread has planned under it. A session's own value is left alone.
     """
     settings = rows.sparkSession.conf
-    is_unset = settings.get(OPEN_FILES_SETTING, None) is None
-    if is_unset:
+    if settings.get(OPEN_FILES_SETTING, None) is None:
         settings.set(OPEN_FILES_SETTING, OPEN_FILES)
-    try:
-        writer = rows.write.option("partitionOverwriteMode", "dynamic" if keep_others else "static")
-        writer.parquet(path, mode="overwrite", partitionBy=column)
-    finally:
-        if is_unset:
-            settings.unset(OPEN_FILES_SETTING)
+    writer = rows.write.option("partitionOverwriteMode", "dynamic" if keep_others else "static")
+    writer.parquet(path, mode="overwrite", partitionBy=column)
 
 
 def months_in(*tables: DataFrame) -> set[str]:
