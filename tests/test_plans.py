@@ -277,3 +277,13 @@ def test_shares_count_ids_in_tasks_with_room_for_every_level(spark, plan_of, odd
     [orders, customers] = [tasks for keys, tasks in task_counts(plan_of(result)) if keys == {"id"}]
     assert orders == customers >= 3 * read_lines(spark, odd_dir).count() / 100
     assert_matches_definition(name, result, odd_dir)
+
+
+@pytest.mark.parametrize("name", ["label_group_shares", "mart_kpis", "promotion_performance"])
+def test_distinct_ids_are_counted_by_as_many_tasks_as_they_fill(spark, plan_of, written, odd_dir, monkeypatch, name):
+    monkeypatch.setattr("tillmart.operators.shuffles.TASK_IDS", 50)
+    monkeypatch.setattr("tillmart.operators.hot_keys.HOT_ROWS", 3)
+    result = QUERIES[name](spark, odd_dir)
+    [(keys, tasks)] = task_counts("".join(map(plan_of, [*written, result])))
+    assert keys == {"id"} and tasks >= read_lines(spark, odd_dir).count() / 50
+    assert_matches_definition(name, result, odd_dir)

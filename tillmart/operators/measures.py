@@ -176,7 +176,7 @@ def totals(sales: Sales, keys: Sequence[str], names: Sequence[str]) -> DataFrame
     if summed:
         parts.append(amounts.select(*keys, *line_terms(*summed)))
     if counted:
-        parts.append(stack_ids(ids, keys, counted).distinct().select(*keys, *count_terms(counted)))
+        parts.append(dealt_ids(sales, ids, keys, counted).distinct().select(*keys, *count_terms(counted)))
     return add_up(union_all(parts), keys, names)
 
 

@@ -75,7 +75,7 @@ def restate(raw: DataFrame, feed: DataFrame, path: str) -> list[str]:
     )
     merged = in_months.lines(*columns).join(newest, "transaction_id", "left_anti").unionByName(live)
     restated = (
-        _figures(Sales.from_columns(merged))
+        _figures(Sales.from_columns(materialize(merged, "merged")))
         .join(_opening(spark, path).selectExpr("year_month", "revenue AS revenue_before"), "year_month", "left")
         .withColumn("is_restated", F.col("year_month").isin(touched))
         .fillna({"revenue_before": 0.0})
