@@ -241,6 +241,33 @@ def test_the_texts_of_a_line_are_shuffled_as_one_and_come_back_unchanged(spark,
     assert_matches_definition("clean_table_rebuild", result, data_dir)
 
 
+@pytest.mark.parametrize("codes", [0, 3, 1000])
+def test_common_texts_are_shuffled_as_numbers_and_all_come_back(spark, plan_of, written, tmp_path, monkeypatch, codes):
+    monkeypatch.setattr("tillmart.operators.shuffles.MIN_CODED_ROWS", 1)
+    monkeypatch.setattr("tillmart.operators.shuffles.MAX_CODES", codes)
+    # These names are made up for the test, with control characters put in on purpose.
+    names = ["", None, "\x1e", "\x1f", "a\x1fb", "Zoë", "long " * 100]
+    lines = [
+        line(transaction_id=f"T{n % 2}", order_date=f"2025-0{n % 3 + 1}-01", store_name=store, product_name=item)
+        for n, (store, item) in enumerate(product(names, names))
+    ]
+    data_dir = write_tables(tmp_path, transaction_lines=2 * lines)
+    result = QUERIES["clean_table_rebuild"](spark, data_dir)
+    after_shuffle, before_shuffle = plan_of(written[-2]).split("Exchange hashpartitioning")
+    assert before_shuffle.count("BroadcastHashJoin") == 3 and "Sort [order_date" in after_shuffle
+    assert_matches_definition("clean_table_rebuild", result, data_dir)
+
+
+def test_coded_lines_are_numbered_in_blocks_by_code_that_the_jvm_compiles(
+    spark, plan_of, written, odd_dir, monkeypatch
+):
+    monkeypatch.setattr("tillmart.operators.shuffles.MIN_CODED_ROWS", 1)
+    clean = clean_lines(read_lines(spark, odd_dir), block_rows=50)
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", plan_of(written[-1], "codegen"))]
+    assert 0 < max(sizes) < JIT_LIMIT_BYTES
+    assert_matches_definition("clean_table_rebuild", clean, odd_dir)
+
+
 def test_packing_keeps_the_bytes_of_broken_text(spark):
     # The broken UTF-8 is made up for the test.
     rows = spark.range(1).selectExpr("string(x'61FF') AS first", "string(x'C3') AS second", "string(NULL) AS third")

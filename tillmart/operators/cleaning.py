@@ -21,6 +21,23 @@ MEDIAN_FILLED = ("customer_age", "delivery_days", "customer_rating", "inventory_
 PURCHASE_ORDER = ("order_date", "order_time", "transaction_id")
 SEQUENCE_FEATURES = ("customer_order_sequence", "is_first_purchase")
 
+# Texts that repeat together: where a line was sold, what was sold, and on which terms.
+TEXT_FAMILIES = (
+    ("store_id", "store_name", "country", "region", "city", "sales_representative"),
+    ("product_id", "product_name", "product_category", "product_subcategory"),
+    (
+        "order_status",
+        "customer_gender",
+        "customer_segment",
+        "sales_channel",
+        "shipping_method",
+        "return_flag",
+        "return_reason",
+        "promotion_code",
+        "payment_method",
+    ),
+)
+
 
 def raw_sources(columns: Sequence[str]) -> list[str]:
     """The raw columns behind some clean columns, in table order."""
@@ -78,7 +95,7 @@ def number_purchases(raw: DataFrame, columns: Sequence[str], block_rows: int = B
     The first is flagged. Lines without a customer are numbered together.
     """
     sequence, is_first = SEQUENCE_FEATURES
-    numbered = number_distinct_rows(raw, columns, ["customer_id"], PURCHASE_ORDER, sequence, block_rows)
+    numbered = number_distinct_rows(raw, columns, ["customer_id"], PURCHASE_ORDER, sequence, block_rows, TEXT_FAMILIES)
     return numbered.withColumns({sequence: F.col(sequence).cast("bigint"), is_first: flag(F.col(sequence) == 1)})
 
 

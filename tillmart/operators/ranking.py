@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillmart.operators.dedupe import row_hash
 from tillmart.operators.frames import computed_once, join_with_nulls
-from tillmart.operators.shuffles import PackedTexts, deal, tasks_for_lines
+from tillmart.operators.shuffles import PackedTexts, codebooks, deal, tasks_for_lines
 from tillmart.sources.workspace import materialize
 
 BLOCK_ROWS = 100_000
@@ -58,6 +58,7 @@ def number_distinct_rows(
     order: Sequence[str],
     name: str,
     block_rows: int = BLOCK_ROWS,
+    families: Sequence[Sequence[str]] = (),
 ) -> DataFrame:
     """``columns`` of every distinct row, and as ``name`` its number within its group, from 1.
 
@@ -67,12 +68,17 @@ def number_distinct_rows(
     Whole rows are read once. The numbered blocks are stored, so their sizes, and whatever else the caller derives
     from the result, cost only a scan of the columns concerned. Each task stores its rows sorted by the first
     column of ``order``.
+
+    ``families`` lists text columns that repeat together. Their common combinations are shuffled and sorted as numbers.
     """
     keys = [*groups, *order]
     others = [column for column in columns if column not in keys]
     row_count = rows.count()
 
     hashed = rows.select(*keys, row_hash(rows).alias("_hash"), *others)
+    books = codebooks(rows.select(*others), row_count, families)
+    for book in books:
+        hashed = book.encode(hashed)
     texts = PackedTexts.of(hashed, but=keys)
     packed = texts.pack(hashed)
     packed = packed.select(*keys, "_hash", F.struct(*packed.drop(*keys, "_hash").columns).alias("_others"))
@@ -83,7 +89,10 @@ def number_distinct_rows(
         dealt = deal(table, partition, tasks_for_lines(row_count))
         numbered = dealt.withColumns({name: F.dense_rank().over(window), "_is_first": is_first_copy}).where("_is_first")
         in_order = numbered.sortWithinPartitions(order[0]).select(*partition, *order, "_others.*", name)
-        return materialize(texts.unpack(in_order), "numbered")
+        unpacked = texts.unpack(in_order)
+        for book in books:
+            unpacked = book.decode(unpacked)
+        return materialize(unpacked, "numbered")
 
     cuts = _Cuts.of_large_groups(rows, row_count, groups, [*map(F.col, order)], block_rows)
     if cuts is None:

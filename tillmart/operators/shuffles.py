@@ -9,6 +9,9 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillmart.sources.workspace import materialize
 
 # The rows of one task, if they are whole lines and if they are ids with a few labels.
 TASK_LINES = 350_000
@@ -20,6 +23,14 @@ UNBUFFERED_TASKS = 200
 PACKED = ("_joined", "_verbatim")
 BETWEEN_TEXTS, NO_TEXT = "chr(31)", "chr(30)"
 
+# Codebooks pay off from this many rows, and are learned from a sample of about that many.
+MIN_CODED_ROWS = 1_000_000
+CODEBOOK_SAMPLE = 200_000
+
+# These bound the broadcast of a codebook to 8 MB of text.
+MAX_CODES = 2**15
+MAX_CODED_BYTES = 256
+
 
 def deal(rows: DataFrame, keys: Sequence[str], tasks: float) -> DataFrame:
     """Shuffle rows that would fill so many ``tasks`` by their keys. Up to one task's worth, Spark picks the number."""
@@ -74,3 +85,50 @@ class PackedTexts:
             f"coalesce(_verbatim, split(_joined, {BETWEEN_TEXTS})) AS _texts",
             f"if(_verbatim IS NULL, {NO_TEXT}, NULL) AS _gap",
         ).selectExpr(*others, *(f"nullif(get(_texts, {n}), _gap) AS {name}" for n, name in enumerate(self.names)))
+
+
+@dataclass(frozen=True)
+class Codebook:
+    """Text columns that repeat together, such as a store's address, and travel through a shuffle as one number.
+
+    ``table`` has one row with an array of their common combinations. It is stored, so that every task sees the same
+    numbers. Any other combination travels as packed text, so the rows come back the same whatever the book holds.
+    """
+
+    texts: PackedTexts
+    table: DataFrame
+
+    @classmethod
+    def of(cls, sample: DataFrame, names: Sequence[str]) -> "Codebook":
+        texts = PackedTexts(names)
+        counts = texts.pack(sample).where(F.octet_length("_joined") <= MAX_CODED_BYTES).groupBy("_joined").count()
+        common = counts.orderBy(F.desc("count"), "_joined").limit(MAX_CODES)
+        return cls(texts, materialize(common.select(F.collect_list("_joined").alias("entries")), "codebook"))
+
+    @property
+    def columns(self) -> tuple[str, str]:
+        """Where the number travels, and where the texts that have none."""
+        return f"_code_{self.texts.names[0]}", f"_rare_{self.texts.names[0]}"
+
+    def encode(self, rows: DataFrame) -> DataFrame:
+        code, rare = self.columns
+        entries = self.table.select(F.posexplode("entries").alias(code, "_joined"))
+        coded = self.texts.pack(rows).join(F.broadcast(entries), "_joined", "left")
+        return coded.withColumn(rare, F.when(F.isnull(code), F.struct(*PACKED))).drop(*PACKED)
+
+    def decode(self, rows: DataFrame) -> DataFrame:
+        code, rare = self.columns
+        # This is no join, because the optimizer would drop a sort that comes before one.
+        joined = F.coalesce(F.get(self.table.scalar(), F.col(code)), f"{rare}._joined")
+        packed = rows.withColumns({"_joined": joined, "_verbatim": F.col(f"{rare}._verbatim")})
+        return self.texts.unpack(packed.drop(code, rare))
+
+
+def codebooks(rows: DataFrame, row_count: int, families: Sequence[Sequence[str]]) -> list[Codebook]:
+    """A codebook for each family of text columns, as far as the rows have them; none if the rows are few."""
+    present = [names for family in families if (names := [name for name in family if name in rows.columns])]
+    if row_count < MIN_CODED_ROWS or not present:
+        return []
+    texts = rows.select(*(name for names in present for name in names))
+    sample = materialize(texts.sample(min(1.0, CODEBOOK_SAMPLE / row_count), seed=0), "texts")
+    return [Codebook.of(sample, names) for names in present]
