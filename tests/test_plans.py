@@ -3,6 +3,7 @@
 import re
 from itertools import product
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -287,6 +288,14 @@ def test_the_clean_table_is_written_without_another_sort(spark, tmp_path):
     assert spark.conf.getAll == before | {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 
 
+def test_the_dashboard_stores_whole_lines_tightly_compressed(spark, odd_dir, tmp_path):
+    result = QUERIES["filtered_dashboard"](spark, odd_dir, output_dir=str(tmp_path))
+    for stored in (Warehouse(spark, str(tmp_path)).clean_table(), clean_lines(read_lines(spark, odd_dir))):
+        files = [pq.read_metadata(file) for file in stored.inputFiles()]
+        assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
+    assert_matches_definition("filtered_dashboard", result, odd_dir)
+
+
 def test_filtered_marts_count_ids_in_tasks_sized_by_rows(spark, plan_of, written, tmp_path, monkeypatch):
     monkeypatch.setattr("tillmart.operators.shuffles.TASK_IDS", 200)
     monkeypatch.setattr("tillmart.operators.hot_keys.HOT_ROWS", 10)

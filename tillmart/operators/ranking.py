@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillmart.operators.dedupe import row_hash
 from tillmart.operators.frames import computed_once, join_with_nulls
 from tillmart.operators.shuffles import PackedTexts, codebooks, deal, tasks_for_lines
-from tillmart.sources.workspace import materialize
+from tillmart.sources.workspace import LINES_CODEC, materialize
 
 BLOCK_ROWS = 100_000
 
@@ -92,7 +92,7 @@ def number_distinct_rows(
         unpacked = texts.unpack(in_order)
         for book in books:
             unpacked = book.decode(unpacked)
-        return materialize(unpacked, "numbered")
+        return materialize(unpacked, "numbered", LINES_CODEC)
 
     cuts = _Cuts.of_large_groups(rows, row_count, groups, [*map(F.col, order)], block_rows)
     if cuts is None:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillmart.schema import CLEAN_COLUMNS, CLEAN_TYPES, ddl
 from tillmart.sources.tables import write_partitions
+from tillmart.sources.workspace import LINES_CODEC
 
 
 def write_clean_table(clean: DataFrame, path: str) -> None:
@@ -11,7 +12,7 @@ def write_clean_table(clean: DataFrame, path: str) -> None:
 
     Cleaning leaves the lines in long runs by date, so the filter also skips Parquet pages of other months.
     """
-    write_partitions(clean, path, "order_year")
+    write_partitions(clean, path, "order_year", codec=LINES_CODEC)
 
 
 def read_clean_table(spark: SparkSession, path: str) -> DataFrame:

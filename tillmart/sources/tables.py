@@ -66,7 +66,9 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_partitions(rows: DataFrame, path: str, column: str, *, keep_others: bool = False) -> None:
+def write_partitions(
+    rows: DataFrame, path: str, column: str, *, keep_others: bool = False, codec: str | None = None
+) -> None:
     """Write a table partitioned by ``column``, replacing all of it or only the partitions that ``rows`` fill.
 
     By default Spark first sorts each task's rows by that column, which spills them if they come from well-compressed
@@ -77,7 +79,7 @@ def write_partitions(rows: DataFrame, path: str, column: str, *, keep_others: bo
     if settings.get(OPEN_FILES_SETTING, None) is None:
         settings.set(OPEN_FILES_SETTING, OPEN_FILES)
     writer = rows.write.option("partitionOverwriteMode", "dynamic" if keep_others else "static")
-    writer.parquet(path, mode="overwrite", partitionBy=column)
+    writer.parquet(path, mode="overwrite", partitionBy=column, compression=codec)
 
 
 def months_in(*tables: DataFrame) -> set[str]:

@@ -5,6 +5,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# The codec for tables of whole lines, whose ids and names Spark's default leaves much larger.
+LINES_CODEC = "zstd"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -28,7 +31,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, codec: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read that.
 
     Besides cutting the lineage, this gives Spark the true size of the rows: it broadcasts them in later
@@ -36,5 +39,5 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, purpose)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=codec)
     return spark.read.schema(rows.schema).parquet(path)
