@@ -269,6 +269,15 @@ def test_coded_lines_are_numbered_in_blocks_by_code_that_the_jvm_compiles(
     assert_matches_definition("clean_table_rebuild", clean, odd_dir)
 
 
+def test_a_long_search_for_blocks_leaves_coded_lines_compiled(spark, plan_of, written, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillmart.operators.shuffles.MIN_CODED_ROWS", 1)
+    data_dir = busy_shop(tmp_path, 1200)
+    clean = clean_lines(read_lines(spark, data_dir), block_rows=8)
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", plan_of(written[-1], "codegen"))]
+    assert 0 < max(sizes) < JIT_LIMIT_BYTES
+    assert_matches_definition("clean_table_rebuild", clean, data_dir)
+
+
 def test_packing_keeps_the_bytes_of_broken_text(spark):
     # The broken UTF-8 is made up for the test.
     rows = spark.range(1).selectExpr("string(x'61FF') AS first", "string(x'C3') AS second", "string(NULL) AS third")

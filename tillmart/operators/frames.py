@@ -34,6 +34,11 @@ def computed_once(column: Column) -> Column:
     return F.explode(F.array(column))
 
 
+def compiled_apart(rows: DataFrame) -> DataFrame:
+    """The same rows in the same tasks. Later steps get a method of their own, small enough for the JVM to compile."""
+    return rows.coalesce(2**31 - 1)
+
+
 def join_with_nulls(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", condition: Column | None = None
 ) -> DataFrame:

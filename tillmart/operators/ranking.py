@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmart.operators.dedupe import row_hash
-from tillmart.operators.frames import computed_once, join_with_nulls
+from tillmart.operators.frames import compiled_apart, computed_once, join_with_nulls
 from tillmart.operators.shuffles import PackedTexts, codebooks, deal, tasks_for_lines
 from tillmart.sources.workspace import LINES_CODEC, materialize
 
@@ -98,7 +98,7 @@ def number_distinct_rows(
     if cuts is None:
         return number_within(packed, *groups).selectExpr(*columns, name)
     # No cut can pass between copies, so a large group of them is collapsed inside the tasks first.
-    blocked = cuts.with_block(packed.distinct() if cuts.meet_ties else packed, "_hash")
+    blocked = cuts.with_block(packed.distinct() if cuts.meet_ties else compiled_apart(packed), "_hash")
     in_blocks = number_within(blocked, *groups, "_block")
     return cuts.carry_over(in_blocks, cuts.in_cut_groups(in_blocks), {name: F.lit(1)}).selectExpr(*columns, name)
 
