@@ -10,7 +10,7 @@ from pyspark.sql import DataFrameWriter
 from tests.comparison import assert_matches_definition
 from tests.support import frame, line, message, settings, write_tables
 from tillmart.operators.cleaning import clean_lines
-from tillmart.operators.dedupe import FINGERPRINT
+from tillmart.operators.dedupe import FINGERPRINT, distinct_rows
 from tillmart.operators.selection import Selection
 from tillmart.operators.shuffles import PackedTexts
 from tillmart.plans.feed.ledger import open_ledger
@@ -332,3 +332,30 @@ def test_distinct_ids_are_counted_by_as_many_tasks_as_they_fill(spark, plan_of,
     [(keys, tasks)] = task_counts("".join(map(plan_of, [*written, result])))
     assert keys == {"id"} and tasks >= read_lines(spark, odd_dir).count() / 50
     assert_matches_definition(name, result, odd_dir)
+
+
+@pytest.mark.parametrize("name, count", [("dimension_shares", 360), ("bucket_features", 120)])
+def test_copies_are_dropped_only_in_tasks_sized_by_rows(spark, plan_of, tmp_path, monkeypatch, name, count):
+    monkeypatch.setattr("tillmart.operators.shuffles.TASK_LINES", 10)
+    data_dir = busy_shop(tmp_path, count)
+    result = QUERIES[name](spark, data_dir)
+    plan = plan_of(result)
+    [(keys, tasks)] = task_counts(plan)
+    assert [shuffled for shuffled in shuffle_keys(plan) if shuffled >= set(FINGERPRINT)] == [keys]
+    assert tasks >= count / 10
+    [before_shuffle] = re.findall(r"- Exchange hashpartitioning[^\n]*REPARTITION_BY_NUM(.*?)FileScan", plan, re.DOTALL)
+    assert "Aggregate" not in before_shuffle
+    assert_matches_definition(name, result, data_dir)
+
+
+def test_dealt_lines_lose_all_copies_and_hot_ones_lose_them_first(spark, plan_of, monkeypatch):
+    monkeypatch.setattr("tillmart.operators.shuffles.TASK_LINES", 10)
+    monkeypatch.setattr("tillmart.operators.hot_keys.HOT_ROWS", 10)
+    lines = [
+        *40 * [line(), line(city="Elsewhere")],
+        *2 * [line(transaction_id=None), line(transaction_id="T2", customer_rating=float("nan"))],
+        *(line(transaction_id="T3", customer_rating=zero) for zero in (0.0, -0.0)),
+    ]
+    result = distinct_rows(frame(spark, lines), ["transaction_id", "customer_rating"])
+    assert "Aggregate" in plan_of(result).split("REPARTITION_BY_NUM")[1]
+    assert sorted(row.transaction_id or "" for row in result.collect()) == ["", "T1", "T1", "T2", "T3"]

@@ -13,6 +13,7 @@ from tillmart.functions.labels import PLACEHOLDERS, STANDARD_LABELS
 from tillmart.functions.numbers import flag, known
 from tillmart.functions.rules import Rule, derive, sources_of
 from tillmart.operators.dedupe import distinct_rows
+from tillmart.operators.hot_keys import Census
 from tillmart.operators.quantiles import medians
 from tillmart.operators.ranking import BLOCK_ROWS, number_distinct_rows
 from tillmart.schema import CLEAN_COLUMNS, LINE_COLUMNS, LINE_TYPES
@@ -63,10 +64,13 @@ def median_fills(lines: DataFrame, fill_from: Mapping[str, str] | None = None) -
 
 
 def history_fills(
-    raw: DataFrame, columns: Sequence[str] = MEDIAN_FILLED, fill_from: Mapping[str, str] | None = None
+    raw: DataFrame,
+    columns: Sequence[str] = MEDIAN_FILLED,
+    fill_from: Mapping[str, str] | None = None,
+    census: Census | None = None,
 ) -> DataFrame:
     """The :func:`median_fills` behind some clean columns, from a narrow pass of its own over the raw lines."""
-    return median_fills(distinct_rows(raw, median_sources(columns)), fill_from)
+    return median_fills(distinct_rows(raw, median_sources(columns), census), fill_from)
 
 
 def fill_gaps(lines: DataFrame, fills: Column | None = None) -> DataFrame:
@@ -121,8 +125,9 @@ def clean_lines(
     fills: Column | None = None,
     labels: Mapping[str, Rule] = STANDARD_LABELS,
     block_rows: int = BLOCK_ROWS,
+    census: Census | None = None,
 ) -> DataFrame:
     """``columns`` of the clean table, one row per distinct raw row. Whole lines are read and shuffled once."""
     if not set(columns).intersection(SEQUENCE_FEATURES):
-        return polish(distinct_rows(raw, raw_sources(columns)), columns, fills, labels)
+        return polish(distinct_rows(raw, raw_sources(columns), census), columns, fills, labels)
     return polish(number_purchases(raw, raw_sources(columns), block_rows), columns, fills, labels)

@@ -1,8 +1,8 @@
 """Dropping exact copies and superseded versions of rows.
 
 Most jobs read a handful of a line's 36 columns, yet two lines are copies only if all 36 agree. Instead of
-shuffling whole lines, the columns that a job does not read travel as a 128-bit fingerprint. Everything here
-is an aggregation, so copies collapse inside each task and a huge group of them never meets in one place.
+shuffling whole lines, the columns that a job does not read travel as a 128-bit fingerprint. A huge group
+of copies collapses inside each task first, so it never meets in one place.
 """
 
 from collections.abc import Sequence
@@ -10,6 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillmart.operators.hot_keys import Census
+from tillmart.operators.shuffles import deal, tasks_for_lines
+
 # This byte occurs in no UTF-8 text, so texts joined by it can be told apart.
 SEPARATOR = "string(x'FF')"
 
@@ -39,10 +42,23 @@ def fingerprint(rows: DataFrame, columns: Sequence[str]) -> list[Column]:
     return [row_hash(rows, columns, seed).alias(name) for seed, name in enumerate(FINGERPRINT)] if columns else []
 
 
-def distinct_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``columns`` of every distinct row. Rows that differ only in other columns all stay."""
+def distinct_rows(rows: DataFrame, columns: Sequence[str], census: Census | None = None) -> DataFrame:
+    """``columns`` of every distinct row. Rows that differ only in other columns all stay.
+
+    Unless the rows are few, they are dealt to tasks that have room for them, so no task hashes all that it reads.
+    Only rows with a hot value in the first column lose their copies beforehand. ``rows`` are counted and should
+    be stored; their ``census`` saves doing that again.
+    """
+    census = census or Census(rows)
     others = [name for name in rows.columns if name not in columns]
-    return rows.select(*columns, *fingerprint(rows, others)).dropDuplicates().selectExpr(*columns)
+    compared = [*columns, *fingerprint(rows, others)]
+    narrow = rows.select(compared)
+    if (tasks := tasks_for_lines(census.row_count)) > 1:
+        if hot := census.hot_values(rows.columns[0]):
+            is_hot = rows[0].isin(hot).eqNullSafe(True)
+            narrow = rows.where(~is_hot).select(compared).union(rows.where(is_hot).select(compared).distinct())
+        narrow = deal(narrow, narrow.columns, tasks)
+    return narrow.dropDuplicates().selectExpr(*columns)
 
 
 def count_copies(rows: DataFrame, **keys: Column) -> DataFrame:

@@ -92,9 +92,10 @@ class Sales:
             rows = polish(self.table.selectExpr(*raw_sources(sources)), sources)
         elif self.conditions and median_sources(sources):
             # The filter reaches the scan, so the medians need a pass of their own.
-            rows = clean_lines(self.table, sources, history_fills(self.table, sources).scalar())
+            fills = history_fills(self.table, sources, census=self.census).scalar()
+            rows = clean_lines(self.table, sources, fills, census=self.census)
         else:
-            rows = clean_lines(self.table, sources)
+            rows = clean_lines(self.table, sources, census=self.census)
         for condition in self.conditions:
             rows = rows.where(evaluate(condition))
         return rows
