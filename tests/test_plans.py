@@ -14,8 +14,8 @@ from tillmart.operators.dedupe import FINGERPRINT, distinct_rows
 from tillmart.operators.selection import Selection
 from tillmart.operators.shuffles import PackedTexts
 from tillmart.plans.feed.ledger import open_ledger
-from tillmart.plans.inputs import serving_warehouse
-from tillmart.plans.marts.catalog import MARTS
+from tillmart.plans.inputs import read_sales, serving_warehouse
+from tillmart.plans.marts.catalog import MARTS, build_marts
 from tillmart.plans.warehouse import Warehouse
 from tillmart.registry import all_queries
 from tillmart.schema import LINE_COLUMNS
@@ -198,6 +198,35 @@ def test_the_export_shuffles_each_kind_of_id_once_for_all_marts(spark, plan_of,
     assert_matches_definition("dashboard_export", result, odd_dir)
 
 
+def lookalike_regions(folder):
+    """A data folder whose regions differ only in where a gap or a letter stands, with copies and repeated ids."""
+    # These names are made up for the test.
+    places = [(None, "A"), ("A", None), (None, None), ("", "A"), ("A", ""), ("AB", "C"), ("A", "BC")]
+    lines = [
+        line(country=country, region=region, order_id=f"O{n}", customer_id=[None, "C1", ""][n % 3])
+        for size, (country, region) in enumerate(places, 1)
+        for n in range(size)
+    ]
+    return write_tables(folder, transaction_lines=2 * lines)
+
+
+def test_the_export_shuffles_ids_without_their_labels(spark, plan_of, written, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillmart.operators.shuffles.TASK_IDS", 20)
+    data_dir = lookalike_regions(tmp_path)
+    result = QUERIES["dashboard_export"](spark, data_dir)
+    plan = plan_of(written[-1], "formatted")
+    shuffled = re.findall(r"Exchange\nInput \[\d+\]: (.*)\nArguments: hashpartitioning\(id#", plan)
+    assert [set(re.findall(r"([a-z_]+)\d*#", columns)) for columns in shuffled] == 3 * [{"hash_", "id"}]
+    assert_matches_definition("dashboard_export", result, data_dir)
+
+
+def test_groups_that_share_a_hash_are_still_counted_apart(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillmart.operators.groupings._group_hash", lambda level, keys: f"xxhash64({level})")
+    data_dir = lookalike_regions(tmp_path)
+    records = build_marts(read_sales(spark, data_dir), ["regional"])["regional"]
+    assert_matches_definition("mart_regional", MARTS["regional"].in_order(records), data_dir)
+
+
 @pytest.mark.parametrize("name", ["request_kpis", "request_demographics"])
 def test_the_months_of_an_id_are_gathered_as_numbers(spark, plan_of, written, odd_dir, monkeypatch, name):
     monkeypatch.setattr("tillmart.operators.shuffles.TASK_IDS", 200)

@@ -2,7 +2,7 @@
 
 One aggregation adds up all sums, and one per kind of id counts those. ``GROUPING SETS`` would shuffle every kind of
 id for every grouping, each row as wide as all keys and sums together. Here an id is shuffled once, with just the
-keys of the groupings that count it, and each grouping can have a filter of its own.
+keys of the groupings that count it or their hashes, and each grouping can have a filter of its own.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -29,8 +29,18 @@ class Grouping:
 
 
 def totals_of_each(sales: Sales, wanted: Mapping[Grouping, Sequence[str]]) -> dict[Grouping, DataFrame]:
-    """For each grouping, its keys and the totals wanted of it. All are computed now and stored together."""
-    stored = materialize(_stacked_totals(sales, wanted).sortWithinPartitions("level"), "totals")
+    """For each grouping, its keys and the totals wanted of it. All are computed now and stored together.
+
+    Ids are counted under a hash of each group, which is cheaper to shuffle and compare than its labels. The counts
+    are exact nonetheless: should two groups turn out to share a hash, all are counted again under their labels.
+    """
+
+    def store(by_hash: bool) -> DataFrame:
+        return materialize(_stacked_totals(sales, wanted, by_hash).sortWithinPartitions("level"), "totals")
+
+    stored = store(by_hash=True)
+    if "group_hash" in stored.columns and not stored.groupBy("group_hash").count().where("count > 1").isEmpty():
+        stored = store(by_hash=False)
     types = dict(sales.occurrences(*(key for grouping in wanted for key in grouping.keys)).dtypes)
 
     def unstack(level: int, grouping: Grouping) -> DataFrame:
@@ -47,8 +57,16 @@ def totals_by_level(sales: Sales, levels: Mapping[str, Sequence[str]], names: Se
     return stacked.withColumn("level", F.get(F.lit(list(levels)), "level"))
 
 
-def _stacked_totals(sales: Sales, wanted: Mapping[Grouping, Sequence[str]]) -> DataFrame:
-    """The groups of all groupings in one table, with the grouping's position as ``level``."""
+def _group_hash(level: int | str, keys: Sequence[str]) -> str:
+    """SQL for the hash of a group whose keys are given as text. Spark's hashes skip nulls, so flags mark those."""
+    return f"xxhash64({', '.join([str(level), *(f'isnull({key}), {key}' for key in keys)])})"
+
+
+def _stacked_totals(sales: Sales, wanted: Mapping[Grouping, Sequence[str]], by_hash: bool = False) -> DataFrame:
+    """The groups of all groupings in one table, with the grouping's position as ``level``.
+
+    With ``by_hash``, distinct counts are those of the further column ``group_hash``, if sums supply the groups' keys.
+    """
     # Conditions that all groupings share filter the lines, and the others become columns.
     conditions = unique(condition for grouping in wanted for condition in grouping.conditions)
     shared = [condition for condition in conditions if all(condition in grouping.conditions for grouping in wanted)]
@@ -61,10 +79,13 @@ def _stacked_totals(sales: Sales, wanted: Mapping[Grouping, Sequence[str]]) -> D
     def is_in(grouping: Grouping) -> str:
         return " AND ".join(name for name, condition in tests.items() if condition in grouping.conditions) or "true"
 
+    def key_texts(grouping: Grouping) -> list[str]:
+        keys = dict(zip(slots, grouping.keys))
+        return [f"string({keys.get(slot, 'NULL')})" for slot in slots]
+
     def membership(level: int, grouping: Grouping) -> str:
         """SQL for the struct that names a line's group, or null if the grouping leaves the line out."""
-        keys = dict(zip(slots, grouping.keys))
-        fields = [f"{level} AS level", *(f"string({keys.get(slot, 'NULL')}) AS {slot}" for slot in slots)]
+        fields = [f"{level} AS level", *(f"{text} AS {slot}" for text, slot in zip(key_texts(grouping), slots))]
         return f"if({is_in(grouping)}, struct({', '.join(fields)}), NULL)"
 
     def spread(rows: DataFrame, levels: Mapping[int, Grouping], *carried: str) -> DataFrame:
@@ -88,8 +109,26 @@ def _stacked_totals(sales: Sales, wanted: Mapping[Grouping, Sequence[str]]) -> D
         in_cents = terms.withColumns({name: cents(F.col(name)) for name in money})
         added = add_up(spread(in_cents, dict(enumerate(wanted)), *summed), groups, summed)
         parts.append(added.withColumns({name: from_cents(F.col(name)) for name in money}))
+
+    def levels_counting(name: str) -> dict[int, Grouping]:
+        return {level: grouping for level, grouping in enumerate(wanted) if name in wanted[grouping]}
+
+    def count_by_hash(name: str) -> DataFrame:
+        hashes = {
+            f"hash_{level}": F.expr(f"if({is_in(grouping)}, {_group_hash(level, key_texts(grouping))}, NULL)")
+            for level, grouping in levels_counting(name).items()
+        }
+        dealt = dealt_ids(sales, ids.where(is_in_any).withColumns(hashes), list(hashes), [name], uses=len(hashes))
+        members = dealt.select(F.explode(F.array(*hashes)).alias("group_hash"), "id").where("group_hash IS NOT NULL")
+        return members.distinct().groupBy("group_hash").agg(F.count("*").alias(name))
+
+    if by_hash and summed and counted:
+        counts = add_up(union_all(map(count_by_hash, counted)), ["group_hash"], counted)
+        hashed = parts[0].withColumn("group_hash", F.expr(_group_hash("level", slots)))
+        return hashed.join(counts, "group_hash", "left").fillna(0, counted)
+
     for name in counted:
-        levels = {level: grouping for level, grouping in enumerate(wanted) if name in wanted[grouping]}
+        levels = levels_counting(name)
         dealt = dealt_ids(sales, ids.where(is_in_any), labels_of(levels.values()), [name], uses=len(levels))
         parts.append(spread(dealt, levels, "id").distinct().groupBy(groups).agg(F.count("*").alias(name)))
     return parts[0] if len(parts) == 1 else add_up(union_all(parts), groups, names)
