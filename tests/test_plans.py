@@ -377,6 +377,23 @@ def test_copies_are_dropped_only_in_tasks_sized_by_rows(spark, plan_of, tmp_path
     assert_matches_definition(name, result, data_dir)
 
 
+def test_reconciling_keeps_ids_out_of_the_shuffle_that_drops_copies(spark, plan_of, written, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillmart.operators.shuffles.TASK_IDS", 20)
+    monkeypatch.setattr("tillmart.operators.hot_keys.HOT_ROWS", 5)
+    # The median age is 40. Counted with copies it would be 20, and put C2 into two age groups.
+    lines = [
+        *9 * [line(customer_id="C1", customer_age=20)],
+        line(transaction_id="T2", order_id="O2", customer_id="C2", customer_age=40),
+        *2 * [line(transaction_id="T3", order_id="O2", customer_id="C2", customer_age=None, region=None)],
+        line(transaction_id="T3", order_id="O3", customer_id=None, customer_age=60, product_category=None),
+    ]
+    data_dir = write_tables(tmp_path, transaction_lines=lines)
+    result = QUERIES["mart_reconciliation"](spark, data_dir)
+    [compared] = [keys for keys in shuffle_keys(plan_of(written[-1])) if keys >= set(FINGERPRINT)]
+    assert not compared & {"transaction_id", "order_id", "customer_id"}
+    assert_matches_definition("mart_reconciliation", result, data_dir)
+
+
 def test_dealt_lines_lose_all_copies_and_hot_ones_lose_them_first(spark, plan_of, monkeypatch):
     monkeypatch.setattr("tillmart.operators.shuffles.TASK_LINES", 10)
     monkeypatch.setattr("tillmart.operators.hot_keys.HOT_ROWS", 10)

mart_reconciliation: keep ids out of the shuffle that drops copies

Symptom: For 70 MB of input (2 million lines) the query wrote 409 MB of shuffle and read 1,615 MB.
Evidence: Age groups need a median, so all three ids went through the 301 MB shuffle that drops copies. The medians, the sums and each distinct count read it, five times in all.
Fix: Copies do not change a distinct count, so the ids now come from narrow scans of the table and take only the medians from that shuffle. All marts are still computed in full, and no new table is broadcast. dimension_shares takes the same path.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1856 -> 839 s, shuffle 5.55 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 1.16 GB, longest task 28 -> 11 s, peak JVM execution memory of a task 336 -> 269 MB; at 6 GB of input CPU 8479 -> 4846 s, shuffle 35.30 -> 19.85 GB, spill 0.00 -> 0.00 GB, read 9.11 -> 6.97 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 688 -> 504 MB; with hot keys, at 1 GB of input CPU 1875 -> 1046 s, shuffle 5.99 -> 3.23 GB, spill 0.00 -> 0.00 GB, read 1.49 -> 1.15 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 336 -> 269 MB.

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from tillmart.functions import months
 from tillmart.functions.labels import mart_payment_label
 from tillmart.functions.rules import Rule, derive, evaluate, inputs_of, sources_of, unique
-from tillmart.operators.cleaning import clean_lines, history_fills, median_sources, polish, raw_sources
+from tillmart.operators.cleaning import clean_lines, history_fills, median_fills, median_sources, polish, raw_sources
+from tillmart.operators.dedupe import distinct_rows
 from tillmart.operators.hot_keys import Census
 
 # What reports see on top of, or in place of, the clean table's columns.
@@ -73,11 +74,24 @@ class Sales:
     ) -> tuple[DataFrame, DataFrame]:
         """The ``keys`` with the ``amounts`` of every line exactly once, and with its ``ids`` at least once."""
         if self._needs_medians(keys):
+            if len(ids) > 1 and not self.conditions:
+                # Each kind of id would widen the shuffle that drops copies, and its count would read all of it again.
+                return self.lines(*keys, *amounts), self._filled_occurrences([*keys, *ids], beside=[*keys, *amounts])
             # Both need the copies dropped, so they share one shuffle.
             lines = self.lines(*keys, *amounts, *ids)
             return lines, lines
         return self.lines(*keys, *amounts), self.occurrences(*keys, *ids)
 
+    def _filled_occurrences(self, columns: Sequence[str], beside: Sequence[str]) -> DataFrame:
+        """The columns of all raw rows, copies included, with gaps filled by the medians of ``lines(*beside)``.
+
+        A plan that also holds those lines computes their shuffle and their medians only once.
+        """
+        sources = self._sources(columns)
+        fills = median_fills(distinct_rows(self.table, raw_sources(self._sources(beside)), self.census)).scalar()
+        rows = polish(self.table.selectExpr(*raw_sources(sources)), sources, fills)
+        return rows.select(derive(unique(columns), self.rules))
+
     def _sources(self, columns: Sequence[str]) -> list[str]:
         return unique([*sources_of(columns, self.rules), *inputs_of(*self.conditions)])
 
